@@ -12,8 +12,9 @@ def marker_color(value: Column, stddev: Column) -> Column:
     ratio = F.least(F.greatest(F.try_divide(value, stddev), F.lit(0.0)), F.lit(2.0))
     blue = F.floor(F.greatest(255 * (1 - ratio), F.lit(0.0)))
     red = F.floor(F.greatest(255 * (ratio - 1), F.lit(0.0)))
-    digits = F.lpad(F.lower(F.hex(red * 0x10000 + (255 - blue - red) * 0x100 + blue)), 6, "0")
-    return F.when((stddev > 0) & ~F.isnan(stddev), F.concat(F.lit("#"), digits))
+    digits = F.split(F.lit(" ".join(f"{byte:02x}" for byte in range(256))), " ")
+    color = F.concat(F.lit("#"), *(digits[channel] for channel in (red, 255 - blue - red, blue)))
+    return F.when((stddev > 0) & ~F.isnan(stddev), color)
 
 
 def point_feature(position: Column, measure: Column, value: Column, unit: Column, color: Column) -> Column:

@@ -1,5 +1,7 @@
 """Reading labelled texts out of a marker's HTML, and numbers out of those texts."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,27 +15,32 @@ LEGACY_ICON = "legacy_icon"
 _PARKING, _PARKING_ICON = "parking", "parking2.png"
 _PARKING_OFF, _PARKING_OFF_ICON = "parking_off", "parking_off2.png"
 
+_LEADING_NUMBER = r"\A *(-?(?:\d++\.?+\d*+|\.\d++))(?!\.)"
+
+
+def label_pattern(label: str) -> str:
+    """The regular expression that captures what follows a label's last occurrence on its first line."""
+    return f"(?m)^.*{re.escape(label)}([^<]*)"
+
 
-def labelled_text(payload: Column, label: Column) -> Column:
-    """The text between ``label`` and the next ``<``, or null if the label is absent.
+def labelled_text(payload: Column, rule: Column, is_multiline: Column) -> Column:
+    """The text between a rule's ``label`` and the next ``<``, or null if the label is absent.
 
-    Where a label is repeated, its last occurrence on the first line that holds it counts.
+    Nearly every payload is a single line, where a plain search does the work of the rule's ``pattern``
+    in a tenth of the time.
     """
-    start = F.instr(payload, label)
-    rest = F.substr(payload, start)
-    # A dot stops at exactly the characters that end a line.
-    line = F.regexp_extract(rest, r"\A.*", 0)
-    after_last = F.call_function("substring_index", line, label, F.lit(-1))
-    tail = F.substr(rest, F.length(line) - F.length(after_last) + 1)
-    return F.when(start > 0, F.substring_index(tail, "<", 1))
+    by_pattern = F.call_function("regexp_extract", payload, rule["pattern"], F.lit(1))
+    by_search = F.substring_index(F.call_function("substring_index", payload, rule["label"], F.lit(-1)), "<", 1)
+    return F.when(payload.contains(rule["label"]), F.when(is_multiline, by_pattern).otherwise(by_search))
 
 
-def extracted_text(payload: Column, rule: Column) -> Column:
-    """What a rule ``(field, label, kind)`` finds in a payload, or null."""
+def extracted_text(payload: Column, rule: Column, is_multiline: Column) -> Column:
+    """What a rule finds in a payload, or null."""
     icon = F.when(payload.contains(_PARKING_ICON), _PARKING).when(
         payload.contains(_PARKING_OFF_ICON), _PARKING_OFF
     )
-    return F.when(rule["kind"].isin(ICON, LEGACY_ICON), icon).otherwise(labelled_text(payload, rule["label"]))
+    labelled = labelled_text(payload, rule, is_multiline)
+    return F.when(rule["kind"].isin(ICON, LEGACY_ICON), icon).otherwise(labelled)
 
 
 def leading_number(text: Column) -> Column:
@@ -41,7 +48,8 @@ def leading_number(text: Column) -> Column:
 
     Null for ``N/A``, ``+4`` or ``1.2.3``. More digits than a double holds give an infinity.
     """
-    return F.regexp_extract(text, r"\A *(-?[0-9.]*)", 1).try_cast("double")
+    # Only a well-formed number reaches the cast, because a failed one costs a Java exception.
+    return F.get(F.regexp_extract_all(text, F.lit(_LEADING_NUMBER), 1), 0).try_cast("double")
 
 
 def field_value(text: Column, kind: Column) -> Column:

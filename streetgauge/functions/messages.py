@@ -20,17 +20,17 @@ def message_id(millis: Column, tiebreak: Column) -> Column:
     return millis * _IDS_PER_MILLISECOND + F.pmod(tiebreak, F.lit(_IDS_PER_MILLISECOND))
 
 
-def json_object(text: Column, data_type: str) -> Column:
-    """Parse text that is exactly one JSON object of the given type; anything else is null.
+def parse_in_envelope(text: Column, data_type: str) -> Column:
+    """Parse what should be one JSON object of the given type. :func:`envelope_content` takes it out.
 
     ``from_json`` alone ignores whatever follows the first value, so two glued lines would pass as one.
     Inside an envelope the parser has to read past the text to reach the closing member.
     """
     envelope = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
-    parsed = F.from_json(envelope, f"items array<{data_type}>, closed boolean, damaged string", _STRICT_JSON)
+    return F.from_json(envelope, f"items array<{data_type}>, closed boolean, damaged string", _STRICT_JSON)
 
-    def content(opened: Column) -> Column:
-        whole = opened["closed"] & opened["damaged"].isNull() & (F.size(opened["items"]) == 2)
-        return F.when(whole, opened["items"][0])
 
-    return F.transform(F.array(parsed), content)[0]
+def envelope_content(envelope: Column) -> Column:
+    """The object in a parsed envelope, or null if the text was anything but exactly one such object."""
+    is_whole = envelope["closed"] & envelope["damaged"].isNull() & (F.size(envelope["items"]) == 2)
+    return F.when(is_whole, envelope["items"][0])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.functions.fields import extracted_text, field_value
+from streetgauge.functions.messages import LINE_BREAK
 from streetgauge.functions.times import format_time
 from streetgauge.functions.values import is_finite, once
 from streetgauge.rules import RuleBook
@@ -13,8 +14,8 @@ _PAYLOAD_MEMBERS = ["content", "image"]
 
 def apply_rules(markers: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per marker and ``rule`` of its type, with the ``raw_text`` that the rule finds, or null."""
-    paired = markers.withColumn("rule", F.explode(rules.of(F.col("tags"))))
-    return paired.withColumn("raw_text", once(extracted_text(F.col("payload"), F.col("rule"))))
+    paired = _prepared(markers).withColumn("rule", F.explode(rules.of(F.col("tags"))))
+    return paired.withColumn("raw_text", once(_extracted(F.col("rule"))))
 
 
 def extract_fields(markers: DataFrame, rules: RuleBook) -> DataFrame:
@@ -25,8 +26,8 @@ def extract_fields(markers: DataFrame, rules: RuleBook) -> DataFrame:
 
 def extract_readings(markers: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per marker and measure that has a number, timed at the poll."""
-    paired = markers.withColumn("rule", F.explode(rules.numeric().of(F.col("tags"))))
-    valued = paired.withColumn("value", once(_reading(F.col("rule")))).where(is_finite(F.col("value")))
+    paired = apply_rules(markers, rules.numeric())
+    valued = _with_value(paired, F.col("rule"), F.col("raw_text"), "value").where(F.col("value").isNotNull())
     return valued.select(
         "msg_id",
         "pos",
@@ -47,13 +48,15 @@ def reading_differences(markers: DataFrame, rules: RuleBook, other_rules: RuleBo
     def rule_in(listed: Column) -> Column:
         return F.get(listed, F.array_position(listed["field"], measure).cast("int") - 1)
 
-    compared = markers.withColumn("measure", F.explode(F.array_union(ours["field"], theirs["field"])))
-    for name, listed in (("value", ours), ("other_value", theirs)):
-        compared = (
-            compared.withColumn("rule", once(rule_in(listed)))
-            .withColumn(name, once(_reading(F.col("rule"))))
-            .withColumn(name, F.when(is_finite(F.col(name)), F.col(name)))
-        )
+    rule, other, raw_text = F.col("rule"), F.col("other_rule"), F.col("raw_text")
+    compared = (
+        _prepared(markers)
+        .withColumn("measure", F.explode(F.array_union(ours["field"], theirs["field"])))
+        .withColumn("rule", once(rule_in(ours)))
+        .withColumn("other_rule", once(rule_in(theirs)))
+    )
+    for name, chosen in (("value", rule), ("other_value", other)):
+        compared = _with_value(compared.withColumn("raw_text", once(_extracted(chosen))), chosen, raw_text, name)
     different = compared.where(~F.col("value").eqNullSafe(F.col("other_value")))
     return different.select("msg_id", "pos", "measure", "tags", "value", "other_value")
 
@@ -63,23 +66,33 @@ def to_records(markers: DataFrame, rules: RuleBook) -> DataFrame:
 
     It is the marker without its payload, overlaid with the extracted fields and the request time.
     """
-    payload, marker, overlay = F.col("payload"), F.col("marker"), F.col("overlay")
-    listed = rules.of(F.col("tags"))
-    extracted = F.map_from_arrays(listed["field"], F.transform(listed, lambda r: extracted_text(payload, r)))
+    marker, overlay, listed = F.col("marker"), F.col("overlay"), rules.of(F.col("tags"))
+    extracted = F.map_from_arrays(listed["field"], F.transform(listed, _extracted))
     found = F.map_filter(extracted, lambda field, text: text.isNotNull() & (field != "requesttime"))
     stamp = F.create_map(F.lit("requesttime"), format_time(F.col("requesttime")))
     kept_members = F.array_except(F.map_keys(marker), F.lit(_PAYLOAD_MEMBERS))
     values = F.transform("names", lambda name: F.coalesce(overlay[name], marker[name]))
     return (
-        markers.where(rules.knows(F.col("tags")))
+        _prepared(markers.where(rules.knows(F.col("tags"))))
         .withColumn("overlay", once(F.map_concat(found, stamp)))
         .withColumn("names", F.sort_array(F.array_union(kept_members, F.map_keys(overlay))))
         .select("msg_id", "title", "tags", "requesttime", F.map_from_arrays("names", values).alias("record"))
     )
 
 
-def _reading(rule: Column) -> Column:
-    """The value of the record's member that a rule names, without building the whole record."""
-    field = rule["field"]
-    passed_through = F.when(~field.isin(_PAYLOAD_MEMBERS), F.col("marker")[field])
-    return field_value(F.coalesce(extracted_text(F.col("payload"), rule), passed_through), rule["kind"])
+def _prepared(markers: DataFrame) -> DataFrame:
+    return markers.withColumn("is_multiline", F.col("payload").rlike(LINE_BREAK))
+
+
+def _extracted(rule: Column) -> Column:
+    return extracted_text(F.col("payload"), rule, F.col("is_multiline"))
+
+
+def _with_value(markers: DataFrame, rule: Column, raw_text: Column, name: str) -> DataFrame:
+    """Add the reading, or null, of the record's member that a rule names, without building the record."""
+    passed_through = F.when(~rule["field"].isin(_PAYLOAD_MEMBERS), F.col("marker")[rule["field"]])
+    return (
+        markers.withColumn("member", once(F.coalesce(raw_text, passed_through)))
+        .withColumn(name, once(field_value(F.col("member"), rule["kind"])))
+        .withColumn(name, F.when(is_finite(F.col(name)), F.col(name)))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.functions.display import feature_collection, marker_color, point_feature
-from streetgauge.functions.geo import EARTH_RADIUS, grid_index, metres_between
+from streetgauge.functions.geo import grid_index, latitude_reach, longitude_reach, metres_between
 from streetgauge.functions.times import period_start
 from streetgauge.functions.values import is_finite, once
 from streetgauge.operators.spatial import located
@@ -75,7 +75,6 @@ def interpolated_surface(points: DataFrame, radius: float = 300.0, degrees: floa
     """
     lat, lon, row = F.col("point")["lat"], F.col("point")["lon"], F.col("node_row")
     columns, last_row = round(360 / degrees), math.ceil(90 / degrees) - 1
-    angle = radius / EARTH_RADIUS * (1 + 1e-6)
 
     def nodes_within(middle: Column, reach: Column | float) -> Column:
         first = F.ceil((middle - reach) / degrees)
@@ -83,15 +82,15 @@ def interpolated_surface(points: DataFrame, radius: float = 300.0, degrees: floa
         return F.explode(F.when(first <= last, F.sequence(first, last)))
 
     # Meridians converge, so the same metres span more columns towards a pole, and at last all of them.
-    shrink = F.sqrt(F.cos(F.radians(lat)) * F.cos(F.radians(row * degrees)))
-    sideways = F.degrees(2 * F.asin(F.least(math.sin(angle / 2) / shrink, F.lit(1.0))))
+    sideways = longitude_reach(radius, F.abs(lat) + latitude_reach(radius))
     node = F.struct((row * degrees).alias("lat"), (F.col("node_col") * degrees).alias("lon"))
     weight = 1 / F.pow(F.greatest("metres", F.lit(1.0)), 2)
     mean = F.sum(weight * F.col("value")) / F.sum(weight)
     return (
-        points.withColumn("node_row", nodes_within(lat, math.degrees(angle)))
+        points.withColumn("sideways", sideways)
+        .withColumn("node_row", nodes_within(lat, latitude_reach(radius)))
         .where(F.abs(row) <= last_row)
-        .withColumn("unwrapped", nodes_within(lon, sideways))
+        .withColumn("unwrapped", nodes_within(lon, F.col("sideways")))
         .withColumn("node_col", F.pmod(F.col("unwrapped") + columns // 2, F.lit(columns)) - columns // 2)
         .withColumn("metres", once(metres_between(F.col("point"), node)))
         .where(F.col("metres") <= radius)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.times import BUCKET_MINUTES, period_start
 from streetgauge.functions.values import is_finite
-from streetgauge.operators.ordered import even_slices
+from streetgauge.operators.ordered import with_slice
 from streetgauge.operators.statistics import drop_outliers
 from streetgauge.schemas import MEAN_KEY, PLACE
 
@@ -89,8 +89,7 @@ def running_mean_trace(readings: DataFrame, minutes: int = BUCKET_MINUTES) -> Da
     """
     keys, bucket = ["measure", *PLACE], F.col("bucket_time")
     placed = with_bucket(readings.dropna(subset=list(PLACE)), minutes)
-    slices = even_slices(placed, keys, ["reading_id"])
-    sliced = placed.select(*keys, "reading_id", "bucket_time", "value", slices.alias("slice"))
+    sliced = with_slice(placed.select(*keys, "reading_id", "bucket_time", "value"), keys, ["reading_id"])
 
     arrivals = Window.partitionBy(*keys, "slice").orderBy("reading_id")
     in_run = Window.partitionBy(*keys, "slice", "run").orderBy("reading_id")

@@ -11,35 +11,47 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from streetgauge.functions.values import once
 
 MAX_SLICES = 2**15
 _SLICES_PER_PARTITION = 8
 
+# An expression over two neighbouring rows.
+Link = Callable[[Column, Column], Column]
+
 
-def even_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A slice number that rises along each history and gives slices of similar size.
+def with_slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column | None = None
+) -> DataFrame:
+    """Add ``slice``: the given expression, which must never fall along a history, or else even slices.
 
-    A bounded number of rows, drawn by hash, serve as cuts, so a key is cut in proportion to its rows and
-    a quiet one not at all. The cuts become a constant: a retried task slices as the first attempt did.
+    For even slices a bounded number of rows, drawn by hash, serve as cuts, so a key is cut in proportion
+    to its rows and a quiet one not at all. The cuts become a constant, so a retried task slices the same.
     """
+    if slices is not None:
+        return rows.withColumn("slice", slices)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES)
+    count = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES) - 1
     fields = {"history": F.xxhash64(F.lit(0), *keys), **{name: F.col(name) for name in order}}
-    position = F.struct(*(field.alias(name) for name, field in fields.items()))
 
     ticket = F.xxhash64(*keys, *order)
     drawn = rows.groupBy(F.pmod(ticket, F.lit(count)).alias("draw")).agg(
         *(F.min_by(field, ticket).alias(name) for name, field in fields.items())
     )
-    listed = drawn.select(F.collect_list(F.struct(*fields)).alias("cuts"))
-    text = listed.select(F.to_json("cuts")).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(text), listed.schema["cuts"].dataType))
+    listed = drawn.select(F.struct(*fields).alias("cut"))
+    text = ",".join(row[0] for row in listed.select(F.to_json("cut")).collect())
+    cuts = F.sort_array(F.from_json(F.lit(f"[{text}]"), ArrayType(listed.schema["cut"].dataType)))
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
-
-    halving_steps = [2**bit for bit in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    # A binary search, one projection per step: a loop in a lambda would be interpreted, ten times slower.
+    sort_key = F.struct(*(field.alias(name) for name, field in fields.items()))
+    rows = rows.withColumns({"sort_key": sort_key, "slice": F.lit(0)})
+    for bit in reversed(range(count.bit_length())):
+        further = F.col("slice") + 2**bit
+        passed = F.try_element_at(cuts, further) <= F.col("sort_key")
+        rows = rows.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
+    return rows.drop("sort_key").withColumn("slice", once(F.col("slice")))
 
 
 def with_earlier(
@@ -54,10 +66,9 @@ def with_earlier(
     """Add ``name``: ``combine(term)`` over the key's earlier rows, null for its first.
 
     ``combine`` must give the same result on partial results, as ``F.max``, ``F.min`` and ``F.sum`` do.
-    ``slices`` may be any expression that never falls along a history. ``rows`` is read up to three times.
+    ``rows`` is shuffled once but read up to three times, so cache it if it is costly.
     """
-    slices = even_slices(rows, keys, order) if slices is None else slices
-    own = rows.withColumns({"slice": slices, "is_own": F.lit(True), name: term})
+    own = with_slice(rows, keys, order, slices).withColumns({"is_own": F.lit(True), name: term})
 
     def earlier(partition: Sequence[str], by: Sequence[str]) -> Column:
         frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
@@ -83,57 +94,56 @@ def runs(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    continues: Callable[[Column, Column], Column],
-    step: Callable[[Column, Column], Column] = lambda before, after: F.lit(0),
+    continues: Link,
+    step: Link | None = None,
+    keep: Column | None = None,
     slices: Column | None = None,
 ) -> DataFrame:
     """One row per longest stretch of a history in which ``continues(before, after)`` holds for neighbours.
 
     The result has the keys, ``first`` and ``last`` (the run's outer rows, as structs of the other columns),
-    ``n`` (its rows), ``steps`` (the sum of ``step`` over its neighbours) and ``following`` (the row after it).
+    ``n`` (its rows), ``steps`` (the sum of ``step`` over its neighbours) and ``following`` (the row after
+    it). ``keep`` filters the result, and spares most unwanted runs the second shuffle.
     """
-    slices = even_slices(rows, keys, order) if slices is None else slices
-    row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
-
-    def merged(pieces: DataFrame, group: Sequence[str], by: Sequence, joins: Callable) -> DataFrame:
-        window = Window.partitionBy(*keys, *group).orderBy(*by)
-        neighbours = pieces.withColumns(
-            {
-                "before": F.lag("last").over(window),
-                "following": F.coalesce("following", F.lead("first").over(window)),
-            }
-        )
-        before, after = F.col("before"), F.col("first")
-        linked = neighbours.withColumn("joined", before.isNotNull() & joins(before, after))
-        numbered = linked.withColumns(
-            {
-                "run": F.count_if(~F.col("joined")).over(window.rowsBetween(Window.unboundedPreceding, 0)),
-                "steps": F.col("steps") + F.when(F.col("joined"), step(before, after)).otherwise(0),
-            }
-        )
-        return numbered.groupBy(*keys, *group, "run").agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("n").alias("n"),
-            F.sum("steps").alias("steps"),
-            F.max_by("following", "last").alias("following"),
-        )
-
-    single_rows = rows.select(
-        *keys,
-        slices.alias("slice"),
-        row.alias("first"),
-        row.alias("last"),
-        F.lit(1).alias("n"),
-        F.lit(0).alias("steps"),
-        F.lit(None).alias("following"),
-    )
-    by_first = [F.col("first")[name] for name in order]
-    pieces = merged(single_rows, ["slice"], by_first, continues)
+    step = step or (lambda before, after: F.lit(0))
+    keep = F.lit(True) if keep is None else keep
+    row = F.struct(*(name for name in rows.columns if name not in keys))
+    single = {"first": row, "last": row, "n": F.lit(1), "steps": F.lit(0), "following": F.lit(None)}
+    single_rows = with_slice(rows, keys, order, slices).withColumns(single)
+    pieces = _merged(single_rows, [*keys, "slice"], order, continues, step)
 
     # Only the pieces at the two ends of a slice can go on in another, so only they are brought together.
-    opens = F.col("run") == 1
-    inner_slice = F.when(~opens & F.col("following").isNotNull(), F.col("slice"))
-    pieces = pieces.withColumns({"opens": opens, "inner_slice": inner_slice})
-    whole = merged(pieces, ["inner_slice"], by_first, lambda a, b: F.col("opens") & continues(a, b))
-    return whole.drop("inner_slice", "run")
+    is_inner = ~F.col("opens") & F.col("following").isNotNull()
+    pieces = pieces.where(~is_inner | keep).withColumn("inner_slice", F.when(is_inner, F.col("slice")))
+    whole = _merged(
+        pieces, [*keys, "inner_slice"], order, lambda before, after: F.col("opens") & continues(before, after), step
+    )
+    return whole.where(keep).select(*keys, *single)
+
+
+def _merged(pieces: DataFrame, group: Sequence[str], order: Sequence[str], joins: Link, step: Link) -> DataFrame:
+    """Merge the consecutive pieces of a group that join. ``opens`` marks the first of those that result."""
+    along = Window.partitionBy(*group).orderBy(*order)
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    before, first, joined = F.col("before"), F.col("first"), F.col("joined")
+    # Running totals are kept at the last piece of each run, and their differences are the runs' own.
+    totals = {
+        "n": F.sum("n").over(so_far),
+        "steps": F.sum(F.col("steps") + F.when(joined, step(before, first)).otherwise(0)).over(so_far),
+    }
+    ends = (
+        pieces.withColumn("before", F.lag("last").over(along))
+        .withColumn("joined", before.isNotNull() & joins(before, first))
+        .select(
+            *group,
+            *order,
+            F.last(F.when(~joined, first), ignorenulls=True).over(so_far).alias("first"),
+            "last",
+            *(total.alias(name) for name, total in totals.items()),
+            F.coalesce("following", F.lead(first).over(along)).alias("following"),
+            F.lead(joined, default=False).over(along).alias("goes_on"),
+        )
+        .where(~F.col("goes_on"))
+    )
+    own = {name: F.col(name) - F.lag(name, default=0).over(along) for name in totals}
+    return ends.withColumns({**own, "opens": F.row_number().over(along) == 1}).drop("goes_on")

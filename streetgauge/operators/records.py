@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.functions.fields import field_value
-from streetgauge.functions.messages import json_object
+from streetgauge.functions.messages import envelope_content, parse_in_envelope
 from streetgauge.functions.times import parse_time
 from streetgauge.functions.values import is_finite, once
 from streetgauge.rules import RuleBook
+from streetgauge.schemas import PLACE
 
 SAMPLE_FRACTION = 0.1
 
@@ -48,7 +49,8 @@ def parse_lines(lines: DataFrame, rules: RuleBook) -> DataFrame:
         .when(~rules.knows(F.col("tags")), "unknown_tag")
     )
     return (
-        lines.withColumn("record", once(json_object(line, "map<string, string>")))
+        lines.withColumn("record", once(parse_in_envelope(line, "map<string, string>")))
+        .withColumn("record", envelope_content(record))
         .withColumn("requesttime", once(parse_time(record["requesttime"])))
         .withColumn("tags", record["tags"])
         .withColumn("reason", reason)
@@ -75,15 +77,16 @@ def readings_and_rejects(lines: DataFrame, rules: RuleBook) -> DataFrame:
     record, rule, invalid = F.col("record"), F.col("rule"), F.col("reason").isNotNull()
     return (
         parse_lines(lines, rules)
+        .withColumns({name: record[name] for name in ("title", *PLACE)})
         .withColumn("rule", F.explode_outer(F.when(~invalid, rules.numeric().of(F.col("tags")))))
-        .withColumn("value", once(field_value(record[rule["field"]], rule["kind"])))
+        .withColumn("member", once(record[rule["field"]]))
+        .withColumn("value", once(field_value(F.col("member"), rule["kind"])))
         .where(invalid | is_finite(F.col("value")))
         .select(
-            record["title"].alias("title"),
+            "title",
             "tags",
             rule["field"].alias("measure"),
-            record["latitude"].alias("latitude"),
-            record["longitude"].alias("longitude"),
+            *PLACE,
             F.col("requesttime").alias("ts"),
             "value",
             "reason",

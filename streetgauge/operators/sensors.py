@@ -121,17 +121,16 @@ def merge_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def stuck_runs(readings: DataFrame, min_times: int = 10, min_seconds: int = 3600) -> DataFrame:
     """The stretches in which a sensor repeats one value, at many distinct times and for long."""
     rows = titled(readings).select("title", "measure", "ts", "reading_id", "value")
+    start, end = F.col("first.ts"), F.col("last.ts")
     frozen = runs(
         rows,
         ["title", "measure"],
         ["ts", "reading_id"],
         continues=lambda before, after: before["value"] == after["value"],
         step=lambda before, after: (before["ts"] != after["ts"]).cast("int"),
+        keep=(F.col("steps") + 1 >= min_times) & (seconds_between(start, end) >= min_seconds),
     )
-    start, end = F.col("first.ts"), F.col("last.ts")
-    return frozen.where((F.col("steps") + 1 >= min_times) & (seconds_between(start, end) >= min_seconds)).select(
-        "title", "measure", start.alias("run_start"), end.alias("run_end"), "first.value", "n"
-    )
+    return frozen.select("title", "measure", start.alias("run_start"), end.alias("run_end"), "first.value", "n")
 
 
 def place_history(readings: DataFrame, sensor_types: DataFrame) -> DataFrame:

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetgauge.functions.messages import KEY_SEPARATOR, LINE_BREAK, VALUE_SEPARATOR, json_object, message_id
+from streetgauge.functions.messages import (
+    KEY_SEPARATOR,
+    LINE_BREAK,
+    VALUE_SEPARATOR,
+    envelope_content,
+    message_id,
+    parse_in_envelope,
+)
 from streetgauge.functions.times import epoch_millis, format_time, parse_time
 from streetgauge.functions.values import once
 from streetgauge.operators.ordered import with_earlier
@@ -48,10 +55,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     value = F.col("msg_value")
     separator = F.instr(value, VALUE_SEPARATOR)
-    parsed = messages.select(
-        "*",
-        parse_time(F.substring_index(value, VALUE_SEPARATOR, 1)).alias("requesttime"),
-        once(json_object(F.substr(value, separator + 1), _BODY)["markers"]).alias("markers"),
+    parsed = (
+        messages.withColumn("requesttime", parse_time(F.substring_index(value, VALUE_SEPARATOR, 1)))
+        .withColumn("markers", once(parse_in_envelope(F.substr(value, separator + 1), _BODY)))
+        .withColumn("markers", envelope_content(F.col("markers"))["markers"])
     )
     reason = (
         F.when(value.isNull() | (separator == 0), "no_separator")
@@ -70,11 +77,12 @@ def explode_markers(parsed: DataFrame) -> DataFrame:
     ``marker`` holds all its members. The message's own columns are passed on.
     """
     marker = F.col("marker")
+    payload = F.concat_ws("", marker["content"], marker["image"])
     exploded = parsed.select("*", F.posexplode("markers").alias("pos", "marker"))
     return exploded.drop("markers", "msg_value", "reason").withColumns(
         {
             **{name: marker[name] for name in ("title", "tags", "latitude", "longitude")},
-            "payload": F.concat_ws("", marker["content"], marker["image"]),
+            "payload": payload,
         }
     )
 

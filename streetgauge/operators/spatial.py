@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streetgauge.functions.geo import cube_of, cubes_from, is_mappable, metres_between, point
+from streetgauge.functions.geo import is_mappable, latitude_reach, longitude_reach, metres_between, point
 from streetgauge.functions.values import is_finite, once
 from streetgauge.operators.joins import TILE_ROWS, crowded_keys, tiled_join
 from streetgauge.operators.means import bucket_means, with_bucket
@@ -19,7 +19,9 @@ _SMALLEST_SEARCH = 0.1
 def located(rows: DataFrame) -> DataFrame:
     """The rows with a mappable place, which is added in numbers as ``point``."""
     latitude, longitude = (F.col(name) for name in PLACE)
-    return rows.where(is_mappable(latitude, longitude)).withColumn("point", point(latitude, longitude))
+    # As a plain filter, the patterns would be pushed below any join or aggregate and run on every row.
+    position = once(F.when(is_mappable(latitude, longitude), point(latitude, longitude)))
+    return rows.withColumn("point", position).where(F.col("point").isNotNull())
 
 
 def of_sensors(readings: DataFrame, sensor_types: DataFrame, *, mobile: bool) -> DataFrame:
@@ -29,10 +31,15 @@ def of_sensors(readings: DataFrame, sensor_types: DataFrame, *, mobile: bool) ->
 
 
 def within(seekers: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
-    """Join each seeker's ``point`` with every ``site`` of its keys at most ``radius`` ``metres`` away."""
-    pairs = tiled_join(*_on_grid(seekers, sites, radius), [*keys, "cube"]).drop("cube")
-    measured = pairs.withColumn("metres", once(metres_between(F.col("point"), F.col("site"))))
-    return measured.where(F.col("metres") <= radius)
+    """Join each seeker's ``point`` with every ``site`` of its keys at most ``radius`` ``metres`` away.
+
+    The result is partitioned by the site's ``cell``, so grouping by that and the site needs no shuffle.
+    """
+    here, there = F.col("point"), F.col("site")
+    north, east = (F.abs(here[axis] - there[axis]) for axis in ("lat", "lon"))
+    in_box = (north <= latitude_reach(radius)) & (F.least(east, 360 - east) <= F.col("sideways"))
+    pairs = tiled_join(*_on_grid(seekers, sites, keys, radius), ["cell", *keys]).where(in_box).drop("sideways")
+    return pairs.withColumn("metres", once(metres_between(here, there))).where(F.col("metres") <= radius)
 
 
 def nearest(
@@ -41,12 +48,12 @@ def nearest(
     """For each distinct key and ``point``, the nearest ``site`` within ``radius``, with its other columns.
 
     Ties go to the site that is least by those columns. Where more than ``crowd``² candidates meet in one
-    cube, a quarter of the radius is searched first: a site found there is the nearest of all.
+    cell, a quarter of the radius is searched first: a site found there is the nearest of all.
     """
     spot = [*keys, "point"]
     found_close_by = None
     if radius > _SMALLEST_SEARCH:
-        if not crowded_keys(*_on_grid(seekers, sites, radius), [*keys, "cube"], crowd).isEmpty():
+        if not crowded_keys(*_on_grid(seekers, sites, keys, radius), ["cell"], crowd).isEmpty():
             found_close_by = checkpoint(nearest(seekers, sites, keys, radius / 4, crowd))
             seekers = seekers.join(found_close_by, spot, "left_anti")
     details = [name for name in sites.columns if name not in (*keys, "site")]
@@ -77,17 +84,13 @@ def mobile_against_fixed(readings: DataFrame, sensor_types: DataFrame, radius: f
 
 def neighbor_comparison(means: DataFrame, radius: float = 500.0, min_neighbors: int = 3) -> DataFrame:
     """Per measure and place, its own mean next to the mean of its neighbours' medians at the same times."""
-    rows = located(means.where(is_finite(F.col("value")))).select(*_MOMENT, *PLACE, "point", "value")
-    others = rows.select(
-        *_MOMENT,
-        F.struct(*PLACE).alias("other_place"),
-        F.col("point").alias("site"),
-        F.col("value").alias("other_value"),
-    )
+    finite = located(means.where(is_finite(F.col("value"))))
+    rows = finite.select(*_MOMENT, *PLACE, F.col("point").alias("site"), "value")
+    others = finite.select(*_MOMENT, *(F.col(name).alias(f"other_{name}") for name in (*PLACE, "value")), "point")
     compared = (
-        within(rows, others, _MOMENT, radius)
-        .where(F.struct(*PLACE) != F.col("other_place"))
-        .groupBy(*_MOMENT, *PLACE, "value")
+        within(others, rows, _MOMENT, radius)
+        .where((F.col("latitude") != F.col("other_latitude")) | (F.col("longitude") != F.col("other_longitude")))
+        .groupBy("cell", *_MOMENT, *PLACE, "value")
         .agg(F.count("*").alias("neighbors"), F.median("other_value").alias("median"))
         .where(F.col("neighbors") >= min_neighbors)
     )
@@ -96,11 +99,28 @@ def neighbor_comparison(means: DataFrame, radius: float = 500.0, min_neighbors:
     )
 
 
-def _on_grid(seekers: DataFrame, sites: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
-    """Put each site in its ``cube``, and each seeker in the eight cubes that its search can touch."""
-    reach = radius * 1.001
-    touched = seekers.withColumn("corner", cube_of(F.col("point"), 2 * reach, shift=-reach))
-    return (
-        touched.withColumn("cube", F.explode(cubes_from(F.col("corner")))).drop("corner"),
-        sites.withColumn("cube", cube_of(F.col("site"), 2 * reach)),
-    )
+def _on_grid(
+    seekers: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float
+) -> tuple[DataFrame, DataFrame]:
+    """Put each site in its ``cell``, and each seeker in the two by two cells that its search can touch.
+
+    Cells are at least two radii high and wide, so their rows hold fewer of them towards the poles.
+    """
+    height, row, columns = 2 * latitude_reach(radius), F.col("row"), F.col("columns")
+    sideways = longitude_reach(radius, (F.abs(row + 0.5) + 1) * height)
+
+    def in_cells(rows: DataFrame, position: Column, span: int) -> DataFrame:
+        def around(index: Column, count: Column) -> Column:
+            first = F.floor(index - (span - 1) / 2)
+            return F.explode(F.sequence(first, first + count - 1))
+
+        return (
+            rows.withColumn("row", around(position["lat"] / height, F.lit(span)))
+            .withColumn("sideways", sideways)
+            .withColumn("columns", F.greatest(F.floor(180 / F.col("sideways")), F.lit(1)))
+            .withColumn("column", around(position["lon"] / 360 * columns, F.least(columns, F.lit(span))))
+            .withColumn("cell", F.xxhash64(*keys, row, F.pmod("column", columns)))
+            .drop("row", "columns", "column")
+        )
+
+    return in_cells(seekers, F.col("point"), 2).drop("sideways"), in_cells(sites, F.col("site"), 1)

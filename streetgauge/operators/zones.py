@@ -82,7 +82,7 @@ def _links(places: DataFrame, cubes: DataFrame, radius: float) -> DataFrame:
     close = checkpoint(
         within(seekers, sites, [], 3 * radius)
         .where((F.col("node") < F.col("other")) & _may_reach(F.col("box"), F.col("other_box"), radius))
-        .drop("point", "site")
+        .drop("cell", "point", "site")
     )
     proven = F.col("metres") <= radius
 

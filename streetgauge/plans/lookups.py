@@ -78,6 +78,11 @@ def day_against_center(spark: SparkSession, store: str, measure: str, day: date,
     return clusters.days_against_centers(profile, center).select("slot", "label", "day_value", "center_value")
 
 
+def list_table(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """The current rows of any table of the store."""
+    return Store(spark, store)[table].read()
+
+
 def _of(spark: SparkSession, store: str, table: str, measure: str) -> DataFrame:
     return Store(spark, store)[table].read().where(F.col("measure") == measure)
 

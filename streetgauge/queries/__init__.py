@@ -3,3 +3,18 @@
 Queries never change their inputs. One that runs a job gives it a fresh workspace in the shared folder and
 returns what the job wrote there. The ``*_sql`` modules state the same results in DuckDB's SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+
+from streetgauge.queries import archive, days, feed, maps, means, sensors, streams
+
+
+def named_queries() -> list[Callable]:
+    """Every public function of the query modules."""
+    return [
+        function
+        for module in (feed, archive, means, days, maps, sensors, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    ]

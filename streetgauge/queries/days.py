@@ -91,7 +91,7 @@ def fitted_center_curve(
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str, measure: str = "temperature") -> DataFrame:
-    """Cluster the days in two to ten kinds and give the cost of each fit, to judge whether six is right."""
+    """Cluster the days in two to ten kinds and give the cost of each fit, to see whether six is right."""
     return clusters.cluster_count_costs(checkpoint(_curves(spark, data_dir, measure))).drop("measure")
 
 

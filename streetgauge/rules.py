@@ -11,11 +11,11 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from streetgauge.functions.fields import ICON, LEGACY_ICON, LEGACY_NUMBER, NUMBER, TEXT
+from streetgauge.functions.fields import ICON, LEGACY_ICON, LEGACY_NUMBER, NUMBER, TEXT, label_pattern
 
 MAX_RULES = 50_000
 
-_RULES_BY_TAG = "map<string, array<struct<field: string, label: string, kind: string>>>"
+_RULES_BY_TAG = "map<string, array<struct<field: string, label: string, kind: string, pattern: string>>>"
 _LEGACY_KINDS = {NUMBER: LEGACY_NUMBER, ICON: LEGACY_ICON}
 
 
@@ -63,11 +63,11 @@ class RuleBook:
         return tag.isNotNull() & tag.isin(sorted(self.tags))
 
     def by_tag(self) -> Column:
-        """A constant map from each known tag to its array of ``(field, label, kind)``."""
+        """A constant map from each known tag to its array of ``(field, label, kind, pattern)``."""
         listed = {tag: [] for tag in sorted(self.tags)}
         for rule in self.rules:
             if rule.tag in listed:
-                listed[rule.tag].append(asdict(rule))
+                listed[rule.tag].append({**asdict(rule), "pattern": label_pattern(rule.label)})
         return F.from_json(F.lit(json.dumps(listed)), _RULES_BY_TAG)
 
     def of(self, tag: Column) -> Column:

@@ -11,7 +11,6 @@ from streetgauge.sources.files import Folder, delivery_name
 from streetgauge.sources.inputs import no_rows
 
 _MONTHS = "[0-9][0-9][0-9][0-9]/[0-9][0-9]"
-_MONTH_OF_FILE = r".*/(\d{4}/\d{2})/"
 
 
 class Archive:
@@ -31,14 +30,14 @@ class Archive:
             raise FileNotFoundError(f"no archive at {self.folder.path}")
         if not self.folder.glob(_MONTHS):
             return no_rows(self.spark, schemas.ARCHIVE_LINES)
-        return _with_folder(self.spark.read.text(self.folder / _MONTHS, recursiveFileLookup=True))
+        return self._with_folder(self.spark.read.text(self.folder / _MONTHS, recursiveFileLookup=True))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of every file, old or new, once."""
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _with_folder(reader.text(self.folder / _MONTHS, recursiveFileLookup=True))
+        return self._with_folder(reader.text(self.folder / _MONTHS, recursiveFileLookup=True))
 
     def append(self, lines: DataFrame, delivery: str | None = None) -> None:
         """Add lines. Repeating a named delivery adds only the months that it had not yet reached."""
@@ -69,7 +68,6 @@ class Archive:
             written = self.folder.glob(f"{staging}/month=*")
             yield {path.rpartition("=")[2].replace("-", "/"): path for path in written}
 
-
-def _with_folder(text: DataFrame) -> DataFrame:
-    folder = F.regexp_extract("_metadata.file_path", _MONTH_OF_FILE, 1)
-    return text.select(folder.alias("folder"), F.col("value").alias("line"))
+    def _with_folder(self, text: DataFrame) -> DataFrame:
+        month_path = F.substring_index("_metadata.file_path", "/", self.folder.uri.rstrip("/").count("/") + 3)
+        return text.select(F.substring_index(month_path, "/", -2).alias("folder"), F.col("value").alias("line"))
