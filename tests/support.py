@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
 import json
 import math
 import os
@@ -7,6 +9,7 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -81,6 +84,49 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def rmse(estimates, truth) -> float:
+    return math.sqrt(np.mean(np.subtract(estimates, truth) ** 2))
+
+
+def metres(place: tuple, other: tuple) -> float:
+    """The great-circle distance between two places, by way of the straight line between them."""
+
+    def on_sphere(latitude, longitude):
+        lat, lon = math.radians(float(latitude)), math.radians(float(longitude))
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    return 2 * 6_371_000 * math.asin(min(1, math.dist(on_sphere(*place), on_sphere(*other)) / 2))
+
+
+def assert_good_clustering(points: list[tuple]) -> None:
+    """Each ``(curve, clusterid, center)`` has its nearest centre, ids rise with level, and it beats one mean."""
+    curves = np.array([curve for curve, _, _ in points])
+    centers = dict(sorted((clusterid, tuple(center)) for _, clusterid, center in points))
+    levels = [np.mean(center) for center in centers.values()]
+    assert np.all(np.diff(levels) >= -1e-9)
+    for curve, clusterid, center in points:
+        assert tuple(center) == centers[clusterid]
+        assert math.dist(curve, center) <= min(math.dist(curve, other) for other in centers.values()) + 1e-9
+    if len(np.unique(curves, axis=0)) > 1:
+        cost = sum(math.dist(curve, center) ** 2 for curve, _, center in points)
+        assert cost < ((curves - curves.mean(axis=0)) ** 2).sum()
+
+
+def assert_settled(points: list[tuple], k: int) -> None:
+    """A good clustering that uses every id, and in which each centre is the mean of its curves."""
+    assert_good_clustering(points)
+    wanted = min(k, len({tuple(curve) for curve, _, _ in points}))
+    assert {clusterid for _, clusterid, _ in points} == set(range(1, wanted + 1))
+    for _, clusterid, center in points:
+        assert np.allclose(center, np.mean([curve for curve, c, _ in points if c == clusterid], axis=0))
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [value for value in row if isinstance(value, float) and not math.isnan(value)]
