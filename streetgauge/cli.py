@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from streetgauge import queries
-from streetgauge.plans import archive, deliveries, feed, lookups, maintenance, maps, results
+from streetgauge.plans import archive, clusters, deliveries, feed, lookups, maintenance, maps, results
 from streetgauge.session import build_session
 from streetgauge.streaming import archive as archive_streams
 from streetgauge.streaming import feed as feed_streams
@@ -25,6 +25,10 @@ GROUPS: dict[str, Sequence[Callable]] = {
         results.update_means,
         results.update_clusters,
         results.refresh_results,
+        clusters.build_profiles,
+        clusters.fit_clusters,
+        clusters.refine_centers,
+        clusters.assign_days,
         deliveries.merge_readings,
         deliveries.add_daily_statistics,
         maps.export_map_layers,

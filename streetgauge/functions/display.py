@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_OPENING, _CLOSING = '{"type":"FeatureCollection","features":[', "]}"
+
 
 def marker_color(value: Column, stddev: Column) -> Column:
     """``#rrggbb`` from blue at 0 through green at one standard deviation to red at two.
@@ -36,5 +38,9 @@ def point_feature(position: Column, measure: Column, value: Column, unit: Column
 
 def feature_collection(features: Column) -> Column:
     """An array of Feature texts as one FeatureCollection."""
-    opening = '{"type":"FeatureCollection","features":['
-    return F.concat(F.lit(opening), F.array_join(features, ","), F.lit("]}"))
+    return F.concat(F.lit(_OPENING), F.array_join(features, ","), F.lit(_CLOSING))
+
+
+def features_in(collection: Column) -> Column:
+    """The comma-separated Features of a text made by :func:`feature_collection`."""
+    return F.substr(collection, F.lit(len(_OPENING) + 1), F.length(collection) - len(_OPENING + _CLOSING))

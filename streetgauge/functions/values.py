@@ -1,5 +1,6 @@
 """Small general-purpose expressions."""
 
+import itertools
 import math
 
 from pyspark.sql import Column
@@ -16,6 +17,18 @@ def zero_if_tiny(value: Column, tolerance: float = 1e-6) -> Column:
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)
 
 
+def uniform(*identity: Column) -> Column:
+    """A number strictly between 0 and 1 that looks random but depends only on ``identity``."""
+    return (F.pmod(F.xxhash64(*identity), F.lit(2**48)) + 0.5) / 2**48
+
+
+def poisson(draw: Column, mean: float) -> Column:
+    """Turn a :func:`uniform` draw into a Poisson-distributed count."""
+    chances = [math.exp(-mean) * mean**count / math.factorial(count) for count in range(math.ceil(20 + 3 * mean))]
+    limits = F.lit(list(itertools.accumulate(chances)))
+    return F.size(F.filter(limits, lambda limit: limit < draw))
+
+
 def once(expensive: Column) -> Column:
     """Select an expression so that it is evaluated once per row, however often it is used later.
 

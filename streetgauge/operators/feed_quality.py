@@ -9,7 +9,7 @@ from streetgauge.functions.times import parse_time, seconds_between
 from streetgauge.functions.values import is_finite
 from streetgauge.operators.extraction import apply_rules
 from streetgauge.operators.ordered import with_earlier
-from streetgauge.operators.snapshots import parse_messages
+from streetgauge.operators.snapshots import changed_markers, parse_messages
 from streetgauge.rules import RuleBook
 from streetgauge.session import checkpoint
 
@@ -85,6 +85,25 @@ def poll_health(messages: DataFrame) -> DataFrame:
     )
 
 
+def change_rates(markers: DataFrame) -> DataFrame:
+    """Per sensor: how often it was ``polled``, its ``changes``, and the mean seconds between two of them.
+
+    A feed whose sensors change far less often than it is polled can be polled more slowly.
+    """
+    changed = changed_markers(markers).select("title", F.col("requesttime").alias("changed_at"))
+    changes = F.count("changed_at") - 1
+    return (
+        markers.select("title", "pos")
+        .unionByName(changed, allowMissingColumns=True)
+        .groupBy("title")
+        .agg(
+            F.count("pos").alias("polled"),
+            changes.alias("changes"),
+            F.try_divide(seconds_between(F.min("changed_at"), F.max("changed_at")), changes).alias("mean_seconds"),
+        )
+    )
+
+
 def lateness(readings: DataFrame) -> DataFrame:
     """Per measure and day: how many readings arrived over 1, 15 and 30 minutes behind the newest so far."""
     arrivals = readings.select("reading_id", "measure", "ts")

@@ -1,20 +1,23 @@
 """From stored means to what a map shows: points, colours, GeoJSON layers, heat cells and surfaces."""
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetgauge.functions.display import feature_collection, marker_color, point_feature
+from streetgauge.functions.display import feature_collection, features_in, marker_color, point_feature
 from streetgauge.functions.geo import grid_index, latitude_reach, longitude_reach, metres_between
 from streetgauge.functions.times import period_start
 from streetgauge.functions.values import is_finite, once
+from streetgauge.operators.ordered import with_slice
 from streetgauge.operators.spatial import located
 from streetgauge.operators.statistics import with_stats
 from streetgauge.schemas import PLACE
 
 CELL_DEGREES = 0.002
+PAGE_POINTS = 10_000
+
+_LAYER = ["measure", "bucket_time"]
 
 
 def plausible_points(means: DataFrame, units: DataFrame) -> DataFrame:
@@ -37,32 +40,43 @@ def with_color(means: DataFrame, stats: DataFrame) -> DataFrame:
     return joined.select(*means.columns, marker_color(F.col("value"), F.col("stddev")).alias("color"))
 
 
-def with_cell(points: DataFrame, degrees: float = CELL_DEGREES) -> DataFrame:
-    """Add ``cell_row`` and ``cell_col``. A point on an edge belongs to the cell that starts there."""
-    latitude, longitude = (grid_index(F.col(name), degrees) for name in PLACE)
-    return points.withColumns({"cell_row": latitude, "cell_col": longitude})
-
+def layer_pages(points: DataFrame, stats: DataFrame, page_points: int = PAGE_POINTS) -> DataFrame:
+    """The GeoJSON of each measure and bucket, as FeatureCollections of at most ``page_points`` points.
 
-def map_layers(points: DataFrame, stats: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-    """One GeoJSON FeatureCollection per measure and bucket, with its points in order of place.
-
-    Features are rendered before the shuffle, which leaves a layer's task only to join them. A layer is
-    still one string, so split those of millions of points, for instance by the cells of :func:`with_cell`.
+    Points are in order of place, and a page is named by its first place. Most layers are a single page;
+    one with a third of all points is sorted and rendered by many tasks.
     """
+    piece = [*_LAYER, "slice"]
+    sliced = with_slice(points.select(*_LAYER, *PLACE, "point", "value", "unit"), _LAYER, PLACE)
+    page = F.floor((F.row_number().over(Window.partitionBy(*piece).orderBy(*PLACE)) - 1) / page_points)
     feature = point_feature(*(F.col(name) for name in ("point", "measure", "value", "unit", "color")))
-    in_order = F.sort_array(F.collect_list(F.struct(*PLACE, "feature")))["feature"]
     return (
-        with_color(points, stats)
-        .withColumn("feature", feature)
-        .groupBy("measure", "bucket_time", *split_by)
-        .agg(F.count("*").alias("points"), feature_collection(in_order).alias("geojson"))
+        with_color(sliced, stats)
+        .withColumn("page", page)
+        .groupBy(*piece, "page")
+        .agg(F.sort_array(F.collect_list(F.struct(*PLACE, feature.alias("feature")))).alias("listed"))
+        .select(
+            *_LAYER,
+            *(F.col("listed")[0][name].alias(name) for name in PLACE),
+            F.size("listed").cast("bigint").alias("points"),
+            feature_collection(F.col("listed.feature")).alias("geojson"),
+        )
+    )
+
+
+def whole_layers(pages: DataFrame) -> DataFrame:
+    """Join each layer's finished pages into one FeatureCollection, for a reader that wants a single text."""
+    listed = F.sort_array(F.collect_list(F.struct(*PLACE, features_in(F.col("geojson")).alias("features"))))
+    return pages.groupBy(*_LAYER).agg(
+        F.sum("points").alias("points"), feature_collection(listed["features"]).alias("geojson")
     )
 
 
 def heat_map(points: DataFrame, degrees: float = CELL_DEGREES) -> DataFrame:
-    """The count, mean and maximum of the points per measure, hour and grid cell."""
-    hourly = with_cell(points, degrees).withColumn("hour_start", period_start(F.col("bucket_time"), 3600))
-    return hourly.groupBy("measure", "hour_start", "cell_row", "cell_col").agg(
+    """The count, mean and maximum per measure, hour and grid cell. An edge belongs to the cell that it starts."""
+    hour = period_start(F.col("bucket_time"), 3600)
+    row, column = (grid_index(F.col(name), degrees) for name in PLACE)
+    return points.groupBy("measure", hour.alias("hour_start"), row.alias("cell_row"), column.alias("cell_col")).agg(
         F.count("*").alias("points"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value")
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.times import BUCKET_MINUTES, period_start
 from streetgauge.functions.values import is_finite
-from streetgauge.operators.ordered import with_slice
+from streetgauge.operators.ordered import so_far, with_slice
 from streetgauge.operators.statistics import drop_outliers
 from streetgauge.schemas import MEAN_KEY, PLACE
 
@@ -88,36 +88,45 @@ def running_mean_trace(readings: DataFrame, minutes: int = BUCKET_MINUTES) -> Da
     Histories are cut into slices, and a slice's first run inherits the sum of the run that it continues.
     """
     keys, bucket = ["measure", *PLACE], F.col("bucket_time")
-    placed = with_bucket(readings.dropna(subset=list(PLACE)), minutes)
+    # The join below implies these filters for one side. Stated for both, the two sides share their shuffle.
+    placed = with_bucket(readings.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), minutes)
     sliced = with_slice(placed.select(*keys, "reading_id", "bucket_time", "value"), keys, ["reading_id"])
 
     arrivals = Window.partitionBy(*keys, "slice").orderBy("reading_id")
-    in_run = Window.partitionBy(*keys, "slice", "run").orderBy("reading_id")
+    in_run = so_far(Window.partitionBy(*keys, "slice", "run").orderBy("reading_id"))
     traced = (
         sliced.withColumn("restarts", ~bucket.eqNullSafe(F.lag(bucket).over(arrivals)))
-        .withColumn("run", F.count_if("restarts").over(arrivals))
+        .withColumn("run", F.count_if("restarts").over(so_far(arrivals)))
         .withColumns({"n": F.count("*").over(in_run), "total": F.sum("value").over(in_run)})
+        .join(_inherited_sums(sliced, keys), [*keys, "slice"], "left")
     )
-
-    completed = traced.join(_inherited_sums(traced, keys), [*keys, "slice"], "left")
     n, total = (
         F.col(name) + F.coalesce(F.when(F.col("run") == 1, F.col(f"inherited_{name}")), F.lit(0))
         for name in ("n", "total")
     )
-    return completed.select("reading_id", *keys, "bucket_time", n.alias("n"), (total / n).alias("running_mean"))
+    return traced.select("reading_id", *keys, "bucket_time", n.alias("n"), (total / n).alias("running_mean"))
 
 
-def _inherited_sums(traced: DataFrame, keys: list[str]) -> DataFrame:
+def _inherited_sums(sliced: DataFrame, keys: list[str]) -> DataFrame:
     """For each slice that continues a run, that run's count and sum over the earlier slices."""
-    ends = traced.groupBy(*keys, "slice").agg(
-        F.min_by("bucket_time", "reading_id").alias("first_bucket"),
-        *(F.max_by(name, "reading_id").alias(name) for name in ("bucket_time", "run", "n", "total")),
+    bucket, in_last_run = F.col("bucket_time"), F.col("in_last_run")
+    backwards = so_far(Window.partitionBy(*keys, "slice").orderBy(F.desc("reading_id")))
+    last_runs = (
+        sliced.withColumn("in_last_run", F.min(bucket).over(backwards) == F.max(bucket).over(backwards))
+        .groupBy(*keys, "slice")
+        .agg(
+            F.min_by(bucket, "reading_id").alias("first_bucket"),
+            F.max_by(bucket, "reading_id").alias("last_bucket"),
+            F.every(in_last_run).alias("fills_slice"),
+            F.count_if(in_last_run).alias("n"),
+            F.sum(F.when(in_last_run, F.col("value"))).alias("total"),
+        )
     )
     along = Window.partitionBy(*keys).orderBy("slice")
-    in_chain = Window.partitionBy(*keys, "chain").orderBy("slice")
+    in_chain = so_far(Window.partitionBy(*keys, "chain").orderBy("slice"))
     chained = (
-        ends.withColumn("continues", F.col("first_bucket").eqNullSafe(F.lag("bucket_time").over(along)))
-        .withColumn("chain", F.count_if(~F.col("continues") | (F.col("run") > 1)).over(along))
+        last_runs.withColumn("continues", F.col("first_bucket").eqNullSafe(F.lag("last_bucket").over(along)))
+        .withColumn("chain", F.count_if(~(F.col("continues") & F.col("fills_slice"))).over(so_far(along)))
         .withColumns({name: F.sum(name).over(in_chain) for name in ("n", "total")})
     )
     inherited = {f"inherited_{name}": F.lag(name).over(along) for name in ("n", "total")}

@@ -9,7 +9,7 @@ slice needs to know of the earlier ones is computed from one summary row per sli
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -22,6 +22,11 @@ _SLICES_PER_PARTITION = 8
 Link = Callable[[Column, Column], Column]
 
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """An ordered window's frame from its first row to the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def with_slice(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column | None = None
 ) -> DataFrame:
@@ -46,12 +51,11 @@ def with_slice(
 
     # A binary search, one projection per step: a loop in a lambda would be interpreted, ten times slower.
     sort_key = F.struct(*(field.alias(name) for name, field in fields.items()))
-    rows = rows.withColumns({"sort_key": sort_key, "slice": F.lit(0)})
+    rows = rows.withColumns({"cuts": cuts, "sort_key": sort_key, "slice": F.lit(0)})
     for bit in reversed(range(count.bit_length())):
-        further = F.col("slice") + 2**bit
-        passed = F.try_element_at(cuts, further) <= F.col("sort_key")
-        rows = rows.withColumn("slice", F.when(passed, further).otherwise(F.col("slice")))
-    return rows.drop("sort_key").withColumn("slice", once(F.col("slice")))
+        further = f"slice + {2**bit}"
+        rows = rows.withColumn("slice", F.expr(f"if(try_element_at(cuts, {further}) <= sort_key, {further}, slice)"))
+    return rows.drop("cuts", "sort_key").withColumn("slice", once(F.col("slice")))
 
 
 def with_earlier(
@@ -124,12 +128,11 @@ def runs(
 def _merged(pieces: DataFrame, group: Sequence[str], order: Sequence[str], joins: Link, step: Link) -> DataFrame:
     """Merge the consecutive pieces of a group that join. ``opens`` marks the first of those that result."""
     along = Window.partitionBy(*group).orderBy(*order)
-    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
     before, first, joined = F.col("before"), F.col("first"), F.col("joined")
     # Running totals are kept at the last piece of each run, and their differences are the runs' own.
     totals = {
-        "n": F.sum("n").over(so_far),
-        "steps": F.sum(F.col("steps") + F.when(joined, step(before, first)).otherwise(0)).over(so_far),
+        "n": F.sum("n").over(so_far(along)),
+        "steps": F.sum(F.col("steps") + F.when(joined, step(before, first)).otherwise(0)).over(so_far(along)),
     }
     ends = (
         pieces.withColumn("before", F.lag("last").over(along))
@@ -137,7 +140,7 @@ def _merged(pieces: DataFrame, group: Sequence[str], order: Sequence[str], joins
         .select(
             *group,
             *order,
-            F.last(F.when(~joined, first), ignorenulls=True).over(so_far).alias("first"),
+            F.last(F.when(~joined, first), ignorenulls=True).over(so_far(along)).alias("first"),
             "last",
             *(total.alias(name) for name, total in totals.items()),
             F.coalesce("following", F.lead(first).over(along)).alias("following"),

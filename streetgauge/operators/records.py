@@ -1,12 +1,15 @@
 """Sensor records as the archive keeps them, one flat JSON object per line, and their readings."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.functions.fields import field_value
 from streetgauge.functions.messages import envelope_content, parse_in_envelope
 from streetgauge.functions.times import parse_time
-from streetgauge.functions.values import is_finite, once
+from streetgauge.functions.values import is_finite, once, poisson, uniform
 from streetgauge.rules import RuleBook
 from streetgauge.schemas import PLACE
 
@@ -35,9 +38,20 @@ def in_few_files(lines: DataFrame) -> DataFrame:
     return lines.select("folder", "line").hint("rebalance", "folder")
 
 
-def sample_lines(lines: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 0) -> DataFrame:
-    """Draw lines with replacement. Done before parsing, it saves nearly all the cost of the others."""
-    return lines.sample(True, float(fraction), seed)
+def sample_lines(
+    lines: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 0, row_id: Sequence[str] = ()
+) -> DataFrame:
+    """Draw lines with replacement. Done before parsing, it saves nearly all the cost of the others.
+
+    Spark's own draw changes with the way files are split. Given the columns of a ``row_id``, it does not.
+    """
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"a sample's fraction lies between 0 and 1, not at {fraction}")
+    if not row_id:
+        return lines.sample(True, float(fraction), seed)
+    draw = F.col("draw")
+    drawn = lines.withColumn("draw", uniform(F.lit(seed), *map(F.col, row_id))).where(draw > math.exp(-fraction))
+    return drawn.select("folder", F.explode(F.array_repeat("line", poisson(draw, fraction))).alias("line"))
 
 
 def parse_lines(lines: DataFrame, rules: RuleBook) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The history of each sensor: its register entry, clock, silences, frozen spells, moves and trips."""
+"""The history of each sensor: its register entry, clock, battery, silences, frozen spells, moves and trips."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetgauge.functions.fields import leading_number
 from streetgauge.functions.geo import metres_between
 from streetgauge.functions.times import (
     BUCKET_SECONDS,
@@ -15,7 +16,7 @@ from streetgauge.functions.times import (
     period_start,
     seconds_between,
 )
-from streetgauge.functions.values import zero_if_tiny
+from streetgauge.functions.values import once, zero_if_tiny
 from streetgauge.operators.means import with_bucket
 from streetgauge.operators.ordered import runs, with_earlier, with_position
 from streetgauge.operators.spatial import located, of_sensors
@@ -77,6 +78,34 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFram
     return ranked.join(totals, list(keys)).where(is_middle).groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
+def battery_outlook(records: DataFrame, trend_days: int = 14) -> DataFrame:
+    """Per sensor, its mean battery ``level`` on its last day, and the ``days_left`` at its recent drain.
+
+    The drain is the least-squares slope of its daily levels over its last ``trend_days`` days. A battery
+    that is not draining has no ``days_left``.
+    """
+    level, age, drain = F.col("level"), F.col("age"), F.col("drain_per_day")
+    levels = records.select(
+        F.col("record")["title"].alias("title"),
+        F.to_date("requesttime").alias("day"),
+        once(leading_number(F.col("record")["battery-level"])).alias("level"),
+    )
+    return (
+        titled(levels.where(level.between(0, 100)))
+        .groupBy("title", "day")
+        .agg(F.avg(level).alias("level"))
+        .withColumn("age", F.date_diff(F.max("day").over(Window.partitionBy("title")), "day"))
+        .where(age < trend_days)
+        .groupBy("title")
+        .agg(
+            F.max("day").alias("last_day"),
+            F.min_by(level, age).alias("level"),
+            zero_if_tiny(F.regr_slope(level, age)).alias("drain_per_day"),
+        )
+        .withColumn("days_left", F.when(drain > 0, level / drain))
+    )
+
+
 def activity(readings: DataFrame, seconds: int) -> DataFrame:
     """Per sensor and period, its ``session_start``, ``session_end`` and ``n``.
 
@@ -101,6 +130,13 @@ def outages(readings: DataFrame, longer_than: int = 3600) -> DataFrame:
     )
 
 
+def sessions_in_reach(sessions: DataFrame, spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """The sessions that do not end more than ``gap`` before their sensor's earliest new span."""
+    earliest = spans.groupBy("title").agg(F.min("session_start").alias("earliest"))
+    in_reach = seconds_between(F.col("session_end"), F.col("earliest")) <= gap
+    return sessions.join(earliest, "title").where(in_reach).drop("earliest")
+
+
 def merge_sessions(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Unite a sensor's spans, from :func:`activity` or earlier sessions, that are at most ``gap`` apart."""
     in_time = Window.partitionBy("title").orderBy("session_start", "session_end")

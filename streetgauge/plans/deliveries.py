@@ -19,7 +19,7 @@ def merge_readings(spark: SparkSession, readings: str, store: str, delivery: str
     if table.has(delivery):
         return
     with cached(bucket_means(spark.read.schema(schemas.READINGS).parquet(readings))) as new:
-        table.upsert(merge_means(new, table.read_around(new)), delivery)
+        table.upsert(merge_means(new, table.read_around(new, schemas.MEAN_KEY)), delivery)
 
 
 def add_daily_statistics(spark: SparkSession, readings: str, store: str, delivery: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.times import time_literal
 from streetgauge.operators import clusters
+from streetgauge.operators.maps import whole_layers
 from streetgauge.operators.ordered import with_position
 from streetgauge.operators.profiles import curve_values
 from streetgauge.schemas import PLACE
@@ -19,9 +20,10 @@ def measure_map(spark: SparkSession, store: str, measure: str, time: datetime) -
     return with_position(rows, [], PLACE, "position")
 
 
-def map_layer(spark: SparkSession, store: str, measure: str, time: datetime) -> DataFrame:
-    """The exported GeoJSON layer of one measure and bucket."""
-    return _at(spark, store, "map_layers", measure, time).select("points", "geojson")
+def map_layer(spark: SparkSession, store: str, measure: str, time: datetime, paged: bool = False) -> DataFrame:
+    """The exported GeoJSON layer of one measure and bucket, whole or as its pages."""
+    pages = _at(spark, store, "map_layers", measure, time)
+    return (pages if paged else whole_layers(pages)).select("points", "geojson")
 
 
 def place_series(

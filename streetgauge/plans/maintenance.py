@@ -4,13 +4,13 @@ from pyspark.sql import SparkSession
 
 from streetgauge import schemas
 from streetgauge.sources.archive import Archive
-from streetgauge.sources.store import LAYOUTS, Store
-from streetgauge.sources.tables import read_table
+from streetgauge.sources.store import Store
 
 
 def import_table(spark: SparkSession, source: str, store: str, table: str) -> None:
     """Upsert a Parquet table, or another store's table, into the store's table of the given name."""
-    Store(spark, store)[table].upsert(read_table(spark, source, LAYOUTS[table]), writer="stored")
+    tables = Store(spark, store)
+    tables[table].upsert(tables.input(table, source), writer="stored")
 
 
 def import_archive(spark: SparkSession, source: str, archive: str, *, delivery: str | None = None) -> None:

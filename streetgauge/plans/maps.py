@@ -3,15 +3,14 @@
 from pyspark.sql import SparkSession
 
 from streetgauge import schemas
-from streetgauge.operators.maps import map_layers, plausible_points
-from streetgauge.sources.store import LAYOUTS, Store
-from streetgauge.sources.tables import read_table
+from streetgauge.operators.maps import layer_pages, plausible_points
+from streetgauge.session import cached
+from streetgauge.sources.store import Store
 
 
 def export_map_layers(spark: SparkSession, means: str, stats: str, units: str, store: str) -> None:
-    """Write one coloured GeoJSON layer per measure and bucket as the store's ``map_layers``."""
-    points = plausible_points(
-        read_table(spark, means, LAYOUTS["bucket_means"]), spark.read.schema(schemas.UNITS).parquet(units)
-    )
-    layers = map_layers(points, read_table(spark, stats, LAYOUTS["measure_stats"]))
-    Store(spark, store)["map_layers"].replace_all(layers)
+    """Write the coloured GeoJSON layer of every measure and bucket, in pages, as the store's ``map_layers``."""
+    tables = Store(spark, store)
+    points = plausible_points(tables.input("bucket_means", means), spark.read.schema(schemas.UNITS).parquet(units))
+    with cached(layer_pages(points, tables.input("measure_stats", stats))) as pages:
+        tables["map_layers"].replace_all(pages)

@@ -17,11 +17,11 @@ from streetgauge.operators.means import clean_means
 from streetgauge.operators.profiles import city_series, day_curves, day_profiles
 from streetgauge.operators.statistics import measure_stats
 from streetgauge.plans.archive import archived_readings
+from streetgauge.plans.clusters import save_clusters
 from streetgauge.session import cached, checkpoint
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.inputs import load_rules
-from streetgauge.sources.store import LAYOUTS, Store
-from streetgauge.sources.tables import read_table
+from streetgauge.sources.store import Store
 
 MAIN_MEASURES = ("temperature",)
 
@@ -60,7 +60,7 @@ def update_means(
     """
     tables, book = Store(spark, store), load_rules(spark, rules, legacy).numeric(measures)
     with archived_readings(Archive(spark, archive), tables, book, fraction, seed) as readings:
-        save_means(tables, clean_means(readings, statistics_table(tables, stats)))
+        save_means(tables, clean_means(readings, tables.input("measure_stats", stats)))
 
 
 def update_clusters(
@@ -81,10 +81,10 @@ def update_clusters(
     """Build the curve of every complete day, cluster the days, and store curves, centres and clusters."""
     tables, book = Store(spark, store), load_rules(spark, rules, legacy).numeric(measures)
     with archived_readings(Archive(spark, archive), tables, book, fraction, seed) as readings:
-        series = city_series(clean_means(readings, statistics_table(tables, stats), minutes), minutes)
+        series = city_series(clean_means(readings, tables.input("measure_stats", stats), minutes), minutes)
         if legacy:
             series = series.withColumn("value", F.col("last_place_value"))
-        save_clusters(tables, day_curves(series, minutes=minutes), measures, k, iterations, seed)
+        _save_days(tables, day_curves(series, minutes=minutes), measures, k, iterations, seed)
 
 
 def refresh_results(
@@ -104,12 +104,7 @@ def refresh_results(
         chosen = readings.where(F.col("measure").isin(*measures))
         with cached(clean_means(chosen, tables["measure_stats"].read())) as means:
             save_means(tables, means)
-            save_clusters(tables, day_profiles(means), measures, seed=seed)
-
-
-def statistics_table(store: Store, location: str | None) -> DataFrame:
-    """The statistics at a location, or else those of the store, which must have been written."""
-    return read_table(store.spark, location or store["measure_stats"].folder.path, LAYOUTS["measure_stats"])
+            _save_days(tables, day_profiles(means), measures, kmeans.CLUSTERS, kmeans.ITERATIONS, seed)
 
 
 def save_statistics(store: Store, readings: DataFrame, legacy: bool = False) -> None:
@@ -125,23 +120,9 @@ def save_means(store: Store, means: DataFrame) -> None:
         store["place_series"].upsert(means)
 
 
-def save_clusters(
-    store: Store,
-    profiles: DataFrame,
-    measures: Sequence[str] | None = None,
-    k: int = kmeans.CLUSTERS,
-    iterations: int | None = kmeans.ITERATIONS,
-    seed: int = 0,
+def _save_days(
+    store: Store, profiles: DataFrame, measures: Sequence[str], k: int, iterations: int, seed: int
 ) -> None:
-    """Upsert day curves, and refit on them the given measures, or all.
-
-    A refit numbers its clusters afresh, so it replaces all of a measure's centres and assignments.
-    """
     profiles = checkpoint(profiles)
     store["day_profiles"].upsert(profiles)
-    centers = kmeans.fit(profiles, ["measure"], k, iterations, seed)
-    refitted = F.lit(True) if measures is None else F.col("measure").isin(*measures)
-    results = {"cluster_centers": centers, "day_clusters": kmeans.assign(profiles, centers, ["measure"])}
-    for name, rows in results.items():
-        table = store[name]
-        table.upsert(rows, replacing=table.read().where(refitted))
+    save_clusters(store, profiles, measures, k, iterations, seed)

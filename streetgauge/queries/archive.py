@@ -40,8 +40,9 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 10% sample of the archive's lines, drawn with replacement."""
-    return records.sample_lines(load(spark, data_dir, "archive_lines"))
+    """A 10% sample of the archive's lines, drawn with replacement. The same files give the same sample."""
+    row_id = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    return records.sample_lines(load(spark, data_dir, "archive_lines"), row_id=row_id)
 
 
 def sampled_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +61,11 @@ def sensor_clock_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.clock_lag(_records(spark, data_dir))
 
 
+def battery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's battery level, drain and days left, for planning service visits."""
+    return sensors.battery_outlook(_records(spark, data_dir))
+
+
 def archive_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the statistics job on a copy of the stored statistics, and list the resulting table."""
     files, store = _text_archive(spark, data_dir)

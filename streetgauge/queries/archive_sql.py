@@ -62,6 +62,21 @@ SELECT title, count(seconds) AS stamped, count(*) - count(seconds) AS unreadable
        min(seconds) AS min_lag, median(seconds) AS median_lag, max(seconds) AS max_lag
 FROM lags GROUP BY ALL"""
 
+BATTERY_OUTLOOK = f"""
+WITH {ARCHIVED},
+levels AS (
+    SELECT title, ts::DATE AS day, {field_value("(record ->> 'battery-level')", "'number'")} AS charge FROM records),
+daily AS (
+    SELECT title, day, avg(charge) AS charge, max(day) OVER (PARTITION BY title) - day AS age
+    FROM levels WHERE title IS NOT NULL AND charge BETWEEN 0 AND 100 GROUP BY title, day),
+trends AS (
+    SELECT title, max(day) AS last_day, arg_max(charge, day) AS level,
+           CASE WHEN count(*) > 1 THEN regr_slope(charge, age) END AS slope
+    FROM daily WHERE age < 14 GROUP BY ALL)
+SELECT title, last_day, level, if(abs(slope) < 0.000001, 0, slope) AS drain_per_day,
+       CASE WHEN slope >= 0.000001 THEN level / slope END AS days_left
+FROM trends"""
+
 ARCHIVE_MEASURE_STATS = f"""
 WITH {ARCHIVED}, fresh AS (SELECT measure, mean, stddev FROM ({stats_of("archived")}))
 {upserted("stored_stats", "fresh", "measure")}"""

@@ -9,12 +9,11 @@ from streetgauge.models import kmeans
 from streetgauge.operators import clusters, profiles
 from streetgauge.operators.means import bucket_means
 from streetgauge.operators.statistics import drop_outliers
+from streetgauge.plans import clusters as cluster_jobs
 from streetgauge.plans import lookups
-from streetgauge.plans.results import save_clusters
 from streetgauge.schemas import PLACE
 from streetgauge.session import checkpoint, new_workspace
-from streetgauge.sources.inputs import load
-from streetgauge.sources.store import Store
+from streetgauge.sources.inputs import load, location
 
 
 def city_slot_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,14 +23,14 @@ def city_slot_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 96-slot curve of every measure and complete day, and list the table."""
-    return _store_of_profiles(spark, data_dir)["day_profiles"].read()
+    return lookups.list_table(spark, _store_of_profiles(spark, data_dir), "day_profiles")
 
 
 def day_curve(
     spark: SparkSession, data_dir: str, measure: str = "temperature", day: date = date(2014, 7, 18)
 ) -> DataFrame:
     """Store the day curves, and look one up slot by slot."""
-    return lookups.day_curve(spark, _store_of_profiles(spark, data_dir).path, measure, day)
+    return lookups.day_curve(spark, _store_of_profiles(spark, data_dir), measure, day)
 
 
 def incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,23 +60,22 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every complete day by the stored centres, without refitting, and list the written table."""
-    table = Store(spark, new_workspace(spark))["day_clusters"]
-    table.upsert(_assigned(spark, data_dir))
-    return table.read()
+    store = _store_of_profiles(spark, data_dir)
+    cluster_jobs.assign_days(spark, store, centers=location(data_dir, "stored_centers"))
+    return lookups.list_table(spark, store, "day_clusters")
 
 
 def refine_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the stored centres by three k-means steps on the current days, keeping their ids."""
-    stored = clusters.usable_centers(load(spark, data_dir, "stored_centers"))
-    refined = kmeans.refine(checkpoint(_curves(spark, data_dir)), stored, ["measure"])
-    Store(spark, new_workspace(spark))["cluster_centers"].upsert(refined)
+    store = _store_of_profiles(spark, data_dir)
+    refined = cluster_jobs.refine_centers(spark, store, centers=location(data_dir, "stored_centers"))
     return refined.withColumnsRenamed({"curve": "center", "members": "days"})
 
 
 def fit_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each measure's complete days into six kinds until they settle, and list the written tables."""
-    store = new_workspace(spark)
-    save_clusters(Store(spark, store), _curves(spark, data_dir), iterations=None)
+    store = _store_of_profiles(spark, data_dir)
+    cluster_jobs.fit_clusters(spark, store)
     return lookups.clustered_days(spark, store).drop("curve")
 
 
@@ -85,8 +83,8 @@ def fitted_center_curve(
     spark: SparkSession, data_dir: str, measure: str = "temperature", clusterid: int = 1
 ) -> DataFrame:
     """Cluster a measure's complete days, and look one of the new centres up slot by slot."""
-    store = new_workspace(spark)
-    save_clusters(Store(spark, store), _curves(spark, data_dir, measure))
+    store = _store_of_profiles(spark, data_dir)
+    cluster_jobs.fit_clusters(spark, store, measures=[measure])
     return lookups.center_curve(spark, store, measure, clusterid)
 
 
@@ -114,6 +112,11 @@ def days_against_centers(spark: SparkSession, data_dir: str, measure: str = "tem
     return clusters.days_against_centers(_curves(spark, data_dir, measure), centers).drop("measure")
 
 
+def cluster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kind of day follows which, to tell lasting spells from one-off days in the calendar."""
+    return clusters.transitions(_assigned(spark, data_dir))
+
+
 def cluster_calendar(
     spark: SparkSession, data_dir: str, measure: str = "temperature", start: date = date(2014, 7, 1)
 ) -> DataFrame:
@@ -138,7 +141,8 @@ def _assigned(spark: SparkSession, data_dir: str, measure: str | None = None) ->
     return clusters.assign_days(_curves(spark, data_dir, measure), load(spark, data_dir, "stored_centers"))
 
 
-def _store_of_profiles(spark: SparkSession, data_dir: str) -> Store:
-    store = Store(spark, new_workspace(spark))
-    store["day_profiles"].upsert(_curves(spark, data_dir))
+def _store_of_profiles(spark: SparkSession, data_dir: str) -> str:
+    """A new store that holds the day curves."""
+    store = new_workspace(spark)
+    cluster_jobs.build_profiles(spark, location(data_dir, "readings"), store, stats=location(data_dir, "stored_stats"))
     return store

@@ -124,6 +124,13 @@ SELECT day, clusterid, slot, strftime(bucket_time, '%H:%M') AS label,
        value AS day_value, center[slot + 1] AS center_value
 FROM city JOIN profiles USING (measure, day) JOIN centers USING (measure) WHERE measure = 'temperature'"""
 
+CLUSTER_TRANSITIONS = f"""
+WITH {DAYS}, assigned AS {_assigned()}
+SELECT a.measure, a.clusterid, b.clusterid AS next_clusterid, count(*) AS days,
+       count(*) / sum(count(*)) OVER (PARTITION BY a.measure, a.clusterid) AS share
+FROM assigned a JOIN assigned b ON b.measure = a.measure AND b.day = a.day + 1
+GROUP BY a.measure, a.clusterid, b.clusterid"""
+
 CLUSTER_CALENDAR = f"""
 WITH {DAYS},
 calendar AS (SELECT unnest(generate_series(DATE '2014-07-01', DATE '2015-04-30', INTERVAL 1 DAY))::DATE AS day)

@@ -34,8 +34,12 @@ def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markers whose payload differs from the same sensor's previous one in time."""
-    markers = _markers(spark, data_dir).select("msg_id", "pos", "title", "requesttime", "payload")
-    return snapshots.changed_markers(checkpoint(markers))
+    return snapshots.changed_markers(_payloads(spark, data_dir))
+
+
+def sensor_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each sensor changes against how often it is polled, for choosing the poll interval."""
+    return feed_quality.change_rates(_payloads(spark, data_dir))
 
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +94,8 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.explode_markers(_parsed(spark, data_dir))
+
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What change detection needs of each marker, parsed once for its several passes."""
+    return checkpoint(_markers(spark, data_dir).select("msg_id", "pos", "title", "requesttime", "payload"))

@@ -97,6 +97,15 @@ SELECT msg_id, pos, 'unknown_tag', tags FROM markers ANTI JOIN sensor_types ON t
 
 CHANGED_MARKERS = f"WITH {MARKERS}, {_CHANGED} SELECT msg_id, pos, title, requesttime, payload FROM changed"
 
+SENSOR_CHANGE_RATES = f"""
+WITH {MARKERS}, {_CHANGED},
+waits AS (
+    SELECT title, date_diff('second', lag(requesttime) OVER (PARTITION BY title ORDER BY requesttime), requesttime) AS s
+    FROM changed)
+SELECT m.title, polled, count(s) AS changes, avg(s) AS mean_seconds
+FROM (SELECT title, count(*) AS polled FROM markers GROUP BY ALL) m JOIN waits w ON m.title IS NOT DISTINCT FROM w.title
+GROUP BY ALL"""
+
 EXTRACT_FIELDS = f"""
 WITH {MARKERS} SELECT msg_id, pos, field, tags, raw_text FROM {fields_of("markers")} WHERE raw_text IS NOT NULL"""
 

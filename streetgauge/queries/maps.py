@@ -58,7 +58,7 @@ def export_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_workspace(spark)
     means, stats, units = (location(data_dir, name) for name in ("stored_means", "stored_stats", "measure_units"))
     map_jobs.export_map_layers(spark, means, stats, units, store)
-    return Store(spark, store)["map_layers"].read()
+    return maps.whole_layers(Store(spark, store)["map_layers"].read())
 
 
 def grid_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """The result store: one folder that holds every table the jobs maintain, each under its own name."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from streetgauge import schemas
 from streetgauge.schemas import MEAN_KEY, PLACE
-from streetgauge.sources.tables import Layout, Table
+from streetgauge.sources.tables import Layout, Table, read_table
 
 _DAY_KEY = ("measure", "day")
 _REJECTED_LINES = f"{schemas.ARCHIVE_LINES}, reason string, copies bigint"
@@ -26,8 +26,8 @@ LAYOUTS = {
     "day_clusters": Layout("measure string, day date, clusterid int, distance double", _DAY_KEY),
     "running_days": Layout("measure string, day date, slots int, clusterid int, distance double", _DAY_KEY),
     "map_layers": Layout(
-        "measure string, bucket_time timestamp_ntz, points bigint, geojson string",
-        ("measure", "bucket_time"),
+        "measure string, bucket_time timestamp_ntz, latitude string, longitude string, points bigint, geojson string",
+        MEAN_KEY,
         time="bucket_time",
     ),
     "changed_markers": Layout(
@@ -66,3 +66,7 @@ class Store:
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}", LAYOUTS[name])
+
+    def input(self, name: str, location: str | None = None) -> DataFrame:
+        """Read a table that a job cannot do without: the store's own, or one of its kind at ``location``."""
+        return read_table(self.spark, location or f"{self.path}/{name}", LAYOUTS[name])

@@ -7,7 +7,7 @@ and reading takes each key from the newest folder that has it::
     <table>/write=<number>-<first number covered>-<delivery>/period=2014-07-18/part-*.parquet
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -22,6 +22,7 @@ from streetgauge.sources.inputs import no_rows
 
 _BOOKKEEPING = "writer string, removed boolean"
 _WRITES_PER_MERGE = 16
+_MAX_BROADCAST_HASHES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -81,20 +82,28 @@ class Table:
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the given days, from their partitions only."""
-        wanted = F.from_json(F.lit(str([day.isoformat() for day in days])), "array<date>")
-        periods = F.transform(wanted, self.layout.period_of)
-        rows = self._current(F.array_contains(periods, F.col("period")))
-        return rows.where(F.array_contains(wanted, F.to_date(self.layout.time))).select(*self.schema.names)
+        rows = self._current(F.col("period").isin(*(self.layout.period_of(F.lit(day)) for day in days)))
+        return rows.where(F.to_date(self.layout.time).isin(*days)).select(*self.schema.names)
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows from one day to another, inclusive, from their partitions only."""
         rows = self._current(F.col("period").between(self.layout.period_of(F.lit(first)), last))
         return rows.where(F.to_date(self.layout.time).between(first, last)).select(*self.schema.names)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days that ``rows`` touches. The calendar bounds that list of days."""
-        days = rows.select(F.to_date(self.layout.time)).distinct().collect()
-        return self.read_days([day for (day,) in days])
+    def read_around(self, rows: DataFrame, matching: Sequence[str] = ()) -> DataFrame:
+        """The stored rows of the days that ``rows`` touches. The calendar bounds that list of days.
+
+        If the rows are few, stored rows that agree with none of them in ``matching`` are mostly left out,
+        so that joining a small batch does not shuffle whole days.
+        """
+        if not self._live():
+            return self.read()
+        rows_by_day = dict(rows.groupBy(F.to_date(self.layout.time)).count().collect())
+        stored = self.read_days(rows_by_day)
+        if not matching or sum(rows_by_day.values()) > _MAX_BROADCAST_HASHES:
+            return stored
+        wanted = F.broadcast(rows.select(F.xxhash64(*matching).alias("wanted")))
+        return stored.join(wanted, F.xxhash64(*matching) == F.col("wanted"), "left_semi")
 
     def has(self, delivery: str | None) -> bool:
         """Whether a write of this name is complete."""

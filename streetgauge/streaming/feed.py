@@ -8,6 +8,7 @@ from streetgauge.operators.extraction import extract_readings, to_records
 from streetgauge.operators.means import bucket_means, merge_means
 from streetgauge.operators.records import format_lines, in_few_files
 from streetgauge.rules import RuleBook
+from streetgauge.schemas import MEAN_KEY
 from streetgauge.session import cached, spread
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.inputs import load_rules
@@ -65,7 +66,7 @@ def live_means(
     def handle(changed: DataFrame, delivery: str) -> None:
         with (
             cached(bucket_means(extract_readings(changed, book))) as new,
-            cached(merge_means(new, own_means.read_around(new))) as merged,
+            cached(merge_means(new, own_means.read_around(new, MEAN_KEY))) as merged,
         ):
             results.upsert(merged, delivery, writer="live")
             runner.update_state(own_means, merged, delivery)

@@ -14,10 +14,10 @@ from streetgauge.operators.joins import without_keys
 from streetgauge.operators.means import clean_means, merge_means
 from streetgauge.operators.profiles import city_series, partial_profiles
 from streetgauge.plans.results import MAIN_MEASURES
-from streetgauge.schemas import PLACE
+from streetgauge.schemas import MEAN_KEY, PLACE
 from streetgauge.session import cached
 from streetgauge.sources.store import LAYOUTS, Store
-from streetgauge.sources.tables import Layout, read_table
+from streetgauge.sources.tables import Layout
 from streetgauge.sources.topics import stream_folder
 from streetgauge.streaming import runner
 
@@ -95,7 +95,7 @@ def distinct_readings(
     def handle(batch: DataFrame, delivery: str) -> None:
         content = [name for name in batch.columns if name != "reading_id"]
         with cached(batch.groupBy(*content).agg(F.min("reading_id").alias("reading_id"))) as first:
-            runner.deliver(table, without_keys(first, table.read_around(first), content), delivery)
+            runner.deliver(table, without_keys(first, table.read_around(first, content), content), delivery)
 
     return runner.start(stream_folder(spark, readings, schemas.READINGS, batch_size), progress, handle, every)
 
@@ -112,11 +112,12 @@ def outlier_alerts(
     batch_size: int | None = None,
 ) -> StreamingQuery:
     """Append to ``outlier_alerts`` when a sensor sends ``run_length`` outliers in a row, once per run."""
-    table = Store(spark, store)["outlier_alerts"]
+    tables = Store(spark, store)
+    table = tables["outlier_alerts"]
     verdicts = runner.state_table(spark, progress, "verdicts", _RECENT_VERDICTS)
 
     def handle(batch: DataFrame, delivery: str) -> None:
-        limits = read_table(spark, stats, LAYOUTS["measure_stats"])
+        limits = tables.input("measure_stats", stats)
         with cached(alerts.flag_outliers(batch, limits)) as flagged:
             recent = verdicts.read()
             runner.deliver(table, alerts.outlier_alerts(flagged, recent, run_length), delivery)
@@ -146,8 +147,10 @@ def sensor_sessions(
             earliest = spans.select(F.min("session_start")).first()[0]
             if earliest is None:
                 return
+            # The files are in order of time, so this filter skips those of the distant past.
             horizon = time_literal(earliest) - F.lit(gap_seconds).cast("interval second")
-            reachable = table.read().where(F.col("session_end") >= horizon).join(spans, "title", "left_semi")
+            recent = table.read().where(F.col("session_end") >= horizon)
+            reachable = sensors.sessions_in_reach(recent, spans, gap_seconds)
             merged = sensors.merge_sessions(spans.unionByName(reachable), gap_seconds)
             runner.deliver(table, merged, delivery, replacing=reachable)
 
@@ -167,15 +170,16 @@ def day_assignment(
     batch_size: int | None = None,
 ) -> StreamingQuery:
     """Keep in ``running_days`` each day's nearest centre, judged by the slots that the day has so far."""
-    table = Store(spark, store)["running_days"]
+    tables = Store(spark, store)
+    table = tables["running_days"]
     means = runner.state_table(spark, progress, "means", LAYOUTS["bucket_means"])
 
     def handle(batch: DataFrame, delivery: str) -> None:
-        limits = read_table(spark, stats, LAYOUTS["measure_stats"])
+        limits = tables.input("measure_stats", stats)
         with cached(clean_means(batch.where(F.col("measure").isin(*measures)), limits)) as new:
-            runner.update_state(means, merge_means(new, means.read_around(new)), delivery)
+            runner.update_state(means, merge_means(new, means.read_around(new, MEAN_KEY)), delivery)
             days = partial_profiles(city_series(means.read_around(new)))
-        assigned = assign_days(days, read_table(spark, centers, LAYOUTS["cluster_centers"]), "left")
+        assigned = assign_days(days, tables.input("cluster_centers", centers), "left")
         runner.deliver(table, assigned, delivery)
 
     return runner.start(stream_folder(spark, readings, schemas.READINGS, batch_size), progress, handle, every)

@@ -15,7 +15,6 @@ def spark():
             # A zone with clock changes, so that any dependence on it shows.
             "spark.sql.session.timeZone": "Europe/Madrid",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -135,6 +135,13 @@ def test_silhouettes_by_hand():
     assert_same_rows(clusters.silhouettes(assigned), expected)
 
 
+def test_a_table_of_pairs_chooses_the_days_and_centres_to_compare():
+    centers = table(schemas.CENTERS, [("m", n, [float(n)] * 96) for n in (1, 2)])
+    pairs = table("day date, clusterid int", [(day(1), 2), (day(1), 2), (day(5), 1)])
+    result = clusters.days_against_centers(profiles_table({"m": [[7] * 96, [8] * 96]}), centers, pairs)
+    assert_same_rows(result.select("slot", "day_value", "center_value"), [(slot, 8.0, 2.0) for slot in range(96)])
+
+
 def test_the_calendar_has_every_day_of_its_months():
     classified = table("day date, clusterid int", [(day(0), 4), (day(400), 1)])
     calendar = rows_of(clusters.cluster_calendar(classified, day(0), months=1))

@@ -81,6 +81,7 @@ def test_a_hidden_day_is_filled_far_better_than_by_the_usual_day():
         del stored[places[0], n]
     stored |= {(places[1], 10): None, (places[1], 11): math.nan, (places[1], 12): 655_350.0}
     stored |= {(place, n): 20.0 for place in [("", ""), ("41.3", "-5.5")] for n in (0, 50)}
+    stored[places[2], 96 * 365 * 500] = 20.0
     means = table(schemas.MEANS, [("t", bucket(n), *place, value, 1) for (place, n), value in stored.items()])
     centers = [("t", n, (daily_wave(96) + shift).tolist()) for n, shift in enumerate((-1, 2, 5))] + [("t", 9, None)]
 

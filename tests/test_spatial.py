@@ -135,10 +135,21 @@ def test_a_layer_is_geojson_in_order_of_the_coordinate_texts():
     measure = 'élan "PAR"'
     means = table(schemas.MEANS, [(measure, at("08:45"), lat, "-5.50", 20.26, 1) for lat in ("9", "10")])
     points = maps.plausible_points(means, table(schemas.UNITS, [(measure, " ºC", None, None)]))
-    ((count, geojson),) = rows_of(maps.map_layers(points, table(schemas.STATS, [])), "points", "geojson")
+    layers = maps.whole_layers(maps.layer_pages(points, table(schemas.STATS, [])))
+    ((count, geojson),) = rows_of(layers, "points", "geojson")
     properties = {"title": 'Élan "PAR"', "description": "20.3 ºC", "marker-size": "small", "marker-color": None}
     features = [
         {"type": "Feature", "geometry": {"type": "Point", "coordinates": [-5.5, lat]}, "properties": properties}
         for lat in (10, 9)
     ]
     assert (count, json.loads(geojson)) == (2, {"type": "FeatureCollection", "features": features})
+
+
+def test_a_large_layer_is_written_in_bounded_pages_that_join_up_in_order():
+    places = scattered(7, 100)
+    points = maps.plausible_points(means_at(places), table(schemas.UNITS, []))
+    pages = maps.layer_pages(points, table(schemas.STATS, []), page_points=4)
+    assert all(len(json.loads(text)["features"]) == count <= 4 for count, text in rows_of(pages, "points", "geojson"))
+    ((count, geojson),) = rows_of(maps.whole_layers(pages), "points", "geojson")
+    shown = [feature["geometry"]["coordinates"] for feature in json.loads(geojson)["features"]]
+    assert (count, shown) == (len(places), [[float(lon), float(lat)] for lat, lon in places])
