@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streetgauge import queries
 from streetgauge.plans import archive, clusters, deliveries, feed, lookups, maintenance, maps, results
 from streetgauge.session import build_session
+from streetgauge.sources.store import LAYOUTS
 from streetgauge.streaming import archive as archive_streams
 from streetgauge.streaming import feed as feed_streams
 from streetgauge.streaming import readings as reading_streams
@@ -66,6 +67,31 @@ GROUPS: dict[str, Sequence[Callable]] = {
     "query": queries.named_queries(),
 }
 
+# What the groups and the recurring parameters mean, for --help.
+_MEANINGS = {
+    "batch": "run a job that writes an archive, a topic or tables",
+    "stream": "start or resume a streaming job",
+    "lookup": "read from a store",
+    "query": "run a named query on a folder of input tables",
+    "archive": "folder of JSON lines below yyyy/MM",
+    "batch_size": "the most files, or Kafka messages, in one batch",
+    "centers": "table of cluster centres",
+    "data_dir": "folder of input tables, each stored as NAME.parquet",
+    "delivery": "a name for this input, so that repeating it adds nothing",
+    "every": "seconds between batches",
+    "fraction": "read only this share of the lines, drawn with replacement",
+    "k": "number of clusters",
+    "legacy": "reproduce old results, faults included",
+    "minutes": "length of a bucket",
+    "pages": "Parquet table of fetched pages",
+    "progress": "folder for this job's checkpoint and state",
+    "readings": "Parquet files of readings",
+    "rules": "folder with sensor_types and extraction_rules, in place of the standard rules",
+    "stats": "table of the statistics by which outliers are told",
+    "store": "folder of the result tables",
+    "table": "one of " + ", ".join(LAYOUTS),
+    "topic": "a folder, or kafka://host:port/name",
+}
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _SHOWN_ROWS = 100
 
@@ -78,7 +104,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and output:
-        result.write.save(output, format=output_format)
+        result.write.save(output, format=output_format, header=True)
     elif isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=80)
     elif result:
@@ -90,7 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="streetgauge", description="City sensor analytics on Spark.")
     groups = parser.add_subparsers(required=True)
     for group, commands in GROUPS.items():
-        choices = groups.add_parser(group).add_subparsers(required=True, metavar="NAME")
+        choices = groups.add_parser(group, help=_MEANINGS[group]).add_subparsers(required=True, metavar="NAME")
         for command in commands:
             text = inspect.getdoc(command)
             summary = text.partition("\n")[0].replace("%", "%%")
@@ -102,16 +128,15 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     signature = inspect.signature(command)
     for name, parameter in list(signature.parameters.items())[1:]:
         kind = (*typing.get_args(parameter.annotation), parameter.annotation)[0]
-        flag = "--" + name.replace("_", "-")
+        flag, meaning, parse = "--" + name.replace("_", "-"), _MEANINGS.get(name, ""), _PARSERS.get(kind, kind)
         if parameter.default is parameter.empty:
-            parser.add_argument(name, type=_PARSERS.get(kind, kind))
+            parser.add_argument(name, type=parse, help=meaning)
         elif kind is bool:
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action="store_true", help=meaning)
         else:
             count = "+" if typing.get_origin(parameter.annotation) is Sequence else None
-            parser.add_argument(
-                flag, type=_PARSERS.get(kind, kind), nargs=count, default=parameter.default, help="default: %(default)s"
-            )
+            meaning += "" if parameter.default is None else " (default: %(default)s)"
+            parser.add_argument(flag, type=parse, nargs=count, default=parameter.default, help=meaning)
     if signature.return_annotation is StreamingQuery:
         parser.add_argument(
             "--drain", dest="every", action="store_const", const=None, help="work off what has arrived, then stop"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streetgauge.session import checkpoint
+from streetgauge.session import checkpoint, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
 TILE_ROWS = 1_000
@@ -47,7 +47,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int =
     """A many-to-many inner join that cuts each crowded key into tiles of about ``tile`` rows a side.
 
     Adaptive execution splits a key by the bytes going in, so it misses one whose few rows match each
-    other millions of times. Both sides are read twice.
+    other millions of times. Both sides are read twice and must give the same rows each time.
     """
     crowded = checkpoint(crowded_keys(left, right, on, tile))
     if crowded.isEmpty():
@@ -55,13 +55,16 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int =
     if fits_broadcast(crowded):
         crowded = F.broadcast(crowded)
 
+    tiles = ["left_part", "right_part"]
+
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         parts = side.join(crowded, list(on), "left").fillna(1, ["left_parts", "right_parts"])
-        return parts.select(
+        tiled = parts.select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_parts")).alias(f"{own}_part"),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
         )
+        # A stated number of partitions keeps Spark from merging tiles that are small in bytes.
+        return tiled.repartition(shuffle_partitions(side), *on, *tiles)
 
-    tiles = ["left_part", "right_part"]
     return in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), [*on, *tiles]).drop(*tiles)

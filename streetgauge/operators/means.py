@@ -88,8 +88,7 @@ def running_mean_trace(readings: DataFrame, minutes: int = BUCKET_MINUTES) -> Da
     Histories are cut into slices, and a slice's first run inherits the sum of the run that it continues.
     """
     keys, bucket = ["measure", *PLACE], F.col("bucket_time")
-    # The join below implies these filters for one side. Stated for both, the two sides share their shuffle.
-    placed = with_bucket(readings.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), minutes)
+    placed = with_bucket(readings.dropna(subset=list(PLACE)), minutes)
     sliced = with_slice(placed.select(*keys, "reading_id", "bucket_time", "value"), keys, ["reading_id"])
 
     arrivals = Window.partitionBy(*keys, "slice").orderBy("reading_id")
@@ -98,7 +97,7 @@ def running_mean_trace(readings: DataFrame, minutes: int = BUCKET_MINUTES) -> Da
         sliced.withColumn("restarts", ~bucket.eqNullSafe(F.lag(bucket).over(arrivals)))
         .withColumn("run", F.count_if("restarts").over(so_far(arrivals)))
         .withColumns({"n": F.count("*").over(in_run), "total": F.sum("value").over(in_run)})
-        .join(_inherited_sums(sliced, keys), [*keys, "slice"], "left")
+        .join(_inherited_sums(sliced.where("is_cut"), keys), [*keys, "slice"], "left")
     )
     n, total = (
         F.col(name) + F.coalesce(F.when(F.col("run") == 1, F.col(f"inherited_{name}")), F.lit(0))

@@ -9,11 +9,12 @@ slice needs to know of the earlier ones is computed from one summary row per sli
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from streetgauge.functions.values import once
+from streetgauge.session import shuffle_partitions
 
 MAX_SLICES = 2**15
 _SLICES_PER_PARTITION = 8
@@ -27,35 +28,29 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column | None = None
-) -> DataFrame:
-    """Add ``slice``: the given expression, which must never fall along a history, or else even slices.
+def with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column | None = None) -> DataFrame:
+    """Add ``slice``, and ``is_cut``, which is false only where a whole history lies in one slice.
 
-    For even slices a bounded number of rows, drawn by hash, serve as cuts, so a key is cut in proportion
-    to its rows and a quiet one not at all. The cuts become a constant, so a retried task slices the same.
+    ``slices`` may be any expression that never falls along a history. Without it a bounded number of rows,
+    drawn by hash, serve as cuts, so a key is cut in proportion to its rows and a quiet one not at all. The
+    cuts become constants, so a retried task slices as the first attempt did.
     """
     if slices is not None:
-        return rows.withColumn("slice", slices)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES) - 1
-    fields = {"history": F.xxhash64(F.lit(0), *keys), **{name: F.col(name) for name in order}}
-
-    ticket = F.xxhash64(*keys, *order)
-    drawn = rows.groupBy(F.pmod(ticket, F.lit(count)).alias("draw")).agg(
-        *(F.min_by(field, ticket).alias(name) for name, field in fields.items())
-    )
-    listed = drawn.select(F.struct(*fields).alias("cut"))
-    text = ",".join(row[0] for row in listed.select(F.to_json("cut")).collect())
-    cuts = F.sort_array(F.from_json(F.lit(f"[{text}]"), ArrayType(listed.schema["cut"].dataType)))
-
-    # A binary search, one projection per step: a loop in a lambda would be interpreted, ten times slower.
-    sort_key = F.struct(*(field.alias(name) for name, field in fields.items()))
-    rows = rows.withColumns({"cuts": cuts, "sort_key": sort_key, "slice": F.lit(0)})
-    for bit in reversed(range(count.bit_length())):
-        further = f"slice + {2**bit}"
-        rows = rows.withColumn("slice", F.expr(f"if(try_element_at(cuts, {further}) <= sort_key, {further}, slice)"))
-    return rows.drop("cuts", "sort_key").withColumn("slice", once(F.col("slice")))
+        return rows.withColumns({"slice": slices, "is_cut": F.lit(True)})
+    fields = ["history", *order]
+    rows = rows.withColumn("history", F.xxhash64(F.lit(0), *keys))
+    cuts = _draw_cuts(rows, fields, min(shuffle_partitions(rows) * _SLICES_PER_PARTITION, MAX_SLICES) - 1)
+    cut_histories = ", ".join(map(str, sorted({cut.history for cut in cuts})))
+    is_cut = F.expr(f"history IN ({cut_histories or 'NULL'})")
+
+    # A binary search, with one projection per level: a loop in a lambda would be interpreted, ten times slower.
+    rows = rows.withColumns({"sort_key": F.struct(*fields), "slice": F.lit(0), "is_cut": is_cut})
+    level_type = ArrayType(rows.schema["sort_key"].dataType)
+    descend = F.expr("2 * slice + if(get(cuts, slice) <= sort_key, 1, 0)")
+    for height in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cut.json for cut in cuts[2**height - 1 :: 2 ** (height + 1)])
+        rows = rows.withColumn("cuts", F.from_json(F.lit(f"[{level}]"), level_type)).withColumn("slice", descend)
+    return rows.drop("history", "cuts", "sort_key").withColumn("slice", once(F.col("slice")))
 
 
 def with_earlier(
@@ -79,11 +74,11 @@ def with_earlier(
         return combine(name).over(frame)
 
     # One extra row leads each slice and carries the result of all the slices before it.
-    summaries = own.groupBy(*keys, "slice").agg(combine(name).alias(name))
+    summaries = own.where("is_cut").groupBy(*keys, "slice").agg(combine(name).alias(name))
     carried = summaries.withColumns({name: earlier(keys, ["slice"]), "is_own": F.lit(False)})
     together = own.unionByName(carried.where(F.col(name).isNotNull()), allowMissingColumns=True)
     scanned = together.withColumn(name, earlier([*keys, "slice"], ["is_own", *order]))
-    return scanned.where("is_own").drop("slice", "is_own")
+    return scanned.where("is_own").drop("slice", "is_cut", "is_own")
 
 
 def with_position(
@@ -125,6 +120,13 @@ def runs(
     return whole.where(keep).select(*keys, *single)
 
 
+def _draw_cuts(rows: DataFrame, fields: Sequence[str], count: int) -> list[Row]:
+    """At most ``count`` rows in order, drawn in one pass: the one of least hash in each class of hashes."""
+    ticket = F.xxhash64(*fields)
+    drawn = rows.groupBy(F.pmod(ticket, F.lit(count))).agg(*(F.min_by(name, ticket).alias(name) for name in fields))
+    return drawn.orderBy(*fields).limit(count).select("history", F.to_json(F.struct(*fields)).alias("json")).collect()
+
+
 def _merged(pieces: DataFrame, group: Sequence[str], order: Sequence[str], joins: Link, step: Link) -> DataFrame:
     """Merge the consecutive pieces of a group that join. ``opens`` marks the first of those that result."""
     along = Window.partitionBy(*group).orderBy(*order)

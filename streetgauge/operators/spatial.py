@@ -91,8 +91,10 @@ def neighbor_comparison(means: DataFrame, radius: float = 500.0, min_neighbors:
         within(others, rows, _MOMENT, radius)
         .where((F.col("latitude") != F.col("other_latitude")) | (F.col("longitude") != F.col("other_longitude")))
         .groupBy("cell", *_MOMENT, *PLACE, "value")
-        .agg(F.count("*").alias("neighbors"), F.median("other_value").alias("median"))
+        .agg(F.count("*").alias("neighbors"), F.sort_array(F.collect_list("other_value")).alias("values"))
         .where(F.col("neighbors") >= min_neighbors)
+        # Over millions of small groups this is several times faster than the built-in median.
+        .withColumn("median", F.expr("(values[(neighbors - 1) div 2] + values[neighbors div 2]) / 2"))
     )
     return compared.groupBy("measure", *PLACE).agg(
         F.count("*").alias("buckets"), F.avg("value").alias("own_mean"), F.avg("median").alias("neighbor_mean")

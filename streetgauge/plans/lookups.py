@@ -1,4 +1,4 @@
-"""What the map and the charts ask of a result store. An unknown key gives no rows."""
+"""What the map and the charts ask of a result store. An unknown key gives no rows, a missing store an error."""
 
 from datetime import date, datetime
 
@@ -11,6 +11,7 @@ from streetgauge.operators.maps import whole_layers
 from streetgauge.operators.ordered import with_position
 from streetgauge.operators.profiles import curve_values
 from streetgauge.schemas import PLACE
+from streetgauge.sources.files import Folder
 from streetgauge.sources.store import Store
 
 
@@ -32,7 +33,7 @@ def place_series(
     """One place's means from ``start`` up to but excluding ``end``, numbered in time order."""
     time = F.col("bucket_time")
     rows = (
-        Store(spark, store)["place_series"]
+        _opened(spark, store)["place_series"]
         .read_between(start.date(), end.date())
         .where((F.col("measure") == measure) & (F.col("latitude") == latitude) & (F.col("longitude") == longitude))
         .where((time >= time_literal(start)) & (time < time_literal(end)))
@@ -42,7 +43,7 @@ def place_series(
 
 def list_statistics(spark: SparkSession, store: str) -> DataFrame:
     """Every measure's mean and standard deviation."""
-    return Store(spark, store)["measure_stats"].read()
+    return _opened(spark, store)["measure_stats"].read()
 
 
 def day_clusters(spark: SparkSession, store: str, measure: str) -> DataFrame:
@@ -52,7 +53,7 @@ def day_clusters(spark: SparkSession, store: str, measure: str) -> DataFrame:
 
 def clustered_days(spark: SparkSession, store: str) -> DataFrame:
     """Every classified day with its ``curve``, its cluster and that cluster's ``center``."""
-    tables = Store(spark, store)
+    tables = _opened(spark, store)
     centers = tables["cluster_centers"].read().withColumnRenamed("curve", "center")
     days = tables["day_profiles"].read().join(tables["day_clusters"].read(), ["measure", "day"])
     return days.join(centers, ["measure", "clusterid"]).select("measure", "day", "curve", "clusterid", "center")
@@ -82,13 +83,19 @@ def day_against_center(spark: SparkSession, store: str, measure: str, day: date,
 
 def list_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     """The current rows of any table of the store."""
-    return Store(spark, store)[table].read()
+    return _opened(spark, store)[table].read()
+
+
+def _opened(spark: SparkSession, store: str) -> Store:
+    if not Folder(spark, store).exists():
+        raise FileNotFoundError(f"no store at {store}")
+    return Store(spark, store)
 
 
 def _of(spark: SparkSession, store: str, table: str, measure: str) -> DataFrame:
-    return Store(spark, store)[table].read().where(F.col("measure") == measure)
+    return _opened(spark, store)[table].read().where(F.col("measure") == measure)
 
 
 def _at(spark: SparkSession, store: str, table: str, measure: str, time: datetime) -> DataFrame:
-    rows = Store(spark, store)[table].read_between(time.date(), time.date())
+    rows = _opened(spark, store)[table].read_between(time.date(), time.date())
     return rows.where((F.col("measure") == measure) & (F.col("bucket_time") == time_literal(time)))

@@ -1,5 +1,8 @@
 """Queries on the archive's lines, and the batch jobs that read them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +15,15 @@ from streetgauge.plans.maintenance import import_archive, import_table
 from streetgauge.schemas import PLACE
 from streetgauge.session import new_workspace, spread
 from streetgauge.sources.archive import Archive
+from streetgauge.sources.files import temporary_workspace
 from streetgauge.sources.inputs import load, load_rules, location
 from streetgauge.sources.store import Store
 
 
 def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived lines, read as text files, as typed readings with their bucket."""
-    files, _ = _text_archive(spark, data_dir)
+    files = new_workspace(spark)
+    import_archive(spark, location(data_dir, "archive_lines"), files)
     scanned = records.readings_and_rejects(Archive(spark, files).read(), load_rules(spark, data_dir))
     columns = ("title", "tags", "measure", *PLACE, "ts", "bucket_time", "value")
     return with_bucket(records.only_readings(scanned)).select(*columns)
@@ -34,8 +39,9 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the archive without repeated or misfiled lines, and list the lines of the new one."""
-    files, store = _text_archive(spark, data_dir)
-    lines = archive.compact_archive(spark, files, f"{store}/compacted", store, rules=data_dir)
+    store = new_workspace(spark)
+    with _text_archive(spark, data_dir) as files:
+        lines = archive.compact_archive(spark, files, f"{store}/compacted", store, rules=data_dir)
     return records.with_year_and_month(lines).select("line", "year", "month", "copies", "misfiled")
 
 
@@ -68,32 +74,36 @@ def battery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the statistics job on a copy of the stored statistics, and list the resulting table."""
-    files, store = _text_archive(spark, data_dir)
+    store = new_workspace(spark)
     import_table(spark, location(data_dir, "stored_stats"), store, "measure_stats")
-    results.update_statistics(spark, files, store, rules=data_dir)
+    with _text_archive(spark, data_dir) as files:
+        results.update_statistics(spark, files, store, rules=data_dir)
     return lookups.list_statistics(spark, store)
 
 
 def archive_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the means job on copies of the stored means, and list the resulting map table."""
-    files, store = _text_archive(spark, data_dir)
+    store = new_workspace(spark)
     for table in ("bucket_means", "place_series"):
         import_table(spark, location(data_dir, "stored_means"), store, table)
-    results.update_means(spark, files, store, stats=location(data_dir, "stored_stats"), rules=data_dir)
+    with _text_archive(spark, data_dir) as files:
+        results.update_means(spark, files, store, stats=location(data_dir, "stored_stats"), rules=data_dir)
     return Store(spark, store)["bucket_means"].read()
 
 
 def archive_day_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the clustering job, and list each complete day with its curve, cluster and centre."""
-    files, store = _text_archive(spark, data_dir)
-    results.update_clusters(spark, files, store, stats=location(data_dir, "stored_stats"), rules=data_dir)
+    store = new_workspace(spark)
+    with _text_archive(spark, data_dir) as files:
+        results.update_clusters(spark, files, store, stats=location(data_dir, "stored_stats"), rules=data_dir)
     return lookups.clustered_days(spark, store).select("day", "curve", "clusterid", "center")
 
 
 def refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three batch jobs on empty tables, and summarise what they wrote for each day."""
-    files, store = _text_archive(spark, data_dir)
-    results.refresh_results(spark, files, store, rules=data_dir)
+    store = new_workspace(spark)
+    with _text_archive(spark, data_dir) as files:
+        results.refresh_results(spark, files, store, rules=data_dir)
     tables = Store(spark, store)
     days = day_summaries(tables["bucket_means"].read()).join(tables["day_clusters"].read(), ["measure", "day"], "left")
     return days.select("day", F.col("readings").alias("kept"), "means", "slots", "day_mean", "clusterid")
@@ -103,8 +113,9 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.valid_records(spread(load(spark, data_dir, "archive_lines")), load_rules(spark, data_dir))
 
 
-def _text_archive(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Lay the table of lines out as text files; returns that archive and an empty store."""
-    work = new_workspace(spark)
-    import_archive(spark, location(data_dir, "archive_lines"), f"{work}/archive")
-    return f"{work}/archive", work
+@contextmanager
+def _text_archive(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The table of lines laid out as an archive of text files, for as long as a job reads it."""
+    with temporary_workspace(spark) as files:
+        import_archive(spark, location(data_dir, "archive_lines"), files)
+        yield files

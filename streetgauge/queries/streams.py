@@ -10,6 +10,7 @@ from streetgauge.operators.records import with_year_and_month
 from streetgauge.plans.maintenance import import_table
 from streetgauge.session import new_workspace
 from streetgauge.sources.archive import Archive
+from streetgauge.sources.files import temporary_workspace
 from streetgauge.sources.inputs import load, location
 from streetgauge.sources.store import Store
 from streetgauge.streaming import archive, feed, readings
@@ -75,14 +76,14 @@ def stream_day_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's statistics, kept up to date as the archive's files land."""
     work = new_workspace(spark)
-    files = Archive(spark, f"{work}/archive")
-
-    def start() -> StreamingQuery:
-        progress = f"{work}/progress"
-        return archive.follow_statistics(spark, files.folder.path, work, progress, rules=data_dir, every=None)
-
-    # Lines have no order, so any number will do to share them out among the deliveries.
-    replay(load(spark, data_dir, "archive_lines"), F.hash("line"), files.append, start)
+    with temporary_workspace(spark) as files:
+        replay(
+            load(spark, data_dir, "archive_lines"),
+            # Lines have no order, so any number will do to share them out among the deliveries.
+            F.hash("line"),
+            send=Archive(spark, files).append,
+            start=lambda: archive.follow_statistics(spark, files, work, f"{work}/progress", rules=data_dir, every=None),
+        )
     store = Store(spark, work)
     counts = store["measure_moments"].read().select("measure", "n")
     return counts.join(store["measure_stats"].read(), "measure")
@@ -98,11 +99,11 @@ def _replayed(
 ) -> Store:
     """Feed an input table to a job through an inbox folder, and return the store that the job wrote."""
     work = work or new_workspace(spark)
-    inbox = f"{work}/inbox"
-    replay(
-        load(spark, data_dir, table),
-        F.col(_ARRIVAL[table]),
-        send=lambda rows: rows.write.parquet(inbox, mode="append"),
-        start=lambda: job(spark, inbox, store=work, progress=f"{work}/progress", every=None, **settings),
-    )
+    with temporary_workspace(spark) as inbox:
+        replay(
+            load(spark, data_dir, table),
+            F.col(_ARRIVAL[table]),
+            send=lambda rows: rows.write.parquet(inbox, mode="append"),
+            start=lambda: job(spark, inbox, store=work, progress=f"{work}/progress", every=None, **settings),
+        )
     return Store(spark, work)

@@ -39,7 +39,7 @@ STREAM_SENSOR_SESSIONS = """
 WITH flagged AS (
     SELECT title, ts, date_diff('second', lag(ts) OVER (PARTITION BY title ORDER BY ts), ts) > 1800 AS starts
     FROM readings WHERE title IS NOT NULL),
-numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY title ORDER BY ts) AS session FROM flagged)
+numbered AS (SELECT *, sum(if(starts, 1, 0)) OVER (PARTITION BY title ORDER BY ts) AS session FROM flagged)
 SELECT title, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n FROM numbered GROUP BY title, session"""
 
 STREAM_DAY_ASSIGNMENT = f"""

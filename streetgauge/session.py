@@ -63,6 +63,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the frame's session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; a large scan is left alone.
 

@@ -28,9 +28,10 @@ class Archive:
         """All lines. An archive without months is empty; a missing one is an error."""
         if not self.folder.exists():
             raise FileNotFoundError(f"no archive at {self.folder.path}")
-        if not self.folder.glob(_MONTHS):
+        months = [self.folder / month for month in self.folder.glob(_MONTHS)]
+        if not months:
             return no_rows(self.spark, schemas.ARCHIVE_LINES)
-        return self._with_folder(self.spark.read.text(self.folder / _MONTHS, recursiveFileLookup=True))
+        return self._with_folder(self.spark.read.text(months, recursiveFileLookup=True))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The lines of every file, old or new, once."""
@@ -50,7 +51,8 @@ class Archive:
     def replace_months(self, lines: DataFrame) -> None:
         """Make ``lines`` the whole content of their months, and leave other months alone.
 
-        Nothing is deleted: what a month held before is kept below ``_replaced``, which readers skip.
+        Nothing is deleted: what a month held before is kept below ``_replaced``, which readers skip. A stop
+        between the two renames leaves that month out of sight until the job is run again.
         """
         backup = f"_replaced/{delivery_name(None)}"
         with self._staged(lines) as months:

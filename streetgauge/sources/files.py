@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from streetgauge.session import shared_folder
+
 
 def delivery_name(delivery: str | None) -> str:
     """Check that a delivery's name can be part of a folder name, or make up a unique one."""
@@ -71,11 +73,19 @@ class Folder:
             self._fs.delete(self._hadoop_path(self / name), True)
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
-        """Name a new subfolder that Spark's readers skip, and clear away what the block leaves in it."""
-        name = f"_staging-{uuid.uuid4().hex}"
+    def staging(self, prefix: str = "_staging") -> Iterator[str]:
+        """Name a new subfolder, and clear away what the block leaves in it. Spark skips names with a ``_``."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
         self.claim(name)
         try:
             yield name
         finally:
             self.discard(name)
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[str]:
+    """A new location inside the shared folder that lasts only as long as the block."""
+    shared = Folder(spark, shared_folder(spark))
+    with shared.staging("streetgauge") as name:
+        yield shared / name

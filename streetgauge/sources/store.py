@@ -65,6 +65,8 @@ class Store:
         self.path = path.rstrip("/")
 
     def __getitem__(self, name: str) -> Table:
+        if name not in LAYOUTS:
+            raise KeyError(f"a store has no table {name!r}, only {', '.join(LAYOUTS)}")
         return Table(self.spark, f"{self.path}/{name}", LAYOUTS[name])
 
     def input(self, name: str, location: str | None = None) -> DataFrame:

@@ -105,6 +105,11 @@ class Table:
         wanted = F.broadcast(rows.select(F.xxhash64(*matching).alias("wanted")))
         return stored.join(wanted, F.xxhash64(*matching) == F.col("wanted"), "left_semi")
 
+    def read_delivery(self, delivery: str) -> DataFrame:
+        """The rows that one delivery wrote."""
+        writes = [write for write in self._complete() if write.delivery == delivery]
+        return self._scan(writes, F.lit(True)).where(~F.col("removed")).select(*self.schema.names)
+
     def has(self, delivery: str | None) -> bool:
         """Whether a write of this name is complete."""
         return delivery is not None and any(write.delivery == delivery for write in self._complete())

@@ -64,12 +64,9 @@ def live_means(
     own_means = runner.state_table(spark, progress, "means", LAYOUTS["bucket_means"])
 
     def handle(changed: DataFrame, delivery: str) -> None:
-        with (
-            cached(bucket_means(extract_readings(changed, book))) as new,
-            cached(merge_means(new, own_means.read_around(new, MEAN_KEY))) as merged,
-        ):
-            results.upsert(merged, delivery, writer="live")
-            runner.update_state(own_means, merged, delivery)
+        with cached(bucket_means(extract_readings(changed, book))) as new:
+            runner.update_state(own_means, merge_means(new, own_means.read_around(new, MEAN_KEY)), delivery)
+        results.upsert(own_means.read_delivery(delivery), delivery, writer="live")
 
     return _on_changes(spark, topic, store, progress, book, handle, every, batch_size)
 

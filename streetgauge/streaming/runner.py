@@ -2,7 +2,7 @@
 
 A job keeps its Spark checkpoint and any state tables below its ``progress`` location. It starts a batch
 ``every`` so many seconds, or with ``every=None`` works off what has arrived and stops. ``batch_size``
-limits a batch to that many files, or Kafka messages.
+limits a batch to that many files, or Kafka messages; ids must then rise from each file to the next.
 
 After a failure Spark repeats the last batch. Each batch therefore has a delivery name, and every table,
 archive and folder topic takes a name once.

@@ -74,6 +74,8 @@ def test_an_unknown_key_gives_no_rows(spark, store):
     assert lookups.place_series(spark, store, "temperature", "41.230", odd, MIDNIGHT, at("12:00")).isEmpty()
     assert lookups.center_curve(spark, store, "temperature", 99).isEmpty()
     assert lookups.day_curve(spark, store, "temperature", date(2000, 1, 1)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        lookups.list_statistics(spark, f"{store}-mistyped")
 
 
 def test_an_imported_centre_is_returned_as_stored(spark, work):

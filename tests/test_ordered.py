@@ -33,7 +33,7 @@ def histories(rows) -> dict:
 
 
 def test_slices_rise_along_a_history_and_split_a_hot_key(rows):
-    sliced = rows_of(ordered.with_slice(table(SCHEMA, rows), ["key"], ORDER))
+    sliced = rows_of(ordered.with_slice(table(SCHEMA, rows), ["key"], ORDER).drop("is_cut"))
     for history in histories(sliced).values():
         assert [row[-1] for row in history] == sorted(row[-1] for row in history)
     assert max(Counter(row[-1] for row in sliced).values()) < len(rows) / 8
