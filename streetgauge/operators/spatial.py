@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.geo import is_mappable, latitude_reach, longitude_reach, metres_between, point
 from streetgauge.functions.values import is_finite, once
-from streetgauge.operators.joins import TILE_ROWS, crowded_keys, tiled_join
+from streetgauge.operators.joins import TILE_ROWS, broadcast_if_small, crowded_keys, tiled_join
 from streetgauge.operators.means import bucket_means, with_bucket
 from streetgauge.schemas import PLACE
 from streetgauge.session import checkpoint
@@ -35,11 +35,7 @@ def within(seekers: DataFrame, sites: DataFrame, keys: Sequence[str], radius: fl
 
     The result is partitioned by the site's ``cell``, so grouping by that and the site needs no shuffle.
     """
-    here, there = F.col("point"), F.col("site")
-    north, east = (F.abs(here[axis] - there[axis]) for axis in ("lat", "lon"))
-    in_box = (north <= latitude_reach(radius)) & (F.least(east, 360 - east) <= F.col("sideways"))
-    pairs = tiled_join(*_on_grid(seekers, sites, keys, radius), ["cell", *keys]).where(in_box).drop("sideways")
-    return pairs.withColumn("metres", once(metres_between(here, there))).where(F.col("metres") <= radius)
+    return _measured(tiled_join(*_on_grid(seekers, sites, keys, radius), ["cell", *keys]), radius)
 
 
 def nearest(
@@ -50,33 +46,35 @@ def nearest(
     Ties go to the site that is least by those columns. Where more than ``crowd``² candidates meet in one
     cell, a quarter of the radius is searched first: a site found there is the nearest of all.
     """
-    spot = [*keys, "point"]
-    found_close_by = None
-    if radius > _SMALLEST_SEARCH:
-        if not crowded_keys(*_on_grid(seekers, sites, keys, radius), ["cell"], crowd).isEmpty():
-            found_close_by = checkpoint(nearest(seekers, sites, keys, radius / 4, crowd))
-            seekers = seekers.join(found_close_by, spot, "left_anti")
+    spot, cell = [*keys, "point"], ["cell", *keys]
     details = [name for name in sites.columns if name not in (*keys, "site")]
-    found = (
-        within(seekers, sites, keys, radius)
-        .groupBy(*spot)
-        .agg(F.min(F.struct("metres", *details)).alias("best"))
-        .select(*spot, "best.*")
-    )
-    return found if found_close_by is None else found.unionByName(found_close_by)
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(*spot).agg(F.min(F.struct("metres", *details)).alias("best")).select(*spot, "best.*")
+
+    searches, placed_sites = _on_grid(seekers, sites, keys, radius)
+    if crowded_keys(searches, placed_sites, ["cell"], crowd).isEmpty():
+        return best(_measured(searches.join(placed_sites, cell), radius))
+    if radius <= _SMALLEST_SEARCH:
+        return best(within(seekers, sites, keys, radius))
+    close_by = checkpoint(nearest(seekers, sites, keys, radius / 4, crowd))
+    return close_by.unionByName(best(within(seekers.join(close_by, spot, "left_anti"), sites, keys, radius)))
 
 
 def mobile_against_fixed(readings: DataFrame, sensor_types: DataFrame, radius: float = 500.0) -> DataFrame:
     """Pair each vehicle reading with the nearest fixed place's mean of the same measure and bucket."""
-    moving = with_bucket(located(of_sensors(readings, sensor_types, mobile=True)))
-    fixed = located(bucket_means(of_sensors(readings, sensor_types, mobile=False))).select(
-        *_MOMENT,
-        F.col("point").alias("site"),
-        *(F.col(name).alias(f"fixed_{name}") for name in (*PLACE, "value")),
+    fixed = checkpoint(
+        located(bucket_means(of_sensors(readings, sensor_types, mobile=False))).select(
+            *_MOMENT,
+            F.col("point").alias("site"),
+            *(F.col(name).alias(f"fixed_{name}") for name in (*PLACE, "value")),
+        )
     )
+    # Most of what vehicles report, such as their speed, no fixed sensor measures.
+    comparable = readings.join(broadcast_if_small(fixed.select("measure").distinct()), "measure", "left_semi")
+    moving = with_bucket(located(of_sensors(comparable, sensor_types, mobile=True)))
     # A parked vehicle searches once, not once per reading.
-    spots = moving.select(*_MOMENT, "point").distinct()
-    matches = nearest(checkpoint(spots), checkpoint(fixed), _MOMENT, radius)
+    matches = nearest(checkpoint(moving.select(*_MOMENT, "point").distinct()), fixed, _MOMENT, radius)
     return moving.join(matches, [*_MOMENT, "point"]).select(
         "reading_id", "measure", "value", "fixed_latitude", "fixed_longitude", "fixed_value", "metres"
     )
@@ -101,6 +99,15 @@ def neighbor_comparison(means: DataFrame, radius: float = 500.0, min_neighbors:
     )
 
 
+def _measured(candidates: DataFrame, radius: float) -> DataFrame:
+    """Keep the pairs within the radius, with their ``metres``. A box test spares most the trigonometry."""
+    here, there = F.col("point"), F.col("site")
+    north, east = (F.abs(here[axis] - there[axis]) for axis in ("lat", "lon"))
+    in_box = candidates.where((north <= latitude_reach(radius)) & (F.least(east, 360 - east) <= F.col("sideways")))
+    measured = in_box.drop("sideways").withColumn("metres", once(metres_between(here, there)))
+    return measured.where(F.col("metres") <= radius)
+
+
 def _on_grid(
     seekers: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float
 ) -> tuple[DataFrame, DataFrame]:

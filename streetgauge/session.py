@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time spent on building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default of 100, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a skewed join even where that costs the following aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stream state grows with the number of sensors, so keep it off the heap.

@@ -66,7 +66,7 @@ class Archive:
         """Write the lines out of sight, and map each month to the folder that holds its files."""
         with self.folder.staging() as staging:
             by_month = lines.select(F.replace("folder", F.lit("/"), F.lit("-")).alias("month"), "line")
-            by_month.write.partitionBy("month").text(self.folder / staging)
+            by_month.write.mode("append").partitionBy("month").text(self.folder / staging)
             written = self.folder.glob(f"{staging}/month=*")
             yield {path.rpartition("=")[2].replace("-", "/"): path for path in written}
 

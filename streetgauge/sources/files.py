@@ -1,9 +1,11 @@
 """The few file-system calls that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -40,9 +42,10 @@ class Folder:
         """Whether the location itself, or something in it, exists."""
         return self._fs.exists(self._hadoop_path(self / name))
 
-    def create(self) -> None:
-        """Create the location if it is missing."""
-        self._fs.mkdirs(self._hadoop_path(self.path))
+    def age(self, name: str) -> timedelta:
+        """The time since something in the location was last changed."""
+        changed = self._fs.getFileStatus(self._hadoop_path(self / name)).getModificationTime()
+        return timedelta(seconds=time.time() - changed / 1000)
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match, in order."""
@@ -60,9 +63,10 @@ class Folder:
             raise OSError(f"could not rename {self / name} to {self / new_name}")
 
     def claim(self, name: str) -> str:
-        """Return the path of a subfolder that does not exist yet, for the caller to write."""
+        """Make a subfolder that did not exist, and return its path."""
         if self.exists(name):
             raise FileExistsError(self / name)
+        self._fs.mkdirs(self._hadoop_path(self / name))
         self._claimed.add(name)
         return self / name
 
@@ -74,7 +78,7 @@ class Folder:
 
     @contextmanager
     def staging(self, prefix: str = "_staging") -> Iterator[str]:
-        """Name a new subfolder, and clear away what the block leaves in it. Spark skips names with a ``_``."""
+        """Make a new subfolder, and clear away what the block leaves in it. Spark skips names with a ``_``."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self.claim(name)
         try:

@@ -7,9 +7,10 @@ and reading takes each key from the newest folder that has it::
     <table>/write=<number>-<first number covered>-<delivery>/period=2014-07-18/part-*.parquet
 """
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,7 @@ from streetgauge.sources.inputs import no_rows
 
 _BOOKKEEPING = "writer string, removed boolean"
 _WRITES_PER_MERGE = 16
+_ABANDONED_AFTER = timedelta(days=1)
 _MAX_BROADCAST_HASHES = 2_000_000
 
 
@@ -63,6 +65,16 @@ class _Write(NamedTuple):
         return self.number - self.first + 1
 
 
+def _uncovered(writes: Collection[_Write]) -> list[_Write]:
+    """The folders that no merged folder stands for, oldest first."""
+    live, covered_from = [], math.inf
+    for write in sorted(writes, key=lambda write: (-write.number, write.first)):
+        if write.number < covered_from:
+            live.append(write)
+            covered_from = write.first if write.span > 1 else covered_from
+    return sorted(live)
+
+
 class Table:
     """A table at a location. One that was never written is empty.
 
@@ -145,8 +157,14 @@ class Table:
             self._save(self._stamped(rows, writer, removed=False), write)
 
     def compact(self) -> None:
-        """Merge all folders into one, so that reading is a plain scan. One other job may write meanwhile."""
-        live = self._live()
+        """Merge all folders into one, so that reading is a plain scan.
+
+        Other jobs may write meanwhile: the merge ends before the first write that is still under way.
+        """
+        complete = self._complete()
+        unfinished = set(self._begun()) - set(complete)
+        under_way = [write.number for write in unfinished if self.folder.age(write.name) < _ABANDONED_AFTER]
+        live = [write for write in _uncovered(complete) if write.number < min(under_way, default=math.inf)]
         if len(live) > 1:
             rows = self._newest(live, F.lit(True)).where(~F.col("removed"))
             self._save(rows, _Write(live[-1].number, 0, delivery_name(None)))
@@ -171,17 +189,14 @@ class Table:
     def _complete(self) -> list[_Write]:
         return [_Write.parse(path) for path in self.folder.glob("write=*/_SUCCESS")]
 
+    def _begun(self) -> list[_Write]:
+        return [_Write.parse(path) for path in self.folder.glob("write=*")]
+
     def _next_number(self) -> int:
-        return 1 + max((_Write.parse(path).number for path in self.folder.glob("write=*")), default=0)
+        return 1 + max((write.number for write in self._begun()), default=0)
 
     def _live(self) -> list[_Write]:
-        """The complete folders that no merged folder covers, oldest first."""
-        live, covered_from = [], float("inf")
-        for write in sorted(self._complete(), key=lambda write: (-write.number, write.first)):
-            if write.number < covered_from:
-                live.append(write)
-                covered_from = write.first if write.span > 1 else covered_from
-        return sorted(live)
+        return _uncovered(self._complete())
 
     def _current(self, partitions: Column) -> DataFrame:
         return self._newest(self._live(), partitions).where(~F.col("removed"))
@@ -219,7 +234,7 @@ class Table:
         elif self.layout.key:
             rows = rows.sortWithinPartitions(*self.layout.key)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.folder.claim(write.name), partitionBy=partitions)
+        writer.parquet(self.folder.claim(write.name), mode="append", partitionBy=partitions)
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

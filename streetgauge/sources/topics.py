@@ -41,7 +41,7 @@ class FolderTopic:
         if self.folder.exists(name):
             return
         with self.folder.staging() as staging:
-            messages.select("msg_id", "msg_key", "msg_value").write.parquet(self.folder / staging)
+            messages.select("msg_id", "msg_key", "msg_value").write.parquet(self.folder / staging, mode="append")
             self.folder.rename(staging, name)
 
 

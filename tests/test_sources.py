@@ -2,6 +2,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,32 @@ def test_a_failed_write_leaves_no_trace_in_the_rows(spark, work):
     assert rows_of(stored.read()) == [("a", 2)]
 
 
+def test_compaction_never_hides_a_write_that_is_under_way(spark, work, monkeypatch):
+    slow, other = Table(spark, work, PAIRS), Table(spark, work, PAIRS)
+    other.upsert(pairs(("a", 1)))
+    other.upsert(pairs(("b", 2)))
+
+    def claim_and_be_overtaken(name: str) -> str:
+        path = Folder.claim(slow.folder, name)
+        other.upsert(pairs(("c", 4)))
+        other.compact()
+        return path
+
+    monkeypatch.setattr(slow.folder, "claim", claim_and_be_overtaken)
+    slow.upsert(pairs(("a", 3)))
+    assert_same_rows(other.read(), [("a", 3), ("b", 2), ("c", 4)])
+    assert len(other.superseded()) == 2
+
+
+@pytest.mark.parametrize("name", ["bucket_means", "place_series"])
+def test_files_are_in_the_order_of_the_key(spark, tmp_path, name):
+    rows = [(m, at(clock), lat, "1", 1.0, 1) for lat in "312" for clock in ("09:00", "08:00") for m in "ba"]
+    Store(spark, str(tmp_path))[name].upsert(table(schemas.MEANS, rows))
+    (path,) = tmp_path.glob("**/*.parquet")
+    keys = [tuple(row[column] for column in LAYOUTS[name].key) for row in pq.ParquetFile(path).read().to_pylist()]
+    assert keys == sorted(keys) and len(keys) == len(rows)
+
+
 def test_replaced_rows_stay_gone_when_recent_writes_are_merged(spark, work, monkeypatch):
     monkeypatch.setattr(table_module, "_WRITES_PER_MERGE", 2)
     stored, expected = Table(spark, work, PAIRS), {}

@@ -129,8 +129,7 @@ def test_a_late_reading_never_replaces_a_newer_one(spark, work):
 
 
 def test_a_running_query_updates_its_table_file_by_file(spark, work):
-    inbox, latest = f"{work}/inbox", Store(spark, work)["latest_values"]
-    Folder(spark, inbox).create()
+    inbox, latest = Folder(spark, work).claim("inbox"), Store(spark, work)["latest_values"]
     query = readings.latest_values(spark, inbox, work, f"{work}/progress", every=0.1, batch_size=1)
     try:
         for number in (1, 2):
