@@ -61,13 +61,11 @@ def day_summaries(means: DataFrame) -> DataFrame:
     )
 
 
-def partial_profiles(series: DataFrame) -> DataFrame:
+def partial_profiles(series: DataFrame, keys: Sequence[str] = ("measure", "day")) -> DataFrame:
     """The ``curve`` of every day that has begun, with nulls in all but its filled ``slots``."""
-    days = series.groupBy("measure", "day").agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("filled")
-    )
+    days = series.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("filled"))
     curve = F.transform(_all_slots(), lambda slot: F.col("filled")[slot])
-    return days.select("measure", "day", F.size("filled").alias("slots"), curve.alias("curve"))
+    return days.select(*keys, F.size("filled").alias("slots"), curve.alias("curve"))
 
 
 def incomplete_days(readings: DataFrame) -> DataFrame:

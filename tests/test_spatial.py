@@ -89,6 +89,13 @@ def test_zones_equal_a_flood_fill():
     assert_same_rows(zones.zones(places_table([*places, *crowd, (None, "1"), ("41,2", "1")])), expected)
 
 
+def test_very_long_chains_are_connected(spark):
+    evens_and_odds = spark.range(200_000).select(F.col("id").alias("node"), (F.col("id") + 2).alias("other"))
+    components = zones.connected_components(evens_and_odds).groupBy("component")
+    sizes = components.agg(F.count("*"), F.collect_set(F.col("node") % 2)).drop("component")
+    assert sorted(rows_of(sizes)) == [(100_001, [0]), (100_001, [1])]
+
+
 @pytest.mark.parametrize(
     "places, rows, columns",
     [
