@@ -73,7 +73,8 @@ def with_earlier(
         frame = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return combine(name).over(frame)
 
-    # One extra row leads each slice and carries the result of all the slices before it.
+    # One extra row leads each slice and carries the result of all the slices before it. This window sees
+    # one row per slice, so it is small even where there are no keys to partition it by.
     summaries = own.where("is_cut").groupBy(*keys, "slice").agg(combine(name).alias(name))
     carried = summaries.withColumns({name: earlier(keys, ["slice"]), "is_own": F.lit(False)})
     together = own.unionByName(carried.where(F.col(name).isNotNull()), allowMissingColumns=True)

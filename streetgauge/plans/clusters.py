@@ -56,9 +56,8 @@ def save_clusters(
 
     A fit numbers its clusters afresh, so it replaces all centres and assignments of its measures.
     """
-    centers = kmeans.fit(profiles, ["measure"], k, iterations, seed)
-    results = {"cluster_centers": centers, "day_clusters": kmeans.assign(profiles, centers, ["measure"])}
-    for name, rows in results.items():
+    centers, assigned = kmeans.fit(profiles, ["measure"], k, iterations, seed)
+    for name, rows in (("cluster_centers", centers), ("day_clusters", assigned)):
         table = store[name]
         table.upsert(rows, replacing=table.read().where(_is_among(measures)))
 

@@ -102,8 +102,7 @@ def cluster_place_days(spark: SparkSession, data_dir: str, measure: str = "tempe
     """Cluster the places' own day curves, to find local kinds of day that the city-wide curve hides."""
     series = profiles.with_day_slot(bucket_means(_inliers(spark, data_dir, measure)))
     curves = checkpoint(profiles.day_curves(series, ["measure", *PLACE]))
-    assigned = kmeans.assign(curves, kmeans.fit(curves, ["measure"]), ["measure"])
-    return assigned.select(*PLACE, "day", "curve", "clusterid", "center")
+    return kmeans.fit(curves, ["measure"]).assigned.select(*PLACE, "day", "curve", "clusterid", "center")
 
 
 def days_against_centers(spark: SparkSession, data_dir: str, measure: str = "temperature") -> DataFrame:

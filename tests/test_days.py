@@ -30,7 +30,7 @@ def profiles_table(curves: dict[str, list]):
 
 
 def fitted(points, **settings) -> list[tuple]:
-    assigned = kmeans.assign(points, kmeans.fit(points, ["measure"], **settings), ["measure"])
+    assigned = kmeans.fit(points, ["measure"], **settings).assigned
     return sorted(rows_of(assigned, "measure", "day", "curve", "clusterid", "center"))
 
 

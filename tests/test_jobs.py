@@ -115,6 +115,13 @@ def test_legacy_statistics_skip_temp_sensors_and_deviate_from_19(spark, files, w
     assert_same_rows(lookups.list_statistics(spark, work), [("temperature", 20.0, stddev)])
 
 
+def test_a_legacy_curve_takes_each_slot_from_one_place(spark, store, work):
+    two_places = write_archive(spark, [line(MIDNIGHT, 19), line(MIDNIGHT, 21).replace(PLACE[0], "41.24")])
+    for legacy, value in ((False, 20), (True, 21)):
+        results.update_clusters(spark, two_places, work, minutes=1440, stats=f"{store}/measure_stats", legacy=legacy)
+        assert rows_of(lookups.day_curve(spark, work, "temperature", MIDNIGHT.date())) == [(0, value)]
+
+
 def test_a_sampled_job_reads_a_share_of_the_lines(spark, files, store, work):
     results.update_means(spark, files, work, stats=f"{store}/measure_stats", fraction=0.3, seed=1)
     means = rows_of(Store(spark, work)["bucket_means"].read())
