@@ -21,18 +21,14 @@ def marker_color(value: Column, stddev: Column) -> Column:
 
 def point_feature(position: Column, measure: Column, value: Column, unit: Column, color: Column) -> Column:
     """One GeoJSON Point Feature as text, styled by the simplestyle conventions."""
-    geometry = F.struct(
-        F.lit("Point").alias("type"), F.array(position["lon"], position["lat"]).alias("coordinates")
-    )
+    geometry = F.struct(F.lit("Point").alias("type"), F.array(position["lon"], position["lat"]).alias("coordinates"))
     properties = F.struct(
         F.concat(F.upper(F.left(measure, F.lit(1))), F.substr(measure, F.lit(2))).alias("title"),
         F.concat_ws("", F.format_string("%.1f", value), unit).alias("description"),
         F.lit("small").alias("marker-size"),
         color.alias("marker-color"),
     )
-    feature = F.struct(
-        F.lit("Feature").alias("type"), geometry.alias("geometry"), properties.alias("properties")
-    )
+    feature = F.struct(F.lit("Feature").alias("type"), geometry.alias("geometry"), properties.alias("properties"))
     return F.to_json(feature, {"ignoreNullFields": "false"})
 
 

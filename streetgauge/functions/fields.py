@@ -36,9 +36,7 @@ def labelled_text(payload: Column, rule: Column, is_multiline: Column) -> Column
 
 def extracted_text(payload: Column, rule: Column, is_multiline: Column) -> Column:
     """What a rule finds in a payload, or null."""
-    icon = F.when(payload.contains(_PARKING_ICON), _PARKING).when(
-        payload.contains(_PARKING_OFF_ICON), _PARKING_OFF
-    )
+    icon = F.when(payload.contains(_PARKING_ICON), _PARKING).when(payload.contains(_PARKING_OFF_ICON), _PARKING_OFF)
     labelled = labelled_text(payload, rule, is_multiline)
     return F.when(rule["kind"].isin(ICON, LEGACY_ICON), icon).otherwise(labelled)
 

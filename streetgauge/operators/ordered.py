@@ -43,7 +43,7 @@ def with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice
     cut_histories = ", ".join(map(str, sorted({cut.history for cut in cuts})))
     is_cut = F.expr(f"history IN ({cut_histories or 'NULL'})")
 
-    # A binary search, with one projection per level: a loop in a lambda would be interpreted, ten times slower.
+    # A binary search, with one projection per level: a loop in a lambda would be interpreted, not compiled.
     rows = rows.withColumns({"sort_key": F.struct(*fields), "slice": F.lit(0), "is_cut": is_cut})
     level_type = ArrayType(rows.schema["sort_key"].dataType)
     descend = F.expr("2 * slice + if(get(cuts, slice) <= sort_key, 1, 0)")

@@ -35,9 +35,7 @@ def city_series(means: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
     return with_day_slot(city, minutes)
 
 
-def day_curves(
-    series: DataFrame, keys: Sequence[str] = ("measure",), minutes: int = BUCKET_MINUTES
-) -> DataFrame:
+def day_curves(series: DataFrame, keys: Sequence[str] = ("measure",), minutes: int = BUCKET_MINUTES) -> DataFrame:
     """The ``curve`` of every complete day, from a series with one row per key, day and slot."""
     curves = series.groupBy(*keys, "day").agg(collect_curve().alias("curve"))
     return curves.where(F.size("curve") == slots_per_day(minutes))

@@ -91,7 +91,7 @@ def neighbor_comparison(means: DataFrame, radius: float = 500.0, min_neighbors:
         .groupBy("cell", *_MOMENT, *PLACE, "value")
         .agg(F.count("*").alias("neighbors"), F.sort_array(F.collect_list("other_value")).alias("values"))
         .where(F.col("neighbors") >= min_neighbors)
-        # Over millions of small groups this is several times faster than the built-in median.
+        # Over millions of small groups this is faster than the built-in median.
         .withColumn("median", F.expr("(values[(neighbors - 1) div 2] + values[neighbors div 2]) / 2"))
     )
     return compared.groupBy("measure", *PLACE).agg(
@@ -108,9 +108,7 @@ def _measured(candidates: DataFrame, radius: float) -> DataFrame:
     return measured.where(F.col("metres") <= radius)
 
 
-def _on_grid(
-    seekers: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float
-) -> tuple[DataFrame, DataFrame]:
+def _on_grid(seekers: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float) -> tuple[DataFrame, DataFrame]:
     """Put each site in its ``cell``, and each seeker in the two by two cells that its search can touch.
 
     Cells are at least two radii high and wide, so their rows hold fewer of them towards the poles.

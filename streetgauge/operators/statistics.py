@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetgauge.operators.joins import broadcast_if_small, fits_broadcast
+from streetgauge.operators.ordered import so_far
 from streetgauge.schemas import PLACE
 from streetgauge.session import checkpoint
 
@@ -136,9 +137,7 @@ def clipped_stats(readings: DataFrame, passes: int = 5, sigmas: float = SIGMAS)
     for _ in range(passes):
         summary = summarise(summary, survives)
     dropped = F.col("total") - F.col("n")
-    return summary.select(
-        "measure", "rounds", F.col("n").alias("kept"), dropped.alias("dropped"), "mean", "stddev"
-    )
+    return summary.select("measure", "rounds", F.col("n").alias("kept"), dropped.alias("dropped"), "mean", "stddev")
 
 
 def robust_ranges(rows: DataFrame) -> DataFrame:
@@ -172,29 +171,29 @@ def distinct_places(readings: DataFrame, precision: int = 14) -> DataFrame:
         .groupBy("measure", F.to_date("ts").alias("day"))
         .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64(*PLACE), precision).alias("sketch"))
     )
-    so_far = Window.partitionBy("measure").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    to_date = so_far(Window.partitionBy("measure").orderBy("day"))
     return daily.select(
         "measure",
         "day",
         "n",
         F.hll_sketch_estimate("sketch").alias("places"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("places_so_far"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(to_date)).alias("places_so_far"),
     )
 
 
 def _running_moments(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Pool each summary with those before it (Chan, Golub and LeVeque, 1979). No term is negative."""
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    running = so_far(Window.partitionBy(*keys).orderBy(order))
     n, mean, all_n, all_mean = F.col("n"), F.col("mean"), F.col("all_n"), F.col("all_mean")
-    totals = parts.withColumn("all_n", F.sum(n).over(so_far)).withColumn(
-        "all_mean", F.sum(n * mean).over(so_far) / all_n
+    totals = parts.withColumn("all_n", F.sum(n).over(running)).withColumn(
+        "all_mean", F.sum(n * mean).over(running) / all_n
     )
     between = F.coalesce(F.pow(mean - all_mean, 2) * n * F.try_divide(all_n, all_n - n), F.lit(0.0))
     pooled = totals.withColumns(
         {
-            "squares": F.sum(F.col("squares") + between).over(so_far),
-            "low": F.min("low").over(so_far),
-            "high": F.max("high").over(so_far),
+            "squares": F.sum(F.col("squares") + between).over(running),
+            "low": F.min("low").over(running),
+            "high": F.max("high").over(running),
         }
     )
     return _exact_if_constant(pooled.withColumns({"n": all_n, "mean": all_mean}).drop("all_n", "all_mean"))

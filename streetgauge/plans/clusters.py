@@ -16,10 +16,12 @@ from streetgauge.operators.profiles import day_profiles
 from streetgauge.sources.store import Store
 
 
-def build_profiles(spark: SparkSession, readings: str, store: str, *, stats: str | None = None) -> None:
-    """Upsert the outlier-free curve of every measure and complete day in a table of readings."""
+def build_profiles(
+    spark: SparkSession, readings: str, store: str, *, measures: Sequence[str] = (), stats: str | None = None
+) -> None:
+    """Upsert the outlier-free curve of every complete day in a table of readings, for the given measures or all."""
     tables = Store(spark, store)
-    rows = spark.read.schema(schemas.READINGS).parquet(readings)
+    rows = spark.read.schema(schemas.READINGS).parquet(readings).where(_is_among(measures))
     tables["day_profiles"].upsert(day_profiles(clean_means(rows, tables.input("measure_stats", stats))))
 
 

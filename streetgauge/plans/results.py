@@ -120,9 +120,7 @@ def save_means(store: Store, means: DataFrame) -> None:
         store["place_series"].upsert(means)
 
 
-def _save_days(
-    store: Store, profiles: DataFrame, measures: Sequence[str], k: int, iterations: int, seed: int
-) -> None:
+def _save_days(store: Store, profiles: DataFrame, measures: Sequence[str], k: int, iterations: int, seed: int) -> None:
     profiles = checkpoint(profiles)
     store["day_profiles"].upsert(profiles)
     save_clusters(store, profiles, measures, k, iterations, seed)

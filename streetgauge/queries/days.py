@@ -30,7 +30,7 @@ def day_curve(
     spark: SparkSession, data_dir: str, measure: str = "temperature", day: date = date(2014, 7, 18)
 ) -> DataFrame:
     """Store the day curves, and look one up slot by slot."""
-    return lookups.day_curve(spark, _store_of_profiles(spark, data_dir), measure, day)
+    return lookups.day_curve(spark, _store_of_profiles(spark, data_dir, measure), measure, day)
 
 
 def incomplete_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,8 @@ def fitted_center_curve(
     spark: SparkSession, data_dir: str, measure: str = "temperature", clusterid: int = 1
 ) -> DataFrame:
     """Cluster a measure's complete days, and look one of the new centres up slot by slot."""
-    store = _store_of_profiles(spark, data_dir)
-    cluster_jobs.fit_clusters(spark, store, measures=[measure])
+    store = _store_of_profiles(spark, data_dir, measure)
+    cluster_jobs.fit_clusters(spark, store)
     return lookups.center_curve(spark, store, measure, clusterid)
 
 
@@ -140,8 +140,8 @@ def _assigned(spark: SparkSession, data_dir: str, measure: str | None = None) ->
     return clusters.assign_days(_curves(spark, data_dir, measure), load(spark, data_dir, "stored_centers"))
 
 
-def _store_of_profiles(spark: SparkSession, data_dir: str) -> str:
-    """A new store that holds the day curves."""
-    store = new_workspace(spark)
-    cluster_jobs.build_profiles(spark, location(data_dir, "readings"), store, stats=location(data_dir, "stored_stats"))
+def _store_of_profiles(spark: SparkSession, data_dir: str, *measures: str) -> str:
+    """A new store that holds the day curves of the given measures, or of all."""
+    store, readings, stats = new_workspace(spark), location(data_dir, "readings"), location(data_dir, "stored_stats")
+    cluster_jobs.build_profiles(spark, readings, store, measures=measures, stats=stats)
     return store

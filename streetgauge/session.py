@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression doubles the time spent on building plans.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a stream generates more classes than the default of 100, and would compile them all anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -78,7 +78,7 @@ def shuffle_partitions(frame: DataFrame) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; a large scan is left alone.
 
-    Feed text compresses about thirty-fold, so a single split can hold minutes of JSON parsing.
+    Feed text compresses about thirty-fold, so even one small file can be a lot of JSON to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

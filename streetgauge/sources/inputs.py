@@ -34,9 +34,7 @@ def load_rules(spark: SparkSession, data_dir: str | None, legacy: bool = False)
     """The rules in a folder's ``sensor_types`` and ``extraction_rules``, or else the standard ones."""
     book = STANDARD_RULES
     if data_dir is not None:
-        book = RuleBook.from_tables(
-            load(spark, data_dir, "sensor_types"), load(spark, data_dir, "extraction_rules")
-        )
+        book = RuleBook.from_tables(load(spark, data_dir, "sensor_types"), load(spark, data_dir, "extraction_rules"))
     return book.legacy() if legacy else book
 
 

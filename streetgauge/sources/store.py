@@ -12,15 +12,11 @@ _REJECTED_LINES = f"{schemas.ARCHIVE_LINES}, reason string, copies bigint"
 LAYOUTS = {
     # The same means twice: ordered for drawing one map, and ordered for plotting one place.
     "bucket_means": Layout(schemas.MEANS, MEAN_KEY, time="bucket_time"),
-    "place_series": Layout(
-        schemas.MEANS, ("measure", *PLACE, "bucket_time"), time="bucket_time", period="month"
-    ),
+    "place_series": Layout(schemas.MEANS, ("measure", *PLACE, "bucket_time"), time="bucket_time", period="month"),
     "measure_stats": Layout(schemas.STATS, ("measure",)),
     "measure_moments": Layout(f"measure string, {schemas.MOMENTS}", ("measure",)),
     "daily_moments": Layout(f"measure string, day date, {schemas.MOMENTS}", _DAY_KEY),
-    "daily_stats": Layout(
-        "measure string, day date, day_n bigint, n bigint, mean double, stddev double", _DAY_KEY
-    ),
+    "daily_stats": Layout("measure string, day date, day_n bigint, n bigint, mean double, stddev double", _DAY_KEY),
     "day_profiles": Layout("measure string, day date, curve array<double>", _DAY_KEY),
     "cluster_centers": Layout(schemas.CENTERS, ("measure", "clusterid")),
     "day_clusters": Layout("measure string, day date, clusterid int, distance double", _DAY_KEY),
@@ -30,9 +26,7 @@ LAYOUTS = {
         MEAN_KEY,
         time="bucket_time",
     ),
-    "changed_markers": Layout(
-        "msg_id bigint, pos int, title string, requesttime timestamp_ntz, payload string"
-    ),
+    "changed_markers": Layout("msg_id bigint, pos int, title string, requesttime timestamp_ntz, payload string"),
     "distinct_readings": Layout(schemas.READINGS, time="ts"),
     "latest_values": Layout(
         "title string, measure string, reading_id bigint, ts timestamp_ntz, "

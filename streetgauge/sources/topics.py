@@ -10,9 +10,7 @@ from streetgauge.sources.files import Folder, delivery_name
 _KAFKA = "kafka://"
 
 
-def stream_folder(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files below a folder, oldest first."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
