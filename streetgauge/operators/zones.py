@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.functions.geo import cartesian, cube_of, metres_between
+from streetgauge.operators.graph import connected_components
 from streetgauge.operators.joins import TILE_ROWS
 from streetgauge.operators.spatial import located, within
 from streetgauge.schemas import PLACE
 from streetgauge.session import checkpoint
-from streetgauge.sources.files import temporary_workspace
 
 _SLACK = 1.001
 
@@ -41,43 +41,6 @@ def zones(rows: DataFrame, radius: float = 100.0) -> DataFrame:
     return places.join(zone_of_cube, "node").select(*PLACE, "zone_latitude", "zone_longitude", "zone_places")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give the ends of the edges ``(node, other)`` a ``component`` that they share if they are connected.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins its neighbour of least hash,
-    and the graph shrinks by a constant share each time, so even a long chain takes few steps.
-    """
-    node, other, component = F.col("node"), F.col("other"), F.col("component")
-    steps = []
-    with temporary_workspace(edges.sparkSession) as work:
-        graph = _written_both_ways(edges, f"{work}/0")
-        while not graph.isEmpty():
-            lots = [F.struct(F.xxhash64(F.lit(len(steps)), end), end.alias("end")) for end in (node, other)]
-            step = checkpoint(graph.groupBy("node").agg(F.min(F.least(*lots))["end"].alias("component")))
-            steps.append(step)
-            # Each join renames one end and swaps the two.
-            for _ in range(2):
-                graph = graph.join(step, "node").select(other.alias("node"), component.alias("other"))
-            graph = _written_both_ways(graph, f"{work}/{len(steps)}")
-
-    labels = edges.select("node", other.alias("component")).limit(0)
-    for step in reversed(steps):
-        later = step.join(labels.select(node.alias("component"), component.alias("final")), "component", "left")
-        labels = later.select("node", F.coalesce("final", component).alias("component"))
-    return labels
-
-
-def _written_both_ways(edges: DataFrame, path: str) -> DataFrame:
-    """The distinct edges in both directions, without loops, as a table.
-
-    A checkpoint would pass Spark's size estimate on, which the joins cube at every step until planning stalls.
-    """
-    pair = F.expr("array(struct(node, other), struct(other AS node, node AS other))")
-    graph = edges.where("node <> other").select(F.inline(pair)).distinct()
-    graph.write.parquet(path)
-    return edges.sparkSession.read.schema(graph.schema).parquet(path)
-
-
 def _links(places: DataFrame, cubes: DataFrame, radius: float) -> DataFrame:
     """The pairs of cubes ``(node, other)`` that hold two places at most ``radius`` apart."""
     seekers = cubes.select("node", "places", "box", F.col("least.point").alias("point"))

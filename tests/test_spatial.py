@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streetgauge import schemas
-from streetgauge.operators import maps, spatial, zones
+from streetgauge.operators import graph, maps, spatial, zones
 from tests.support import assert_same_rows, at, metres, reading, readings_table, rows_of, table
 
 SENSOR_TYPES = [("air", False), ("BUS", True)]
@@ -91,9 +91,9 @@ def test_zones_equal_a_flood_fill():
 
 def test_very_long_chains_are_connected(spark):
     evens_and_odds = spark.range(200_000).select(F.col("id").alias("node"), (F.col("id") + 2).alias("other"))
-    components = zones.connected_components(evens_and_odds).groupBy("component")
-    sizes = components.agg(F.count("*"), F.collect_set(F.col("node") % 2)).drop("component")
-    assert sorted(rows_of(sizes)) == [(100_001, [0]), (100_001, [1])]
+    components = graph.connected_components(evens_and_odds).groupBy("component")
+    sizes = components.agg(F.count("*"), F.collect_set(F.col("node") % 2))
+    assert sorted(rows_of(sizes)) == [(0, 100_001, [0]), (1, 100_001, [1])]
 
 
 @pytest.mark.parametrize(
