@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 _BASE = 0x9E3779B97F4A7C15
+_BATCH_LENGTH = 2**21
 
 
 class Ragged(NamedTuple):
@@ -69,15 +70,16 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``wanted`` are in a sorted array, and where those are."""
     places = np.searchsorted(ordered, wanted)
-    found = ordered.take(places, mode="clip") == wanted if len(ordered) else np.zeros(len(wanted), bool)
+    found = ordered.take(places, mode="clip") == wanted if len(ordered) else np.zeros(wanted.shape, bool)
     return found, places[found]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], text_bytes: int = 2**21) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that each has about so much ``text``, or one longer text."""
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that each has about two million bytes or items in a column, or one longer row."""
     for batch in batches:
-        so_far = np.cumsum(np.asarray(pc.binary_length(batch["text"]).fill_null(0)))
-        for start, size in zip(*runs(so_far // text_bytes), strict=True):
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        so_far = np.cumsum(np.asarray(length(batch[column]).fill_null(0)))
+        for start, size in zip(*runs(so_far // _BATCH_LENGTH), strict=True):
             yield batch.slice(start, size)
 
 

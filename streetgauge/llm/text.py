@@ -19,6 +19,11 @@ def constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def lot(choices: Column | int, *identity: Column) -> Column:
+    """A whole number from 0 to below ``choices`` that looks random but depends only on ``identity``."""
+    return F.pmod(F.xxhash64(*identity), F.lit(choices)).cast("int")
+
+
 def or_empty(text: Column) -> Column:
     """A null text as the empty one."""
     return F.coalesce(text, F.lit(""))
