@@ -1,10 +1,31 @@
 """Named queries on a corpus: each takes a session and a folder of tables, and runs one operator on a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetgauge.llm import embeddings, jaccard, substrings
+from streetgauge.llm import bpe, embeddings, jaccard, mixing, pii, quality, secret_scan, sharding, substrings
 from streetgauge.llm.inputs import load
+from streetgauge.llm.text import words_of
+from streetgauge.session import new_workspace
+
+TRAINING_MIX = mixing.Recipe(
+    domains={f"src{number}": "web" if number < 12 else "books" if number < 18 else "papers" for number in range(20)},
+    weights={
+        "domain": {"web": 0.45, "books": 0.3, "papers": 0.25},
+        "lang": {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16},
+    },
+    default_weight=0.1,
+    max_epochs=2,
+)
+SHARDS = [f"shard-{number:03d}" for number in range(64)]
+SURROGATE_KEY_SETTING = "spark.streetgauge.surrogate.secret"
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training mix as large as the corpus, in up to two epochs: one row for each use of a document."""
+    mixed = mixing.mix(load(spark, data_dir, "documents"), TRAINING_MIX)
+    n_tokens = F.size(words_of(F.col("text"))).cast("long").alias("n_tokens")
+    return mixed.select("doc_id", *mixing.LEVELS, "epoch", n_tokens)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +41,63 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as 64 shards, and list each document as it is read back from them."""
+    stored = sharding.write_shards(load(spark, data_dir, "documents"), new_workspace(spark), SHARDS)
+    return stored.select("doc_id", "slot", "shard", F.sha2("text", 256).alias("text_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document as ``kind:start:end``, with counts and digests of those that patterns find.
+
+    ``base_sha256`` takes an assignment from its keyword on, and ``values_sha256`` only from its value on.
+    """
+    docs = load(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_model(secret_scan.labelled_tokens(docs)))
+
+    def listed(spans: Column, start: str = "start") -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span[start], span["end"])))
+
+    by_pattern = F.filter("secrets", lambda span: span["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *(_count_of(kind, "secrets.kind") for kind in ("assign", "access", "hex")),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        _count_of("random", "secrets.kind"),
+        F.sha2(listed(by_pattern, "value_start"), 256).alias("values_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    encoded = bpe.round_trip(load(spark, data_dir, "documents"), bpe.Vocabulary.named())
+    digests = [F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, and the mentions replaced of each kind.
+
+    The key is the session's ``SURROGATE_KEY_SETTING``. The default is public, and so only good for trials.
+    """
+    replaced = pii.replace_personal_data(load(spark, data_dir, "documents"), spark.conf.get(SURROGATE_KEY_SETTING, "trial"))
+    counts = [_count_of(kind, "entities") for kind in pii.KINDS]
+    return replaced.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), *counts)
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's group and number of partners within its label, at a cosine of 0.98."""
     return embeddings.embedding_groups(load(spark, data_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its distances from its language as the corpus shows it, and whether it is kept."""
+    docs = load(spark, data_dir, "documents")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    scored = quality.score_quality(docs, quality.fit_references(docs))
+    return scored.select("doc_id", *counts, "base_failed", "kept", "class_distance", "word_distance")
+
+
+def _count_of(kind: str, kinds: str) -> Column:
+    return (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
