@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from streetgauge import schemas
 from streetgauge.models import kmeans
 from streetgauge.operators import clusters, profiles
+from streetgauge.operators.means import bucket_means
+from streetgauge.session import checkpoint
 from tests.support import MIDNIGHT, assert_same_rows, assert_settled, reading, readings_table, rows_of, table
 
 
@@ -98,16 +100,33 @@ def test_models_of_any_size_settle_together_whatever_the_partitioning():
     assert [row[3] for row in again] == [row[3] for row in result]
 
 
-def test_a_cluster_that_runs_empty_is_started_again(monkeypatch):
+def test_all_clusters_that_run_empty_are_started_again_at_once(monkeypatch):
     def poorly_seeded(*arguments):
-        curves = enumerate([[0.0], [10.0], [99.0]], 1)
+        curves = enumerate([[0.0], [10.0], [98.0], [99.0]], 1)
         seeds = [F.struct(F.lit(n).alias("clusterid"), F.lit(curve).alias("curve")) for n, curve in curves]
-        return seeded(*arguments).withColumn("centers", F.array(*seeds))
+        return started(*arguments).withColumn("centers", F.array(*seeds))
 
-    seeded = kmeans._seeded
-    monkeypatch.setattr(kmeans, "_seeded", poorly_seeded)
-    result = fitted(profiles_table({"m": [[0], [1], [9], [10], [14]]}), k=3, iterations=None)
-    assert_settled([row[2:] for row in result], 3)
+    started, points = kmeans._started, profiles_table({"m": [[0], [1], [9], [10], [14]]})
+    monkeypatch.setattr(kmeans, "_started", poorly_seeded)
+    assert kmeans.fit(points, ["measure"], k=4, iterations=1).centers.where("curve[0] <= 14").count() == 4
+    assert_settled([row[2:] for row in fitted(points, k=4, iterations=None)], 4)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_a_rare_kind_of_day_gets_its_own_cluster(seed):
+    levels = np.concatenate([np.repeat([0, 10, 20, 30, 40], 4000), np.full(20, 100)])
+    curves = levels[:, None] + np.random.default_rng(0).normal(0, 0.07, (len(levels), 4))
+    assigned = kmeans.fit(checkpoint(profiles_table({"m": curves})), ["measure"], seed=seed).assigned
+    assert_same_rows(assigned.groupBy("clusterid").count(), enumerate([4000] * 5 + [20], 1))
+
+
+def test_a_frozen_thermometer_has_one_kind_of_day():
+    dice = random.Random(0)
+    rows = [reading(bucket(n), 21.7) for n in range(30 * 96) for _ in range(dice.randint(1, 7))]
+    frozen = checkpoint(profiles.day_profiles(bucket_means(readings_table(rows))))
+    assert frozen.select("curve").distinct().count() > 6
+    assert [row[3] for row in fitted(frozen, iterations=None)] == [1] * 30
+    assert clusters.cluster_count_costs(frozen).isEmpty()
 
 
 def test_refining_keeps_ids_and_leaves_unused_centres_alone():
