@@ -13,6 +13,8 @@ from streetgauge.schemas import MEAN_KEY, PLACE
 from streetgauge.session import checkpoint
 
 _PENALTY = 25.0
+_TRIAL_BUCKETS = 12
+_BENEFIT_OF_DOUBT = 1.25
 
 
 def backtest(means: DataFrame, test_days: int = 7) -> DataFrame:
@@ -20,6 +22,7 @@ def backtest(means: DataFrame, test_days: int = 7) -> DataFrame:
 
     The model predicts the change from the ``previous`` mean, so with nothing to learn from it repeats
     that mean. It sees the time of day, and how far the previous mean lies from the place's recent levels.
+    Its change is scaled down as far as its last changes failed to come true, as when the weather turns.
     """
     second, previous = F.col("second"), F.col("previous")
     # One row per bucket: the calendar bounds a place's series.
@@ -44,8 +47,14 @@ def backtest(means: DataFrame, test_days: int = 7) -> DataFrame:
     usable = examples.where(previous.isNotNull())
     models = ridge.fit(usable.where(~is_test), ["measure"], list(features), "change", _PENALTY)
 
-    forecast = previous + ridge.predict(list(features))
-    tested = usable.where(is_test).join(broadcast_if_small(models), "measure", "left")
-    return tested.select(
-        *MEAN_KEY, "value", "previous", F.when(is_finite(forecast), forecast).otherwise(previous).alias("forecast")
+    predicted, lately = F.col("predicted"), history.rowsBetween(-_TRIAL_BUCKETS, -1)
+    came_true = F.try_divide(F.sum(predicted * F.col("change")).over(lately), F.sum(predicted**2).over(lately))
+    trust = F.least(F.greatest(_BENEFIT_OF_DOUBT * came_true, F.lit(0.0)), F.lit(1.0))
+    tested = (
+        usable.join(broadcast_if_small(models), "measure", "left")
+        .withColumn("predicted", ridge.predict(list(features)))
+        .withColumn("forecast", previous + trust * predicted)
+        .where(is_test)
     )
+    forecast = F.when(is_finite(F.col("forecast")), F.col("forecast")).otherwise(previous)
+    return tested.select(*MEAN_KEY, "value", "previous", forecast.alias("forecast"))

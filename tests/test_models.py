@@ -65,6 +65,15 @@ def test_the_forecast_beats_repeating_and_never_looks_ahead(noisy_means):
     assert all(altered[key][2] == pytest.approx(result[key][2]) for key in result if key[1] <= now)
 
 
+@pytest.mark.parametrize("test_week_swing", [0, -1])
+def test_the_forecast_holds_when_the_weather_turns(test_week_swing):
+    swing = (daily_wave(21 * 96) - 20) * np.repeat([1, 1, test_week_swing], 7 * 96)
+    series = swing + np.random.default_rng(6).normal(20, 0.1, (3, len(swing)))
+    rows = [("m", bucket(n), str(place), "", float(value), 1) for (place, n), value in np.ndenumerate(series)]
+    *_, values, previous, forecasts = zip(*rows_of(forecast.backtest(table(schemas.MEANS, rows))), strict=True)
+    assert len(values) == 2016 and rmse(forecasts, values) <= 1.1 * rmse(previous, values)
+
+
 def test_without_training_days_the_forecast_repeats(noisy_means):
     week = table(schemas.MEANS, [row for row in noisy_means if row[1] < bucket(96)])
     result = rows_of(forecast.backtest(week), "previous", "forecast")
@@ -86,17 +95,21 @@ def test_a_hidden_day_is_filled_far_better_than_by_the_usual_day():
     centers = [("t", n, (daily_wave(96) + shift).tolist()) for n, shift in enumerate((-1, 2, 5))] + [("t", 9, None)]
 
     result = rows_of(imputation.fill_gaps(means, table(schemas.CENTERS, centers)))
-    filled = {((latitude, longitude), time): (value, gap) for _, time, latitude, longitude, value, gap, _ in result}
+    filled = {(row[2:4], row[1]): row[4:6] for row in result if row[-1] is None}
+    centuries = 96 * 365 * 500 - count
+    unfilled = ("t", bucket(count), *places[2], None, centuries, None, count + 1, centuries, "no_evidence")
+    assert [row for row in result if row[-1]] == [unfilled]
     gaps = {(places[0], bucket(n)): 100 for n in hidden} | {(places[1], bucket(n)): 3 for n in (10, 11, 12)}
+    gaps |= {(place, bucket(n)): 49 for place in [("", ""), ("41.3", "-5.5")] for n in range(1, 50)}
     assert {key: gap for key, (_, gap) in filled.items()} == gaps
     truth = series[places[0]][hidden]
     error = rmse([filled[places[0], bucket(n)][0] for n in hidden], truth)
     assert error < 0.35 * rmse(daily_wave(count)[hidden], truth)
 
 
-def test_a_lone_place_is_filled_from_its_other_measure():
+@pytest.mark.parametrize("hidden", [range(500, 600), range(5 * 96, 8 * 96)])
+def test_a_lone_place_is_filled_from_its_other_measure(hidden):
     weather = np.random.default_rng(4).normal(0, 3, 20 * 96)
-    hidden = range(500, 600)
     rows = [("humidity", bucket(n), "1", "1", float(60 - 4 * value), 1) for n, value in enumerate(weather)]
     rows += [("t", bucket(n), "1", "1", float(20 + value), 1) for n, value in enumerate(weather) if n not in hidden]
     result = imputation.fill_gaps(table(schemas.MEANS, rows), table(schemas.CENTERS, []))
