@@ -9,6 +9,7 @@ from streetgauge.session import checkpoint, shuffle_partitions
 
 BROADCAST_BYTES = 64 * 2**20
 TILE_ROWS = 1_000
+PARTS = ("left_part", "right_part")
 
 
 def fits_broadcast(frame: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
@@ -49,14 +50,26 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int =
     Adaptive execution splits a key by the bytes going in, so it misses one whose few rows match each
     other millions of times. Both sides are read twice and must give the same rows each time.
     """
-    crowded = checkpoint(crowded_keys(left, right, on, tile))
+    return _in_parts(left, right, on, crowded_keys(left, right, on, tile)).drop(*PARTS)
+
+
+def striped_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int = TILE_ROWS) -> DataFrame:
+    """Like :func:`tiled_join`, but only the right side is cut, and the left is copied to each of its parts.
+
+    All matches of a right row are thus made in one task, and grouping them by ``on``, the added ``PARTS`` and
+    that row needs no shuffle.
+    """
+    crowded = crowded_keys(left, right, on, tile).withColumn("left_parts", F.lit(1).cast("bigint"))
+    return _in_parts(left, right, on, crowded)
+
+
+def _in_parts(left: DataFrame, right: DataFrame, on: Sequence[str], crowded: DataFrame) -> DataFrame:
+    crowded = checkpoint(crowded)
     if crowded.isEmpty():
-        return left.join(right, list(on))
+        return left.repartition(*on).join(right.repartition(*on), list(on)).withColumns(dict.fromkeys(PARTS, F.lit(0)))
     if fits_broadcast(crowded):
         crowded = F.broadcast(crowded)
 
-    tiles = ["left_part", "right_part"]
-
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         parts = side.join(crowded, list(on), "left").fillna(1, ["left_parts", "right_parts"])
         tiled = parts.select(
@@ -65,6 +78,6 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile: int =
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part"),
         )
         # A stated number of partitions keeps Spark from merging tiles that are small in bytes.
-        return tiled.repartition(shuffle_partitions(side), *on, *tiles)
+        return tiled.repartition(shuffle_partitions(side), *on, *PARTS)
 
-    return in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), [*on, *tiles]).drop(*tiles)
+    return in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), [*on, *PARTS])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.geo import is_mappable, latitude_reach, longitude_reach, metres_between, point
 from streetgauge.functions.values import is_finite, once
-from streetgauge.operators.joins import TILE_ROWS, broadcast_if_small, crowded_keys, tiled_join
+from streetgauge.operators.joins import PARTS, TILE_ROWS, broadcast_if_small, crowded_keys, striped_join, tiled_join
 from streetgauge.operators.means import bucket_means, with_bucket
 from streetgauge.schemas import PLACE
 from streetgauge.session import checkpoint
@@ -31,10 +31,7 @@ def of_sensors(readings: DataFrame, sensor_types: DataFrame, *, mobile: bool) ->
 
 
 def within(seekers: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float) -> DataFrame:
-    """Join each seeker's ``point`` with every ``site`` of its keys at most ``radius`` ``metres`` away.
-
-    The result is partitioned by the site's ``cell``, so grouping by that and the site needs no shuffle.
-    """
+    """Join each seeker's ``point`` with every ``site`` of its keys at most ``radius`` ``metres`` away."""
     return _measured(tiled_join(*_on_grid(seekers, sites, keys, radius), ["cell", *keys]), radius)
 
 
@@ -80,15 +77,20 @@ def mobile_against_fixed(readings: DataFrame, sensor_types: DataFrame, radius: f
     )
 
 
-def neighbor_comparison(means: DataFrame, radius: float = 500.0, min_neighbors: int = 3) -> DataFrame:
-    """Per measure and place, its own mean next to the mean of its neighbours' medians at the same times."""
+def neighbor_comparison(
+    means: DataFrame, radius: float = 500.0, min_neighbors: int = 3, crowd: int = TILE_ROWS
+) -> DataFrame:
+    """Per measure and place, its own mean next to the mean of its neighbours' medians at the same times.
+
+    A median is taken in the task that found its neighbours, for about ``crowd`` places of a cell at most.
+    """
     finite = located(means.where(is_finite(F.col("value"))))
     rows = finite.select(*_MOMENT, *PLACE, F.col("point").alias("site"), "value")
     others = finite.select(*_MOMENT, *(F.col(name).alias(f"other_{name}") for name in (*PLACE, "value")), "point")
     compared = (
-        within(others, rows, _MOMENT, radius)
+        _measured(striped_join(*_on_grid(others, rows, _MOMENT, radius), ["cell", *_MOMENT], crowd), radius)
         .where((F.col("latitude") != F.col("other_latitude")) | (F.col("longitude") != F.col("other_longitude")))
-        .groupBy("cell", *_MOMENT, *PLACE, "value")
+        .groupBy("cell", *_MOMENT, *PARTS, *PLACE, "value")
         .agg(F.count("*").alias("neighbors"), F.sort_array(F.collect_list("other_value")).alias("values"))
         .where(F.col("neighbors") >= min_neighbors)
         # Over millions of small groups this is faster than the built-in median.

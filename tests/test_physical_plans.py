@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from streetgauge.queries import days, feed, maps, means, sensors
-from tests.support import plan_of
+from streetgauge.operators.spatial import neighbor_comparison
+from streetgauge.queries import days, feed, maps, maps_sql, means, sensors
+from streetgauge.sources.inputs import load
+from tests.support import assert_same_rows, plan_of
 
 SHUFFLES = {
     means.drop_outliers: 0,
@@ -39,3 +41,12 @@ def test_the_measure_and_the_columns_reach_the_scan(spark, tables):
     plan = plan_of(days.days_against_centers(spark, tables))
     (scan,) = (block for block in plan.split("\n\n") if "readings.parquet" in block)
     assert "EqualTo(measure,temperature)" in scan and "title" not in scan and "reading_id" not in scan
+
+
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_no_shuffle_carries_pairs_of_neighbours(spark, tables, sql, crowd):
+    compared = neighbor_comparison(load(spark, tables, "stored_means"), crowd=crowd)
+    above_the_pairs = plan_of(compared).partition("Join")[0]
+    assert above_the_pairs.count("Exchange") == 1
+    assert above_the_pairs.index("Exchange") < above_the_pairs.index("ObjectHashAggregate")
+    assert_same_rows(compared, sql(maps_sql.NEIGHBOR_COMPARISON))
