@@ -39,6 +39,11 @@ def time_literal(time: datetime | date) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def day_literal(day: date) -> Column:
+    """A Python date of any year as a constant."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds since 1970 on the wall clock."""
     return (time - F.expr(_EPOCH)).cast("bigint")
@@ -69,6 +74,6 @@ def slot_of(time: Column, minutes: int = BUCKET_MINUTES) -> Column:
     return F.floor((F.hour(time) * 60 + F.minute(time)) / minutes).cast("int")
 
 
-def slot_label(slot: Column, minutes: int = BUCKET_MINUTES) -> Column:
+def slot_label(slot: Column, minutes: int | Column = BUCKET_MINUTES) -> Column:
     """The slot's start as ``HH:mm``."""
     return F.format_string("%02d:%02d", F.floor(slot * minutes / 60), slot * minutes % 60)

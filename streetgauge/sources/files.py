@@ -1,16 +1,16 @@
 """The few file-system calls that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
-import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import timedelta
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import SparkSession
 
 from streetgauge.session import shared_folder
 
+_NOTE = "note"
+
 
 def delivery_name(delivery: str | None) -> str:
     """Check that a delivery's name can be part of a folder name, or make up a unique one."""
@@ -26,9 +26,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._claimed: set[str] = set()
+        self._io = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
+        self.claimed: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -42,10 +43,31 @@ class Folder:
         """Whether the location itself, or something in it, exists."""
         return self._fs.exists(self._hadoop_path(self / name))
 
-    def age(self, name: str) -> timedelta:
-        """The time since something in the location was last changed."""
-        changed = self._fs.getFileStatus(self._hadoop_path(self / name)).getModificationTime()
-        return timedelta(seconds=time.time() - changed / 1000)
+    def create(self) -> None:
+        """Make the location if it is missing."""
+        self._fs.mkdirs(self._hadoop_path(self.path))
+
+    def read_note(self, name: str) -> str:
+        """The text that :meth:`write_note` left under a name."""
+        stream = self._fs.open(self._hadoop_path(self / f"{name}/{_NOTE}"))
+        try:
+            return self._io.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, text: str) -> bool:
+        """Leave a short text under an unused name, and tell whether it stands there. Of rival writers one wins.
+
+        A note is a folder, because renaming a file would overwrite a rival's on some file systems.
+        """
+        with self.staging() as staging, suppress(FileExistsError):
+            stream = self._fs.create(self._hadoop_path(self / f"{staging}/{_NOTE}"))
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.rename(staging, name)
+        return self.read_note(name) == text
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match, in order."""
@@ -67,13 +89,13 @@ class Folder:
         if self.exists(name):
             raise FileExistsError(self / name)
         self._fs.mkdirs(self._hadoop_path(self / name))
-        self._claimed.add(name)
+        self.claimed.add(name)
         return self / name
 
     def discard(self, name: str) -> None:
         """Delete a subfolder that this very object claimed. Any other is left alone."""
-        if name in self._claimed:
-            self._claimed.remove(name)
+        if name in self.claimed:
+            self.claimed.remove(name)
             self._fs.delete(self._hadoop_path(self / name), True)
 
     @contextmanager

@@ -1,29 +1,36 @@
 """Parquet tables with upserts, in which the last write of a key wins.
 
 Rewriting partitions in place would make every micro-batch as costly as the days it touches, and a stop
-midway could lose them. So each write is a new folder, which counts once Spark has marked it complete,
-and reading takes each key from the newest folder that has it::
+midway could lose them. So each write is a new folder, and reading takes each key from the newest folder that
+has it. A write counts once a new version lists its folder::
 
-    <table>/write=<number>-<first number covered>-<delivery>/period=2014-07-18/part-*.parquet
+    <table>/write=<delivery>-<attempt>/period=2014-07-18/part-*.parquet
+    <table>/_versions/<number>        the folders that make up the table, oldest first
+    <table>/_deliveries/<delivery>    the folder of a delivery that was taken
+
+A write that finishes late is simply added to the list then, and a merge swaps exactly the folders that it read.
+Nothing is listed on the way, so a table's history does not slow it down.
 """
 
-import math
-from collections.abc import Collection, Sequence
+import bisect
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from streetgauge.functions.times import day_literal
 from streetgauge.operators.joins import without_keys
 from streetgauge.sources.files import Folder, delivery_name
 from streetgauge.sources.inputs import no_rows
 
 _BOOKKEEPING = "writer string, removed boolean"
-_WRITES_PER_MERGE = 16
-_ABANDONED_AFTER = timedelta(days=1)
+_WRITES_PER_MERGE = 8
 _MAX_BROADCAST_HASHES = 2_000_000
 
 
@@ -45,41 +52,33 @@ class Layout:
 
 
 class _Write(NamedTuple):
-    """One folder. It stands for the writes numbered ``first`` to ``number``."""
+    """One folder and the number of its rows."""
+
+    name: str
+    rows: int
+
 
-    number: int
-    first: int
-    delivery: str
+class _Version(NamedTuple):
+    """The table's folders after the write of the folder ``added``."""
 
-    @classmethod
-    def parse(cls, path: str) -> "_Write":
-        number, first, delivery = path.split("/")[0].removeprefix("write=").split("-", 2)
-        return cls(int(number), int(first), delivery)
+    number: int = 0
+    added: str = ""
+    writes: tuple[_Write, ...] = ()
 
-    @property
-    def name(self) -> str:
-        return f"write={self.number:010d}-{self.first:010d}-{self.delivery}"
 
-    @property
-    def span(self) -> int:
-        return self.number - self.first + 1
+# Gives the table's next folders from its present ones and the new one, if that has rows.
+_Change = Callable[[tuple[_Write, ...], tuple[_Write, ...]], tuple[_Write, ...]]
 
 
-def _uncovered(writes: Collection[_Write]) -> list[_Write]:
-    """The folders that no merged folder stands for, oldest first."""
-    live, covered_from = [], math.inf
-    for write in sorted(writes, key=lambda write: (-write.number, write.first)):
-        if write.number < covered_from:
-            live.append(write)
-            covered_from = write.first if write.span > 1 else covered_from
-    return sorted(live)
+def _delivery_of(folder: str) -> str:
+    return folder.removeprefix("write=").rpartition("-")[0]
 
 
 class Table:
     """A table at a location. One that was never written is empty.
 
     A write may be given a ``delivery`` name; it is then skipped if the table already has it, which makes
-    a job safe to repeat. The rows of one write must have distinct keys.
+    a job safe to repeat. The rows of one write must have distinct keys, and a write without rows leaves no trace.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
@@ -87,6 +86,7 @@ class Table:
         self.folder = Folder(spark, path)
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
+        self._seen = _Version()
 
     def read(self, with_writer: bool = False) -> DataFrame:
         """The rows as they are now, optionally with the ``writer`` of each. Later writes do not show."""
@@ -99,8 +99,9 @@ class Table:
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows from one day to another, inclusive, from their partitions only."""
-        rows = self._current(F.col("period").between(self.layout.period_of(F.lit(first)), last))
-        return rows.where(F.to_date(self.layout.time).between(first, last)).select(*self.schema.names)
+        since, until = day_literal(first), day_literal(last)
+        rows = self._current(F.col("period").between(self.layout.period_of(since), until))
+        return rows.where(F.to_date(self.layout.time).between(since, until)).select(*self.schema.names)
 
     def read_around(self, rows: DataFrame, matching: Sequence[str] = ()) -> DataFrame:
         """The stored rows of the days that ``rows`` touches. The calendar bounds that list of days.
@@ -114,17 +115,28 @@ class Table:
         stored = self.read_days(rows_by_day)
         if not matching or sum(rows_by_day.values()) > _MAX_BROADCAST_HASHES:
             return stored
-        wanted = F.broadcast(rows.select(F.xxhash64(*matching).alias("wanted")))
-        return stored.join(wanted, F.xxhash64(*matching) == F.col("wanted"), "left_semi")
+        return _matching(stored, F.broadcast(_hashes(rows, matching)), matching)
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``rows``, and rarely another. Few keys spare the table a shuffle."""
+        if not self._live():
+            return self.read()
+        wanted = _hashes(rows, self.layout.key).distinct()
+        is_small = wanted.count() <= _MAX_BROADCAST_HASHES
+        return _matching(self.read(), F.broadcast(wanted) if is_small else wanted, self.layout.key)
 
     def read_delivery(self, delivery: str) -> DataFrame:
         """The rows that one delivery wrote."""
-        writes = [write for write in self._complete() if write.delivery == delivery]
-        return self._scan(writes, F.lit(True)).where(~F.col("removed")).select(*self.schema.names)
+        folder = self._folder_of(delivery)
+        return self._scan([folder] if folder else [], F.lit(True)).where(~F.col("removed")).select(*self.schema.names)
+
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return self._latest().number > 0
 
     def has(self, delivery: str | None) -> bool:
         """Whether a write of this name is complete."""
-        return delivery is not None and any(write.delivery == delivery for write in self._complete())
+        return delivery is not None and self._folder_of(delivery) is not None
 
     def upsert(
         self,
@@ -141,8 +153,7 @@ class Table:
         if replacing is not None:
             gone = without_keys(replacing, rows, self.layout.key)
             changes = changes.unionByName(self._stamped(gone, writer, removed=True))
-        number = self._next_number()
-        self._save(changes, _Write(number, number, delivery_name(delivery)))
+        self._save(changes, delivery, lambda live, new: live + new)
 
     def upsert_columns(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Write the columns that ``rows`` has. The others keep their values, or are null in a new row."""
@@ -153,70 +164,92 @@ class Table:
     def replace_all(self, rows: DataFrame, delivery: str | None = None, *, writer: str = "batch") -> None:
         """Make ``rows`` the whole table."""
         if not self.has(delivery):
-            write = _Write(self._next_number(), 0, delivery_name(delivery))
-            self._save(self._stamped(rows, writer, removed=False), write)
+            self._save(self._stamped(rows, writer, removed=False), delivery, lambda live, new: new)
 
     def compact(self) -> None:
-        """Merge all folders into one, so that reading is a plain scan.
-
-        Other jobs may write meanwhile: the merge ends before the first write that is still under way.
-        """
-        complete = self._complete()
-        unfinished = set(self._begun()) - set(complete)
-        under_way = [write.number for write in unfinished if self.folder.age(write.name) < _ABANDONED_AFTER]
-        live = [write for write in _uncovered(complete) if write.number < min(under_way, default=math.inf)]
-        if len(live) > 1:
-            rows = self._newest(live, F.lit(True)).where(~F.col("removed"))
-            self._save(rows, _Write(live[-1].number, 0, delivery_name(None)))
+        """Merge all folders into one, so that reading is a plain scan. Other jobs may write meanwhile."""
+        if len(live := self._live()) > 1:
+            self._merge(live, 0)
 
     def merge_recent(self) -> None:
-        """Merge runs of equally small folders, so that a table fed by a stream stays quick to read."""
-        while len(recent := self._live()[-_WRITES_PER_MERGE:]) == _WRITES_PER_MERGE:
-            if recent[0].span > recent[-1].span:
+        """Merge the newest folders once they are many, so that a table fed by a stream stays quick to read.
+
+        A folder takes part only if the newer ones together have as many rows. So both the number of folders and
+        the times that a row is rewritten grow with the logarithm of the table.
+        """
+        live = self._live()
+        for first in range(len(live) - _WRITES_PER_MERGE + 1):
+            if live[first].rows <= sum(write.rows for write in live[first + 1 :]):
+                self._merge(live, first)
                 return
-            merged = _Write(recent[-1].number, recent[0].first, delivery_name(None))
-            self._save(self._newest(recent, F.lit(True)), merged)
 
     def superseded(self) -> list[str]:
-        """The names of the folders that are no longer read, for a retention policy to expire."""
-        return sorted(write.name for write in set(self._complete()) - set(self._live()))
+        """The names of the folders that were once read and no longer are, for a retention policy to expire."""
+        taken = {name for name in self.folder.glob("write=*") if self._folder_of(_delivery_of(name)) == name}
+        return sorted(taken - {write.name for write in self._live()})
 
     def discard_superseded(self) -> None:
         """Delete the superseded folders that this object wrote. For tables that nobody else reads."""
-        for name in self.superseded():
+        for name in self.folder.claimed - {write.name for write in self._live()}:
             self.folder.discard(name)
 
-    def _complete(self) -> list[_Write]:
-        return [_Write.parse(path) for path in self.folder.glob("write=*/_SUCCESS")]
+    def _latest(self) -> _Version:
+        """Versions are numbered without gaps, so the newest is found by doubling and halving."""
 
-    def _begun(self) -> list[_Write]:
-        return [_Write.parse(path) for path in self.folder.glob("write=*")]
+        def is_missing(ahead: int) -> bool:
+            return not self.folder.exists(f"_versions/{self._seen.number + ahead}")
 
-    def _next_number(self) -> int:
-        return 1 + max((write.number for write in self._begun()), default=0)
+        reach = 1
+        while not is_missing(reach):
+            reach *= 2
+        if newer := bisect.bisect_left(range(1, reach), True, key=is_missing):
+            number = self._seen.number + newer
+            added, writes = json.loads(self.folder.read_note(f"_versions/{number}"))
+            self._seen = _Version(number, added, tuple(_Write(*write) for write in writes))
+        return self._seen
 
-    def _live(self) -> list[_Write]:
-        return _uncovered(self._complete())
+    def _live(self) -> tuple[_Write, ...]:
+        return self._latest().writes
+
+    def _folder_of(self, delivery: str) -> str | None:
+        newest, note = self._latest().added, f"_deliveries/{delivery_name(delivery)}"
+        if _delivery_of(newest) == delivery:
+            return newest
+        return self.folder.read_note(note) if self.folder.exists(note) else None
+
+    def _merge(self, live: tuple[_Write, ...], first: int) -> None:
+        """Put one folder in place of those from ``first`` on, unless another job replaces any of them before."""
+        merged = live[first:]
+
+        def swapped(now: tuple[_Write, ...], new: tuple[_Write, ...]) -> tuple[_Write, ...]:
+            if not set(merged) <= set(now):
+                return now
+            return now[: now.index(merged[0])] + new + now[now.index(merged[-1]) + 1 :]
+
+        rows = self._newest(merged, F.lit(True))
+        self._save(rows if first else rows.where(~F.col("removed")), None, swapped)
 
     def _current(self, partitions: Column) -> DataFrame:
         return self._newest(self._live(), partitions).where(~F.col("removed"))
 
-    def _newest(self, writes: list[_Write], partitions: Column) -> DataFrame:
-        if len(writes) <= 1 or not self.layout.key:
-            return self._scan(writes, partitions).drop("write")
+    def _newest(self, writes: Sequence[_Write], partitions: Column) -> DataFrame:
+        names = [write.name for write in writes]
+        if len(names) <= 1 or not self.layout.key:
+            return self._scan(names, partitions).drop("write")
         # The oldest folder is usually by far the largest. An anti join spares it the shuffle.
-        oldest, newer = self._scan(writes[:1], partitions), self._scan(writes[1:], partitions)
+        oldest, newer = self._scan(names[:1], partitions), self._scan(names[1:], partitions)
         kept = without_keys(oldest, newer, self.layout.key)
-        if len(writes) > 2:
-            age = F.row_number().over(Window.partitionBy(*self.layout.key).orderBy(F.desc("write")))
+        if len(names) > 2:
+            place = F.find_in_set(F.concat(F.lit("write="), "write"), F.lit(",".join(names)))
+            age = F.row_number().over(Window.partitionBy(*self.layout.key).orderBy(place.desc()))
             newer = newer.withColumn("age", age).where(F.col("age") == 1).drop("age")
         return kept.unionByName(newer).drop("write")
 
-    def _scan(self, writes: list[_Write], partitions: Column) -> DataFrame:
+    def _scan(self, names: Sequence[str], partitions: Column) -> DataFrame:
         schema = f"{self.layout.schema}, {_BOOKKEEPING}, write string, period date"
-        if not writes:
+        if not names:
             return no_rows(self.spark, schema).drop("period")
-        paths = [self.folder / write.name for write in writes]
+        paths = [self.folder / name for name in names]
         rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         return rows.where(partitions).drop("period")
 
@@ -224,7 +257,8 @@ class Table:
         declared = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
         return rows.select(*declared, F.lit(writer).alias("writer"), F.lit(removed).alias("removed"))
 
-    def _save(self, rows: DataFrame, write: _Write) -> None:
+    def _save(self, rows: DataFrame, delivery: str | None, change: _Change) -> None:
+        name = f"write={delivery_name(delivery)}-{uuid.uuid4().hex[:12]}"
         partitions = ["period"] if self.layout.time else []
         if self.layout.time:
             # Ranges split a busy day over many tasks, and let a lookup skip files by their statistics.
@@ -233,11 +267,33 @@ class Table:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         elif self.layout.key:
             rows = rows.sortWithinPartitions(*self.layout.key)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.folder.claim(write.name), mode="append", partitionBy=partitions)
+        rows.write.parquet(self.folder.claim(name), mode="append", partitionBy=partitions)
+        if not self._commit(_Write(name, self._scan([name], F.lit(True)).count()), change):
+            self.folder.discard(name)
+
+    def _commit(self, write: _Write, change: _Change) -> bool:
+        """Add the next version, trying again if another job adds it first. False if nothing would change."""
+        while True:
+            version = self._latest()
+            writes = change(version.writes, (write,) if write.rows else ())
+            if version.number and (writes == version.writes or self.has(_delivery_of(write.name))):
+                return False
+            if version.added:
+                self.folder.write_note(f"_deliveries/{_delivery_of(version.added)}", version.added)
+            if self.folder.write_note(f"_versions/{version.number + 1}", json.dumps([write.name, writes])):
+                return True
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read an input that is either a :class:`Table` or plain Parquet with the same columns."""
     table = Table(spark, path, layout)
-    return table.read() if table.folder.glob("write=*") else spark.read.schema(layout.schema).parquet(path)
+    is_table = table.exists() or table.folder.glob("write=*")
+    return table.read() if is_table else spark.read.schema(layout.schema).parquet(path)
+
+
+def _hashes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*columns).alias("wanted"))
+
+
+def _matching(stored: DataFrame, hashes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stored.join(hashes, F.xxhash64(*columns) == F.col("wanted"), "left_semi")
