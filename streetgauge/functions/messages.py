@@ -1,5 +1,8 @@
 """The wire format of the feed: ``url;time`` keys, ``time~JSON`` values and strict JSON."""
 
+import secrets
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ KEY_SEPARATOR = ";"
 VALUE_SEPARATOR = "~"
 LINE_BREAK = "[\r\n\u0085\u2028\u2029]"
 
-_IDS_PER_MILLISECOND = 2**15
+_IDS_PER_MILLISECOND = 2**78
+# A member name that the author of a text cannot know.
+_SEAL = f"seal{secrets.token_hex(8)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,22 +20,26 @@ _STRICT_JSON = {
 }
 
 
-def message_id(millis: Column, tiebreak: Column) -> Column:
-    """An id that rises with time, for sources that number no messages across feeds."""
-    return millis * _IDS_PER_MILLISECOND + F.pmod(tiebreak, F.lit(_IDS_PER_MILLISECOND))
+def message_id(millis: Column, source: Column, number: Column) -> Column:
+    """A 38-digit id in order of time, then a ``source`` below 2¹⁵, then its own ``number``, not negative."""
+    is_valid = source.between(0, _IDS_PER_MILLISECOND // 2**63 - 1)
+    checked = F.when(is_valid, source).otherwise(F.raise_error("a topic may have at most 32,768 partitions"))
+    return millis * F.lit(Decimal(_IDS_PER_MILLISECOND)) + checked * F.lit(Decimal(2**63)) + number
 
 
 def parse_in_envelope(text: Column, data_type: str) -> Column:
     """Parse what should be one JSON object of the given type. :func:`envelope_content` takes it out.
 
-    ``from_json`` alone ignores whatever follows the first value, so two glued lines would pass as one.
-    Inside an envelope the parser has to read past the text to reach the closing member.
+    ``from_json`` alone ignores whatever follows the first value, so two glued lines would pass as one. Inside
+    an envelope the parser has to read past the text to reach the seal. A text that closes the envelope cannot
+    supply the seal, and one that adds members shows them, since the envelope is read as a map.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}'))
-    return F.from_json(envelope, f"items array<{data_type}>, closed boolean, damaged string", _STRICT_JSON)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"items":['), text, F.lit(f',null],"{_SEAL}":null}}}}'))
+    return F.from_json(envelope, f"{_SEAL} map<string, array<{data_type}>>, damaged string", _STRICT_JSON)
 
 
 def envelope_content(envelope: Column) -> Column:
     """The object in a parsed envelope, or null if the text was anything but exactly one such object."""
-    is_whole = envelope["closed"] & envelope["damaged"].isNull() & (F.size(envelope["items"]) == 2)
-    return F.when(is_whole, envelope["items"][0])
+    members = envelope[_SEAL]
+    is_sealed = envelope["damaged"].isNull() & (F.map_keys(members) == F.lit(["items", _SEAL]))
+    return F.when(is_sealed & (F.size(members["items"]) == 2), members["items"][0])

@@ -30,9 +30,10 @@ _BODY = "struct<markers: array<map<string, string>>>"
 def stamp_pages(pages: DataFrame) -> DataFrame:
     """One message per page: key ``url;time`` and value ``time~body`` on one line, null if the fetch failed."""
     stamp = format_time(F.col("fetched_at"))
+    feed, content = F.shiftrightunsigned(F.xxhash64("url"), 49), F.shiftrightunsigned(F.xxhash64("url", "body"), 1)
     return pages.select(
         "url",
-        message_id(epoch_millis(F.col("fetched_at")), F.xxhash64("url", "body")).alias("msg_id"),
+        message_id(epoch_millis(F.col("fetched_at")), feed, content).alias("msg_id"),
         F.concat("url", F.lit(KEY_SEPARATOR), stamp).alias("msg_key"),
         F.concat(stamp, F.lit(VALUE_SEPARATOR), F.regexp_replace("body", LINE_BREAK, "")).alias("msg_value"),
     )

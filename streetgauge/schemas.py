@@ -2,11 +2,15 @@
 
 PAGES = "url string, fetched_at timestamp_ntz, body string"
 MESSAGES = "msg_id bigint, msg_key string, msg_value string"
+# Wide enough for a time, a partition and an offset. Plain numbers are read as such ids too.
+WIDE_ID = "msg_id decimal(38, 0)"
+TOPIC = f"{WIDE_ID}, msg_key string, msg_value string"
 ARCHIVE_LINES = "folder string, line string"
 READINGS = (
     "reading_id bigint, title string, tags string, measure string, "
     "latitude string, longitude string, ts timestamp_ntz, value double"
 )
+FEED_READINGS = f"{READINGS}, {WIDE_ID}, pos int"
 MEANS = "measure string, bucket_time timestamp_ntz, latitude string, longitude string, value double, n bigint"
 STATS = "measure string, mean double, stddev double"
 MOMENTS = "n bigint, mean double, squares double, low double, high double"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from streetgauge import schemas
-from streetgauge.schemas import MEAN_KEY, PLACE
+from streetgauge.schemas import MEAN_KEY, PLACE, WIDE_ID
 from streetgauge.sources.tables import Layout, Table, read_table
 
 _DAY_KEY = ("measure", "day")
@@ -14,6 +14,7 @@ LAYOUTS = {
     "bucket_means": Layout(schemas.MEANS, MEAN_KEY, time="bucket_time"),
     "place_series": Layout(schemas.MEANS, ("measure", *PLACE, "bucket_time"), time="bucket_time", period="month"),
     "measure_stats": Layout(schemas.STATS, ("measure",)),
+    "measure_counts": Layout("measure string, n bigint", ("measure",)),
     "measure_moments": Layout(f"measure string, {schemas.MOMENTS}", ("measure",)),
     "daily_moments": Layout(f"measure string, day date, {schemas.MOMENTS}", _DAY_KEY),
     "daily_stats": Layout("measure string, day date, day_n bigint, n bigint, mean double, stddev double", _DAY_KEY),
@@ -22,11 +23,11 @@ LAYOUTS = {
     "day_clusters": Layout("measure string, day date, clusterid int, distance double", _DAY_KEY),
     "running_days": Layout("measure string, day date, slots int, clusterid int, distance double", _DAY_KEY),
     "map_layers": Layout(
-        "measure string, bucket_time timestamp_ntz, latitude string, longitude string, points bigint, geojson string",
-        MEAN_KEY,
+        "measure string, bucket_time timestamp_ntz, page int, points bigint, geojson string",
+        ("measure", "bucket_time", "page"),
         time="bucket_time",
     ),
-    "changed_markers": Layout("msg_id bigint, pos int, title string, requesttime timestamp_ntz, payload string"),
+    "changed_markers": Layout(f"{WIDE_ID}, pos int, title string, requesttime timestamp_ntz, payload string"),
     "distinct_readings": Layout(schemas.READINGS, time="ts"),
     "latest_values": Layout(
         "title string, measure string, reading_id bigint, ts timestamp_ntz, "
@@ -42,10 +43,12 @@ LAYOUTS = {
         ("session_start", "title"),
     ),
     "rejected_messages": Layout(
-        "msg_id bigint, pos int, reason string, tags string, msg_key string, raw_text string",
+        f"{WIDE_ID}, pos int, reason string, tags string, msg_key string, raw_text string",
         ("msg_id", "pos"),
     ),
     "rejected_lines": Layout(_REJECTED_LINES, ("folder", "line")),
+    # The copies in a sample are not those in the archive.
+    "rejected_sample_lines": Layout(_REJECTED_LINES, ("folder", "line")),
     # A stream sees the copies of a line batch by batch, so its counts add up instead of replacing.
     "rejected_line_arrivals": Layout(_REJECTED_LINES),
 }

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streetgauge import schemas
 from streetgauge.functions.messages import message_id
@@ -18,6 +19,16 @@ def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch:
     return reader.parquet(path, recursiveFileLookup=True)
 
 
+def publish_folder(rows: DataFrame, path: str, schema: str, delivery: str | None = None) -> None:
+    """Add rows below a folder, all at once and once per named delivery, for :func:`stream_folder` to read."""
+    folder, name = Folder(rows.sparkSession, path), f"delivery-{delivery_name(delivery)}"
+    if folder.exists(name):
+        return
+    with folder.staging() as staging:
+        rows.to(StructType.fromDDL(schema)).write.parquet(folder / staging, mode="append")
+        folder.rename(staging, name)
+
+
 class FolderTopic:
     """A topic kept as Parquet files. A named delivery is published exactly once."""
 
@@ -25,22 +36,21 @@ class FolderTopic:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    def create(self) -> None:
+        """Make the topic, so that it can be followed before its first message."""
+        self.folder.create()
+
     def read(self) -> DataFrame:
         """All stored messages."""
-        return self.spark.read.schema(schemas.MESSAGES).parquet(self.folder.path, recursiveFileLookup=True)
+        return self.spark.read.schema(schemas.TOPIC).parquet(self.folder.path, recursiveFileLookup=True)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         """The messages as they arrive, at most ``batch_size`` files at a time."""
-        return stream_folder(self.spark, self.folder.path, schemas.MESSAGES, batch_size)
+        return stream_folder(self.spark, self.folder.path, schemas.TOPIC, batch_size)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Add messages, all at once."""
-        name = f"delivery-{delivery_name(delivery)}"
-        if self.folder.exists(name):
-            return
-        with self.folder.staging() as staging:
-            messages.select("msg_id", "msg_key", "msg_value").write.parquet(self.folder / staging, mode="append")
-            self.folder.rename(staging, name)
+        publish_folder(messages, self.folder.path, schemas.TOPIC, delivery)
 
 
 class KafkaTopic:
@@ -51,6 +61,9 @@ class KafkaTopic:
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers}
 
+    def create(self) -> None:
+        """Nothing to do: Kafka's topics are made on the broker."""
+
     def read(self) -> DataFrame:
         """All retained messages."""
         return from_kafka(self.spark.read.load(format="kafka", subscribe=self.name, **self.options))
@@ -69,9 +82,9 @@ class KafkaTopic:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Turn the connector's records into messages, ordered by their Kafka time and then their offset."""
+    """Turn the connector's records into messages, ordered by their Kafka time, partition and offset."""
     return records.select(
-        message_id(F.unix_millis("timestamp"), F.col("offset")).alias("msg_id"),
+        message_id(F.unix_millis("timestamp"), F.col("partition"), F.col("offset")).alias("msg_id"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
     )

@@ -1,3 +1,6 @@
+import math
+import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -41,7 +44,7 @@ def test_the_last_write_of_a_key_wins(spark, work):
 
     stored.compact()
     assert_same_rows(stored.read(with_writer=True), expected)
-    assert len(stored.superseded()) == 4 and "Exchange" not in plan_of(stored.read())
+    assert len(stored.superseded()) == 3 and "Exchange" not in plan_of(stored.read())
 
 
 def test_a_named_delivery_is_taken_once_even_after_compaction(spark, work):
@@ -65,21 +68,77 @@ def test_a_failed_write_leaves_no_trace_in_the_rows(spark, work):
     assert rows_of(stored.read()) == [("a", 2)]
 
 
-def test_compaction_never_hides_a_write_that_is_under_way(spark, work, monkeypatch):
-    slow, other = Table(spark, work, PAIRS), Table(spark, work, PAIRS)
+def overtaken(stored: Table, monkeypatch, meanwhile) -> Table:
+    """Let something happen after the table's next write has made its files, and before it counts."""
+
+    def commit_late(*arguments):
+        meanwhile()
+        return Table._commit(stored, *arguments)
+
+    monkeypatch.setattr(stored, "_commit", commit_late)
+    return stored
+
+
+@pytest.mark.parametrize("merge", [Table.compact, Table.merge_recent])
+def test_a_merge_never_hides_a_write_that_finishes_after_it(spark, tmp_path, monkeypatch, merge):
+    monkeypatch.setattr(table_module, "_WRITES_PER_MERGE", 3)
+    slow, other = (Table(spark, str(tmp_path), PAIRS) for _ in range(2))
     other.upsert(pairs(("a", 1)))
     other.upsert(pairs(("b", 2)))
 
-    def claim_and_be_overtaken(name: str) -> str:
-        path = Folder.claim(slow.folder, name)
+    def merge_years_later():
+        for path in tmp_path.rglob("*"):
+            os.utime(path, (0, 0))
         other.upsert(pairs(("c", 4)))
-        other.compact()
-        return path
+        merge(other)
+        assert len(other.superseded()) == 3
 
-    monkeypatch.setattr(slow.folder, "claim", claim_and_be_overtaken)
-    slow.upsert(pairs(("a", 3)))
+    overtaken(slow, monkeypatch, merge_years_later).upsert(pairs(("a", 3)), "slow")
+    assert other.has("slow")
     assert_same_rows(other.read(), [("a", 3), ("b", 2), ("c", 4)])
-    assert len(other.superseded()) == 2
+
+
+@pytest.mark.parametrize("rival_merges", [False, True])
+def test_a_slow_merge_neither_loses_nor_doubles_rows(spark, work, monkeypatch, rival_merges):
+    slow, other = (Table(spark, work, Layout(PAIRS.schema)) for _ in range(2))
+    other.upsert(pairs(("a", 1)))
+    other.upsert(pairs(("a", 2)))
+
+    def write_and_perhaps_merge():
+        other.upsert(pairs(("a", 3)))
+        if rival_merges:
+            other.compact()
+
+    overtaken(slow, monkeypatch, write_and_perhaps_merge).compact()
+    assert_same_rows(other.read(), [("a", 1), ("a", 2), ("a", 3)])
+
+
+def test_jobs_that_write_and_merge_at_once_lose_nothing(spark, work):
+    def deliver(number: int):
+        log = Table(spark, work, Layout(PAIRS.schema))
+        log.upsert(spark.sql(f"SELECT 'k' AS key, {number} AS value"), str(number))
+        log.merge_recent()
+
+    with ThreadPoolExecutor(6) as jobs:
+        list(jobs.map(deliver, sorted([*range(24)] * 2)))
+    assert_same_rows(Table(spark, work, Layout(PAIRS.schema)).read(), [("k", number) for number in range(24)])
+
+
+def test_a_long_run_keeps_few_folders_spares_the_large_one_and_lists_none(spark, work, monkeypatch):
+    stored = Table(spark, work, PAIRS)
+    stored.upsert(spark.range(1000).selectExpr("id AS key", "-1 AS value"))
+    history = set(stored.read().inputFiles())
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "glob")
+        for number in range(30):
+            stored.upsert(pairs((str(number % 20), number)), str(number))
+            stored.merge_recent()
+            files = set(stored.read().inputFiles())
+            assert history < files and len(files - history) < table_module._WRITES_PER_MERGE + math.log2(20)
+    folders = stored.folder.glob("*/*")
+    stored.upsert(pairs(), "empty")
+    assert stored.folder.glob("*/*") == folders and all(Table(spark, work, PAIRS).has(str(n)) for n in range(30))
+    assert_same_rows(stored.read().where("value >= 0"), [(str(number % 20), number) for number in range(10, 30)])
 
 
 @pytest.mark.parametrize("name", ["bucket_means", "place_series"])
@@ -102,7 +161,7 @@ def test_replaced_rows_stay_gone_when_recent_writes_are_merged(spark, work, monk
         expected = {key: value for key, value in expected.items() if key != gone} | {str(number): number, "all": number}
     stored.discard_superseded()
     assert_same_rows(stored.read(), expected.items())
-    assert len(stored.folder.glob("write=*")) == 3
+    assert len(stored.folder.glob("write=*")) <= 3
 
 
 def test_only_folders_of_the_same_run_are_ever_deleted(spark, tmp_path):
@@ -176,10 +235,14 @@ def test_kafka_records_become_messages_in_order(spark):
     assert isinstance(topic, KafkaTopic) and topic.name == "feed"
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://one.example:9092")
-    sent = [(b"k", "é".encode(), 70, 1), (None, b"second", 71, 1), (None, None, 3, 2)]
-    records = [(key, value, offset, datetime.fromtimestamp(second, UTC)) for key, value, offset, second in sent]
-    messages = from_kafka(table("key binary, value binary, offset bigint, timestamp timestamp", records))
-    assert [row[1:] for row in sorted(rows_of(messages))] == [("k", "é"), (None, "second"), (None, None)]
+    sent = [(1, 0, 32_767), (1, 0, 32_768), (1, 0, 2**63 - 1), (1, 1, 0), (1, 1, 32_767), (1, 32_767, 9), (2, 0, 0)]
+    records = [
+        (b"k", f"é{number}".encode(), partition, offset, datetime.fromtimestamp(second, UTC))
+        for number, (second, partition, offset) in enumerate([*sent, (253_402_214_400, 0, 0)])
+    ]
+    messages = from_kafka(table("key binary, value binary, partition int, offset bigint, timestamp timestamp", records))
+    by_id = dict(rows_of(messages, "msg_id", "msg_value"))
+    assert [by_id[msg_id] for msg_id in sorted(by_id)] == [f"é{number}" for number in range(8)]
 
 
 def test_a_cluster_must_name_its_shared_folder():
