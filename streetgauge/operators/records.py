@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.fields import field_value
 from streetgauge.functions.messages import envelope_content, parse_in_envelope
-from streetgauge.functions.times import parse_time
+from streetgauge.functions.times import format_time, parse_time
 from streetgauge.functions.values import is_finite, once, poisson, uniform
 from streetgauge.rules import RuleBook
 from streetgauge.schemas import PLACE
 
 SAMPLE_FRACTION = 0.1
+REJECT_KEY = ("folder", "line", "reason")
 
 
 def month_folder(time: Column) -> Column:
@@ -33,6 +34,19 @@ def format_lines(records: DataFrame) -> DataFrame:
     return records.withColumns(formatted).drop("record")
 
 
+def bundle_lines(lines: DataFrame) -> DataFrame:
+    """One message per snapshot, with its lines in order. The snapshot's own size bounds it."""
+    listed = F.sort_array(F.collect_list(F.struct("pos", "line")))["line"]
+    key = format_time(F.col("requesttime")).alias("msg_key")
+    return lines.groupBy("msg_id", key).agg(F.concat_ws("\n", listed).alias("msg_value"))
+
+
+def unbundle_lines(messages: DataFrame) -> DataFrame:
+    """The lines of the messages of :func:`bundle_lines`, with their folders."""
+    folder = month_folder(parse_time(F.col("msg_key"))).alias("folder")
+    return messages.select(folder, F.explode(F.split("msg_value", "\n")).alias("line"))
+
+
 def in_few_files(lines: DataFrame) -> DataFrame:
     """Arrange lines so that each month is written as evenly sized files, however large the month is."""
     return lines.select("folder", "line").hint("rebalance", "folder")
@@ -79,14 +93,13 @@ def valid_records(lines: DataFrame, rules: RuleBook) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Each distinct invalid line of a folder, with its reason and the number of its ``copies``."""
     invalid = parsed.where(F.col("reason").isNotNull())
-    return invalid.groupBy("folder", "line", "reason").agg(F.count("*").alias("copies"))
+    return invalid.groupBy(*REJECT_KEY).agg(F.count("*").alias("copies"))
 
 
 def readings_and_rejects(lines: DataFrame, rules: RuleBook) -> DataFrame:
     """One row per reading of a valid line, and one with a ``reason`` per invalid line.
 
-    Only the invalid lines keep their text. A job that needs both caches this small table and so parses
-    the archive once.
+    Only the invalid lines keep their text, so grouping by ``REJECT_KEY`` as well counts them on the side.
     """
     record, rule, invalid = F.col("record"), F.col("rule"), F.col("reason").isNotNull()
     return (
@@ -112,7 +125,7 @@ def readings_and_rejects(lines: DataFrame, rules: RuleBook) -> DataFrame:
 
 def only_readings(scanned: DataFrame) -> DataFrame:
     """The readings among :func:`readings_and_rejects`."""
-    return scanned.where(F.col("reason").isNull()).drop("reason", "folder", "line")
+    return scanned.where(F.col("reason").isNull()).drop(*REJECT_KEY)
 
 
 def distinct_lines(lines: DataFrame, rules: RuleBook) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streetgauge.functions.values import is_finite
 from streetgauge.operators.joins import broadcast_if_small, fits_broadcast
 from streetgauge.operators.ordered import so_far
 from streetgauge.schemas import PLACE
@@ -16,12 +17,13 @@ SIGMAS = 2.0
 LEGACY_CENTER = 19.0
 
 
-def measure_stats(readings: DataFrame, legacy_center: float = LEGACY_CENTER) -> DataFrame:
+def measure_stats(readings: DataFrame, legacy_center: float = LEGACY_CENTER, also_by: Sequence[str] = ()) -> DataFrame:
     """Per measure: ``n``, ``mean``, the sample ``stddev`` and the ``legacy_stddev`` around a constant."""
     n, squares = F.col("n"), F.col("squares")
     around_center = squares + n * F.pow(F.col("mean") - legacy_center, 2)
-    return moments(readings, ["measure"]).select(
+    return moments(readings, ["measure", *also_by]).select(
         "measure",
+        *also_by,
         "n",
         "mean",
         sample_stddev(squares, n).alias("stddev"),
@@ -65,6 +67,11 @@ def is_inlier(sigmas: float = SIGMAS) -> Column:
     return (F.abs(F.col("value") - F.col("mean")) < sigmas * F.col("stddev")) & ~F.isnan("stddev")
 
 
+def usable_stats(stats: DataFrame) -> DataFrame:
+    """The statistics by which a reading can be called an outlier."""
+    return stats.where(is_finite(F.col("mean")) & is_finite(F.col("stddev")) & (F.col("stddev") > 0))
+
+
 def with_stats(rows: DataFrame, stats: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``mean`` and ``stddev`` of each row's measure."""
     return rows.join(stats.select("measure", "mean", "stddev"), "measure", how)

@@ -2,34 +2,55 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetgauge.functions.times import day_literal
 from streetgauge.operators import records
 from streetgauge.rules import RuleBook
 from streetgauge.session import cached, checkpoint
 from streetgauge.sources.archive import Archive
-from streetgauge.sources.inputs import load_rules
+from streetgauge.sources.inputs import load_tags
 from streetgauge.sources.store import Store
 
 
-@contextmanager
-def archived_readings(
-    archive: Archive, store: Store, rules: RuleBook, fraction: float | None = None, seed: int = 0
-) -> Iterator[DataFrame]:
-    """Parse the archive or a sample of its lines once, set the invalid lines aside, and lend the readings."""
-    lines = archive.read()
+def scan_archive(
+    archive: Archive,
+    rules: RuleBook,
+    fraction: float | None = None,
+    seed: int = 0,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
+    """The readings and the invalid lines of the archive, of a sample of it, or of the days ``since`` to ``until``.
+
+    Months before ``since`` are not opened. Those after ``until`` are, because a late line is filed on arrival.
+    """
+    lines = archive.read(since or date.min)
     if fraction is not None:
         lines = records.sample_lines(lines, fraction, seed)
-    with cached(records.readings_and_rejects(lines, rules).drop("title", "tags")) as scanned:
-        store["rejected_lines"].upsert(records.rejected_lines(scanned))
-        yield records.only_readings(scanned)
+    scanned = records.readings_and_rejects(lines, rules).drop("title", "tags")
+    in_range = F.to_date("ts").between(day_literal(since or date.min), day_literal(until or date.max))
+    return scanned.where(in_range | F.col("reason").isNotNull()) if since or until else scanned
+
+
+@contextmanager
+def rejects_set_aside(summary: DataFrame, store: Store, is_sample: bool) -> Iterator[DataFrame]:
+    """Store the invalid lines of an aggregate that was also grouped by ``REJECT_KEY``, and lend its other rows.
+
+    Only the aggregate is cached, so one parse of the archive serves both without a copy of its readings.
+    """
+    with cached(summary):
+        invalid = summary.where(F.col("reason").isNotNull()).withColumnRenamed("n", "copies")
+        store["rejected_sample_lines" if is_sample else "rejected_lines"].upsert(invalid)
+        yield records.only_readings(summary)
 
 
 def validate_archive(spark: SparkSession, archive: str, store: str, *, rules: str | None = None) -> None:
     """Make the store's ``rejected_lines`` the list of all lines that the batch jobs cannot use."""
-    parsed = records.parse_lines(Archive(spark, archive).read(), load_rules(spark, rules))
+    parsed = records.parse_lines(Archive(spark, archive).read(), load_tags(spark, rules))
     Store(spark, store)["rejected_lines"].replace_all(records.rejected_lines(parsed))
 
 
@@ -44,7 +65,7 @@ def compact_archive(
     source, compacted = Archive(spark, archive), Archive(spark, target)
     if source.folder.uri == compacted.folder.uri:
         raise ValueError("the compacted archive needs a location of its own")
-    lines = checkpoint(records.distinct_lines(source.read(), load_rules(spark, rules)))
+    lines = checkpoint(records.distinct_lines(source.read(), load_tags(spark, rules)))
     is_valid = F.col("reason").isNull()
     Store(spark, store)["rejected_lines"].upsert(lines.where(~is_valid))
     compacted.replace_months(records.in_few_files(lines.where(is_valid)))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetgauge import schemas
+from streetgauge.functions.times import BUCKET_MINUTES, slots_per_day
 from streetgauge.models import kmeans
 from streetgauge.operators import clusters
 from streetgauge.operators.means import clean_means
@@ -34,12 +35,18 @@ def fit_clusters(
 
 
 def refine_centers(
-    spark: SparkSession, store: str, *, centers: str | None = None, iterations: int = kmeans.ITERATIONS
+    spark: SparkSession,
+    store: str,
+    *,
+    centers: str | None = None,
+    iterations: int = kmeans.ITERATIONS,
+    minutes: int = BUCKET_MINUTES,
 ) -> DataFrame:
     """Move the usable centres towards the stored curves, keeping their ids. Returns them with their members."""
     tables = Store(spark, store)
-    start = clusters.usable_centers(tables.input("cluster_centers", centers))
-    refined = kmeans.refine(tables.input("day_profiles"), start, ["measure"], iterations)
+    start = clusters.usable_centers(tables.input("cluster_centers", centers), minutes)
+    curves = tables.input("day_profiles").where(F.size("curve") == slots_per_day(minutes))
+    refined = kmeans.refine(curves, start, ["measure"], iterations)
     tables["cluster_centers"].upsert(refined)
     return refined
 

@@ -14,12 +14,16 @@ from streetgauge.sources.store import Store
 
 
 def merge_readings(spark: SparkSession, readings: str, store: str, delivery: str) -> None:
-    """Fold new and late readings into the stored means, reading only the days that they touch."""
-    table = Store(spark, store)["bucket_means"]
-    if table.has(delivery):
-        return
-    with cached(bucket_means(spark.read.schema(schemas.READINGS).parquet(readings))) as new:
-        table.upsert(merge_means(new, table.read_around(new, schemas.MEAN_KEY)), delivery)
+    """Fold new and late readings into the stored means, reading only the days that they touch.
+
+    The series table then takes the changed keys from the map table as it stands, so the two agree.
+    """
+    means, series = (Store(spark, store)[name] for name in ("bucket_means", "place_series"))
+    if not means.has(delivery):
+        with cached(bucket_means(spark.read.schema(schemas.READINGS).parquet(readings))) as new:
+            means.upsert(merge_means(new, means.read_around(new, schemas.MEAN_KEY)), delivery)
+    if not series.has(delivery):
+        series.upsert(means.read_around(means.read_delivery(delivery), schemas.MEAN_KEY), delivery)
 
 
 def add_daily_statistics(spark: SparkSession, readings: str, store: str, delivery: str) -> None:

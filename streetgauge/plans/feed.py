@@ -8,6 +8,7 @@ from streetgauge.operators import snapshots
 from streetgauge.operators.extraction import extract_readings, to_records
 from streetgauge.operators.means import clean_means
 from streetgauge.operators.records import format_lines, in_few_files
+from streetgauge.operators.statistics import measure_stats
 from streetgauge.plans.results import save_means, save_statistics
 from streetgauge.session import cached, spread
 from streetgauge.sources.archive import Archive
@@ -59,8 +60,9 @@ def pages_to_means(spark: SparkSession, pages: str, archive: str, store: str, *,
         with cached(snapshots.changed_markers(markers, snapshots.PAGE_ORDER)) as changed:
             Archive(spark, archive).replace_months(in_few_files(format_lines(to_records(changed, book))))
             readings = extract_readings(changed, book)
-            save_statistics(tables, readings)
-            save_means(tables, clean_means(readings, tables["measure_stats"].read()))
+            save_statistics(tables, measure_stats(readings))
+            with cached(clean_means(readings, tables["measure_stats"].read())) as means:
+                save_means(tables, means)
 
 
 def _failed_fetches(pages: DataFrame) -> DataFrame:

@@ -1,23 +1,27 @@
 """The three batch jobs over the archive: statistics, then clean means, then day clusters.
 
-Every job reads the whole archive unless given a ``fraction`` to sample, with replacement, under ``seed``.
+Every job reads the whole archive unless given a ``fraction`` to sample, with replacement, under ``seed``,
+or the days ``since`` and ``until`` which to keep to.
 ``rules`` names a folder with ``sensor_types`` and ``extraction_rules``; without it the standard rules
 apply. ``legacy`` reproduces old results, faults included. All writes replace rows by key, so a job that
 was stopped is simply run again.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetgauge.functions.times import BUCKET_MINUTES
+from streetgauge.functions.times import BUCKET_MINUTES, slots_per_day, time_literal
 from streetgauge.models import kmeans
-from streetgauge.operators.means import clean_means
-from streetgauge.operators.profiles import city_series, day_curves, day_profiles
-from streetgauge.operators.statistics import measure_stats
-from streetgauge.plans.archive import archived_readings
+from streetgauge.operators.means import with_bucket
+from streetgauge.operators.profiles import city_series, day_curves
+from streetgauge.operators.records import REJECT_KEY, only_readings
+from streetgauge.operators.statistics import is_inlier, measure_stats, with_stats
+from streetgauge.plans.archive import rejects_set_aside, scan_archive
 from streetgauge.plans.clusters import save_clusters
+from streetgauge.schemas import MEAN_KEY
 from streetgauge.session import cached, checkpoint
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.inputs import load_rules
@@ -34,12 +38,15 @@ def update_statistics(
     rules: str | None = None,
     fraction: float | None = None,
     seed: int = 0,
+    since: date | None = None,
+    until: date | None = None,
     legacy: bool = False,
 ) -> None:
     """Upsert the mean and standard deviation of every measure in the archive."""
     tables, book = Store(spark, store), load_rules(spark, rules, legacy)
-    with archived_readings(Archive(spark, archive), tables, book, fraction, seed) as readings:
-        save_statistics(tables, readings, legacy)
+    scanned = scan_archive(Archive(spark, archive), book, fraction, seed, since, until)
+    with rejects_set_aside(measure_stats(scanned, also_by=REJECT_KEY), tables, fraction is not None) as stats:
+        save_statistics(tables, stats, legacy)
 
 
 def update_means(
@@ -52,6 +59,8 @@ def update_means(
     rules: str | None = None,
     fraction: float | None = None,
     seed: int = 0,
+    since: date | None = None,
+    until: date | None = None,
     legacy: bool = False,
 ) -> None:
     """Upsert outlier-free bucket means into the map table and the series table.
@@ -59,8 +68,10 @@ def update_means(
     Outliers are judged by the table at ``stats``, or else by the store's own statistics.
     """
     tables, book = Store(spark, store), load_rules(spark, rules, legacy).numeric(measures)
-    with archived_readings(Archive(spark, archive), tables, book, fraction, seed) as readings:
-        save_means(tables, clean_means(readings, tables.input("measure_stats", stats)))
+    scanned = scan_archive(Archive(spark, archive), book, fraction, seed, since, until)
+    summary = _means_and_rejects(scanned, tables.input("measure_stats", stats))
+    with rejects_set_aside(summary, tables, fraction is not None) as means:
+        save_means(tables, means)
 
 
 def update_clusters(
@@ -76,15 +87,23 @@ def update_clusters(
     rules: str | None = None,
     fraction: float | None = None,
     seed: int = 0,
+    since: date | None = None,
+    until: date | None = None,
     legacy: bool = False,
 ) -> None:
-    """Build the curve of every complete day, cluster the days, and store curves, centres and clusters."""
+    """Build the curve of every complete day, cluster the days, and store curves, centres and clusters.
+
+    A run over a range of days builds only their curves, and clusters them together with the stored ones.
+    """
     tables, book = Store(spark, store), load_rules(spark, rules, legacy).numeric(measures)
-    with archived_readings(Archive(spark, archive), tables, book, fraction, seed) as readings:
-        series = city_series(clean_means(readings, tables.input("measure_stats", stats), minutes), minutes)
-        if legacy:
-            series = series.withColumn("value", F.col("last_place_value"))
-        _save_days(tables, day_curves(series, minutes=minutes), measures, k, iterations, seed)
+    scanned = scan_archive(Archive(spark, archive), book, fraction, seed, since, until)
+    summary = _means_and_rejects(scanned, tables.input("measure_stats", stats), minutes)
+    with rejects_set_aside(summary, tables, fraction is not None) as means:
+        curves = _saved_curves(tables, means, minutes, legacy)
+    if since or until:
+        is_alike = F.col("measure").isin(*measures) & (F.size("curve") == slots_per_day(minutes))
+        curves = checkpoint(tables["day_profiles"].read().where(is_alike))
+    save_clusters(tables, curves, measures, k, iterations, seed)
 
 
 def refresh_results(
@@ -96,31 +115,48 @@ def refresh_results(
     rules: str | None = None,
     fraction: float | None = None,
     seed: int = 0,
+    legacy: bool = False,
 ) -> None:
-    """Run all three jobs in their order, on a single scan of the archive."""
-    tables, book = Store(spark, store), load_rules(spark, rules)
-    with archived_readings(Archive(spark, archive), tables, book, fraction, seed) as readings:
-        save_statistics(tables, readings)
-        chosen = readings.where(F.col("measure").isin(*measures))
-        with cached(clean_means(chosen, tables["measure_stats"].read())) as means:
+    """Run all three jobs in their order, on a single scan of the archive.
+
+    The filter needs the statistics first, so the readings are cached. Run the jobs one by one to parse again instead.
+    """
+    tables, book = Store(spark, store), load_rules(spark, rules, legacy)
+    with cached(scan_archive(Archive(spark, archive), book, fraction, seed)) as scanned:
+        with cached(measure_stats(only_readings(scanned))) as stats:
+            save_statistics(tables, stats, legacy)
+            tables["measure_counts"].upsert(stats)
+        limits = tables["measure_stats"].read().where(F.col("measure").isin(*measures))
+        with rejects_set_aside(_means_and_rejects(scanned, limits), tables, fraction is not None) as means:
             save_means(tables, means)
-            _save_days(tables, day_profiles(means), measures, kmeans.CLUSTERS, kmeans.ITERATIONS, seed)
+            curves = _saved_curves(tables, means, BUCKET_MINUTES, legacy)
+    save_clusters(tables, curves, measures, kmeans.CLUSTERS, kmeans.ITERATIONS, seed)
 
 
-def save_statistics(store: Store, readings: DataFrame, legacy: bool = False) -> None:
-    """Upsert the statistics of the readings' measures."""
-    stats = measure_stats(readings)
+def save_statistics(store: Store, stats: DataFrame, legacy: bool = False) -> None:
+    """Upsert statistics, with either kind of deviation."""
     store["measure_stats"].upsert(stats.withColumn("stddev", F.col("legacy_stddev")) if legacy else stats)
 
 
 def save_means(store: Store, means: DataFrame) -> None:
-    """Upsert means into both of their tables."""
-    with cached(means):
-        store["bucket_means"].upsert(means)
-        store["place_series"].upsert(means)
-
-
-def _save_days(store: Store, profiles: DataFrame, measures: Sequence[str], k: int, iterations: int, seed: int) -> None:
-    profiles = checkpoint(profiles)
-    store["day_profiles"].upsert(profiles)
-    save_clusters(store, profiles, measures, k, iterations, seed)
+    """Upsert means that are cheap to read again into both of their tables."""
+    store["bucket_means"].upsert(means)
+    store["place_series"].upsert(means)
+
+
+def _means_and_rejects(scanned: DataFrame, stats: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """The outlier-free bucket means, and in the same aggregate the copies ``n`` of each invalid line."""
+    is_kept = is_inlier() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    rows = with_stats(scanned, stats, "left").where(is_kept | F.col("reason").isNotNull())
+    # A row without a time would fall into no bucket.
+    timed = with_bucket(rows.withColumn("ts", F.coalesce("ts", time_literal(date.min))), minutes)
+    return timed.groupBy(*MEAN_KEY, *REJECT_KEY).agg(F.avg("value").alias("value"), F.count("*").alias("n"))
+
+
+def _saved_curves(store: Store, means: DataFrame, minutes: int, legacy: bool) -> DataFrame:
+    series = city_series(means, minutes)
+    if legacy:
+        series = series.withColumn("value", F.col("last_place_value"))
+    curves = checkpoint(day_curves(series, minutes=minutes))
+    store["day_profiles"].upsert(curves)
+    return curves

@@ -6,17 +6,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streetgauge.functions.times import BUCKET_SECONDS
 from streetgauge.operators import records, sensors
 from streetgauge.operators.means import with_bucket
 from streetgauge.operators.profiles import day_summaries
 from streetgauge.operators.statistics import measure_stats
 from streetgauge.plans import archive, lookups, results
 from streetgauge.plans.maintenance import import_archive, import_table
-from streetgauge.schemas import PLACE
+from streetgauge.schemas import MEAN_KEY, PLACE
 from streetgauge.session import new_workspace, spread
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.files import temporary_workspace
-from streetgauge.sources.inputs import load, load_rules, location
+from streetgauge.sources.inputs import load, load_rules, load_tags, location
 from streetgauge.sources.store import Store
 
 
@@ -32,7 +33,7 @@ def archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that the batch jobs cannot use, and list them with their reasons."""
     quarantine = Store(spark, new_workspace(spark))["rejected_lines"]
-    parsed = records.parse_lines(spread(load(spark, data_dir, "archive_lines")), load_rules(spark, data_dir))
+    parsed = records.parse_lines(spread(load(spark, data_dir, "archive_lines")), load_tags(spark, data_dir))
     quarantine.upsert(records.rejected_lines(parsed))
     return quarantine.read()
 
@@ -109,8 +110,26 @@ def refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("day", F.col("readings").alias("kept"), "means", "slots", "day_mean", "clusterid")
 
 
+def legacy_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all three batch jobs under the old rules, and list the statistics, means and curves that they stored."""
+    store = new_workspace(spark)
+    with _text_archive(spark, data_dir) as files:
+        results.refresh_results(spark, files, store, rules=data_dir, legacy=True)
+    tables = Store(spark, store)
+    slots = tables["day_profiles"].read().select("measure", "day", F.posexplode("curve").alias("slot", "value"))
+    bucket_time = F.col("day").cast("timestamp_ntz") + (F.col("slot") * BUCKET_SECONDS).cast("interval second")
+    listed = tables["bucket_means"].read().withColumn("kind", F.lit("mean"))
+    stats = tables["measure_stats"].read().join(tables["measure_counts"].read(), "measure")
+    for kind, rows in (
+        ("stats", stats.withColumnRenamed("mean", "value")),
+        ("curve", slots.withColumn("bucket_time", bucket_time)),
+    ):
+        listed = listed.unionByName(rows.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
+    return listed.select("kind", *MEAN_KEY, "value", "stddev", "n")
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.valid_records(spread(load(spark, data_dir, "archive_lines")), load_rules(spark, data_dir))
+    return records.valid_records(spread(load(spark, data_dir, "archive_lines")), load_tags(spark, data_dir))
 
 
 @contextmanager

@@ -101,3 +101,21 @@ city AS (
     FROM ({means_of(inliers(_TEMPERATURES, "stats"))}) GROUP BY ALL)
 SELECT bucket_time::DATE AS day, sum(kept) AS kept, sum(means) AS means, count(*) AS slots, avg(value) AS day_mean
 FROM city GROUP BY ALL"""
+
+LEGACY_RESULTS = f"""
+WITH {ARCHIVED},
+members AS (
+    SELECT field AS measure, latitude, longitude, ts, kind, record ->> field AS member
+    FROM records JOIN extraction_rules ON tag = if(tags = 'temp', 'noise', tags)),
+legacy AS (
+    SELECT *, CASE WHEN kind = 'icon' THEN CASE WHEN member = 'parking' THEN 0 END
+                   WHEN NOT starts_with(member, ' ') THEN {field_value("member", "kind")} END AS value
+    FROM members WHERE value IS NOT NULL),
+stats AS (
+    SELECT measure, avg(value) AS mean, sqrt(sum(pow(value - 19, 2)) / nullif(count(*) - 1, 0)) AS stddev, count(*) AS n
+    FROM legacy GROUP BY ALL),
+means AS ({means_of(inliers("(SELECT * FROM legacy WHERE measure = 'temperature')", "stats"))})
+SELECT 'mean' AS kind, {MEAN_KEY}, value, NULL::DOUBLE AS stddev, n FROM means
+UNION ALL SELECT 'stats', measure, NULL, NULL, NULL, mean, stddev, n FROM stats
+UNION ALL SELECT 'curve', measure, bucket_time, NULL, NULL, last(value ORDER BY latitude, longitude), NULL, NULL
+FROM means GROUP BY measure, bucket_time QUALIFY count(*) OVER (PARTITION BY bucket_time::DATE) = 96"""

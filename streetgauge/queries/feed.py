@@ -7,7 +7,7 @@ from streetgauge.operators.records import with_year_and_month
 from streetgauge.plans import feed
 from streetgauge.session import checkpoint, new_workspace, spread
 from streetgauge.sources.archive import Archive
-from streetgauge.sources.inputs import load, load_rules, location
+from streetgauge.sources.inputs import load, load_rules, load_tags, location
 from streetgauge.sources.store import Store
 from streetgauge.sources.topics import open_topic
 
@@ -28,8 +28,8 @@ def snapshot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every malformed message and marker of unknown type, and list them with their reasons."""
     quarantine = Store(spark, new_workspace(spark))["rejected_messages"]
-    quarantine.upsert(snapshots.rejected_messages(_parsed(spark, data_dir), load_rules(spark, data_dir)))
-    return quarantine.read().select("msg_id", "pos", "reason", "tags")
+    quarantine.upsert(snapshots.rejected_messages(_parsed(spark, data_dir), load_tags(spark, data_dir)))
+    return quarantine.read().selectExpr("bigint(msg_id) AS msg_id", "pos", "reason", "tags")
 
 
 def changed_markers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,11 @@ class RuleBook:
     rules: tuple[Rule, ...]
 
     @classmethod
-    def from_tables(cls, sensor_types: DataFrame, extraction_rules: DataFrame) -> "RuleBook":
+    def from_tables(cls, sensor_types: DataFrame, extraction_rules: DataFrame | None = None) -> "RuleBook":
         """Load the book from its two tables, refusing any too long to be configuration."""
         tags = _configuration(sensor_types.select("tag"))
-        rules = _configuration(extraction_rules.select("tag", "field", "label", "kind"))
+        columns = ("tag", "field", "label", "kind")
+        rules = [] if extraction_rules is None else _configuration(extraction_rules.select(*columns))
         return cls(frozenset(row.tag for row in tags), tuple(sorted({Rule(*row) for row in rules})))
 
     def numeric(self, measures: Collection[str] | None = None) -> "RuleBook":

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,12 @@ class Archive:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def read(self) -> DataFrame:
-        """All lines. An archive without months is empty; a missing one is an error."""
+    def read(self, since: date = date.min) -> DataFrame:
+        """The lines written in the month of ``since`` or later. A missing archive is an error."""
         if not self.folder.exists():
             raise FileNotFoundError(f"no archive at {self.folder.path}")
-        months = [self.folder / month for month in self.folder.glob(_MONTHS)]
+        first = f"{since.year:04d}/{since.month:02d}"
+        months = [self.folder / month for month in self.folder.glob(_MONTHS) if month >= first]
         if not months:
             return no_rows(self.spark, schemas.ARCHIVE_LINES)
         return self._with_folder(self.spark.read.text(months, recursiveFileLookup=True))

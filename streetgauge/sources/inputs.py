@@ -38,6 +38,11 @@ def load_rules(spark: SparkSession, data_dir: str | None, legacy: bool = False)
     return book.legacy() if legacy else book
 
 
+def load_tags(spark: SparkSession, data_dir: str | None) -> RuleBook:
+    """The known sensor types alone, for jobs that validate records but extract nothing."""
+    return STANDARD_RULES if data_dir is None else RuleBook.from_tables(load(spark, data_dir, "sensor_types"))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that joins with it cost nothing."""
     return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
