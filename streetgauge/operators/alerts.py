@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streetgauge.functions.values import is_finite
 from streetgauge.operators.ordered import with_earlier
 from streetgauge.operators.sensors import titled
-from streetgauge.operators.statistics import is_inlier, with_stats
+from streetgauge.operators.statistics import is_inlier, usable_stats, with_stats
 
 RUN_LENGTH = 3
 
@@ -15,8 +14,7 @@ _SENSOR = ["title", "measure"]
 
 def flag_outliers(readings: DataFrame, stats: DataFrame) -> DataFrame:
     """The readings that can be judged, with ``is_outlier``."""
-    usable = stats.where(is_finite(F.col("mean")) & is_finite(F.col("stddev")) & (F.col("stddev") > 0))
-    judged = with_stats(titled(readings), usable)
+    judged = with_stats(titled(readings), usable_stats(stats))
     return judged.select(*_SENSOR, "reading_id", "ts", "value", (~is_inlier()).alias("is_outlier"))
 
 
@@ -25,7 +23,7 @@ def outlier_alerts(flagged: DataFrame, recent: DataFrame, run_length: int = RUN_
 
     ``recent`` continues the runs from :func:`most_recent` of the batches before.
     """
-    rows = flagged.withColumn("is_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
+    rows = flagged.withColumn("is_new", F.lit(True)).unionByName(_unpacked(recent), allowMissingColumns=True)
     inlier_id = F.when(~F.col("is_outlier"), F.col("reading_id"))
     outliers = with_earlier(rows, _SENSOR, ["reading_id"], "last_inlier", F.max, inlier_id).where("is_outlier")
     # Spark applies a limit on a row number before the shuffle too, so a long run stays where it is.
@@ -40,7 +38,12 @@ def outlier_alerts(flagged: DataFrame, recent: DataFrame, run_length: int = RUN_
 
 
 def most_recent(flagged: DataFrame, recent: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
-    """The last ``run_length`` verdicts per sensor and measure: enough to tell whether a run has alerted."""
+    """The last ``run_length`` ``verdicts`` per sensor and measure: enough to tell whether a run has alerted."""
     age = F.row_number().over(Window.partitionBy(*_SENSOR).orderBy(F.desc("reading_id")))
-    rows = flagged.select(*recent.columns).unionByName(recent)
-    return rows.withColumn("age", age).where(F.col("age") <= run_length).drop("age")
+    rows = flagged.drop("ts", "value").unionByName(_unpacked(recent))
+    last = rows.withColumn("age", age).where(F.col("age") <= run_length)
+    return last.groupBy(*_SENSOR).agg(F.collect_list(F.struct("reading_id", "is_outlier")).alias("verdicts"))
+
+
+def _unpacked(recent: DataFrame) -> DataFrame:
+    return recent.select(*_SENSOR, F.inline("verdicts"))

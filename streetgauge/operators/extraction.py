@@ -1,5 +1,7 @@
 """Applying the extraction rules to markers of all sensor types in one pass, with no shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ def extract_fields(markers: DataFrame, rules: RuleBook) -> DataFrame:
     return found.select("msg_id", "pos", "rule.field", "tags", "raw_text")
 
 
-def extract_readings(markers: DataFrame, rules: RuleBook) -> DataFrame:
-    """One row per marker and measure that has a number, timed at the poll."""
+def extract_readings(markers: DataFrame, rules: RuleBook, also: Sequence[str] = ()) -> DataFrame:
+    """One row per marker and measure that has a number, timed at the poll, with the marker's columns ``also``."""
     paired = apply_rules(markers, rules.numeric())
     valued = _with_value(paired, F.col("rule"), F.col("raw_text"), "value").where(F.col("value").isNotNull())
     return valued.select(
@@ -33,6 +35,7 @@ def extract_readings(markers: DataFrame, rules: RuleBook) -> DataFrame:
         "pos",
         F.col("rule.field").alias("measure"),
         "title",
+        *also,
         "latitude",
         "longitude",
         F.col("requesttime").alias("ts"),
@@ -76,7 +79,7 @@ def to_records(markers: DataFrame, rules: RuleBook) -> DataFrame:
         _prepared(markers.where(rules.knows(F.col("tags"))))
         .withColumn("overlay", once(F.map_concat(found, stamp)))
         .withColumn("names", F.sort_array(F.array_union(kept_members, F.map_keys(overlay))))
-        .select("msg_id", "title", "tags", "requesttime", F.map_from_arrays("names", values).alias("record"))
+        .select("msg_id", "pos", "title", "tags", "requesttime", F.map_from_arrays("names", values).alias("record"))
     )
 
 

@@ -51,10 +51,10 @@ def readings_of(source: str) -> str:
     WHERE value IS NOT NULL)"""
 
 
-def lines_of(source: str) -> str:
-    """The archive lines of a relation of markers."""
+def lines_of(source: str, columns: str = "year(requesttime)::INT AS year, month(requesttime)::INT AS month") -> str:
+    """The archive lines of a relation of markers, after some other columns."""
     return f"""
-SELECT year(requesttime)::INT AS year, month(requesttime)::INT AS month,
+SELECT {columns},
        '{{' || string_agg(to_json(name) || ':' || coalesce(to_json(text), 'null'), ',' ORDER BY name) || '}}' AS line
 FROM (
     SELECT * FROM (

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetgauge import schemas
+from streetgauge.functions.times import parse_time
+from streetgauge.operators.means import with_bucket
 from streetgauge.operators.records import with_year_and_month
+from streetgauge.plans import lookups
 from streetgauge.plans.maintenance import import_table
 from streetgauge.session import new_workspace
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.files import temporary_workspace
 from streetgauge.sources.inputs import load, location
 from streetgauge.sources.store import Store
+from streetgauge.sources.topics import open_topic
 from streetgauge.streaming import archive, feed, readings
 from streetgauge.streaming.replay import replay
+from streetgauge.streaming.runner import Streams
 
 _ARRIVAL = {"feed_snapshots": "msg_id", "readings": "reading_id"}
 
@@ -37,7 +43,39 @@ def live_bucket_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_changed_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markers whose payload changed since the sensor's last one, in order of arrival."""
-    return _replayed(spark, data_dir, "feed_snapshots", feed.pass_changes)["changed_markers"].read()
+    return _with_plain_ids(_replayed(spark, data_dir, "feed_snapshots", feed.pass_changes)["changed_markers"].read())
+
+
+def publish_changed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each snapshot's changed records as one message, archive them too, and read the messages back."""
+    work = new_workspace(spark)
+    outputs = {"archive": f"{work}/archive", "records_topic": f"{work}/records"}
+    # The files of a stored table are in no order of ids, so a delivery cannot be cut into smaller batches.
+    _replayed(spark, data_dir, "feed_snapshots", feed.publish_records, work, rules=data_dir, batch_size=None, **outputs)
+    return _with_plain_ids(open_topic(spark, outputs["records_topic"]).read()).select(
+        "msg_id",
+        parse_time(F.col("msg_key")).alias("requesttime"),
+        F.size(F.split("msg_value", "\n")).cast("bigint").alias("records"),
+        F.col("msg_value").alias("body"),
+    )
+
+
+def stream_feed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the snapshots into numeric readings of the changed sensors, and read that stream back."""
+    work = new_workspace(spark)
+    folder = f"{work}/readings"
+    _replayed(spark, data_dir, "feed_snapshots", feed.publish_readings, work, rules=data_dir, readings=folder)
+    published = with_bucket(spark.read.schema(schemas.FEED_READINGS).parquet(folder, recursiveFileLookup=True))
+    return _with_plain_ids(published).select(
+        "reading_id", "msg_id", "pos", "title", "tags", "measure", *schemas.PLACE, "ts", "bucket_time", "value"
+    )
+
+
+def monitor_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run alerts, latest values and online spells on the snapshots, and list every sensor's current state."""
+    stats = location(data_dir, "stored_stats")
+    store = _replayed(spark, data_dir, "feed_snapshots", feed.monitor_feed, rules=data_dir, stats=stats)
+    return lookups.sensor_states(spark, store.path)
 
 
 def stream_running_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +127,18 @@ def stream_archive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(store["measure_stats"].read(), "measure")
 
 
+def _with_plain_ids(rows: DataFrame) -> DataFrame:
+    """Give ``msg_id`` the type that it has in the input table."""
+    return rows.withColumn("msg_id", F.col("msg_id").cast("bigint"))
+
+
 def _replayed(
     spark: SparkSession,
     data_dir: str,
     table: str,
-    job: Callable[..., StreamingQuery],
+    job: Callable[..., StreamingQuery | Streams],
     work: str | None = None,
-    **settings: str,
+    **settings: str | None,
 ) -> Store:
     """Feed an input table to a job through an inbox folder, and return the store that the job wrote."""
     work = work or new_workspace(spark)

@@ -1,7 +1,7 @@
 """The final results of :mod:`streetgauge.queries.streams` in DuckDB's SQL."""
 
 from streetgauge.queries.archive_sql import ARCHIVED
-from streetgauge.queries.common_sql import MEAN_KEY, means_of, stats_of, upserted
+from streetgauge.queries.common_sql import BUCKET, MEAN_KEY, means_of, stats_of, upserted
 from streetgauge.queries.days_sql import DAYS
 from streetgauge.queries.feed_sql import MARKERS, changes_in, lines_of, readings_of
 
@@ -17,6 +17,33 @@ WITH {_CHANGED}, fresh AS ({means_of(readings_of("changed"))}) {upserted("stored
 
 STREAM_CHANGED_MARKERS = f"WITH {_CHANGED} SELECT msg_id, pos, title, requesttime, payload FROM changed"
 
+PUBLISH_CHANGED_RECORDS = f"""
+WITH {_CHANGED}
+SELECT msg_id, requesttime, count(*) AS records, string_agg(line, chr(10) ORDER BY pos) AS body
+FROM ({lines_of("changed", "msg_id, pos, requesttime")}) GROUP BY ALL"""
+
+# The published readings in the order of their ids, whose values depend on where batches are cut.
+FEED_READINGS_IN_ORDER = f"""
+WITH {_CHANGED}
+SELECT msg_id, pos, r.title, tags, measure, r.latitude, r.longitude, ts, {BUCKET} AS bucket_time, value
+FROM {readings_of("changed")} r JOIN changed USING (msg_id, pos) ORDER BY msg_id, pos, measure"""
+
+MONITOR_LIVE_FEED = f"""
+WITH {_CHANGED},
+judged AS (
+    SELECT *, coalesce(isfinite(mean) AND isfinite(stddev) AND stddev > 0
+                       AND abs(value - mean) >= 2 * stddev, false) AS wild
+    FROM {readings_of("changed")} LEFT JOIN stored_stats USING (measure) WHERE title IS NOT NULL),
+flagged AS (
+    SELECT *, wild AND lag(wild, 1) OVER own AND lag(wild, 2) OVER own AND NOT lag(wild, 3, false) OVER own AS alert,
+           coalesce(date_diff('second', lag(ts) OVER (PARTITION BY title ORDER BY ts), ts) > 1800, true) AS starts
+    FROM judged WINDOW own AS (PARTITION BY title, measure ORDER BY msg_id, pos)),
+latest AS (
+    SELECT title, measure, max(ts) AS ts, last(value ORDER BY msg_id, pos) AS value, count(*) FILTER (alert) AS alerts
+    FROM flagged GROUP BY ALL),
+spells AS (SELECT title, count(*) AS sessions, max(ts) AS session_start FROM flagged WHERE starts GROUP BY ALL)
+SELECT * FROM latest JOIN spells USING (title)"""
+
 STREAM_ARCHIVE_STATS = f"WITH {ARCHIVED} {stats_of('archived')}"
 
 STREAM_DISTINCT_READINGS = """

@@ -37,6 +37,6 @@ def follow_statistics(
             new = moments(records.only_readings(scanned), ["measure"])
             runner.deliver(pooled, merge_moments(new, pooled.read(), ["measure"]), delivery)
         stddev = sample_stddev(F.col("squares"), F.col("n"))
-        stats.upsert(pooled.read().withColumn("stddev", stddev), delivery, writer="live")
+        runner.deliver(stats, pooled.read().withColumn("stddev", stddev), delivery)
 
     return runner.start(Archive(spark, archive).stream(batch_size), progress, handle, every)

@@ -1,25 +1,33 @@
 """Streams over the raw topic. All of them quarantine bad input and pass on only the changed markers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetgauge import schemas
 from streetgauge.operators import snapshots
 from streetgauge.operators.extraction import extract_readings, to_records
 from streetgauge.operators.means import bucket_means, merge_means
-from streetgauge.operators.records import format_lines, in_few_files
+from streetgauge.operators.ordered import with_position
+from streetgauge.operators.records import bundle_lines, format_lines, in_few_files, unbundle_lines
 from streetgauge.rules import RuleBook
 from streetgauge.schemas import MEAN_KEY
 from streetgauge.session import cached, spread
 from streetgauge.sources.archive import Archive
+from streetgauge.sources.files import Folder
 from streetgauge.sources.inputs import load_rules
 from streetgauge.sources.store import LAYOUTS, Store
 from streetgauge.sources.tables import Layout
-from streetgauge.sources.topics import open_topic
+from streetgauge.sources.topics import open_topic, publish_folder
+from streetgauge.streaming import readings as reading_streams
 from streetgauge.streaming import runner
 
 ARCHIVE_SECONDS = 900.0
+PUBLISH_SECONDS = 1.0
+PUBLISH_BATCH = 200
 
-_LAST_SEEN = Layout("title string, requesttime timestamp_ntz, payload string")
+_READINGS_PER_BATCH = 2**36
+_LAST_SEEN = Layout("title string, requesttime timestamp_ntz, payload string", ("title",))
 
 
 def ingest_feed(
@@ -46,6 +54,93 @@ def ingest_feed(
     return _on_changes(spark, topic, store, progress, book, handle, every, batch_size)
 
 
+def publish_records(
+    spark: SparkSession,
+    topic: str,
+    archive: str,
+    records_topic: str,
+    store: str,
+    progress: str,
+    *,
+    rules: str | None = None,
+    every: float | None = PUBLISH_SECONDS,
+    archive_every: float = ARCHIVE_SECONDS,
+    batch_size: int | None = PUBLISH_BATCH,
+) -> runner.Streams:
+    """Publish each snapshot's changed records promptly, as one message, and archive them at a slower pace.
+
+    A message keeps its snapshot's id, and has the request time as its key and the JSON lines as its value.
+    """
+    book, files, published = load_rules(spark, rules), Archive(spark, archive), open_topic(spark, records_topic)
+
+    def publish(changed: DataFrame, delivery: str) -> None:
+        published.publish(bundle_lines(format_lines(to_records(changed, book))), delivery)
+
+    def file(messages: DataFrame, delivery: str) -> None:
+        files.append(in_few_files(unbundle_lines(messages)), delivery)
+
+    published.create()
+    return runner.Streams(
+        _on_changes(spark, topic, store, f"{progress}/publish", book, publish, every, batch_size),
+        lambda: runner.start(published.stream(), f"{progress}/archive", file, None if every is None else archive_every),
+        drain=every is None,
+    )
+
+
+def publish_readings(
+    spark: SparkSession,
+    topic: str,
+    readings: str,
+    store: str,
+    progress: str,
+    *,
+    rules: str | None = None,
+    every: float | None = runner.POLL_SECONDS,
+    batch_size: int | None = None,
+) -> StreamingQuery:
+    """Publish the readings of every changed marker to the folder that the streams over readings take.
+
+    ``reading_id`` is made of the batch's number and the reading's place in it, so it rises in order of arrival.
+    """
+    book = load_rules(spark, rules)
+
+    def handle(changed: DataFrame, delivery: str) -> None:
+        with cached(extract_readings(changed, book, also=["tags"])) as found:
+            numbered = with_position(found, [], [*snapshots.ARRIVAL_ORDER, "measure"], "place")
+            reading_id = runner.batch_number(delivery) * _READINGS_PER_BATCH + F.col("place")
+            publish_folder(numbered.withColumn("reading_id", reading_id), readings, schemas.FEED_READINGS, delivery)
+
+    Folder(spark, readings).create()
+    return _on_changes(spark, topic, store, progress, book, handle, every, batch_size)
+
+
+def monitor_feed(
+    spark: SparkSession,
+    topic: str,
+    stats: str,
+    store: str,
+    progress: str,
+    *,
+    rules: str | None = None,
+    every: float | None = runner.POLL_SECONDS,
+    batch_size: int | None = None,
+) -> runner.Streams:
+    """Keep ``outlier_alerts``, ``latest_values`` and ``sensor_sessions`` current from the raw topic.
+
+    The feed is parsed once, into readings below ``progress``, which the three jobs follow.
+    """
+    readings = f"{progress}/readings"
+    return runner.Streams(
+        publish_readings(
+            spark, topic, readings, store, f"{progress}/publish", rules=rules, every=every, batch_size=batch_size
+        ),
+        lambda: reading_streams.outlier_alerts(spark, readings, stats, store, f"{progress}/alerts", every=every),
+        lambda: reading_streams.latest_values(spark, readings, store, f"{progress}/latest", every=every),
+        lambda: reading_streams.sensor_sessions(spark, readings, store, f"{progress}/sessions", every=every),
+        drain=every is None,
+    )
+
+
 def live_means(
     spark: SparkSession,
     topic: str,
@@ -66,7 +161,7 @@ def live_means(
     def handle(changed: DataFrame, delivery: str) -> None:
         with cached(bucket_means(extract_readings(changed, book))) as new:
             runner.update_state(own_means, merge_means(new, own_means.read_around(new, MEAN_KEY)), delivery)
-        results.upsert(own_means.read_delivery(delivery), delivery, writer="live")
+        runner.deliver(results, own_means.read_delivery(delivery), delivery)
 
     return _on_changes(spark, topic, store, progress, book, handle, every, batch_size)
 
@@ -108,9 +203,10 @@ def _on_changes(
         if last_seen.has(delivery):
             return
         with cached(snapshots.parse_messages(spread(messages))) as parsed:
-            quarantine.upsert(snapshots.rejected_messages(parsed, rules), delivery, writer="live")
-            markers, before = snapshots.explode_markers(parsed), last_seen.read()
-            handle_changes(snapshots.changed_markers(markers, snapshots.ARRIVAL_ORDER, before), delivery)
-            runner.replace_state(last_seen, snapshots.newest_markers(markers, before), delivery)
+            runner.deliver(quarantine, snapshots.rejected_messages(parsed, rules), delivery)
+            markers = snapshots.explode_markers(parsed)
+            with cached(last_seen.read_keys(markers)) as before:
+                handle_changes(snapshots.changed_markers(markers, snapshots.ARRIVAL_ORDER, before), delivery)
+                runner.update_state(last_seen, snapshots.newest_markers(markers, before), delivery)
 
     return runner.start(open_topic(spark, topic).stream(batch_size), progress, handle, every)

@@ -21,7 +21,15 @@ from streetgauge.sources.tables import Layout
 from streetgauge.sources.topics import stream_folder
 from streetgauge.streaming import runner
 
-_RECENT_VERDICTS = Layout("title string, measure string, reading_id bigint, is_outlier boolean")
+_RECENT_VERDICTS = Layout(
+    "title string, measure string, verdicts array<struct<reading_id: bigint, is_outlier: boolean>>",
+    ("title", "measure"),
+)
+_CITY_SLOTS = Layout(
+    "measure string, bucket_time timestamp_ntz, day date, slot int, value double",
+    ("measure", "bucket_time"),
+    time="bucket_time",
+)
 
 
 def running_means(
@@ -117,11 +125,12 @@ def outlier_alerts(
     verdicts = runner.state_table(spark, progress, "verdicts", _RECENT_VERDICTS)
 
     def handle(batch: DataFrame, delivery: str) -> None:
+        if verdicts.has(delivery):
+            return
         limits = tables.input("measure_stats", stats)
-        with cached(alerts.flag_outliers(batch, limits)) as flagged:
-            recent = verdicts.read()
+        with cached(alerts.flag_outliers(batch, limits)) as flagged, cached(verdicts.read_keys(flagged)) as recent:
             runner.deliver(table, alerts.outlier_alerts(flagged, recent, run_length), delivery)
-            runner.replace_state(verdicts, alerts.most_recent(flagged, recent, run_length), delivery)
+            runner.update_state(verdicts, alerts.most_recent(flagged, recent, run_length), delivery)
 
     return runner.start(stream_folder(spark, readings, schemas.READINGS, batch_size), progress, handle, every)
 
@@ -169,16 +178,21 @@ def day_assignment(
     every: float | None = runner.POLL_SECONDS,
     batch_size: int | None = None,
 ) -> StreamingQuery:
-    """Keep in ``running_days`` each day's nearest centre, judged by the slots that the day has so far."""
+    """Keep in ``running_days`` each day's nearest centre, judged by the slots that the day has so far.
+
+    A batch averages anew only the slots that it touches.
+    """
     tables = Store(spark, store)
     table = tables["running_days"]
     means = runner.state_table(spark, progress, "means", LAYOUTS["bucket_means"])
+    slots = runner.state_table(spark, progress, "slots", _CITY_SLOTS)
 
     def handle(batch: DataFrame, delivery: str) -> None:
         limits = tables.input("measure_stats", stats)
         with cached(clean_means(batch.where(F.col("measure").isin(*measures)), limits)) as new:
             runner.update_state(means, merge_means(new, means.read_around(new, MEAN_KEY)), delivery)
-            days = partial_profiles(city_series(means.read_around(new)))
+            runner.update_state(slots, city_series(means.read_around(new, _CITY_SLOTS.key)), delivery)
+            days = partial_profiles(slots.read_around(new))
         assigned = assign_days(days, tables.input("cluster_centers", centers), "left")
         runner.deliver(table, assigned, delivery)
 

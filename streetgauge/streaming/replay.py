@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streetgauge.streaming.runner import Streams
+
 
 def replay(
     rows: DataFrame,
     arrival: Column,
     send: Callable[[DataFrame], None],
-    start: Callable[[], StreamingQuery],
+    start: Callable[[], StreamingQuery | Streams],
     deliveries: int = 2,
 ) -> None:
     """``send`` all rows in deliveries of rising ``arrival``, and after each ``start`` the job to work it off.

@@ -9,6 +9,7 @@ archive and folder topic takes a name once.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +41,39 @@ def start(
     )
 
 
+def batch_number(delivery: str) -> int:
+    """The number, from 0, of the batch that has this delivery name."""
+    return int(delivery.rpartition(".")[2])
+
+
+class Streams:
+    """A job of several queries: one that publishes, and others that follow its output at their own pace."""
+
+    def __init__(self, leader: StreamingQuery, *followers: Callable[[], StreamingQuery], drain: bool):
+        """When draining, the followers start only once the leader has published everything."""
+        self.queries = [leader]
+        with ExitStack() as on_failure:
+            on_failure.callback(self.stop)
+            if drain:
+                leader.awaitTermination()
+            for follow in followers:
+                self.queries.append(follow())
+            on_failure.pop_all()
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop every query."""
+        for query in self.queries:
+            query.stop()
+
+
 def state_table(spark: SparkSession, progress: str, name: str, layout: Layout) -> Table:
     """A table that only this job reads.
 
@@ -59,9 +93,3 @@ def update_state(table: Table, rows: DataFrame, delivery: str) -> None:
     """Upsert rows into a state table. Folders are dropped a batch late, when none can be repeated."""
     table.discard_superseded()
     deliver(table, rows, delivery)
-
-
-def replace_state(table: Table, rows: DataFrame, delivery: str) -> None:
-    """Make ``rows`` the whole of a state table."""
-    table.replace_all(rows, delivery, writer="live")
-    table.discard_superseded()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from streetgauge import schemas
+from streetgauge.plans import lookups
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.files import Folder
 from streetgauge.sources.store import Store
@@ -91,6 +92,45 @@ def test_ingest_archives_and_publishes_each_change_once(spark, work):
     assert_same_rows(rig.store["rejected_messages"].read().select("reason"), [("no_separator",), ("unknown_tag",)])
 
 
+def test_records_are_published_while_the_archive_waits(spark, work):
+    files, published = Archive(spark, f"{work}/archive"), open_topic(spark, f"{work}/records")
+    rig = Rig(spark, work, feed.publish_records, archive=files.folder.path, records_topic=published.folder.path)
+    pair = snapshot(at("08:00"), marker("Temperature: 1"), marker("", "other"))
+    rig.send(messages_table, [pair, poll("08:01", 1)], crash_after="records")
+    rig.send(messages_table, [poll("08:02", 2)], crash_after="archive")
+
+    streams = feed.publish_records(spark, rig.inbox, files.folder.path, published.folder.path, work, f"{work}/progress")
+    try:
+        for query in streams.queries:
+            query.processAllAvailable()
+        open_topic(spark, rig.inbox).publish(messages_table([poll("08:03", 3)], 4))
+        streams.queries[0].processAllAvailable()
+        assert (published.read().count(), files.read().count()) == (3, 3)
+    finally:
+        streams.stop()
+    rig.work_off()
+    bodies = dict(rows_of(published.read(), "msg_id", "msg_value"))
+    assert [json.loads(line)["title"] for line in bodies[1].split("\n")] == ["s", "other"] and set(bodies) == {1, 3, 4}
+    assert_same_rows(files.read(), [("2014/07", line) for body in bodies.values() for line in body.split("\n")])
+
+
+def test_raw_snapshots_drive_alerts_latest_values_and_sessions(spark, work):
+    rig = Rig(spark, work, feed.monitor_feed, stats=written(work, "stats", schemas.STATS, [("temperature", 20.0, 5.0)]))
+    rig.send(messages_table, [poll("08:00", 20), poll("08:01", 40), poll("08:02", 40)], crash_after="readings")
+    rig.send(messages_table, [poll("09:00", 41), poll("09:01", 42), poll("09:02", 43)], crash_after="outlier_alerts")
+    assert rows_of(rig.store["outlier_alerts"].read(), "ts", "value") == [(at("09:01"), 42)]
+    assert rows_of(lookups.sensor_states(spark, work)) == [("s", "temperature", at("09:02"), 43, 1, 2, at("09:00"))]
+
+
+def test_a_small_batch_writes_only_its_own_state(spark, work):
+    rig = Rig(spark, work, feed.pass_changes)
+    rig.send(messages_table, [snapshot(at("08:00"), *({"title": f"{m}.{n}"} for n in range(1000))) for m in range(100)])
+    rig.send(messages_table, [snapshot(at("08:01"), *(marker("x" * (n % 2), f"7.{n}") for n in range(10)))])
+    state = spark.read.parquet(f"{work}/progress/state/last_seen")
+    assert sorted(rows_of(state.groupBy("write").count(), "count")) == [(10,), (100_000,)]
+    assert rig.store["changed_markers"].read().count() == 100_005
+
+
 def test_an_unchanged_marker_still_moves_its_sensors_clock(spark, work):
     rig = Rig(spark, work, feed.pass_changes)
     rig.send(messages_table, [poll("08:00", 1), poll("08:10", 1)])
