@@ -16,6 +16,7 @@ from streetgauge.sources.store import LAYOUTS
 from streetgauge.streaming import archive as archive_streams
 from streetgauge.streaming import feed as feed_streams
 from streetgauge.streaming import readings as reading_streams
+from streetgauge.streaming.runner import Streams
 
 GROUPS: dict[str, Sequence[Callable]] = {
     "batch": (
@@ -41,6 +42,9 @@ GROUPS: dict[str, Sequence[Callable]] = {
     ),
     "stream": (
         feed_streams.ingest_feed,
+        feed_streams.publish_records,
+        feed_streams.publish_readings,
+        feed_streams.monitor_feed,
         feed_streams.live_means,
         feed_streams.pass_changes,
         archive_streams.follow_statistics,
@@ -54,6 +58,9 @@ GROUPS: dict[str, Sequence[Callable]] = {
     "lookup": (
         lookups.measure_map,
         lookups.map_layer,
+        lookups.map_page,
+        lookups.current_layer,
+        lookups.sensor_states,
         lookups.place_series,
         lookups.list_statistics,
         lookups.day_clusters,
@@ -74,6 +81,7 @@ _MEANINGS = {
     "lookup": "read from a store",
     "query": "run a named query on a folder of input tables",
     "archive": "folder of JSON lines below yyyy/MM",
+    "archive_every": "seconds between writes to the archive",
     "batch_size": "the most files, or Kafka messages, in one batch",
     "centers": "table of cluster centres",
     "data_dir": "folder of input tables, each stored as NAME.parquet",
@@ -83,14 +91,18 @@ _MEANINGS = {
     "k": "number of clusters",
     "legacy": "reproduce old results, faults included",
     "minutes": "length of a bucket",
+    "page_points": "points on one page of a map layer",
     "pages": "Parquet table of fetched pages",
     "progress": "folder for this job's checkpoint and state",
     "readings": "Parquet files of readings",
     "rules": "folder with sensor_types and extraction_rules, in place of the standard rules",
+    "since": "first day to process",
     "stats": "table of the statistics by which outliers are told",
     "store": "folder of the result tables",
     "table": "one of " + ", ".join(LAYOUTS),
     "topic": "a folder, or kafka://host:port/name",
+    "units": "table of each measure's unit and plausible range",
+    "until": "last day to process",
 }
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _SHOWN_ROWS = 100
@@ -101,7 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     command, output, output_format = options.pop("command"), options.pop("output", None), options.pop("format", None)
     result = command(build_session(f"streetgauge {command.__name__}"), **options)
-    if isinstance(result, StreamingQuery):
+    if isinstance(result, StreamingQuery | Streams):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and output:
         result.write.save(output, format=output_format, header=True)
@@ -137,7 +149,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
             count = "+" if typing.get_origin(parameter.annotation) is Sequence else None
             meaning += "" if parameter.default is None else " (default: %(default)s)"
             parser.add_argument(flag, type=parse, nargs=count, default=parameter.default, help=meaning)
-    if signature.return_annotation is StreamingQuery:
+    if signature.return_annotation in (StreamingQuery, Streams):
         parser.add_argument(
             "--drain", dest="every", action="store_const", const=None, help="work off what has arrived, then stop"
         )

@@ -2,14 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streetgauge.functions.display import feature_collection, features_in, marker_color, point_feature
 from streetgauge.functions.geo import grid_index, latitude_reach, longitude_reach, metres_between
 from streetgauge.functions.times import period_start
 from streetgauge.functions.values import is_finite, once
-from streetgauge.operators.ordered import with_slice
+from streetgauge.operators.ordered import with_position
 from streetgauge.operators.spatial import located
 from streetgauge.operators.statistics import with_stats
 from streetgauge.schemas import PLACE
@@ -40,33 +40,26 @@ def with_color(means: DataFrame, stats: DataFrame) -> DataFrame:
     return joined.select(*means.columns, marker_color(F.col("value"), F.col("stddev")).alias("color"))
 
 
-def layer_pages(points: DataFrame, stats: DataFrame, page_points: int = PAGE_POINTS) -> DataFrame:
-    """The GeoJSON of each measure and bucket, as FeatureCollections of at most ``page_points`` points.
+def map_features(points: DataFrame, stats: DataFrame, page_points: int = PAGE_POINTS) -> DataFrame:
+    """Add each point's ``position`` in its layer, in order of place, its ``page``, and its GeoJSON ``feature``.
 
-    Points are in order of place, and a page is named by its first place. Most layers are a single page;
-    one with a third of all points is sorted and rendered by many tasks.
+    Both count from 1. A layer with a third of all points is sorted and rendered by many tasks.
     """
-    piece = [*_LAYER, "slice"]
-    sliced = with_slice(points.select(*_LAYER, *PLACE, "point", "value", "unit"), _LAYER, PLACE)
-    page = F.floor((F.row_number().over(Window.partitionBy(*piece).orderBy(*PLACE)) - 1) / page_points)
-    feature = point_feature(*(F.col(name) for name in ("point", "measure", "value", "unit", "color")))
-    return (
-        with_color(sliced, stats)
-        .withColumn("page", page)
-        .groupBy(*piece, "page")
-        .agg(F.sort_array(F.collect_list(F.struct(*PLACE, feature.alias("feature")))).alias("listed"))
-        .select(
-            *_LAYER,
-            *(F.col("listed")[0][name].alias(name) for name in PLACE),
-            F.size("listed").cast("bigint").alias("points"),
-            feature_collection(F.col("listed.feature")).alias("geojson"),
-        )
+    return _rendered(_paged(points, page_points), stats)
+
+
+def layer_pages(points: DataFrame, stats: DataFrame, page_points: int = PAGE_POINTS) -> DataFrame:
+    """The layer of each measure and bucket as FeatureCollections, each ``page`` but the last of ``page_points``."""
+    features = _rendered(_paged(points, page_points).repartition(*_LAYER, "page"), stats)
+    listed = F.sort_array(F.collect_list(F.struct("position", "feature")))
+    return features.groupBy(*_LAYER, "page").agg(
+        F.count("*").alias("points"), feature_collection(listed["feature"]).alias("geojson")
     )
 
 
 def whole_layers(pages: DataFrame) -> DataFrame:
     """Join each layer's finished pages into one FeatureCollection, for a reader that wants a single text."""
-    listed = F.sort_array(F.collect_list(F.struct(*PLACE, features_in(F.col("geojson")).alias("features"))))
+    listed = F.sort_array(F.collect_list(F.struct("page", features_in(F.col("geojson")).alias("features"))))
     return pages.groupBy(*_LAYER).agg(
         F.sum("points").alias("points"), feature_collection(listed["features"]).alias("geojson")
     )
@@ -114,3 +107,15 @@ def interpolated_surface(points: DataFrame, radius: float = 300.0, degrees: floa
             F.least(F.greatest(mean, F.min("value")), F.max("value")).alias("value"),
         )
     )
+
+
+def _paged(points: DataFrame, page_points: int) -> DataFrame:
+    if page_points < 1:
+        raise ValueError("a page holds at least one point")
+    numbered = with_position(points.select(*_LAYER, *PLACE, "point", "value", "unit"), _LAYER, PLACE, "position")
+    return numbered.withColumn("page", F.ceil(F.col("position") / page_points).cast("int"))
+
+
+def _rendered(points: DataFrame, stats: DataFrame) -> DataFrame:
+    feature = point_feature(*(F.col(name) for name in ("point", "measure", "value", "unit", "color")))
+    return with_color(points, stats).withColumn("feature", feature)

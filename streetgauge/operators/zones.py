@@ -16,42 +16,50 @@ _SLACK = 1.001
 
 
 def zones(rows: DataFrame, radius: float = 100.0) -> DataFrame:
-    """Each distinct mappable place with the least place and the size of its zone.
+    """Each distinct mappable place with the least place and the size of its zone."""
+    places = checkpoint(located(rows.select(*PLACE).distinct()).withColumn("node", node_of(F.lit(0), radius)))
+    labelled = checkpoint(with_component(places, linked_nodes(places, radius)))
+    named = labelled.groupBy("component").agg(
+        *(F.min(F.struct(*PLACE))[name].alias(f"zone_{name}") for name in PLACE), F.count("*").alias("zone_places")
+    )
+    zoned = labelled.join(checkpoint(named), "component")
+    return zoned.select(*PLACE, "zone_latitude", "zone_longitude", "zone_places")
+
+
+def node_of(group: Column, radius: float) -> Column:
+    """The node of a row's ``point`` within its group: a cube so small that all points in it are linked.
 
-    Places are first gathered in cubes so small that all in one are linked. Only the cubes are then
-    connected, so a crowd of places is one node and its pairs are never listed.
+    Only the cubes are then connected, so a crowd of places is one node and its pairs are never listed.
     """
-    side = radius / math.sqrt(3) / _SLACK
-    distinct = located(rows.select(*PLACE).distinct())
-    places = checkpoint(distinct.withColumn("node", cube_of(F.col("point"), side)))
-    axes = cartesian(F.col("point"))
+    return F.struct(group.alias("group"), cube_of(F.col("point"), radius / math.sqrt(3) / _SLACK).alias("cube"))
+
+
+def with_component(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node``."""
+    labelled = rows.join(connected_components(edges), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def linked_nodes(places: DataFrame, radius: float) -> DataFrame:
+    """The pairs ``(node, other)`` of a group that hold two points at most ``radius`` apart.
+
+    ``places`` has ``node`` and ``point``, and is read three times.
+    """
+    places, axes = places.select("node", "point"), cartesian(F.col("point"))
     cubes = checkpoint(
         places.groupBy("node").agg(
             F.count("*").alias("places"),
-            F.min(F.struct(*PLACE, "point")).alias("least"),
+            F.min("point").alias("point"),
             F.struct(F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")).alias("box"),
         )
     )
-    labelled = cubes.join(connected_components(_links(places, cubes, radius)), "node", "left")
-    labelled = checkpoint(labelled.withColumn("component", F.coalesce("component", "node")))
-    named = labelled.groupBy("component").agg(
-        *(F.min("least")[name].alias(f"zone_{name}") for name in PLACE), F.sum("places").alias("zone_places")
-    )
-    zone_of_cube = labelled.select("node", "component").join(named, "component")
-    return places.join(zone_of_cube, "node").select(*PLACE, "zone_latitude", "zone_longitude", "zone_places")
-
-
-def _links(places: DataFrame, cubes: DataFrame, radius: float) -> DataFrame:
-    """The pairs of cubes ``(node, other)`` that hold two places at most ``radius`` apart."""
-    seekers = cubes.select("node", "places", "box", F.col("least.point").alias("point"))
-    sites = cubes.select(
-        F.col("node").alias("other"), F.col("box").alias("other_box"), F.col("least.point").alias("site")
-    )
+    seekers = cubes.select("*", "node.group")
+    sites = cubes.selectExpr("node.group", "node AS other", "box AS other_box", "point AS site")
     # A place is within one radius of its cube's least place, so those of linked cubes are within three.
     close = checkpoint(
-        within(seekers, sites, [], 3 * radius)
+        within(seekers, sites, ["group"], 3 * radius)
         .where((F.col("node") < F.col("other")) & _may_reach(F.col("box"), F.col("other_box"), radius))
-        .drop("cell", "point", "site")
+        .drop("cell", "group", "point", "site")
     )
     proven = F.col("metres") <= radius
 
@@ -62,7 +70,7 @@ def _links(places: DataFrame, cubes: DataFrame, radius: float) -> DataFrame:
     near_side = (
         places.join(doubtful, "node")
         .where(_may_reach(own_box, F.col("other_box"), radius))
-        .select("node", "other", F.pmod(F.xxhash64(*PLACE), F.col("shares")).alias("share"), "point")
+        .select("node", "other", F.pmod(F.xxhash64("point"), F.col("shares")).alias("share"), "point")
     )
     far_side = (
         places.withColumnRenamed("node", "other")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from streetgauge.functions.times import time_literal
 from streetgauge.operators import clusters
-from streetgauge.operators.maps import whole_layers
+from streetgauge.operators.maps import PAGE_POINTS, map_features, plausible_points, whole_layers
 from streetgauge.operators.ordered import with_position
 from streetgauge.operators.profiles import curve_values
-from streetgauge.schemas import PLACE
+from streetgauge.schemas import PLACE, UNITS
 from streetgauge.sources.files import Folder
 from streetgauge.sources.store import Store
 
@@ -24,7 +24,38 @@ def measure_map(spark: SparkSession, store: str, measure: str, time: datetime) -
 def map_layer(spark: SparkSession, store: str, measure: str, time: datetime, paged: bool = False) -> DataFrame:
     """The exported GeoJSON layer of one measure and bucket, whole or as its pages."""
     pages = _at(spark, store, "map_layers", measure, time)
-    return (pages if paged else whole_layers(pages)).select("points", "geojson")
+    return (pages if paged else whole_layers(pages)).drop("measure", "bucket_time")
+
+
+def map_page(spark: SparkSession, store: str, measure: str, time: datetime, page: int) -> DataFrame:
+    """One page, counted from 1, of an exported layer."""
+    return map_layer(spark, store, measure, time, paged=True).where(F.col("page") == page).drop("page")
+
+
+def current_layer(
+    spark: SparkSession,
+    store: str,
+    units: str,
+    measure: str,
+    time: datetime,
+    stats: str | None = None,
+    page_points: int = PAGE_POINTS,
+) -> DataFrame:
+    """One layer's GeoJSON features with their pages, drawn from the means as they stand, without an export."""
+    means = _at(spark, store, "bucket_means", measure, time)
+    points = plausible_points(means, spark.read.schema(UNITS).parquet(units))
+    features = map_features(points, Store(spark, store).input("measure_stats", stats), page_points)
+    return features.select(*PLACE, "value", "position", "page", "feature")
+
+
+def sensor_states(spark: SparkSession, store: str) -> DataFrame:
+    """Per sensor and measure: the newest value, the alerts so far, the spells online and the last one's start."""
+    tables = _opened(spark, store)
+    alerts = tables["outlier_alerts"].read().groupBy("title", "measure").agg(F.count("*").alias("alerts"))
+    spells = tables["sensor_sessions"].read().groupBy("title")
+    spells = spells.agg(F.count("*").alias("sessions"), F.max("session_start").alias("session_start"))
+    latest = tables["latest_values"].read().select("title", "measure", "ts", "value")
+    return latest.join(alerts, ["title", "measure"], "left").fillna(0, ["alerts"]).join(spells, "title", "left")
 
 
 def place_series(

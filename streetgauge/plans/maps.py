@@ -1,16 +1,39 @@
 """Exporting the means as map layers."""
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from streetgauge import schemas
-from streetgauge.operators.maps import layer_pages, plausible_points
+from streetgauge.functions.times import time_literal
+from streetgauge.operators.maps import PAGE_POINTS, layer_pages, plausible_points
 from streetgauge.session import cached
 from streetgauge.sources.store import Store
 
 
-def export_map_layers(spark: SparkSession, means: str, stats: str, units: str, store: str) -> None:
-    """Write the coloured GeoJSON layer of every measure and bucket, in pages, as the store's ``map_layers``."""
-    tables = Store(spark, store)
-    points = plausible_points(tables.input("bucket_means", means), spark.read.schema(schemas.UNITS).parquet(units))
-    with cached(layer_pages(points, tables.input("measure_stats", stats))) as pages:
-        tables["map_layers"].replace_all(pages)
+def export_map_layers(
+    spark: SparkSession,
+    means: str,
+    stats: str,
+    units: str,
+    store: str,
+    *,
+    page_points: int = PAGE_POINTS,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> None:
+    """Write the coloured GeoJSON layer of every measure and bucket, in pages, as the store's ``map_layers``.
+
+    Given ``start`` or ``end``, only the layers from the one up to but excluding the other are made and replaced.
+    """
+    tables, time = Store(spark, store), F.col("bucket_time")
+    first, beyond = start or datetime.min, end or datetime.max
+    in_range = (time >= time_literal(first)) & (time < time_literal(beyond))
+    rows = tables.input("bucket_means", means).where(in_range)
+    points, layers = plausible_points(rows, spark.read.schema(schemas.UNITS).parquet(units)), tables["map_layers"]
+    with cached(layer_pages(points, tables.input("measure_stats", stats), page_points)) as pages:
+        if start or end:
+            layers.upsert(pages, replacing=layers.read_between(first.date(), beyond.date()).where(in_range))
+        else:
+            layers.replace_all(pages)

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetgauge.operators import maps, spatial
+from streetgauge.operators import events, maps, spatial
+from streetgauge.operators.means import bucket_means
 from streetgauge.operators.zones import zones
 from streetgauge.plans import lookups
 from streetgauge.plans import maps as map_jobs
@@ -55,10 +56,30 @@ def colored_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one coloured GeoJSON layer per measure and quarter hour, and list the written layers."""
+    return maps.whole_layers(map_layer_pages(spark, data_dir, maps.PAGE_POINTS))
+
+
+def map_layer_pages(spark: SparkSession, data_dir: str, page_points: int = 20) -> DataFrame:
+    """Export every layer as GeoJSON pages of bounded size, and list the written pages."""
     store = new_workspace(spark)
     means, stats, units = (location(data_dir, name) for name in ("stored_means", "stored_stats", "measure_units"))
-    map_jobs.export_map_layers(spark, means, stats, units, store)
-    return maps.whole_layers(Store(spark, store)["map_layers"].read())
+    map_jobs.export_map_layers(spark, means, stats, units, store, page_points=page_points)
+    return Store(spark, store)["map_layers"].read()
+
+
+def current_map_layer(
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = "temperature",
+    time: datetime = datetime(2014, 7, 18, 8, 45),
+    page_points: int = 20,
+) -> DataFrame:
+    """Upsert the readings' means into a copy of the stored ones, and draw one layer straight from that table."""
+    store = new_workspace(spark)
+    import_table(spark, location(data_dir, "stored_means"), store, "bucket_means")
+    Store(spark, store)["bucket_means"].upsert(bucket_means(load(spark, data_dir, "readings")))
+    units, stats = location(data_dir, "measure_units"), location(data_dir, "stored_stats")
+    return lookups.current_layer(spark, store, units, measure, time, stats, page_points)
 
 
 def grid_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +109,10 @@ def sensor_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones(spatial.of_sensors(readings, sensor_types, mobile=False))
 
 
+def outlier_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outliers linked by place and time into events, to tell real incidents from one sensor's faults."""
+    return events.outlier_events(load(spark, data_dir, "readings"), load(spark, data_dir, "stored_stats"))
+
+
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.plausible_points(load(spark, data_dir, "stored_means"), load(spark, data_dir, "measure_units"))

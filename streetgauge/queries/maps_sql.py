@@ -1,6 +1,6 @@
 """The results of :mod:`streetgauge.queries.maps` in DuckDB's SQL."""
 
-from streetgauge.queries.common_sql import BUCKET, COORDINATES, MAPPABLE, MEAN_KEY, means_of, metres
+from streetgauge.queries.common_sql import BUCKET, COORDINATES, MAPPABLE, MEAN_KEY, means_of, metres, upserted
 
 FIXED = f"(SELECT * FROM readings WHERE tags IN (SELECT tag FROM sensor_types WHERE NOT mobile) AND {MAPPABLE})"
 MOBILE = f"(SELECT * FROM readings WHERE tags IN (SELECT tag FROM sensor_types WHERE mobile) AND {MAPPABLE})"
@@ -15,11 +15,13 @@ FROM stored_means
 WHERE measure = 'temperature' AND latitude = '41.23' AND longitude = '-5.555'
   AND bucket_time >= TIMESTAMP '2014-07-15' AND bucket_time < TIMESTAMP '2014-07-19'"""
 
+_PLAUSIBLE = f"""{MAPPABLE} AND isfinite(value)
+  AND (low IS NULL OR isnan(low) OR value > low) AND (high IS NULL OR isnan(high) OR value < high)"""
+
 PLAUSIBLE_POINTS = f"""
 SELECT {MEAN_KEY}, {COORDINATES}, value
 FROM stored_means LEFT JOIN measure_units USING (measure)
-WHERE {MAPPABLE} AND isfinite(value)
-  AND (low IS NULL OR isnan(low) OR value > low) AND (high IS NULL OR isnan(high) OR value < high)"""
+WHERE {_PLAUSIBLE}"""
 
 COLORED_POINTS = f"""
 WITH ratios AS (
@@ -82,3 +84,28 @@ reached(place, other) AS (
 SELECT place[1] AS latitude, place[2] AS longitude,
        min(other)[1] AS zone_latitude, min(other)[2] AS zone_longitude, count(*) AS zone_places
 FROM reached GROUP BY place"""
+
+OUTLIER_EVENTS = f"""
+WITH RECURSIVE outliers AS (
+    SELECT *, if(value > mean, 'high', 'low') AS side, {BUCKET} AS bucket_time, {COORDINATES}
+    FROM readings JOIN stored_stats USING (measure)
+    WHERE {MAPPABLE} AND isfinite(mean) AND isfinite(stddev) AND stddev > 0 AND abs(value - mean) >= 2 * stddev),
+links AS MATERIALIZED (
+    SELECT a.reading_id, b.reading_id AS other FROM outliers a JOIN outliers b USING (measure, side)
+    WHERE abs(date_diff('minute', a.bucket_time, b.bucket_time)) <= 15 AND {_APART} <= 500),
+reached(reading_id, origin) AS (
+    SELECT reading_id, reading_id FROM links GROUP BY reading_id HAVING min(other) = reading_id
+    UNION
+    SELECT other, origin FROM reached JOIN links USING (reading_id))
+SELECT event_id, measure, side, min(ts) AS event_start, max(ts) AS event_end, count(*) AS n,
+       count(DISTINCT title) AS sensors, if(side = 'high', max(value), min(value)) AS peak
+FROM outliers JOIN (SELECT reading_id, min(origin) AS event_id FROM reached GROUP BY ALL) USING (reading_id)
+GROUP BY event_id, measure, side"""
+
+# The spelling of a feature is open, so this states everything else.
+CURRENT_MAP_POINTS = f"""
+WITH fresh AS ({means_of("readings")})
+SELECT latitude, longitude, value, row_number() OVER (ORDER BY latitude, longitude) AS position,
+       ceil(position / 20)::INT AS page
+FROM ({upserted("stored_means", "fresh", MEAN_KEY)}) LEFT JOIN measure_units USING (measure)
+WHERE measure = 'temperature' AND bucket_time = TIMESTAMP '2014-07-18 08:45:00' AND {_PLAUSIBLE}"""

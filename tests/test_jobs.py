@@ -7,7 +7,7 @@ import pytest
 
 from streetgauge import cli, schemas
 from streetgauge.plans import archive, deliveries, feed, lookups, maintenance, maps, results
-from streetgauge.session import new_workspace
+from streetgauge.session import cached, new_workspace
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.store import Store
 from streetgauge.sources.topics import open_topic
@@ -17,6 +17,7 @@ from tests.support import (
     at,
     marker,
     messages_table,
+    plan_of,
     reading,
     readings_table,
     rows_of,
@@ -103,6 +104,8 @@ def test_a_refit_replaces_its_own_measure_only(spark, store, work):
     results.update_clusters(spark, two_slots, work, minutes=720, stats=f"{store}/measure_stats")
     assert_same_rows(tables["cluster_centers"].read(), [("temperature", 1, [19.0, 21.0]), ("noise", 1, [1.0])])
     assert rows_of(lookups.day_clusters(spark, work, "temperature")) == [(at("00:00", 9).date(), 1)]
+    compared = lookups.day_against_center(spark, work, "temperature", at("00:00", 9).date(), 1)
+    assert_same_rows(compared, [(0, "00:00", 19.0, 19.0), (1, "12:00", 21.0, 21.0)])
 
     results.update_clusters(spark, two_slots, work, stats=f"{store}/measure_stats")
     assert rows_of(tables["cluster_centers"].read(), "measure") == [("noise",)]
@@ -127,6 +130,35 @@ def test_a_sampled_job_reads_a_share_of_the_lines(spark, files, store, work):
     means = rows_of(Store(spark, work)["bucket_means"].read())
     assert 50 < sum(row[-1] for row in means) < 125
     assert_same_rows(Store(spark, work)["place_series"].read(), means)
+    assert not Store(spark, work)["rejected_lines"].exists()
+
+
+@pytest.mark.parametrize("job", [results.update_statistics, results.update_means, results.update_clusters])
+def test_a_job_parses_once_and_caches_only_an_aggregate(spark, store, work, monkeypatch, job):
+    def noted(frame):
+        kept.append((plan_of(frame).count("from_json"), frame.count()))
+        return cached(frame)
+
+    kept, crowded = [], write_archive(spark, [line(MIDNIGHT, 20), "cut off {"] * 500)
+    for module in (archive, results):
+        monkeypatch.setattr(module, "cached", noted)
+    maintenance.import_table(spark, f"{store}/measure_stats", work, "measure_stats")
+    job(spark, crowded, work)
+    assert kept == [(1, 2)]
+    assert rows_of(Store(spark, work)["rejected_lines"].read()) == [("2014/07", "cut off {", "bad_json", 500)]
+
+
+def test_a_range_of_days_skips_earlier_months_and_finds_late_lines(spark, store, work):
+    day, stats = at("00:00", 20), f"{store}/measure_stats"
+    filed = [("2014/07", "never read"), ("2014/08", line(day, 19)), ("2014/09", line(day, 21))]
+    Archive(spark, work).append(table(schemas.ARCHIVE_LINES, [*filed, ("2014/08", line(at("00:00", 21), 22))]))
+    results.update_means(spark, work, work, stats=stats, since=day.date(), until=day.date())
+    assert rows_of(Store(spark, work)["bucket_means"].read(), "bucket_time", "value", "n") == [(day, 20, 2)]
+    assert Store(spark, work)["rejected_lines"].read().isEmpty()
+
+    for one in (day.date(), at("00:00", 21).date()):
+        results.update_clusters(spark, work, work, stats=stats, minutes=1440, since=one, until=one)
+    assert sorted(rows_of(lookups.day_clusters(spark, work, "temperature"), "clusterid")) == [(1,), (2,)]
 
 
 def test_means_need_statistics(spark, files, work):
@@ -176,6 +208,7 @@ def test_deliveries_may_be_split_and_repeated(spark, work):
         deliveries.add_daily_statistics(spark, f"{work}/{name}", work, name)
     tables = Store(spark, work)
     assert_same_rows(tables["bucket_means"].read().select("value", "n"), [(20.0, 3), (40.0, 1)])
+    assert_same_rows(tables["place_series"].read(), rows_of(tables["bucket_means"].read()))
     daily = tables["daily_stats"].read().drop("measure", "day")
     assert_same_rows(daily, [(3, 3, 20.0, 10.0), (1, 4, 25.0, (500 / 3) ** 0.5)])
     assert len(maintenance.compact_table(spark, work, "bucket_means")) == 2
@@ -189,6 +222,26 @@ def test_an_exported_layer_is_fetched_by_measure_and_time(spark, store, work):
     assert lookups.map_layer(spark, work, "temperature", at("08:45")).isEmpty()
 
 
+def test_an_export_of_a_range_leaves_no_stale_page_and_the_current_layer_needs_none(spark, store, work):
+    def export(**between):
+        maps.export_map_layers(spark, f"{work}/bucket_means", stats, f"{work}/units", work, page_points=2, **between)
+
+    def means(values):
+        return table(schemas.MEANS, [("m", time, str(n), "1", v, 1) for time in times for n, v in enumerate(values)])
+
+    times, tables, stats = [at("08:00"), at("08:15")], Store(spark, work), f"{store}/measure_stats"
+    table(schemas.UNITS, []).write.parquet(f"{work}/units")
+    tables["bucket_means"].upsert(means([1.0] * 5))
+    export()
+    tables["bucket_means"].upsert(means([None, None, 7.0]))
+    current = lookups.current_layer(spark, work, f"{work}/units", "m", times[0], stats, 2)
+    assert sorted(rows_of(current, "position", "page", "value")) == [(1, 1, 7), (2, 1, 1), (3, 2, 1)]
+    export(start=times[1])
+    expected = [(times[0], 1, 2), (times[0], 2, 2), (times[0], 3, 1), (times[1], 1, 2), (times[1], 2, 1)]
+    assert_same_rows(tables["map_layers"].read().select("bucket_time", "page", "points"), expected)
+    assert '"7.0"' in lookups.map_page(spark, work, "m", times[1], 1).first().geojson
+
+
 def test_the_command_line_runs_jobs_and_prints_or_writes_lookups(spark, files, store, work, capsys):
     cli.main(f"batch update_means {files} {work} --stats {store}/measure_stats --measures temperature noise".split())
     cli.main(["lookup", "measure_map", work, "temperature", "2014-07-19 08:45"])

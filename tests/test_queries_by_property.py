@@ -18,6 +18,7 @@ from streetgauge.queries import (
     means_sql,
     sensors,
     streams,
+    streams_sql,
 )
 from streetgauge.queries.common_sql import means_of
 from tests.support import assert_good_clustering, assert_same_rows, assert_settled, rmse, rows_of
@@ -117,33 +118,48 @@ def test_every_cluster_count_settles_and_reports_its_cost(spark, tables, sql):
         assert cost == pytest.approx(sum(((curves[day] - centers[c]) ** 2).sum() for day, c in ids.items()))
 
 
-def test_the_first_fitted_centre_is_a_cool_day(spark, tables, sql):
-    curves = np.array([curve for measure, _, curve in sql(days_sql.DAY_PROFILES) if measure == "temperature"])
-    slots, values = zip(*sorted(rows_of(days.fitted_center_curve(spark, tables))), strict=True)
-    assert slots == tuple(range(96))
-    assert curves.mean(axis=1).min() - 1e-9 <= np.mean(values) < curves.mean()
+def test_the_first_fitted_centre_is_the_mean_of_its_days(spark, tables, sql):
+    curves = {day: curve for measure, day, curve in sql(days_sql.DAY_PROFILES) if measure == "temperature"}
+    members = days.fit_day_clusters(spark, tables).where("measure = 'temperature' AND clusterid = 1")
+    mean = np.mean([curves[day] for (day,) in rows_of(members, "day")], axis=0)
+    assert_same_rows(days.fitted_center_curve(spark, tables), enumerate(mean.tolist()))
 
 
-def test_map_layers_hold_every_plausible_point_in_order(spark, tables, sql):
+@pytest.mark.parametrize(("query", "page_points"), [(maps.export_map_layers, None), (maps.map_layer_pages, 20)])
+def test_map_layers_hold_every_plausible_point_in_order(spark, tables, sql, query, page_points):
     expected = defaultdict(list)
-    for measure, time, *point in sql(f"""
-        SELECT measure, bucket_time, lon, lat, p.value, coalesce(unit, ''), color
+    for measure, time, position, *point in sql(f"""
+        SELECT measure, bucket_time, row_number() OVER (PARTITION BY measure, bucket_time ORDER BY latitude, longitude),
+               lon, lat, p.value, coalesce(unit, ''), color
         FROM ({maps_sql.PLAUSIBLE_POINTS}) p
         JOIN ({maps_sql.COLORED_POINTS}) USING (measure, bucket_time, latitude, longitude)
         LEFT JOIN measure_units USING (measure) ORDER BY latitude, longitude"""):
-        expected[measure, time].append(point)
-    layers = rows_of(maps.export_map_layers(spark, tables))
+        page = [math.ceil(position / page_points)] if page_points else []
+        expected[measure, time, *page].append(point)
+    layers = rows_of(query(spark, tables))
     assert len(layers) == len(expected)
-    for measure, time, points, geojson in layers:
+    for measure, *rest_of_key, points, geojson in layers:
         features = json.loads(geojson)["features"]
         assert points == len(features)
-        for feature, (lon, lat, value, unit, color) in zip(features, expected[measure, time], strict=True):
+        for feature, (lon, lat, value, unit, color) in zip(features, expected[measure, *rest_of_key], strict=True):
             shown = feature["properties"]
             assert feature["geometry"] == {"type": "Point", "coordinates": [lon, lat]}
             assert (shown["title"], shown["marker-color"]) == (measure.capitalize(), color)
             assert float(shown["description"].removesuffix(unit)) == pytest.approx(value, abs=0.0500001)
 
 
+def test_the_current_layer_shows_the_newest_means(spark, tables, sql):
+    result = rows_of(maps.current_map_layer(spark, tables))
+    assert_same_rows([row[:-1] for row in result], sql(maps_sql.CURRENT_MAP_POINTS))
+    drawn = [json.loads(row[-1])["geometry"]["coordinates"] for row in result]
+    assert drawn == [[float(longitude), float(latitude)] for latitude, longitude, *_ in result] != []
+
+
+def test_published_readings_are_numbered_in_order_of_arrival(spark, tables, sql):
+    by_id = {reading_id: tuple(rest) for reading_id, *rest in rows_of(streams.stream_feed_readings(spark, tables))}
+    assert [by_id[reading_id] for reading_id in sorted(by_id)] == sql(streams_sql.FEED_READINGS_IN_ORDER)
+
+
 def test_running_means_lose_only_overdue_readings(spark, tables, sql):
     in_time = "(SELECT * FROM readings QUALIFY ts >= max(ts) OVER (ORDER BY reading_id) - INTERVAL 30 MINUTES)"
     fewest = {row[:4]: row[5] for row in sql(means_of(in_time))}
@@ -175,7 +191,11 @@ def test_every_sensor_gets_one_rank(spark, tables, sql):
     assert list(scores) == sorted(scores, reverse=True)
 
 
-def test_imputed_series_are_finite_and_have_one_row_per_bucket(spark, tables):
+def test_imputed_series_account_for_every_bucket_of_every_gap(spark, tables):
     result = rows_of(sensors.impute_place_series(spark, tables))
     assert len({row[:4] for row in result}) == len(result) > 0
-    assert all(math.isfinite(value) and gap > 0 and error >= 0 for *_, value, gap, error in result)
+    accounted = Counter()
+    for measure, _, *place, value, gap, error, support, buckets, reason in result:
+        assert support >= 2 and (value is None if reason else math.isfinite(value) and error >= 0)
+        accounted[measure, *place, gap] += buckets
+    assert all(buckets % gap == 0 for (*_, gap), buckets in accounted.items())
