@@ -29,7 +29,11 @@ SHORT_WORD = 48
 _NO_MERGE = 2**31 - 1
 _BYTES = 256
 # Normalising does no more than lower the case of a word in Latin-1, if these are its steps.
-_LOWER_CASING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_LOWER_CASING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 # A split pattern none of whose matches holds or looks at white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -42,14 +46,10 @@ class Vocabulary:
 
     def __init__(self, path: str | os.PathLike):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        model, self._decoder = spec["model"], (spec["decoder"] or {}).get("type")
-        options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-        options += [token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
-        options += [token["normalized"] and spec["normalizer"] for token in spec["added_tokens"]]
-        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [spec["pre_tokenizer"] or {}])
-        if any(options) or "merges" not in model or steps[-1].get("type") != "ByteLevel" or self._decoder not in (None, "ByteLevel"):
+        if not _is_plain(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE model")
 
+        model, self._decoder = spec["model"], spec["decoder"]
         ids, letters, suffix = model["vocab"], _byte_letters(), model.get("end_of_word_suffix") or ""
         self._to_bytes = {ord(letter): byte for byte, letter in enumerate(letters)}
         self.byte_ids = np.array([[ids[letter + end] for letter in letters] for end in ("", suffix)], np.int32)
@@ -66,9 +66,9 @@ class Vocabulary:
         special = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or "(?!)"
         self._around_special, self._unusual = regex.compile(f"({special})"), regex.compile(rf"[^!-~¡-ÿ]|{special}")
         self._word_pattern = regex.compile(_WORD_PATTERN)
-        self.by_word = (spec["normalizer"] or {}).get("normalizers") == _LOWER_CASING and steps == [
+        self.by_word = (spec["normalizer"] or {}).get("normalizers") == _LOWER_CASING and _splitting(spec) == [
             {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-            {**steps[-1], "add_prefix_space": False, "use_regex": False},
+            {**_splitting(spec)[-1], "add_prefix_space": False, "use_regex": False},
         ]
         library = tokenizers.Tokenizer.from_file(str(path))
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
@@ -88,7 +88,8 @@ class Vocabulary:
     @cached_property
     def rank_of(self) -> dict[tuple[int, int], int]:
         """The same ranks, for looking up one pair at a time."""
-        return {divmod(pair, 2**32): rank for pair, rank in zip(self._pairs.tolist(), self._ranks.tolist(), strict=True)}
+        pairs = (divmod(pair, 2**32) for pair in self._pairs.tolist())
+        return dict(zip(pairs, self._ranks.tolist(), strict=True))
 
     def words(self, text: str) -> list[bytes]:
         """The stretches of a text that are merged separately. A special token is marked by a byte alien to UTF-8."""
@@ -109,7 +110,8 @@ class Vocabulary:
         tokens = Ragged(self._tokens.take(known.values), known.sizes).to_arrow()
         if not self._decoder:
             return pc.binary_join(tokens, b" ").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        joined = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _spelling(self, token: str) -> bytes:
         return token.translate(self._to_bytes).encode("latin-1")
@@ -131,8 +133,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("d
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """:func:`encode` and :func:`decode` in one pass: ``n_tokens``, the ids as ``packed`` little-endian unsigned
-    32-bit integers, as trainers read them, and the text ``decoded`` from them.
+    """:func:`encode` and :func:`decode` in one pass.
+
+    Gives ``n_tokens``, the ids ``packed`` as little-endian unsigned 32-bit integers, and the ``decoded`` text.
     """
 
     def both_ways(texts: pa.Array) -> list[pa.Array]:
@@ -238,6 +241,22 @@ def _merge_long(vocabulary: Vocabulary, tokens: np.ndarray) -> list[int]:
     return [part for part in parts if part is not None]
 
 
+def _splitting(spec: dict) -> list[dict]:
+    """The steps of a file's pre-tokenizer."""
+    splitter = spec["pre_tokenizer"] or {}
+    return splitter.get("pretokenizers", [splitter])
+
+
+def _is_plain(spec: dict) -> bool:
+    """Whether a file holds byte-level BPE, with none of the options that would change its tokens."""
+    model, added = spec["model"], spec["added_tokens"]
+    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip")]
+    options += [token["normalized"] and spec["normalizer"] for token in added]
+    ends = [step.get("type") for step in (_splitting(spec)[-1], spec["decoder"]) if step is not None]
+    return "merges" in model and set(ends) == {"ByteLevel"} and not any(options)
+
+
 def _byte_letters() -> list[str]:
     """How vocabulary files write bytes: a printable one as itself, the others as the letters from U+0100 on."""
     spare = map(chr, range(_BYTES, 2 * _BYTES))

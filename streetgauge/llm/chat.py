@@ -95,12 +95,12 @@ def _parsed(source: Column, tools: Mapping[str, Schema]) -> Column:
 
     def described(call: Column, arguments: Column) -> Column:
         call_id, name = (F.try_variant_get(call, f"$.{member}", "string").alias(member) for member in ("id", "name"))
-        valid = F.coalesce(*(F.when(name == tool, conforms(arguments, own)) for tool, own in tools.items()), F.lit(None))
+        by_tool = [F.when(name == tool, conforms(arguments, schema)) for tool, schema in tools.items()]
         is_malformed = call_id.isNull() | name.isNull()
         fault = (
             F.when(is_malformed, "malformed_call")
             .when(~name.isin(list(tools)), "unknown_tool")
-            .when(~valid.cast("boolean"), "invalid_arguments")
+            .when(~F.coalesce(*by_tool, F.lit(True)), "invalid_arguments")
         )
         needs = F.array_compact(F.coalesce(F.try_variant_get(call, "$.depends_on", "array<string>"), F.array()))
         whole = F.struct(arguments.alias("arguments"), call_id, name, F.when(is_malformed, source).alias("raw"))
@@ -134,7 +134,8 @@ def _with_levels(calls: Column) -> Column:
 
     def located(ids: Column) -> Column:
         def among_these(call: Column) -> Column:
-            return F.array_remove(F.transform(call["depends_on"], lambda one: F.array_position(ids, one).cast("int")), 0)
+            places = F.transform(call["depends_on"], lambda needed: F.array_position(ids, needed).cast("int"))
+            return F.array_remove(places, 0)
 
         return F.transform(calls, among_these)
 
@@ -153,7 +154,8 @@ def _steps(calling: DataFrame) -> DataFrame:
         F.lit("assistant").alias("role"),
         F.transform(own, lambda call: F.coalesce(F.try_parse_json(call), call.cast("variant"))).alias("tool_calls"),
     )
-    return calling.select("*", levels).select("place", "level", F.to_json(message).alias("json"), F.size(own).alias("calls"))
+    steps = calling.select("*", levels)
+    return steps.select("place", "level", F.to_json(message).alias("json"), F.size(own).alias("calls"))
 
 
 def _results(messages: DataFrame) -> DataFrame:

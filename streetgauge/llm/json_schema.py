@@ -73,7 +73,8 @@ def _check(value: Column, keyword: str, schema: Mapping) -> Column:
         case "required":
             return _all([F.map_contains_key(members, name) for name in wanted])
         case "properties":
-            return _all([~F.map_contains_key(members, key) | conforms(members[key], own) for key, own in wanted.items()])
+            checks = {name: conforms(members[name], own) for name, own in wanted.items()}
+            return _all([~F.map_contains_key(members, name) | check for name, check in checks.items()])
         case "additionalProperties":
             others = F.array_except(F.map_keys(members), constant(list(schema.get("properties", {})), "array<string>"))
             return F.forall(others, lambda name: conforms(members[name], wanted))

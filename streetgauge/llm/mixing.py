@@ -4,7 +4,8 @@ Each node divides its budget among its children by weight. A child that has too
 and its siblings share the difference; only what a whole family cannot take goes to the parent's siblings.
 Each leaf then reads its documents in seeded order, epoch after epoch, until its quota is met.
 
-The texts are never shuffled: the plan reduces each leaf to a number of whole epochs and one cut.
+The plan reduces each leaf to a number of whole epochs and one cut. So the texts are never sorted, and are shuffled
+only if the leaves are too many for Spark to broadcast.
 """
 
 import math
@@ -123,7 +124,8 @@ def _draw(seed: int) -> Column:
 
 
 def _domain(recipe: Recipe) -> Column:
-    return F.coalesce(constant(dict(recipe.domains), "map<string, string>")[F.col("source").cast("string")], F.lit("other"))
+    listed = constant(dict(recipe.domains), "map<string, string>")
+    return F.coalesce(listed[F.col("source").cast("string")], F.lit("other"))
 
 
 def _weight(recipe: Recipe, level: str) -> Column:

@@ -36,11 +36,10 @@ KINDS = (*PATTERNS, "given_name", "surname")
 
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 _CAPITALISED = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,40}"
-_LAST = rf"{_CAPITALISED}(?:-{_CAPITALISED})?"
-_FULL_NAME = (
-    r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
-    rf"(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}(?:{_CAPITALISED} )?|(?:(?:{'|'.join(_GIVEN)}) ){{1,3}}(?:\p{{Lu}}\. )?){_LAST}"
-)
+_BY_TITLE = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}(?:{_CAPITALISED} )?"
+_BY_GIVEN_NAME = rf"(?:(?:{'|'.join(_GIVEN)}) ){{1,3}}(?:\p{{Lu}}\. )?"
+# The look-ahead spares most words the long lists.
+_FULL_NAME = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_BY_TITLE}|{_BY_GIVEN_NAME}){_CAPITALISED}(?:-{_CAPITALISED})?"
 _ENTITY = ["kind", "identity"]
 
 
@@ -55,8 +54,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("surrogates need a key")
-    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("document"))
-    text = F.col("row.text")
+    document = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    rows, text = docs.select(F.struct("*").alias("row"), document.alias("document")), F.col("row.text")
     with scratch_tables(docs.sparkSession) as write:
         mentions = write(_mentions(rows.select("document", text)))
         found = mentions.where(F.col("kind").isNotNull())
@@ -106,7 +105,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
         .otherwise(F.lower(surface))
     )
     typed = listed.withColumn("kind", F.coalesce(*(F.when(test, name) for name, test in tests.items())))
-    return typed.select("document", has_names.alias("has_names"), "number", "surface", "kind", identity.alias("identity"))
+    return typed.withColumns({"has_names": has_names, "identity": identity}).drop("text", "names")
 
 
 def _surrogates(entities: DataFrame, key: str, write: Writer) -> DataFrame:
@@ -153,7 +152,7 @@ def _drawn(key: str, attempt: int) -> Column:
     area = (lot(8, seed(identity)) + 2).cast("string")
     by_kind = {
         "email": F.concat(mailbox, _scrambled(domain, seed(domain, 0)), part(r"\.([^.]*)$")),
-        "card": let(account, lambda own: F.concat(own, F.pmod(-_luhn_sum(F.concat(own, F.lit("0"))), 10).cast("string"))),
+        "card": let(account, _with_check_digit),
         "ssn": _scrambled(identity, seed(identity)),
         "phone": F.concat(part(r"^([17]|\d\d)"), area, _scrambled(part(r"^(?:[17]|\d\d)\d(.*)"), seed(identity))),
         "ip": let(seed(identity), lambda own: _address(identity, own, any_length=extra > 0)),
@@ -196,13 +195,16 @@ def _luhn_sum(digits: Column) -> Column:
     return total(F.transform(F.split(F.reverse(digits), ""), weighted))
 
 
+def _with_check_digit(account: Column) -> Column:
+    return F.concat(account, F.pmod(-_luhn_sum(F.concat(account, F.lit("0"))), 10).cast("string"))
+
+
 def _rendered() -> Column:
     """The surrogate written as the mention was: with its punctuation, or with its capitals."""
     surface, surrogate = F.col("surface"), F.col("surrogate")
     punctuation = F.split(surface, r"\d")
     digits = F.split(F.right(surrogate, F.size(punctuation) - 1), "")
     numbered = F.zip_with(punctuation, digits, lambda marks, digit: F.concat_ws("", marks, digit))
-    cased = F.zip_with(
-        F.split(surface, ""), F.split(surrogate, ""), lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new)
-    )
+    letters = F.split(surface, ""), F.split(surrogate, "")
+    cased = F.zip_with(*letters, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new))
     return F.concat_ws("", F.when(F.col("kind").isin("phone", "card", "ssn"), numbered).otherwise(cased))

@@ -56,7 +56,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_scan.find_secrets(docs, secret_scan.fit_model(secret_scan.labelled_tokens(docs)))
 
     def listed(spans: Column, start: str = "start") -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span[start], span["end"])))
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span[start], span["end"]))
+        return F.concat_ws(",", each)
 
     by_pattern = F.filter("secrets", lambda span: span["kind"] != "random")
     return found.select(
@@ -81,7 +82,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The key is the session's ``SURROGATE_KEY_SETTING``. The default is public, and so only good for trials.
     """
-    replaced = pii.replace_personal_data(load(spark, data_dir, "documents"), spark.conf.get(SURROGATE_KEY_SETTING, "trial"))
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "trial")
+    replaced = pii.replace_personal_data(load(spark, data_dir, "documents"), key)
     counts = [_count_of(kind, "entities") for kind in pii.KINDS]
     return replaced.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"), *counts)
 

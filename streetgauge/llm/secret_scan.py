@@ -67,7 +67,7 @@ class SecretModel:
 
 
 def fit_model(samples: DataFrame, min_bits: float = 12.0) -> SecretModel:
-    """Train on all rows of ``token`` and ``is_secret``. Only the 8,712 counts of character pairs leave Spark.
+    """Train on all rows of ``token`` and ``is_secret``. Only the counts of character pairs leave Spark.
 
     Rows with a null are ignored. Without any rows the model is indifferent and finds nothing.
     """
@@ -161,7 +161,7 @@ def _pattern_spans(text: Column) -> Column:
 
 def _all_spans(text: Column, model: SecretModel) -> Column:
     def uncovered(spans: Column, reach: Column) -> Column:
-        return F.filter(spans, lambda span, i: (span["kind"] != "random") | (i == 0) | (span["end"] > F.get(reach, i - 1)))
+        return F.filter(spans, lambda span, i: (span.kind != "random") | (i == 0) | (span.end > F.get(reach, i - 1)))
 
     scored = F.filter(_spans(text, "random", TOKEN), lambda span: model.bits(span["value"]) >= model.min_bits)
     ordered = F.sort_array(F.concat(_pattern_spans(text), scored))
@@ -174,7 +174,8 @@ def _pairs(token: Column) -> Column:
     def numbered(codes: Column) -> Column:
         return F.array_compact(F.transform(codes, lambda code, i: F.get(codes, i - 1) * len(_ALPHABET) + code))
 
-    places = constant([_ALPHABET.find(chr(code)) if chr(code) in _ALPHABET else None for code in range(128)], "array<int>")
+    by_code = [_ALPHABET.index(character) if character in _ALPHABET else None for character in map(chr, range(128))]
+    places = constant(by_code, "array<int>")
     return let(F.transform(F.split(token, ""), lambda character: F.get(places, F.ascii(character))), numbered)
 
 
@@ -190,8 +191,8 @@ def _transitions(counts: Mapping[int, int]) -> list[float]:
 
     def chance(pair: int) -> float:
         first, second = divmod(pair, len(_ALPHABET))
-        of_class = (between_classes[classes[first], classes[second]] + 1) / (after_class[classes[first]] + len(_CLASSES))
-        coarse = of_class / len(classes[second])
+        old, new = classes[first], classes[second]
+        coarse = (between_classes[old, new] + 1) / (after_class[old] + len(_CLASSES)) / len(new)
         fine = (counts.get(pair, 0) + coarse) / (after[first] + 1)
         return _CLASS_WEIGHT * coarse + (1 - _CLASS_WEIGHT) * fine
 

@@ -52,7 +52,8 @@ def assign_shards(docs: DataFrame, shards: Shards, key: str = "doc_id", slots: i
     """
     owners = pa.table({"slot": pa.array(range(slots), pa.int64()), "shard": lookup_table(shards, slots)})
     slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(slots))
-    return docs.withColumn("slot", slot).drop("shard").join(F.broadcast(docs.sparkSession.createDataFrame(owners)), "slot")
+    table = F.broadcast(docs.sparkSession.createDataFrame(owners))
+    return docs.withColumn("slot", slot).drop("shard").join(table, "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: Shards, key: str = "doc_id", slots: int = SLOTS) -> DataFrame:

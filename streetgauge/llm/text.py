@@ -31,7 +31,7 @@ def or_empty(text: Column) -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    # Splitting at one plain character is about twice as quick as extracting ``WORD``.
+    # Splitting at one plain character needs no pattern matching for each word.
     return F.array_remove(F.split(F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " "), " "), "")
 
 

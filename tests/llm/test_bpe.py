@@ -53,7 +53,8 @@ def test_odd_ids_are_skipped():
 
 @pytest.mark.parametrize("texts", [[], [None], ["", " "]])
 def test_nothing_to_encode(texts):
-    assert_same_rows(bpe.round_trip(documents(texts), bpe.Vocabulary.named()), [(i, 0, b"", "") for i in range(len(texts))])
+    encoded = bpe.round_trip(documents(texts), bpe.Vocabulary.named())
+    assert_same_rows(encoded, [(i, 0, b"", "") for i in range(len(texts))])
 
 
 def test_a_model_that_would_encode_differently_is_refused(tmp_path):

@@ -36,7 +36,8 @@ def formatted(*conversations):
 
 def test_calls_and_results_come_in_dependency_order_as_canonical_json():
     calls = call("b", "a", name="add", arguments='{"z": {"y": null, "é": [1]}, "a": 2.50}') + call("a")
-    (row,) = formatted([("user", 'Hi "you"\n'), result("b", {"sum": 3}), ("assistant", f"Wait.\n{calls}"), ("user", "?"), result("a")])
+    early, late = result("b", {"sum": 3}), result("a")
+    (row,) = formatted([("user", 'Hi "you"\n'), early, ("assistant", f"Wait.\n{calls}"), ("user", "?"), late])
     add = {"id": "b", "name": "add", "arguments": {"a": 2.5, "z": {"y": None, "é": [1]}}}
     assert row.messages == canonical(
         [
@@ -55,7 +56,9 @@ def test_no_call_precedes_a_result_that_it_needs():
     rng, graphs = random.Random(0), [{str(i): [str(i - 1)] * (i > 0) for i in range(150)}]
     graphs += [{str(i): [str(j) for j in range(i) if rng.random() < 0.2] for i in range(15)} for _ in range(30)]
     shuffled = [rng.sample(sorted(graph.items()), len(graph)) for graph in graphs]
-    logs = [[("assistant", "".join(call(i, *needs) for i, needs in own)), *(result(i) for i, _ in own)] for own in shuffled]
+    logs = [
+        [("assistant", "".join(call(i, *needs) for i, needs in own)), *(result(i) for i, _ in own)] for own in shuffled
+    ]
     for graph, row in zip(graphs, formatted(*logs), strict=True):
         called, answered = set(), set()
         for message in json.loads(row.messages):
@@ -113,7 +116,8 @@ def test_schema_keywords():
             "list": {"type": "array", "maxItems": 2, "items": {"anyOf": [{"enum": ["u", 1]}, {"type": "object"}]}},
         },
     }
-    valid = [{}, {"a.b": None}, {"a.b": 3.0}, {"s": "xé"}, {"s": 12345}, {"list": [1, {}]}, {"list": []}, {"more": True}]
+    valid = [{}, {"a.b": None}, {"a.b": 3.0}, {"s": "xé"}, {"s": 12345}]
+    valid += [{"list": [1, {}]}, {"list": []}, {"more": True}]
     invalid = [{"a.b": wrong} for wrong in (0, 4, 1.5, "1", True, [1])] + [{"s": wrong} for wrong in ("", "xxx", "y")]
     invalid += [{"list": wrong} for wrong in (["1"], [None], [1, 1, 1], "u", None)] + [{"more": 1}]
     cases = [({"a.b": 1} | members, group is valid) for group in (valid, invalid) for members in group]

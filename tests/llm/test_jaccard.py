@@ -41,7 +41,8 @@ def test_equals_comparing_every_pair(threshold, width, block_items):
     texts = [*map(" ".join, lists), None, None, "", "", " \n", "One  Two", "one\ttwo ", "É a", "é a", "one two"]
     rng.shuffle(texts)
     docs = with_clashing_columns(documents(texts)).repartition(5)
-    assert_same_rows(jaccard.jaccard_groups(docs, float(threshold), width, block_items), brute_force(texts, threshold, width))
+    groups = jaccard.jaccard_groups(docs, float(threshold), width, block_items)
+    assert_same_rows(groups, brute_force(texts, threshold, width))
 
 
 def test_the_threshold_itself_links_and_long_texts_count_to_their_end():

@@ -49,9 +49,11 @@ def brute_force_mix(docs, recipe):
 
 
 def test_a_shortage_goes_to_siblings_before_it_goes_up():
-    supply = [("a", "en", "s", 10), ("a", "en", "t", 500), ("a", "de", "s", 500), ("b", "en", "u", 5000), ("z", "en", "v", 9)]
+    supply = [("a", "en", "s", 10), ("a", "en", "t", 500), ("a", "de", "s", 500)]
+    supply += [("b", "en", "u", 5000), ("z", "en", "v", 9)]
     recipe = Recipe(weights={"domain": {"z": 0}}, tokens=400)
-    for tokens, quotas in {400: [10, 90, 100, 200, 0], 3000: [10, 500, 500, 1990, 0], 10**15: [10, 500, 500, 5000, 0]}.items():
+    by_budget = {400: [10, 90, 100, 200, 0], 3000: [10, 500, 500, 1990, 0], 10**15: [10, 500, 500, 5000, 0]}
+    for tokens, quotas in by_budget.items():
         expected = [(*leaf, quota) for leaf, quota in zip(supply, quotas, strict=True)]
         assert_same_rows(allocate(table(SUPPLY, supply), replace(recipe, tokens=tokens)), expected)
 

@@ -32,7 +32,8 @@ def shape(text):
 
 def test_surrogates_keep_type_and_format_and_follow_the_key():
     texts = ["+1 (212) 555-0100", "212.555.0100", "+49 30 1234 5678", "4111 1111 1111 1111", "4111111111111111"]
-    texts += ["Jo.Doe7@Mail.example.com", "jo.doe7@mail.example.com", "éa@mail.example.com", "203.0.113.25", "078-05-1120"]
+    texts += ["Jo.Doe7@Mail.example.com", "jo.doe7@mail.example.com", "éa@mail.example.com"]
+    texts += ["203.0.113.25", "000-12-3456"]
     new = replaced(texts)
     phone, same_phone, abroad, card, same_card, email, same_email, neighbour, address, _ = new
     assert [shape(text) for text in new] == [shape(text) for text in texts]
@@ -64,7 +65,8 @@ def test_entities_stay_distinct_even_where_every_short_form_is_taken():
 
 
 def test_look_alikes_and_odd_rows_stay():
-    harmless = [None, "", " \n", "4111111111111112, 1.2.3.4.5, 300.1.1.1, 2014-07-18, a@b", "x" * 500_000, "1" * 100_000]
+    harmless = [None, "", " \n", "4111111111111112, 1.2.3.4.5, 300.1.1.1, 2014-07-18, a@b"]
+    harmless += ["x" * 500_000, "1" * 100_000]
     rows = [(i, text, None, None, None) for i, text in enumerate(harmless)]
     personal = [(doc_id, f"\U0001f600 10.0.0.{last}!", "en", "web", 1) for doc_id in (None, 9) for last in (1, 1, 2)]
     docs = with_clashing_columns(table(DOCUMENTS, rows + personal))

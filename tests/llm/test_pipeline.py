@@ -29,11 +29,11 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tables):
     assert_same_rows(corpus_pipeline.run(spark, tables), rows_of(frames[-1]))
 
 
-@pytest.mark.parametrize(("stage", "rows"), list(zip(corpus_pipeline.STAGES, [{4}, {5}, {7}, range(1, 6), {7}], strict=True)))
+@pytest.mark.parametrize(("stage", "rows"), list(enumerate([{4}, {5}, {7}, range(1, 6), {7}])))
 def test_odd_rows_and_no_rows(spark, tables, stage, rows):
     odd = [(1, None, None, None, None), (2, "", "en", "src1", 0), (3, "long " * 100_000, "en", None, 1)]
     odd += [(doc_id, SENTENCE, None, "src1", None) for doc_id in (None, 4, 4, 5)]
-    docs, (name, apply) = with_clashing_columns(table(DOCUMENTS, odd)), stage
+    docs, (name, apply) = with_clashing_columns(table(DOCUMENTS, odd)), corpus_pipeline.STAGES[stage]
     result = written(apply(spark, docs, tables))
     assert result.count() in rows
     assert result.columns == docs.columns or name == corpus_pipeline.STAGES[-1][0]

@@ -36,7 +36,8 @@ def prose(spark, tables):
 
 def test_counts_of_odd_and_very_long_texts(references):
     rng = random.Random(0)
-    texts = [None, "", " \n\t", "a\n\na\n \n \na\r\na", "x x x x x", "x x x x x x", "\U0001f600 é <#>\x0b|", "z" * 300_000]
+    texts = [None, "", " \n\t", "a\n\na\n \n \na\r\na", "x x x x x", "x x x x x x", "\U0001f600 é <#>\x0b|"]
+    texts += ["z" * 300_000]
     texts += [" ".join(random_words(rng, count, 3)) for count in range(40)]
     texts += [" ".join(random_words(rng, 200_000, 14)), "\n".join(random_words(rng, 100_000, 60_000))]
     texts += [" ".join([*"abcde", *random_words(rng, count), *"abcde"]) for count in (39, 40)]
@@ -85,7 +86,8 @@ def test_without_references_only_the_counts_judge(prose):
 def test_the_query_counts_exactly_and_agrees_with_labels_that_it_never_saw(spark, tables):
     scored = queries.document_quality(spark, tables)
     assert not re.search("Exchange|Python", plan_of(scored))
-    texts, labels = (dict(rows_of(load(spark, tables, n), "doc_id", c)) for n, c in (("documents", "text"), ("labels", "quality")))
+    texts = dict(rows_of(load(spark, tables, "documents"), "doc_id", "text"))
+    labels = dict(rows_of(load(spark, tables, "labels"), "doc_id", "quality"))
     rows = rows_of(scored, "doc_id", *COUNTS, "kept")
     assert_same_rows([row[:-1] for row in rows], [(doc_id, *brute_force(text)) for doc_id, text in texts.items()])
     verdicts = [(labels[doc_id], kept) for doc_id, *_, failed, kept in rows if doc_id in labels and not failed]

@@ -30,7 +30,9 @@ def test_a_lost_shard_barely_disturbs_the_others():
     assert sum(before not in (after, NAMES[0]) for before, after in moves) < 0.01 * SLOTS
 
 
-@pytest.mark.parametrize(("shards", "slots"), [([], 7), ([""], 7), ({"a": 0}, 7), (NAMES, 100), (NAMES, 47), (NAMES, 2**31 - 1)])
+@pytest.mark.parametrize(
+    ("shards", "slots"), [([], 7), ([""], 7), ({"a": 0}, 7), (NAMES, 100), (NAMES, 47), (NAMES, 2**31 - 1)]
+)
 def test_a_faulty_table_is_refused(shards, slots):
     with pytest.raises(ValueError):
         lookup_table(shards, slots)
