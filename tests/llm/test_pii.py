@@ -65,7 +65,7 @@ def test_entities_stay_distinct_even_where_every_short_form_is_taken():
 
 
 def test_look_alikes_and_odd_rows_stay():
-    harmless = [None, "", " \n", "4111111111111112, 1.2.3.4.5, 300.1.1.1, 2014-07-18, a@b"]
+    harmless = [None, "", " \n", "4111111111111112, 9111111111111110, 1.2.3.4.5, 300.1.1.1, 2014-07-18, a@b"]
     harmless += ["x" * 500_000, "1" * 100_000]
     rows = [(i, text, None, None, None) for i, text in enumerate(harmless)]
     personal = [(doc_id, f"\U0001f600 10.0.0.{last}!", "en", "web", 1) for doc_id in (None, 9) for last in (1, 1, 2)]
@@ -90,5 +90,5 @@ def test_the_query_changes_exactly_the_personal_data(spark, tables):
     for old, new in zip(by_id(load(spark, tables, "documents"), "text"), by_id(result, "text"), strict=True):
         assert re.split(pattern, old) == re.split(pattern, new)
         pairs |= set(zip(re.findall(pattern, old), re.findall(pattern, new), strict=True))
-    assert all((old == new) == (old.isdigit() and not passes_luhn(old)) for old, new in pairs)
+    assert all((old == new) == (old.isdigit() and not (old[0] in "23456" and passes_luhn(old))) for old, new in pairs)
     assert len({old for old, _ in pairs}) == len({new for _, new in pairs}) == len(pairs) > 50
