@@ -46,7 +46,7 @@ def embedding_groups(
     is_finite = F.forall("content", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & is_finite & F.exists("content", lambda x: x != 0)
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), "label", "content").alias(half) for half in ("high", "low")))
-    rows = one_per_id(rows, "id").withColumn("fingerprint", F.when(usable, fingerprint))
+    rows = one_per_id(rows, "id", "content").withColumn("fingerprint", F.when(usable, fingerprint))
 
     with scratch_tables(vectors.sparkSession) as write:
         classes = write(

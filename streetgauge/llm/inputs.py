@@ -11,13 +11,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(location(data_dir, name))
 
 
-def one_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Of the rows that share an id keep the greatest, comparing column by column. Rows without an id all stay.
+def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """Of the rows that share an id keep the one with the greatest content. Rows without an id all stay.
 
     Ids are normally unique. That is checked on the id column alone, and the rows then need no shuffle.
     """
     known = rows.where(F.col(key).isNotNull())
     if known.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").count() == 0:
         return rows
-    greatest = known.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
-    return greatest.union(rows.where(F.col(key).isNull()))
+    # As JSON the other columns break a tie even if their types have no order.
+    greatest = F.max_by(F.struct("*"), F.struct(content, F.to_json(F.struct("*")))).alias("row")
+    return known.groupBy(key).agg(greatest).select("row.*").union(rows.where(F.col(key).isNull()))

@@ -54,7 +54,7 @@ def jaccard_groups(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be in (0, 1], and a shingle needs a word")
     least = Fraction(threshold).limit_denominator(10**6)
-    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "doc_id")
+    texts = one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     with scratch_tables(docs.sparkSession) as write:
         schema = "id long, n_shingles long, fingerprint binary, probes array<long>"
         sets = write(texts.mapInArrow(lambda batches: _describe(batches, shingle_words), schema))

@@ -62,7 +62,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 35, anchor_words: int = 8)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "doc_id")
+    return one_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
 def _spans(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:

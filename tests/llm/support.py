@@ -24,7 +24,8 @@ def documents(texts: Iterable[str | None], lang: str | None = "en") -> DataFrame
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
+    without_order = F.create_map(F.lit("a"), F.lit(1)).alias("row")
+    return rows.select("*", without_order, *(F.lit("extra").alias(name) for name in CLASHING))
 
 
 def by_id(frame: DataFrame, column: str) -> list:
