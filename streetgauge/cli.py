@@ -108,9 +108,9 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 _SHOWN_ROWS = 100
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command. The master and other Spark settings come from ``spark-submit``."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     command, output, output_format = options.pop("command"), options.pop("output", None), options.pop("format", None)
     result = command(build_session(f"streetgauge {command.__name__}"), **options)
     if isinstance(result, StreamingQuery | Streams):
@@ -128,11 +128,17 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="streetgauge", description="City sensor analytics on Spark.")
     groups = parser.add_subparsers(required=True)
     for group, commands in GROUPS.items():
-        choices = groups.add_parser(group, help=_MEANINGS[group]).add_subparsers(required=True, metavar="NAME")
-        for command in commands:
-            text = inspect.getdoc(command)
-            summary = text.partition("\n")[0].replace("%", "%%")
-            _add_arguments(choices.add_parser(command.__name__, help=summary, description=text), command)
+        with_commands(groups.add_parser(group, help=_MEANINGS[group]), commands)
+    return parser
+
+
+def with_commands(parser: argparse.ArgumentParser, commands: Sequence[Callable]) -> argparse.ArgumentParser:
+    """Give a parser one subcommand for each function that takes a session first."""
+    choices = parser.add_subparsers(required=True, metavar="NAME")
+    for command in commands:
+        text = inspect.getdoc(command)
+        summary = text.partition("\n")[0].replace("%", "%%")
+        _add_arguments(choices.add_parser(command.__name__, help=summary, description=text), command)
     return parser
 
 
