@@ -17,7 +17,7 @@ TRAINING_MIX = mixing.Recipe(
     default_weight=0.1,
     max_epochs=2,
 )
-SHARDS = [f"shard-{number:03d}" for number in range(64)]
+SHARDS = sharding.numbered(64)
 SURROGATE_KEY_SETTING = "spark.streetgauge.surrogate.secret"
 
 

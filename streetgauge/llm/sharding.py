@@ -23,6 +23,11 @@ _BYTES_PER_SLOT = 32
 Shards = Collection[str] | Mapping[str, int]
 
 
+def numbered(count: int) -> list[str]:
+    """Names for so many shards. Those of a smaller count are among them."""
+    return [f"shard-{number:05d}" for number in range(count)]
+
+
 def lookup_table(shards: Shards, slots: int = SLOTS) -> list[str]:
     """The shard of each slot. The order in which the shards are given does not matter.
 
