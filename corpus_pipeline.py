@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the least id of each group of similar documents, once. Rows without words or without an id all stay."""
     distinct = one_per_id(docs)
     copies = written(jaccard.jaccard_groups(distinct).where("doc_id <> component_id").select("doc_id"))
-    return distinct.join(copies, distinct["doc_id"] == copies["doc_id"], "left_anti")
+    return distinct.join(copies.hint("shuffle_hash"), distinct["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
