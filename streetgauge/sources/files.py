@@ -47,6 +47,10 @@ class Folder:
         """Make the location if it is missing."""
         self._fs.mkdirs(self._hadoop_path(self.path))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below a subfolder."""
+        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def read_note(self, name: str) -> str:
         """The text that :meth:`write_note` left under a name."""
         stream = self._fs.open(self._hadoop_path(self / f"{name}/{_NOTE}"))

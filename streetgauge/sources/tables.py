@@ -30,7 +30,10 @@ from streetgauge.sources.files import Folder, delivery_name
 from streetgauge.sources.inputs import no_rows
 
 _BOOKKEEPING = "writer string, removed boolean"
+_UNVERSIONED_WRITE = f"write={'[0-9]' * 10}-{'[0-9]' * 10}-*"
 _WRITES_PER_MERGE = 8
+# A Parquet file that holds only a schema is smaller than this.
+_BARE_FILE_BYTES = 4096
 _MAX_BROADCAST_HASHES = 2_000_000
 
 
@@ -52,10 +55,10 @@ class Layout:
 
 
 class _Write(NamedTuple):
-    """One folder and the number of its rows."""
+    """One folder and its size in bytes, which is 0 if it has no rows."""
 
     name: str
-    rows: int
+    size: int
 
 
 class _Version(NamedTuple):
@@ -174,12 +177,12 @@ class Table:
     def merge_recent(self) -> None:
         """Merge the newest folders once they are many, so that a table fed by a stream stays quick to read.
 
-        A folder takes part only if the newer ones together have as many rows. So both the number of folders and
+        A folder takes part only if the newer ones together are as large. So both the number of folders and
         the times that a row is rewritten grow with the logarithm of the table.
         """
         live = self._live()
         for first in range(len(live) - _WRITES_PER_MERGE + 1):
-            if live[first].rows <= sum(write.rows for write in live[first + 1 :]):
+            if live[first].size <= sum(write.size for write in live[first + 1 :]):
                 self._merge(live, first)
                 return
 
@@ -206,6 +209,8 @@ class Table:
             number = self._seen.number + newer
             added, writes = json.loads(self.folder.read_note(f"_versions/{number}"))
             self._seen = _Version(number, added, tuple(_Write(*write) for write in writes))
+        elif not self._seen.number and self.folder.glob(_UNVERSIONED_WRITE):
+            raise ValueError(f"{self.folder.path} was written by version 0.1; export it with that and import it again")
         return self._seen
 
     def _live(self) -> tuple[_Write, ...]:
@@ -268,14 +273,17 @@ class Table:
         elif self.layout.key:
             rows = rows.sortWithinPartitions(*self.layout.key)
         rows.write.parquet(self.folder.claim(name), mode="append", partitionBy=partitions)
-        if not self._commit(_Write(name, self._scan([name], F.lit(True)).count()), change):
+        size = self.folder.size(name)
+        if 0 < size <= _BARE_FILE_BYTES and self._scan([name], F.lit(True)).isEmpty():
+            size = 0
+        if not self._commit(_Write(name, size), change):
             self.folder.discard(name)
 
     def _commit(self, write: _Write, change: _Change) -> bool:
         """Add the next version, trying again if another job adds it first. False if nothing would change."""
         while True:
             version = self._latest()
-            writes = change(version.writes, (write,) if write.rows else ())
+            writes = change(version.writes, (write,) if write.size else ())
             if version.number and (writes == version.writes or self.has(_delivery_of(write.name))):
                 return False
             if version.added:

@@ -126,7 +126,7 @@ def test_jobs_that_write_and_merge_at_once_lose_nothing(spark, work):
 
 def test_a_long_run_keeps_few_folders_spares_the_large_one_and_lists_none(spark, work, monkeypatch):
     stored = Table(spark, work, PAIRS)
-    stored.upsert(spark.range(1000).selectExpr("id AS key", "-1 AS value"))
+    stored.upsert(spark.range(100_000).selectExpr("id AS key", "-1 AS value"))
     history = set(stored.read().inputFiles())
     with monkeypatch.context() as patch:
         patch.delattr(Folder, "glob")
@@ -195,6 +195,12 @@ def test_days_are_read_without_opening_other_partitions(spark, tmp_path, name):
     assert stored.read_days([]).isEmpty()
 
 
+def test_a_table_without_versions_is_refused_rather_than_read_as_empty(spark, work):
+    pairs(("a", 1)).write.parquet(f"{work}/write=0000000001-0000000001-monday")
+    with pytest.raises(ValueError, match="version 0.1"):
+        Table(spark, work, PAIRS).read()
+
+
 def test_a_missing_input_is_an_error(spark, work):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         read_table(spark, work, LAYOUTS["measure_stats"])
