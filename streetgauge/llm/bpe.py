@@ -120,10 +120,10 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and each text's token ``ids``, without added special tokens, truncation or padding.
 
-    A null text has no tokens, and a special token that is spelt out in a text gets its id. Each row is encoded
-    by itself, repeated or not. Other columns are ignored, and no rows give no rows.
+    A null text has no tokens, bytes that are not UTF-8 count as U+FFFD, and a special token that is spelt out gets
+    its id. Each row is encoded by itself, repeated or not. Other columns are ignored, and no rows give no rows.
     """
-    return _mapped(docs, keep, "text", "ids array<int>", lambda texts: [_ids(vocabulary, texts).to_arrow()])
+    return _mapped(_readable(docs), keep, "text", "ids array<int>", lambda texts: [_ids(vocabulary, texts).to_arrow()])
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -143,7 +143,11 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("
         packed = [each.tobytes() for each in np.split(ids.values.astype("<u4"), ids.offsets[1:-1])]
         return [pa.array(ids.sizes, pa.int64()), pa.array(packed, pa.binary()), vocabulary.texts(ids)]
 
-    return _mapped(docs, keep, "text", "n_tokens long, packed binary, decoded string", both_ways)
+    return _mapped(_readable(docs), keep, "text", "n_tokens long, packed binary, decoded string", both_ways)
+
+
+def _readable(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 
 def _mapped(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.llm.text import constant, words_of
 from streetgauge.operators.ordered import with_earlier
-from streetgauge.sources.scratch import scratch_tables, written
+from streetgauge.sources.scratch import Writer, scratch_tables, written
 
 LEVELS = ("domain", "lang", "source")
 
@@ -63,7 +63,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     with scratch_tables(docs.sparkSession) as write:
         sizes = write(rows.drop("row")).where("size > 0")
         supply = write(sizes.groupBy("leaf").agg(F.sum("size").alias("tokens")).select("leaf.*", "tokens"))
-        plan = written(_cuts(sizes, write(allocate(supply, recipe)), recipe.seed))
+        plan = written(_cuts(sizes, write(allocate(supply, recipe)), recipe.seed, write))
 
     in_last_epoch = F.coalesce(_draw(recipe.seed) <= F.col("cut"), F.lit(False))
     used = rows.join(plan, "leaf").withColumn("uses", F.col("epochs") + in_last_epoch.cast("int"))
@@ -107,13 +107,13 @@ def _divided(budgets: DataFrame, children: DataFrame) -> DataFrame:
     return children.join(levels, "parent").selectExpr("node", "least(capacity, level * weight) AS budget")
 
 
-def _cuts(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+def _cuts(sizes: DataFrame, quotas: DataFrame, seed: int, write: Writer) -> DataFrame:
     """Each leaf's whole ``epochs``, and the ``cut``: the last draw that it takes from the epoch after them."""
     leaves = quotas.select(
         F.struct(*LEVELS).alias("leaf"), F.expr("int(quota div tokens) AS epochs"), F.expr("quota % tokens AS rest")
     )
     drawn = sizes.join(leaves.where("rest > 0"), "leaf").select("leaf", "size", "rest", _draw(seed).alias("draw"))
-    queued = with_earlier(drawn, ["leaf"], ["draw"], "before", F.sum, F.col("size"))
+    queued = with_earlier(write(drawn), ["leaf"], ["draw"], "before", F.sum, F.col("size"))
     cuts = queued.where("coalesce(before, 0) < rest").groupBy("leaf").agg(F.max("draw").alias("cut"))
     return leaves.join(cuts, "leaf", "left").select("leaf", "epochs", "cut")
 

@@ -23,8 +23,8 @@ def library(name):
 
 def odd_texts():
     rng = random.Random(0)
-    pieces = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'S", "'re", "ΟΔΟΣ", "İ", "é", "漢字", "\U0001f600"]
-    pieces += ["the", "ing", " ", " ", " ", "​", "12", "﻿", *map(chr, range(256))]
+    pieces = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'S", "'re", "ΟΔΟΣ", "İ", "e\u0301", "漢字", "\U0001f600"]
+    pieces += ["the", "ing", " ", " ", "\u2003", "\u200b", "12", "\ufeff", *map(chr, range(256))]
     everywhere = [chr(code) for code in range(0, sys.maxunicode, 37) if not 0xD800 <= code < 0xE000]
     return [
         *(None, "", " \n ", "<|endoftext|>", "a", "a", " ".join(map(chr, range(600))), "a".join(everywhere)),
@@ -46,6 +46,11 @@ def test_equals_the_tokenizers_library(name):
     assert name != BYTES or decoded == [text or "" for text in texts]
 
 
+def test_broken_bytes_are_replaced(spark):
+    broken = spark.sql("SELECT 0 AS doc_id, string(x'61FF62') AS text")
+    assert by_id(bpe.round_trip(broken, bpe.Vocabulary.named(BYTES)), "decoded") == ["a\ufffdb"]
+
+
 def test_odd_ids_are_skipped():
     encoded = table("doc_id long, ids array<long>", enumerate([None, [], [320, None, -1, 10**12, 321]]))
     assert by_id(bpe.decode(encoded, bpe.Vocabulary.named()), "text") == ["", "", "a</w> b</w>"]

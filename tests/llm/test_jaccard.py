@@ -38,7 +38,7 @@ def test_equals_comparing_every_pair(threshold, width, block_items):
         *(random_words(rng, rng.randrange(1, 12), 2) for _ in range(80)),
         *chain,
     ]
-    texts = [*map(" ".join, lists), None, None, "", "", " \n", "One  Two", "one\ttwo ", "É a", "é a", "one two"]
+    texts = [*map(" ".join, lists), None, None, "", "", " \n", "One  Two", "one\ttwo ", "É a", "é a", "one\u00a0two"]
     rng.shuffle(texts)
     docs = with_clashing_columns(documents(texts)).repartition(5)
     groups = jaccard.jaccard_groups(docs, float(threshold), width, block_items)

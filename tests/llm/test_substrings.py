@@ -36,7 +36,7 @@ def test_equals_counting_every_window(window, anchor, vocabulary):
         ["tick", "tock"] * window,
     ]
     texts = ["".join(word + rng.choice([" ", " ", "\n", " \t\x0b\x0c\r"]) for word in words) for words in lists]
-    texts += [None, "", " \n ", "é é \x1c \U0001f600\x00"]
+    texts += [None, "", " \n ", "é\u00a0é \x1c \U0001f600\x00"]
     result = remove_repeats(with_clashing_columns(documents(texts)).repartition(5), window, anchor)
     expected = [(i, *row) for i, row in enumerate(brute_force(texts, window))]
     assert_same_rows(result.drop("spans"), expected)
