@@ -11,6 +11,7 @@ from streetgauge.operators.maps import PAGE_POINTS, map_features, plausible_poin
 from streetgauge.operators.ordered import with_position
 from streetgauge.operators.profiles import curve_values
 from streetgauge.schemas import PLACE, UNITS
+from streetgauge.session import checkpoint
 from streetgauge.sources.files import Folder
 from streetgauge.sources.store import Store
 
@@ -18,7 +19,8 @@ from streetgauge.sources.store import Store
 def measure_map(spark: SparkSession, store: str, measure: str, time: datetime) -> DataFrame:
     """Every place's mean for one measure and bucket, numbered in order of the coordinate texts."""
     rows = _at(spark, store, "bucket_means", measure, time).select(*PLACE, "value")
-    return with_position(rows, [], PLACE, "position")
+    # Numbering reads its rows three times, which would merge the table's folders as often.
+    return with_position(checkpoint(rows), [], PLACE, "position")
 
 
 def map_layer(spark: SparkSession, store: str, measure: str, time: datetime, paged: bool = False) -> DataFrame:
@@ -43,7 +45,7 @@ def current_layer(
 ) -> DataFrame:
     """One layer's GeoJSON features with their pages, drawn from the means as they stand, without an export."""
     means = _at(spark, store, "bucket_means", measure, time)
-    points = plausible_points(means, spark.read.schema(UNITS).parquet(units))
+    points = checkpoint(plausible_points(means, spark.read.schema(UNITS).parquet(units)))
     features = map_features(points, Store(spark, store).input("measure_stats", stats), page_points)
     return features.select(*PLACE, "value", "position", "page", "feature")
 
