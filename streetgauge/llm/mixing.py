@@ -79,31 +79,34 @@ def allocate(supply: DataFrame, recipe: Recipe) -> DataFrame:
     """
     has_weight = F.least(*(_weight(recipe, level) for level in LEVELS)) > 0
     leaves = supply.withColumn("capacity", F.when(has_weight, F.col("tokens") * recipe.max_epochs).otherwise(0))
-    budget = F.sum("tokens") * recipe.share if recipe.tokens is None else F.lit(recipe.tokens)
-    budgets = leaves.agg(budget.cast("double").alias("budget")).withColumn("node", _path([]))
+    whole = recipe.share * (supply.agg(F.sum("tokens")).first()[0] or 0) if recipe.tokens is None else recipe.tokens
+    budgets = None
     for depth, level in enumerate(LEVELS):
         nodes = leaves.where("capacity > 0").groupBy(*LEVELS[: depth + 1]).agg(F.sum("capacity").alias("capacity"))
         paths = [_path(LEVELS[:depth]).alias("parent"), _path(LEVELS[: depth + 1]).alias("node")]
         children = nodes.select(*paths, "capacity", _weight(recipe, level).alias("weight"))
-        budgets = _divided(budgets.withColumnRenamed("node", "parent"), children)
+        if budgets is None:
+            budgets = _divided(children.withColumn("budget", F.lit(float(whole))))
+        else:
+            budgets = _divided(children.join(budgets.withColumnRenamed("node", "parent"), "parent"))
     quota = F.floor(F.coalesce(F.round("budget", 6), F.lit(0))).alias("quota")
     return leaves.join(budgets, _path(LEVELS) == F.col("node"), "left").select(*LEVELS, "tokens", quota)
 
 
-def _divided(budgets: DataFrame, children: DataFrame) -> DataFrame:
-    """Water-filling: find the tokens per unit of weight at which each parent's children use up its budget.
+def _divided(children: DataFrame) -> DataFrame:
+    """Water-filling: find the tokens per unit of weight at which each parent's children use up its ``budget``.
 
     Children fill up in the order of capacity per weight. Those that fill up together are summed first, so the
     window sees distinct sizes only, however many sources there are.
     """
-    steps = children.groupBy("parent", (F.col("capacity") / F.col("weight")).alias("full_at")).agg(
+    steps = children.groupBy("parent", "budget", (F.col("capacity") / F.col("weight")).alias("full_at")).agg(
         F.sum("capacity").alias("capacity"), F.sum("weight").alias("weight")
     )
     rising = Window.partitionBy("parent").orderBy("full_at").rowsBetween(Window.unboundedPreceding, -1)
     falling = Window.partitionBy("parent").orderBy(F.desc("full_at"))
     steps = steps.withColumns({"given": F.sum("capacity").over(rising), "open": F.sum("weight").over(falling)})
     level = F.max((F.col("budget") - F.coalesce("given", F.lit(0))) / F.col("open")).alias("level")
-    levels = steps.join(budgets, "parent").groupBy("parent").agg(level)
+    levels = steps.groupBy("parent").agg(level)
     return children.join(levels, "parent").selectExpr("node", "least(capacity, level * weight) AS budget")
 
 
