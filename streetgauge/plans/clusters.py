@@ -14,6 +14,7 @@ from streetgauge.models import kmeans
 from streetgauge.operators import clusters
 from streetgauge.operators.means import clean_means
 from streetgauge.operators.profiles import day_profiles
+from streetgauge.session import together
 from streetgauge.sources.store import Store
 
 
@@ -65,11 +66,14 @@ def save_clusters(
 
     A fit numbers its clusters afresh, so it replaces all centres and assignments of its measures.
     """
-    centers, assigned = kmeans.fit(profiles, ["measure"], k, iterations, seed)
-    for name, rows in (("cluster_centers", centers), ("day_clusters", assigned)):
+
+    def replace(name: str, rows: DataFrame) -> None:
         table = store[name]
         table.upsert(rows, replacing=table.read().where(_is_among(measures)))
 
+    centers, assigned = kmeans.fit(profiles, ["measure"], k, iterations, seed)
+    together(store.spark, lambda: replace("cluster_centers", centers), lambda: replace("day_clusters", assigned))
+
 
 def _is_among(measures: Sequence[str]) -> Column:
     return F.col("measure").isin(*measures) if measures else F.lit(True)

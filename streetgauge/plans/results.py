@@ -22,7 +22,7 @@ from streetgauge.operators.statistics import is_inlier, measure_stats, with_stat
 from streetgauge.plans.archive import rejects_set_aside, scan_archive
 from streetgauge.plans.clusters import save_clusters
 from streetgauge.schemas import MEAN_KEY
-from streetgauge.session import cached, checkpoint
+from streetgauge.session import cached, checkpoint, together
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.inputs import load_rules
 from streetgauge.sources.store import Store
@@ -140,8 +140,7 @@ def save_statistics(store: Store, stats: DataFrame, legacy: bool = False) -> Non
 
 def save_means(store: Store, means: DataFrame) -> None:
     """Upsert means that are cheap to read again into both of their tables."""
-    store["bucket_means"].upsert(means)
-    store["place_series"].upsert(means)
+    together(store.spark, lambda: store["bucket_means"].upsert(means), lambda: store["place_series"].upsert(means))
 
 
 def _means_and_rejects(scanned: DataFrame, stats: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:

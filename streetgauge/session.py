@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -70,6 +72,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent writes at the same time, so that one uses the cores that another leaves idle.
+
+    All are waited for, and then the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for outcome in outcomes:
+        outcome.result()
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the frame's session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,9 +10,10 @@ from streetgauge.operators.extraction import extract_readings, to_records
 from streetgauge.operators.means import bucket_means, merge_means
 from streetgauge.operators.ordered import with_position
 from streetgauge.operators.records import bundle_lines, format_lines, in_few_files, unbundle_lines
+from streetgauge.operators.snapshots import ARRIVAL_ORDER
 from streetgauge.rules import RuleBook
 from streetgauge.schemas import MEAN_KEY
-from streetgauge.session import cached, spread
+from streetgauge.session import cached, spread, together
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.files import Folder
 from streetgauge.sources.inputs import load_rules
@@ -48,8 +49,8 @@ def ingest_feed(
 
     def handle(changed: DataFrame, delivery: str) -> None:
         with cached(format_lines(to_records(changed, book))) as lines:
-            files.append(in_few_files(lines), delivery)
-            published.publish(lines.withColumnsRenamed({"title": "msg_key", "line": "msg_value"}), delivery)
+            filed, sent = in_few_files(lines), lines.withColumnsRenamed({"title": "msg_key", "line": "msg_value"})
+            together(spark, lambda: files.append(filed, delivery), lambda: published.publish(sent, delivery))
 
     return _on_changes(spark, topic, store, progress, book, handle, every, batch_size)
 
@@ -106,7 +107,7 @@ def publish_readings(
 
     def handle(changed: DataFrame, delivery: str) -> None:
         with cached(extract_readings(changed, book, also=["tags"])) as found:
-            numbered = with_position(found, [], [*snapshots.ARRIVAL_ORDER, "measure"], "place")
+            numbered = with_position(found, [], [*ARRIVAL_ORDER, "measure"], "place")
             reading_id = runner.batch_number(delivery) * _READINGS_PER_BATCH + F.col("place")
             publish_folder(numbered.withColumn("reading_id", reading_id), readings, schemas.FEED_READINGS, delivery)
 
@@ -203,10 +204,13 @@ def _on_changes(
         if last_seen.has(delivery):
             return
         with cached(snapshots.parse_messages(spread(messages))) as parsed:
-            runner.deliver(quarantine, snapshots.rejected_messages(parsed, rules), delivery)
             markers = snapshots.explode_markers(parsed)
             with cached(last_seen.read_keys(markers)) as before:
-                handle_changes(snapshots.changed_markers(markers, snapshots.ARRIVAL_ORDER, before), delivery)
+                together(
+                    spark,
+                    lambda: runner.deliver(quarantine, snapshots.rejected_messages(parsed, rules), delivery),
+                    lambda: handle_changes(snapshots.changed_markers(markers, ARRIVAL_ORDER, before), delivery),
+                )
                 runner.update_state(last_seen, snapshots.newest_markers(markers, before), delivery)
 
     return runner.start(open_topic(spark, topic).stream(batch_size), progress, handle, every)
