@@ -80,21 +80,25 @@ def allocate(supply: DataFrame, recipe: Recipe) -> DataFrame:
     has_weight = F.least(*(_weight(recipe, level) for level in LEVELS)) > 0
     leaves = supply.withColumn("capacity", F.when(has_weight, F.col("tokens") * recipe.max_epochs).otherwise(0))
     whole = recipe.share * (supply.agg(F.sum("tokens")).first()[0] or 0) if recipe.tokens is None else recipe.tokens
-    budgets = None
-    for depth, level in enumerate(LEVELS):
+
+    def children(depth: int) -> DataFrame:
         nodes = leaves.where("capacity > 0").groupBy(*LEVELS[: depth + 1]).agg(F.sum("capacity").alias("capacity"))
-        paths = [_path(LEVELS[:depth]).alias("parent"), _path(LEVELS[: depth + 1]).alias("node")]
-        children = nodes.select(*paths, "capacity", _weight(recipe, level).alias("weight"))
-        if budgets is None:
-            budgets = _divided(children.withColumn("budget", F.lit(float(whole))))
-        else:
-            budgets = _divided(children.join(budgets.withColumnRenamed("node", "parent"), "parent"))
+        paths = [F.array(*LEVELS[:depth]).alias("parent"), F.array(*LEVELS[: depth + 1]).alias("node")]
+        return nodes.select(*paths, "capacity", _weight(recipe, LEVELS[depth]).alias("weight"))
+
+    def budgets(filled: DataFrame) -> DataFrame:
+        return filled.selectExpr("node AS parent", "least(capacity, level * weight) AS budget")
+
+    root = _water_levels(children(0).withColumn("budget", F.lit(float(whole)))).first()
+    filled = children(0).withColumn("level", F.lit(root.level if root else 0.0))
+    for depth in range(1, len(LEVELS)):
+        filled = children(depth).join(_water_levels(children(depth).join(budgets(filled), "parent")), "parent")
     quota = F.floor(F.coalesce(F.round("budget", 6), F.lit(0))).alias("quota")
-    return leaves.join(budgets, _path(LEVELS) == F.col("node"), "left").select(*LEVELS, "tokens", quota)
+    return leaves.join(budgets(filled), F.array(*LEVELS) == F.col("parent"), "left").select(*LEVELS, "tokens", quota)
 
 
-def _divided(children: DataFrame) -> DataFrame:
-    """Water-filling: find the tokens per unit of weight at which each parent's children use up its ``budget``.
+def _water_levels(children: DataFrame) -> DataFrame:
+    """The ``level``, in tokens per unit of weight, at which each parent's children use up its ``budget``.
 
     Children fill up in the order of capacity per weight. Those that fill up together are summed first, so the
     window sees distinct sizes only, however many sources there are.
@@ -106,8 +110,7 @@ def _divided(children: DataFrame) -> DataFrame:
     falling = Window.partitionBy("parent").orderBy(F.desc("full_at"))
     steps = steps.withColumns({"given": F.sum("capacity").over(rising), "open": F.sum("weight").over(falling)})
     level = F.max((F.col("budget") - F.coalesce("given", F.lit(0))) / F.col("open")).alias("level")
-    levels = steps.groupBy("parent").agg(level)
-    return children.join(levels, "parent").selectExpr("node", "least(capacity, level * weight) AS budget")
+    return steps.groupBy("parent").agg(level)
 
 
 def _cuts(sizes: DataFrame, quotas: DataFrame, seed: int, write: Writer) -> DataFrame:
@@ -134,7 +137,3 @@ def _domain(recipe: Recipe) -> Column:
 def _weight(recipe: Recipe, level: str) -> Column:
     listed = constant(dict(recipe.weights.get(level, {})), "map<string, double>")
     return F.coalesce(listed[F.col(level)], F.lit(float(recipe.default_weight)))
-
-
-def _path(levels: Sequence[str]) -> Column:
-    return F.array(F.lit("all"), *levels)

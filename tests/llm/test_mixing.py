@@ -55,7 +55,9 @@ def test_a_shortage_goes_to_siblings_before_it_goes_up():
     by_budget = {400: [10, 90, 100, 200, 0], 3000: [10, 500, 500, 1990, 0], 10**15: [10, 500, 500, 5000, 0]}
     for tokens, quotas in by_budget.items():
         expected = [(*leaf, quota) for leaf, quota in zip(supply, quotas, strict=True)]
-        assert_same_rows(allocate(table(SUPPLY, supply), replace(recipe, tokens=tokens)), expected)
+        allocated = allocate(table(SUPPLY, supply), replace(recipe, tokens=tokens))
+        assert_same_rows(allocated, expected)
+        assert "NestedLoop" not in plan_of(allocated)
 
 
 def test_equals_reading_each_leaf_in_turn():
