@@ -70,7 +70,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     changed = {"text": F.when(F.col("edits").isNotNull(), spliced).otherwise(text)}
     own = [changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns if name.lower() != "entities"]
     entities = F.coalesce(F.array_compact("edits.kind"), F.array()).alias("entities")
-    return rows.join(edits, "document", "left").select(*own, entities)
+    # The edits grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
+    return rows.join(edits.hint("shuffle_hash"), "document", "left").select(*own, entities)
 
 
 def _whole(pattern: str) -> str:
