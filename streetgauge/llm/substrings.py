@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from streetgauge.llm.arrays import HashedWords, ranges, runs, small_batches
 from streetgauge.llm.inputs import one_per_id
 from streetgauge.llm.text import between, total, words_of
-from streetgauge.sources.scratch import scratch_tables, written
+from streetgauge.sources.scratch import Writer, scratch_tables, written
 
 _SPAN = ("doc_id", "start", "end")
 _ANCHORS = "doc_id long, anchor long, stretch long, start int, position int, end int"
@@ -71,16 +71,17 @@ def _spans(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     texts, anchor_words = texts.dropna(), min(anchor_words, window)
     with scratch_tables(texts.sparkSession) as write:
         anchors = write(texts.mapInArrow(lambda batches: _winnow(batches, window, anchor_words), _ANCHORS))
-        shared = anchors.groupBy("anchor").count().where("count > 1")
+        # Spark splits a hot key of a join only if no aggregate rests on the same shuffle, hence the tables.
+        shared = write(anchors.groupBy("anchor").count().where("count > 1"))
         seeds = write(anchors.join(shared.hint("shuffle_hash"), "anchor", "left_semi"))
         first = F.min(F.struct("doc_id", "start", "position", "end")).alias("first")
         variants = seeds.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), first)
         variants = write(variants.select("anchor", "stretch", "copies", "first.*"))
 
         whole = seeds.join(variants.where("copies > 1"), ["anchor", "stretch"], "left_semi").select(*_SPAN)
-        matches = write(_extended(write(_with_flanks(variants, texts)), window))
+        matches = write(_extended(write(_with_flanks(variants, texts, write)), window))
         extended = matches.where(F.col("length") >= window).select(F.inline("sides"))
-        return written(_maximal(whole.union(extended).union(_among_followers(matches, window))))
+        return written(_maximal(whole.union(extended).union(_among_followers(matches, window, write))))
 
 
 def _winnow(batches: Iterator[pa.RecordBatch], window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
@@ -115,10 +116,10 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _with_flanks(variants: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_flanks(variants: DataFrame, texts: DataFrame, write: Writer) -> DataFrame:
     """Where an anchor has different stretches, fetch the ``passage`` of each, and let one of them lead."""
     contested = variants.groupBy("anchor").agg(F.min("stretch").alias("leader"), F.count("*").alias("variants"))
-    wanted = variants.join(contested.where("variants > 1"), "anchor")
+    wanted = variants.join(write(contested.where("variants > 1")), "anchor")
     request = F.struct("anchor", "start", "position", "end", (F.col("stretch") == F.col("leader")).alias("leads"))
     requests = wanted.groupBy("doc_id").agg(F.collect_list(request).alias("requests"))
     fetched = texts.join(requests.hint("shuffle_hash"), "doc_id").withColumn("words", words_of(F.col("text")))
@@ -137,16 +138,14 @@ def _extended(flanked: DataFrame, window: int) -> DataFrame:
 
     The rest are the follower's windows that the match does not cover, each with its start and fingerprint.
     """
-    flanks = {
-        "words": F.split("passage", " "),
-        "leftward": F.expr("reverse(slice(words, 1, before))"),
-        "rightward": F.expr("slice(words, before + 1, size(words))"),
-    }
-    for name, flank in flanks.items():
-        flanked = flanked.withColumn(name, flank)
-    leader = F.struct("doc_id", "position", "leftward", "rightward").alias("leader")
-    pairs = flanked.where(~F.col("leads")).join(flanked.where("leads").select("anchor", leader), "anchor")
-    pairs = pairs.withColumns({way: _agreement(f"{way}ward", f"leader.{way}ward") for way in ("left", "right")})
+    leader = F.struct("doc_id", "position", "before", "passage").alias("leader")
+    pairs = (
+        flanked.where(~F.col("leads"))
+        .join(flanked.where("leads").select("anchor", leader), "anchor")
+        .withColumns({"words": F.split("passage", " "), "leading": F.split("leader.passage", " ")})
+    )
+    (own_left, own_right), (other_left, other_right) = _flanks("words", "before"), _flanks("leading", "leader.before")
+    pairs = pairs.withColumns({"left": _agreement(own_left, other_left), "right": _agreement(own_right, other_right)})
     left, right, before = F.col("left"), F.col("right"), F.col("before")
 
     def side(doc_id: str, position: str) -> Column:
@@ -168,16 +167,21 @@ def _extended(flanked: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _agreement(words: str, others: str) -> Column:
+def _flanks(words: str, before: str) -> tuple[Column, Column]:
+    """The words going left from an anchor, and those going right from its start."""
+    return F.reverse(F.slice(words, 1, F.col(before))), F.slice(words, F.col(before) + 1, F.size(words))
+
+
+def _agreement(words: Column, others: Column) -> Column:
     """For how many words two arrays agree from their start."""
     same = F.zip_with(words, others, lambda word, other: word.eqNullSafe(other))
     return (F.array_position(F.concat(same, F.array(F.lit(False))), False) - 1).cast("int")
 
 
-def _among_followers(matches: DataFrame, window: int) -> DataFrame:
+def _among_followers(matches: DataFrame, window: int, write: Writer) -> DataFrame:
     """The windows that followers share with each other but not with their leader."""
     rest = matches.select("anchor", "doc_id", F.inline("rest"))
-    repeated = rest.groupBy("anchor", "fingerprint").count().where("count > 1")
+    repeated = write(rest.groupBy("anchor", "fingerprint").count().where("count > 1"))
     found = rest.join(repeated.hint("shuffle_hash"), ["anchor", "fingerprint"], "left_semi")
     return found.select("doc_id", "start", (F.col("start") + window).alias("end"))
 
