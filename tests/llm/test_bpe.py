@@ -23,8 +23,8 @@ def library(name):
 
 def odd_texts():
     rng = random.Random(0)
-    pieces = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'S", "'re", "ΟΔΟΣ", "İ", "e\u0301", "漢字", "\U0001f600"]
-    pieces += ["the", "ing", " ", " ", "\u2003", "\u200b", "12", "\ufeff", *map(chr, range(256))]
+    pieces = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'S", "'re", "ΟΔΟΣ", "İ", "e\u0301"]
+    pieces += ["漢字", "\U0001f600", "the", "ing", " ", " ", "\u2003", "\u200b", "12", "\ufeff", *map(chr, range(256))]
     everywhere = [chr(code) for code in range(0, sys.maxunicode, 37) if not 0xD800 <= code < 0xE000]
     return [
         *(None, "", " \n ", "<|endoftext|>", "a", "a", " ".join(map(chr, range(600))), "a".join(everywhere)),
