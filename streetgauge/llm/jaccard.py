@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from streetgauge.llm.arrays import HashedWords, Ragged, find, next_prime, ranges, runs, scramble, small_batches
@@ -68,8 +68,8 @@ def jaccard_groups(
         # A prime deals out ids evenly even if they advance in steps.
         buckets = next_prime(max(math.ceil(volume / _BUCKET_SHINGLES), shuffle_partitions(docs), _MIN_BUCKETS))
         shared = _shared_shingles(texts.dropna(), shingle_words, buckets, _hot_shingles(sets))
-        by_bucket = classes.withColumn("bucket", F.pmod("item", F.lit(buckets))).groupBy("bucket")
-        items = by_bucket.cogroup(shared.groupBy("bucket")).applyInArrow(
+        by_bucket = _in_turn(classes.withColumn("bucket", F.pmod("item", F.lit(buckets)).cast("int")))
+        items = by_bucket.cogroup(_in_turn(shared)).applyInArrow(
             lambda owners, postings: _prefixes(owners, postings, least), _PREFIXES
         )
         members = sets.select("id", "n_shingles", F.when(usable, F.col("fingerprint")).alias("fingerprint"))
@@ -132,8 +132,13 @@ def _shared_shingles(texts: DataFrame, width: int, buckets: int, hot: pa.Table)
         owners, shingles, frequency = (column[frequency > 1] for column in (owners, shingles, frequency))
         return pa.table(_packed(owners % buckets, item=owners, shingle=shingles, frequency=frequency))
 
-    schema = "bucket long, item array<long>, shingle array<long>"
-    return texts.mapInArrow(post, schema).groupBy("bucket").applyInArrow(count, f"{schema}, frequency array<int>")
+    schema = "bucket int, item array<long>, shingle array<long>"
+    return _in_turn(texts.mapInArrow(post, schema)).applyInArrow(count, f"{schema}, frequency array<int>")
+
+
+def _in_turn(rows: DataFrame) -> GroupedData:
+    """Deal the buckets to the tasks in turn. Hashing them would give one task several times its share."""
+    return rows.repartitionById(shuffle_partitions(rows), "bucket").groupBy("bucket")
 
 
 def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -141,7 +146,7 @@ def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, sizes = runs(buckets[order])
     lists = {name: Ragged(values[order], sizes).to_arrow() for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]], **lists})
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **lists})
 
 
 def _prefixes(classes: pa.Table, postings: pa.Table, threshold: Fraction) -> pa.Table:

@@ -45,7 +45,7 @@ def link_groups(members: DataFrame, items: DataFrame, verify: Verifier, block_it
         found = write(tiles.groupBy("low", "high").applyInArrow(lambda tile: _compare(tile, verify), _FOUND))
         components = connected_components(found.select(F.col("item").alias("node"), F.col("root").alias("other")))
         counts = found.groupBy("item").agg(F.sum("links").alias("links"))
-        linked = counts.join(components.withColumnRenamed("node", "item"), "item")
+        linked = write(counts.join(components.withColumnRenamed("node", "item"), "item"))
         results = {
             "n_links": F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0)),
             "component_id": F.coalesce("component", "item", "id"),
