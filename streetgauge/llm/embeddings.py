@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from streetgauge.llm.arrays import Ragged, scramble
 from streetgauge.llm.inputs import one_per_id
-from streetgauge.llm.linking import BLOCK_ITEMS, link_groups
+from streetgauge.llm.linking import BLOCK_ITEMS, SEARCH_COLUMNS, link_groups
 from streetgauge.sources.scratch import scratch_tables
 
 _SPARE_BITS = 5
 _ROWS_AT_ONCE = 1024
-_ITEMS = "item long, copies long, label string, content array<double>, needed int, family long, keys array<long>"
+_ITEMS = f"item long, copies long, label string, content array<double>, {SEARCH_COLUMNS}"
 
 
 def embedding_groups(
@@ -85,9 +85,10 @@ def _hashed(
                 codes, scope = signs @ (1 << np.arange(bits)), np.asarray(part["scope"])
                 keys = scramble(scramble(scope[:, None] + np.arange(tables)) + codes)
                 added = {
-                    "needed": np.ones(len(part), np.int32),
                     "family": scramble(scope + codes[:, 0] % 2**family_bits),
                     "keys": Ragged(keys.ravel(), np.full(len(part), tables)).to_arrow(),
+                    "indexed": np.full(len(part), tables),
+                    "needed": np.full(len(part), 1),
                 }
                 yield pa.record_batch({name: part[name] for name in ("item", "copies", "label", "content")} | added)
 

@@ -3,7 +3,8 @@
 With all sets in one order, rarest shingle first, a set of ``n`` shingles shares at least ``⌈t·n⌉`` with any
 partner. So the first ``n - ⌈t·n⌉ + m`` shingles of two partners have ``m`` in common (Wang, Li and Feng,
 2012). Each document picks the ``m`` for which it expects the least work: a longer prefix costs more lookups,
-but leaves fewer candidates to verify.
+but leaves fewer candidates to verify. The smaller of two partners shares even ``⌈2t·n / (1 + t)⌉`` shingles, so
+it can be found by a shorter prefix; that keeps apart the pages of one template that are similar but not enough.
 
 Texts are scanned twice and never shuffled. A shingle that only one document has is dropped once counted,
 and so is a document whose prefix is made of such shingles, which is the fate of most.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from streetgauge.llm.arrays import HashedWords, Ragged, find, next_prime, ranges, runs, scramble, small_batches
 from streetgauge.llm.inputs import one_per_id
-from streetgauge.llm.linking import BLOCK_ITEMS, link_groups, overlaps
+from streetgauge.llm.linking import BLOCK_ITEMS, SEARCH_COLUMNS, link_groups, overlaps
 from streetgauge.session import shuffle_partitions
 from streetgauge.sources.scratch import scratch_tables
 
@@ -35,7 +36,7 @@ _PROBE_EVERY = 1024
 _HOT_PROBES = 4
 # Comparing one shingle in a tile, relative to following one entry of the index through a shuffle.
 _COMPARISON_COST = 0.02
-_PREFIXES = "item long, copies long, size long, needed int, family long, keys array<long>, content array<long>"
+_PREFIXES = f"item long, copies long, size long, content array<long>, {SEARCH_COLUMNS}"
 
 
 def jaccard_groups(
@@ -154,7 +155,7 @@ def _prefixes(classes: pa.Table, postings: pa.Table, threshold: Fraction) -> pa.
     classes = classes.select(["item", "copies", "size"]).sort_by("item")
     ids, shingles, frequency = (Ragged.of(postings[name]).values for name in ("item", "shingle", "frequency"))
     is_first_copy, owners = find(classes["item"].to_numpy(), ids)
-    overlap = -(-classes["size"].to_numpy() * threshold.numerator // threshold.denominator)
+    overlap = _share_of(classes["size"].to_numpy(), threshold)
     sizes = np.bincount(owners, minlength=len(classes))
     viable = sizes >= overlap
 
@@ -163,14 +164,25 @@ def _prefixes(classes: pa.Table, postings: pa.Table, threshold: Fraction) -> pa.
     content, frequencies = Ragged(shingles[kept], sizes[viable]), Ragged(frequency[kept], sizes[viable])
     matches = cheapest_matches(frequencies, overlap[viable])
     keys = content.where(content.positions < np.repeat(content.sizes - overlap[viable] + matches, content.sizes))
+    spare = content.sizes - _share_of(classes["size"].to_numpy()[viable], 2 * threshold / (1 + threshold))
 
     # Near copies mostly agree on the least shingle of typical frequency, which is no edit and no boilerplate.
     typical = np.repeat(frequencies.values[content.offsets[:-1] + content.sizes // 2], content.sizes)
     is_typical = (frequencies.values // 2 <= typical) & (typical // 2 <= frequencies.values)
     core = content.where(is_typical)
-    columns = [matches, np.minimum.reduceat(core.values, core.offsets[:-1]), keys.to_arrow(), content.to_arrow()]
-    names = [*classes.column_names, "needed", "family", "keys", "content"]
-    return pa.table([*classes.filter(viable).columns, *columns], names=names)
+    added = {
+        "content": content.to_arrow(),
+        "family": np.minimum.reduceat(core.values, core.offsets[:-1]),
+        "keys": keys.to_arrow(),
+        "indexed": np.where(spare >= 0, spare + matches, 0),
+        "needed": matches,
+    }
+    return pa.table([*classes.filter(viable).columns, *added.values()], names=[*classes.column_names, *added])
+
+
+def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
+    """Rounded up, and exact."""
+    return -(-sizes * share.numerator // share.denominator)
 
 
 def cheapest_matches(frequencies: Ragged, overlap: np.ndarray) -> np.ndarray:
@@ -183,7 +195,7 @@ def cheapest_matches(frequencies: Ragged, overlap: np.ndarray) -> np.ndarray:
     starts, ends = frequencies.offsets[:-1, None], frequencies.offsets[1:, None]
     entries = so_far[ends - overlap[:, None] + matches] - so_far[starts]
     cost = entries + entries / matches * frequencies.sizes[:, None] * _COMPARISON_COST
-    return (cost.argmin(axis=1) + 1).astype(np.int32)
+    return cost.argmin(axis=1) + 1
 
 
 def _similar(left: pa.Table, right: pa.Table, threshold: Fraction) -> np.ndarray:

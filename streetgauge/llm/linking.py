@@ -20,6 +20,7 @@ from streetgauge.session import shuffle_partitions
 from streetgauge.sources.scratch import scratch_tables, written
 
 BLOCK_ITEMS = 1024
+SEARCH_COLUMNS = "family long, keys array<long>, indexed long, needed long"
 _NUMBERS_PER_ITEM = 512
 _SHORT_LIST = 32
 _DENSE_COLUMNS = 2048
@@ -33,15 +34,16 @@ def link_groups(members: DataFrame, items: DataFrame, verify: Verifier, block_it
     """Add ``n_links`` and ``component_id`` to ``members``, whose copies have been folded into ``items``.
 
     A member has an ``id``, the least id among its copies as ``item``, and their number as ``copies``; both
-    are null if it can link with nothing. An item has its ``item`` and ``copies``, distinct ``keys``, the
-    number of them ``needed`` (a pair is a candidate if it shares the smaller of its two numbers), a ``family``
-    that likely partners share, the array ``content``, and whatever else ``verify`` reads.
+    are null if it can link with nothing. An item has its ``item`` and ``copies``, a ``family`` that likely
+    partners share, the array ``content``, whatever else ``verify`` reads, and distinct ``keys``, of which the
+    first ``indexed`` can be found by other items. A pair is a candidate if one finds the other by as many keys
+    as either has ``needed``.
     """
     with scratch_tables(items.sparkSession) as write:
         weight = F.greatest(F.size("content") / _NUMBERS_PER_ITEM, F.lit(1.0)) / block_items
         families = write(items.groupBy("family").agg(F.sum(weight).alias("blocks")))
-        visits = _visits(_in_blocks(items, families))
-        tiles = visits.join(items.drop("family"), "item").repartition(shuffle_partitions(items), "low", "high")
+        visits = _visits(_in_blocks(items, families)).join(items.drop("family", "indexed"), "item")
+        tiles = visits.repartition(shuffle_partitions(items), "low", "high")
         found = write(tiles.groupBy("low", "high").applyInArrow(lambda tile: _compare(tile, verify), _FOUND))
         components = connected_components(found.select(F.col("item").alias("node"), F.col("root").alias("other")))
         counts = found.groupBy("item").agg(F.sum("links").alias("links"))
@@ -92,16 +94,19 @@ def _in_blocks(items: DataFrame, families: DataFrame) -> DataFrame:
     large = families.where(F.col("blocks") > 0.25)
     own = F.xxhash64("family", F.pmod(F.xxhash64("item"), F.ceil("blocks")))
     block = F.when(F.col("blocks").isNotNull(), own).otherwise(F.pmod(F.xxhash64("family"), F.lit(shared_blocks)))
-    return items.join(large, "family", "left").select("item", "keys", "needed", block.alias("block"))
+    return items.join(large, "family", "left").withColumn("block", block)
 
 
 def _visits(placed: DataFrame) -> DataFrame:
     """Each item with the tiles ``(low, high)`` in which it may have a candidate."""
-    postings = placed.select("item", "block", "needed", F.explode("keys").alias("key"))
+    postings = placed.select("item", "block", "needed", "indexed", F.posexplode("keys").alias("place", "key"))
+    postings = postings.selectExpr("item", "block", "needed", "key", "place < indexed AS is_indexed")
     index = postings.groupBy("key", F.col("block").alias("other")).agg(
-        F.min("needed").alias("needed_there"), F.count("*").alias("holders")
+        F.min("needed").alias("needed_there"), F.count("*").alias("holders"), F.max("is_indexed").alias("is_found")
     )
-    hits = postings.join(index, "key").where("other <> block OR holders > 1")
+    # A key that neither side has indexed brings no two items together, however many hold it.
+    searches = postings.where("NOT is_indexed").join(index.where("is_found"), "key")
+    hits = postings.where("is_indexed").join(index, "key").union(searches).where("other <> block OR holders > 1")
     enough = F.count("*") >= F.min(F.least("needed", "needed_there"))
     visits = hits.groupBy("item", "block", "other").agg(enough.alias("enough")).where("enough")
     return visits.selectExpr("item", "block", "least(block, other) AS low", "greatest(block, other) AS high")

@@ -5,9 +5,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from streetgauge.llm import jaccard, queries
+from streetgauge.llm import jaccard, linking, queries
 from streetgauge.llm.arrays import Ragged
 from streetgauge.llm.inputs import load
+from streetgauge.sources.scratch import written
 from tests.llm.support import documents, edited, groups_of, random_words, with_clashing_columns, words_in
 from tests.support import assert_same_rows, rows_of, table
 
@@ -60,6 +61,20 @@ def test_a_crowd_of_copies_is_salted_and_loses_no_link():
     assert_same_rows(jaccard.jaccard_groups(documents(texts)).drop("n_shingles"), expected)
 
 
+def test_pages_of_one_template_are_compared_only_with_the_bare_template(monkeypatch):
+    def counted(placed):
+        visits.append(written(find_visits(placed)))
+        return visits[0]
+
+    rng, visits, find_visits = random.Random(4), [], linking._visits
+    monkeypatch.setattr(linking, "_visits", counted)
+    template = random_words(rng, 84)
+    texts = [" ".join(template + random_words(rng, 20 * (page > 0), 10**9)) for page in range(1000)]
+    groups = jaccard.jaccard_groups(documents(texts), block_items=16)
+    assert_same_rows(groups.drop("n_shingles"), [(0, 999, 0), *((page, 1, 0) for page in range(1, 1000))])
+    assert visits[0].count() < 2 * len(texts)
+
+
 def test_repeated_and_missing_ids():
     rows = [(1, "a b"), (1, "a b"), (None, "a b"), (2**62, "x y"), (2**62, "p q"), (-3, "X Y")]
     result = jaccard.jaccard_groups(table("doc_id long, text string", rows))
