@@ -1,8 +1,9 @@
 """Replacing personal data with surrogates that look like the real thing.
 
-An entity is an e-mail address, a phone, card or social security number, an IPv4 address, or a given name or
-surname. Its surrogate is drawn from a keyed hash and keeps its type, script, gender and format: a card passes
-its checksum, and a phone number keeps its punctuation and the start of its country code.
+An entity is an e-mail address, a phone, card, account or social security number, an IPv4 address, or a given name
+or surname. Its surrogate is drawn from a keyed hash and keeps its type, script, gender and format: a card passes
+its checksum, and a phone number keeps its punctuation and the start of its country code. An account number is any
+other sixteen digits, such as a mistyped card, which gives away nearly as much; its surrogate is never a valid card.
 
 All mentions of an entity get the same surrogate, however they are written and in whichever document. Collision
 checks over the whole corpus give different entities different surrogates, none of which is a real entity of the
@@ -28,11 +29,14 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "card": r"(?=[2-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
+    # Neither the decimals of a number nor a list of years.
+    "account": r"(?<!\d\.)\d{16}|(?!(?:(?:1[89]|20)\d\d[ -]){3})\d{4}(?:[ -]\d{4}){3}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .-]?\d){8,13}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
 }
 KINDS = (*PATTERNS, "given_name", "surname")
+_NUMBERS = ("card", "account", "ssn", "phone")
 
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 _CAPITALISED = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,40}"
@@ -102,7 +106,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     tests |= {"given_name": surface.isin(_GIVEN), "surname": F.array_contains("names", surface)}
     identity = (
         F.when((kind == "phone") & ~surface.startswith("+"), F.lpad(digits, 11, "1"))
-        .when(kind.isin("phone", "card", "ssn"), digits)
+        .when(kind.isin(*_NUMBERS), digits)
         .otherwise(F.lower(surface))
     )
     typed = listed.withColumn("kind", F.coalesce(*(F.when(test, name) for name, test in tests.items())))
@@ -154,6 +158,7 @@ def _drawn(key: str, attempt: int) -> Column:
     by_kind = {
         "email": F.concat(mailbox, _scrambled(domain, seed(domain, 0)), part(r"\.([^.]*)$")),
         "card": let(account, _with_check_digit),
+        "account": let(account, lambda own: _with_check_digit(own, error=lot(9, seed(identity)) + 1)),
         "ssn": _scrambled(identity, seed(identity)),
         "phone": F.concat(part(r"^([17]|\d\d)"), area, _scrambled(part(r"^(?:[17]|\d\d)\d(.*)"), seed(identity))),
         "ip": let(seed(identity), lambda own: _address(identity, own, any_length=extra > 0)),
@@ -196,8 +201,8 @@ def _luhn_sum(digits: Column) -> Column:
     return total(F.transform(F.split(F.reverse(digits), ""), weighted))
 
 
-def _with_check_digit(account: Column) -> Column:
-    return F.concat(account, F.pmod(-_luhn_sum(F.concat(account, F.lit("0"))), 10).cast("string"))
+def _with_check_digit(account: Column, error: Column | int = 0) -> Column:
+    return F.concat(account, F.pmod(error - _luhn_sum(F.concat(account, F.lit("0"))), 10).cast("string"))
 
 
 def _rendered() -> Column:
@@ -208,4 +213,4 @@ def _rendered() -> Column:
     numbered = F.zip_with(punctuation, digits, lambda marks, digit: F.concat_ws("", marks, digit))
     letters = F.split(surface, ""), F.split(surrogate, "")
     cased = F.zip_with(*letters, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new))
-    return F.concat_ws("", F.when(F.col("kind").isin("phone", "card", "ssn"), numbered).otherwise(cased))
+    return F.concat_ws("", F.when(F.col("kind").isin(*_NUMBERS), numbered).otherwise(cased))

@@ -26,6 +26,10 @@ def passes_luhn(number):
     return sum(sum(divmod(int(digit) * (1 + i % 2), 10)) for i, digit in enumerate(reversed(digits(number)))) % 10 == 0
 
 
+def is_card(text):
+    return text.isdigit() and text[0] in "23456" and passes_luhn(text)
+
+
 def shape(text):
     return regex.sub(r"\p{Ll}", "a", regex.sub(r"\p{Lu}", "A", re.sub(r"\d", "0", text)))
 
@@ -45,6 +49,16 @@ def test_surrogates_keep_type_and_format_and_follow_the_key():
     assert replaced(texts[::-1]) == new[::-1]
 
 
+def test_a_mistyped_card_is_replaced_but_never_by_a_valid_one():
+    numbers = [number for number in map(str, range(4111111111111100, 4111111111111200)) if not passes_luhn(number)]
+    texts = [*numbers, "9111111111111110", "0111111111111119", "4111-1111-1111-1100"]
+    result = replace_personal_data(documents(texts), "key")
+    new = by_id(result, "text")
+    assert by_id(result, "entities") == [["account"]] * len(texts)
+    assert list(map(shape, new)) == list(map(shape, texts)) and not any(map(passes_luhn, new))
+    assert len(set(new) - set(texts)) == len(texts) and digits(new[-1]) == new[0]
+
+
 def test_names_keep_gender_script_and_coreference():
     texts = ["Mary Smith met Dr. John Smith-Jones. Then Smith told Mary.", "Ms. Smith", "Анна Иванова и Иван Иванов"]
     story, formal, russian, greek, plain = replaced([*texts, "Νίκος Παπαδόπουλος", "Smith is a trade. Mary is a name."])
@@ -65,7 +79,8 @@ def test_entities_stay_distinct_even_where_every_short_form_is_taken():
 
 
 def test_look_alikes_and_odd_rows_stay():
-    harmless = [None, "", " \n", "4111111111111112, 9111111111111110, 1.2.3.4.5, 300.1.1.1, 2014-07-18, a@b"]
+    harmless = [None, "", " \n", "1.2.3.4.5, 300.1.1.1, 2014-07-18, a@b"]
+    harmless += ["1405641600000, 0.1428571428571428, 91111111111111110, 2011 2012 2013 2014, 1998-1999-2000-2001"]
     harmless += ["x" * 500_000, "1" * 100_000]
     rows = [(i, text, None, None, None) for i, text in enumerate(harmless)]
     personal = [(doc_id, f"\U0001f600 10.0.0.{last}!", "en", "web", 1) for doc_id in (None, 9) for last in (1, 1, 2)]
@@ -90,5 +105,6 @@ def test_the_query_changes_exactly_the_personal_data(spark, tables):
     for old, new in zip(by_id(load(spark, tables, "documents"), "text"), by_id(result, "text"), strict=True):
         assert re.split(pattern, old) == re.split(pattern, new)
         pairs |= set(zip(re.findall(pattern, old), re.findall(pattern, new), strict=True))
-    assert all((old == new) == (old.isdigit() and not (old[0] in "23456" and passes_luhn(old))) for old, new in pairs)
+    assert all(old != new and shape(old)[0] == shape(new)[0] for old, new in pairs)
+    assert all(is_card(old) == is_card(new) for old, new in pairs)
     assert len({old for old, _ in pairs}) == len({new for _, new in pairs}) == len(pairs) > 50
