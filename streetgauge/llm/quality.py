@@ -1,38 +1,32 @@
 """Quality rules: plain counts, and how far a document's make-up lies from that of its language.
 
 Two histograms are compared with the language's references by Jensen-Shannon distance, which runs from 0 to 1:
-one of character classes, and one of the language's most common words. Scoring is one scan without a shuffle.
+one of character classes, and one of the language's most common words. Every language gets a reference. Those of the
+largest are constants of the plan, so their documents are scored in one scan without a shuffle; the rest are joined.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetgauge.functions.values import once
 from streetgauge.llm.text import WORD, constant, let, or_empty, total, words_of
+from streetgauge.sources.scratch import written
 
 # Small and caseless letters, capitals, digits and the punctuation of prose. Other symbols and the breaks
 # between words are two more classes.
 CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:'\"()\\p{Pd}\\p{Pi}\\p{Pf}。、，")
 COMMON_WORDS = 16
-MAX_LANGUAGES = 512
+MAJOR_LANGUAGES = 512
 _LONGEST_COMMON_WORD = 5
 _REPEAT_WINDOW = 5
 _REFERENCE = "struct<classes: array<double>, words: array<string>, shares: array<double>>"
 
 
-class Reference(NamedTuple):
-    """A language's shares of the character classes, its common words, and their shares followed by the rest's."""
-
-    classes: list[float]
-    words: list[str]
-    shares: list[float]
-
-
 @dataclass(frozen=True)
 class Limits:
     """When a document fails. A distance counts only for a text long enough to give a steady histogram."""
@@ -47,12 +41,15 @@ class Limits:
     max_both_distances: float = 0.17
 
 
-def fit_references(docs: DataFrame, limits: Limits = Limits(), min_documents: int = 5) -> dict[str, Reference]:
+def fit_references(docs: DataFrame, limits: Limits = Limits(), min_documents: int = 5) -> DataFrame:
     """Learn a reference for each ``lang`` from all its documents that are long enough to compare.
 
+    The table has ``lang``, ``n_documents`` and ``reference``: the shares of the character ``classes``, the common
+    ``words``, and their ``shares`` followed by that of all other words. It can be stored to score other corpora.
+
     Class shares are medians over documents and common words consist of letters, so a minority of junk barely
-    moves either. A null language is the language ``""``. The ``MAX_LANGUAGES`` largest languages with
-    ``min_documents`` get a reference; documents of any other are still scored, see :func:`score_quality`.
+    moves either. A null language is the language ``""``. One with fewer than ``min_documents`` gets no row, but
+    its documents are still scored, see :func:`score_quality`.
     """
     long_enough = docs.where(F.length("text") >= limits.min_characters_compared)
     texts = long_enough.select(or_empty(F.col("lang")).alias("lang"), "text")
@@ -61,12 +58,11 @@ def fit_references(docs: DataFrame, limits: Limits = Limits(), min_documents: in
     shares = counts.select("lang", once(_normalised(F.col("counts"))).alias("shares"))
     # Rounding leaves an exact median at most 1,001 values to count.
     medians = [F.median(F.rint(F.col("shares")[i] * 1000)) for i in range(len(CHARACTER_CLASSES) + 2)]
-    typical = shares.groupBy("lang").agg(F.count(F.col("shares")[0]).alias("n"), F.array(*medians).alias("medians"))
-    typical = typical.where((F.col("n") >= min_documents) & (F.array_max("medians") > 0))
-    languages = typical.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()
+    n_documents = F.count(F.col("shares")[0]).alias("n_documents")
+    typical = shares.groupBy("lang").agg(n_documents, F.array(*medians).alias("medians"))
+    typical = typical.where((F.col("n_documents") >= min_documents) & (F.array_max("medians") > 0))
 
-    words = texts.where(F.col("lang").isin([row.lang for row in languages]))
-    words = words.select("lang", F.explode(words_of(F.lower("text"))).alias("word"))
+    words = texts.select("lang", F.explode(words_of(F.lower("text"))).alias("word"))
     short = F.when(F.length("word") <= _LONGEST_COMMON_WORD, F.col("word")).alias("word")
     by_word = words.groupBy("lang", short).count()
     # A null word stands for all words together, and so ranks first.
@@ -74,40 +70,41 @@ def fit_references(docs: DataFrame, limits: Limits = Limits(), min_documents: in
     by_word = by_word.withColumn("word", F.explode(F.array_append(listed, F.lit(None).cast("string"))))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     ranked = by_word.groupBy("lang", "word").agg(F.sum("count").alias("n")).withColumn("rank", rank)
-    top = sorted(ranked.where(F.col("rank") <= COMMON_WORDS + 1).collect(), key=lambda row: row.rank)
-
-    references = {}
-    for language in languages:
-        everything, *common = (row for row in top if row.lang == language.lang)
-        frequencies = [*(row.n for row in common), everything.n - sum(row.n for row in common)]
-        references[language.lang] = Reference(
-            [median / sum(language.medians) for median in language.medians],
-            [row.word for row in common],
-            [frequency / everything.n for frequency in frequencies],
-        )
-    return references
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top")
+    top = ranked.where(F.col("rank") <= COMMON_WORDS + 1).groupBy("lang").agg(in_order)
 
+    everything, common = F.col("top")[0]["n"], F.slice("top", 2, COMMON_WORDS)
+    reference = F.struct(
+        _normalised(F.col("medians"), "double").alias("classes"),
+        common["word"].alias("words"),
+        _normalised(F.array_append(common["n"], everything - total(common["n"]))).alias("shares"),
+    )
+    return written(typical.join(top, "lang").select("lang", "n_documents", reference.alias("reference")))
 
-def score_quality(docs: DataFrame, references: Mapping[str, Reference], limits: Limits = Limits()) -> DataFrame:
+
+def score_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Add the counts, the distances and the verdict ``kept`` to every row, replacing columns of the same names.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
     earlier one) and ``n_repeat_words`` (words within five that recur in the text). Too few words or too many
     repeats make ``base_failed``. ``class_distance`` and ``word_distance`` are null for a text too short to
-    compare. A text that is far from its stated language but near another is measured against that, since labels
-    can be wrong; in a language without a reference, only its classes are judged.
+    compare. Labels can be wrong, so a text that is far from its stated language but near one of the
+    ``MAJOR_LANGUAGES`` largest is measured against that. In a language without a reference, only classes count.
 
     A null text has no words and fails. Each row is scored by itself, repeated or not; no rows give no rows.
     """
-    verdict = _verdict(references, limits)
-    added = docs.select(verdict).schema[0].dataType.names
-    clashing = [docs[f"`{name}`"] for name in docs.columns if name.lower() in added]
-    return docs.select("*", F.inline(F.array(verdict))).drop(*clashing)
+    parts = []
+    for rows, verdict in _with_verdicts(docs, references, limits):
+        added = rows.select(verdict).schema[0].dataType.names
+        clashing = [docs[f"`{name}`"] for name in docs.columns if name.lower() in added]
+        parts.append(rows.select(docs["*"], F.inline(F.array(verdict))).drop(*clashing))
+    return reduce(DataFrame.union, parts)
 
 
-def keep_good(docs: DataFrame, references: Mapping[str, Reference], limits: Limits = Limits()) -> DataFrame:
+def keep_good(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The rows that :func:`score_quality` keeps, unchanged."""
-    return docs.where(_verdict(references, limits, only="kept"))
+    parts = _with_verdicts(docs, references, limits, only="kept")
+    return reduce(DataFrame.union, (rows.where(kept).select(docs["*"]) for rows, kept in parts))
 
 
 def jensen_shannon(these: Column, those: Column) -> Column:
@@ -119,10 +116,29 @@ def jensen_shannon(these: Column, those: Column) -> Column:
     return total(F.zip_with(these, those, lambda p, q: (part(p, q) + part(q, p)) / 2), "double")
 
 
-def _verdict(references: Mapping[str, Reference], limits: Limits, only: str | None = None) -> Column:
-    text, lang = or_empty(F.col("text")), or_empty(F.col("lang"))
-    known = constant({name: each._asdict() for name, each in references.items()}, f"map<string, {_REFERENCE}>")
-    vocabulary = sorted({word for reference in references.values() for word in reference.words})
+def _with_verdicts(
+    docs: DataFrame, references: DataFrame, limits: Limits, only: str | None = None
+) -> Iterator[tuple[DataFrame, Column]]:
+    """The documents in one part or two, each with the expression that judges it. No large language is joined."""
+    lang = or_empty(docs["lang"])
+    largest = references.orderBy(F.desc("n_documents"), "lang").limit(MAJOR_LANGUAGES + 1).collect()
+    major = {row.lang: row.reference.asDict() for row in largest[:MAJOR_LANGUAGES]}
+    if len(largest) <= MAJOR_LANGUAGES:
+        yield docs, _verdict(major, None, limits, only)
+        return
+    minor, is_major = references.select(F.col("lang").alias("language"), "reference"), lang.isin(list(major))
+    joined = docs.where(~is_major).join(minor, lang == minor["language"], "left")
+    yield docs.where(is_major), _verdict(major, None, limits, only)
+    yield joined, _verdict(major, minor["reference"], limits, only)
+
+
+def _verdict(major: Mapping[str, dict], joined: Column | None, limits: Limits, only: str | None) -> Column:
+    text, known = or_empty(F.col("text")), constant(major, f"map<string, {_REFERENCE}>")
+    stated = known[or_empty(F.col("lang"))] if joined is None else joined
+    vocabulary = sorted({word for reference in major.values() for word in reference["words"]})
+
+    def is_common(word: Column) -> Column:
+        return word.isin(vocabulary) | (False if joined is None else F.array_contains(joined["words"], word))
 
     def nearest(distance: Callable[[Column], Column]) -> Column:
         def chosen(own: Column) -> Column:
@@ -130,14 +146,14 @@ def _verdict(references: Mapping[str, Reference], limits: Limits, only: str | No
             other = let(least, lambda at: F.when((at <= limits.max_both_distances) | own.isNull(), at).otherwise(own))
             return F.when(own <= limits.max_both_distances, own).otherwise(other)
 
-        return let(F.when(F.map_contains_key(known, lang), let(known[lang], distance)), chosen)
+        return let(F.when(stated.isNotNull(), let(stated, distance)), chosen)
 
     def measured(words: Column, classes: Column) -> Column:
         n_words = F.size(words).cast("long")
-        common = F.filter(words_of(F.lower(text)), lambda word: word.isin(vocabulary))
+        common = F.filter(words_of(F.lower(text)), is_common)
         by_class = let(_normalised(classes), lambda own: nearest(lambda to: _root(jensen_shannon(own, to["classes"]))))
         by_word = let(common, lambda own: nearest(lambda to: _word_distance(own, n_words, to)))
-        has_words = (n_words >= max(limits.min_words_compared, 1)) & F.map_contains_key(known, lang)
+        has_words = (n_words >= max(limits.min_words_compared, 1)) & stated.isNotNull()
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         return F.struct(
             n_words.alias("n_words"),
@@ -173,8 +189,8 @@ def _class_counts(words: Column) -> Column:
     return let(F.concat_ws("", words), lambda letters: peeled(letters, CHARACTER_CLASSES))
 
 
-def _normalised(counts: Column) -> Column:
-    return let(total(counts), lambda whole: F.transform(counts, lambda count: F.try_divide(count, whole)))
+def _normalised(counts: Column, kind: str = "bigint") -> Column:
+    return let(total(counts, kind), lambda whole: F.transform(counts, lambda count: F.try_divide(count, whole)))
 
 
 def _root(divergence: Column) -> Column:

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from streetgauge.llm import quality, queries
 from streetgauge.llm.inputs import load
-from tests.llm.support import by_id, documents, random_words, with_clashing_columns, words_in
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.llm.support import DOCUMENTS, by_id, documents, random_words, with_clashing_columns, words_in
+from tests.support import assert_same_rows, plan_of, rows_of, table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -78,9 +79,26 @@ def test_the_divergence_is_the_gain_in_entropy_from_mixing(spark):
 
 
 def test_without_references_only_the_counts_judge(prose):
-    assert quality.fit_references(documents([])) == quality.fit_references(documents([None, *[" " * 300] * 9])) == {}
-    assert by_id(quality.score_quality(documents([prose.upper(), "short"]), {}), "kept") == [True, False]
-    assert rows_of(quality.score_quality(documents([]), {})) == []
+    none = quality.fit_references(documents([]))
+    assert rows_of(none) == rows_of(quality.fit_references(documents([None, *[" " * 300] * 9]))) == []
+    assert by_id(quality.score_quality(documents([prose.upper(), "short"]), none), "kept") == [True, False]
+    assert rows_of(quality.score_quality(documents([]), none)) == []
+
+
+def test_every_one_of_very_many_languages_is_judged_by_its_own_words():
+    # Languages made up for this test. Each has eight common words, which its last document lacks.
+    rng, rows = random.Random(0), []
+    for number in range(quality.MAJOR_LANGUAGES + 20):
+        common = ["".join(rng.choices(ascii_lowercase, k=5)) for _ in range(8)]
+        for is_good in [True] * 5 + [False]:
+            rare = ["".join(rng.choices(ascii_lowercase, k=6)) for _ in range(120)]
+            words = [common[i // 2 % 8] if is_good and i % 2 else word for i, word in enumerate(rare)]
+            rows.append((len(rows), " ".join(words), f"l{number}", "web", None))
+    docs = with_clashing_columns(table(DOCUMENTS, rows)).withColumns({"reference": F.lit(1), "language": F.lit(2)})
+    references = quality.fit_references(docs)
+    assert references.count() == quality.MAJOR_LANGUAGES + 20
+    assert by_id(quality.score_quality(docs, references), "kept") == [i % 6 < 5 for i in range(len(rows))]
+    assert_same_rows(quality.keep_good(docs, references), rows_of(docs.where("doc_id % 6 < 5")))
 
 
 def test_the_query_counts_exactly_and_agrees_with_labels_that_it_never_saw(spark, tables):
