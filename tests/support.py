@@ -27,10 +27,10 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table in the folder."""
+def duck(folder: str, names: Iterable[str] = tuple(SCHEMAS)) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view of each of these tables of the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in names:
         connection.read_parquet(location(folder, name)).create_view(name)
     return connection
 
