@@ -6,24 +6,29 @@ largest are constants of the plan, so their documents are scored in one scan wit
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetgauge.functions.values import once
-from streetgauge.llm.text import WORD, constant, let, or_empty, total, words_of
-from streetgauge.sources.scratch import written
+from streetgauge.llm.text import WORD, constant, let, or_empty, staged, total, words_of
+from streetgauge.sources.scratch import scratch_tables, written
 
 # Small and caseless letters, capitals, digits and the punctuation of prose. Other symbols and the breaks
 # between words are two more classes.
 CHARACTER_CLASSES = (r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:'\"()\\p{Pd}\\p{Pi}\\p{Pf}。、，")
 COMMON_WORDS = 16
 MAJOR_LANGUAGES = 512
+_N_CLASSES = len(CHARACTER_CLASSES) + 2
 _LONGEST_COMMON_WORD = 5
 _REPEAT_WINDOW = 5
+_SCORES = (
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    "class_distance", "word_distance", "base_failed", "kept",
+)
 _REFERENCE = "struct<classes: array<double>, words: array<string>, shares: array<double>>"
 
 
@@ -54,32 +59,15 @@ def fit_references(docs: DataFrame, limits: Limits = Limits(), min_documents: in
     long_enough = docs.where(F.length("text") >= limits.min_characters_compared)
     texts = long_enough.select(or_empty(F.col("lang")).alias("lang"), "text")
 
-    counts = texts.select("lang", once(let(words_of(F.col("text")), _class_counts)).alias("counts"))
-    shares = counts.select("lang", once(_normalised(F.col("counts"))).alias("shares"))
+    # One scan tallies shares and words: a value's place says which class it is of, and all words have the last.
     # Rounding leaves an exact median at most 1,001 values to count.
-    medians = [F.median(F.rint(F.col("shares")[i] * 1000)) for i in range(len(CHARACTER_CLASSES) + 2)]
-    n_documents = F.count(F.col("shares")[0]).alias("n_documents")
-    typical = shares.groupBy("lang").agg(n_documents, F.array(*medians).alias("medians"))
-    typical = typical.where((F.col("n_documents") >= min_documents) & (F.array_max("medians") > 0))
-
-    words = texts.select("lang", F.explode(words_of(F.lower("text"))).alias("word"))
-    short = F.when(F.length("word") <= _LONGEST_COMMON_WORD, F.col("word")).alias("word")
-    by_word = words.groupBy("lang", short).count()
-    # A null word stands for all words together, and so ranks first.
-    listed = F.array_compact(F.array(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+$"), F.col("word"))))
-    by_word = by_word.withColumn("word", F.explode(F.array_append(listed, F.lit(None).cast("string"))))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    ranked = by_word.groupBy("lang", "word").agg(F.sum("count").alias("n")).withColumn("rank", rank)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top")
-    top = ranked.where(F.col("rank") <= COMMON_WORDS + 1).groupBy("lang").agg(in_order)
-
-    everything, common = F.col("top")[0]["n"], F.slice("top", 2, COMMON_WORDS)
-    reference = F.struct(
-        _normalised(F.col("medians"), "double").alias("classes"),
-        common["word"].alias("words"),
-        _normalised(F.array_append(common["n"], everything - total(common["n"]))).alias("shares"),
-    )
-    return written(typical.join(top, "lang").select("lang", "n_documents", reference.alias("reference")))
+    shares = F.transform(_normalised(F.col("classes")), lambda share: F.rint(share * 1000).cast("int").cast("string"))
+    counted = staged(_with_classes(texts), "shares", shares)
+    values = counted.select("lang", F.posexplode(F.concat("shares", "words")).alias("place", "value"))
+    place, short = F.least("place", F.lit(_N_CLASSES)), F.when(_is_short(F.col("value")), F.col("value"))
+    with scratch_tables(docs.sparkSession) as write:
+        tallies = write(values.groupBy("lang", place.alias("place"), short.alias("value")).count())
+        return written(_references(tallies, min_documents))
 
 
 def score_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -93,18 +81,13 @@ def score_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
 
     A null text has no words and fails. Each row is scored by itself, repeated or not; no rows give no rows.
     """
-    parts = []
-    for rows, verdict in _with_verdicts(docs, references, limits):
-        added = rows.select(verdict).schema[0].dataType.names
-        clashing = [docs[f"`{name}`"] for name in docs.columns if name.lower() in added]
-        parts.append(rows.select(docs["*"], F.inline(F.array(verdict))).drop(*clashing))
-    return reduce(DataFrame.union, parts)
+    own = docs.drop(*_SCORES)
+    return _judged(own, references, limits).select(*_aliases(own), *_SCORES).toDF(*own.columns, *_SCORES)
 
 
 def keep_good(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The rows that :func:`score_quality` keeps, unchanged."""
-    parts = _with_verdicts(docs, references, limits, only="kept")
-    return reduce(DataFrame.union, (rows.where(kept).select(docs["*"]) for rows, kept in parts))
+    return _judged(docs, references, limits).where("kept").select(*_aliases(docs)).toDF(*docs.columns)
 
 
 def jensen_shannon(these: Column, those: Column) -> Column:
@@ -116,25 +99,71 @@ def jensen_shannon(these: Column, those: Column) -> Column:
     return total(F.zip_with(these, those, lambda p, q: (part(p, q) + part(q, p)) / 2), "double")
 
 
-def _with_verdicts(
-    docs: DataFrame, references: DataFrame, limits: Limits, only: str | None = None
-) -> Iterator[tuple[DataFrame, Column]]:
-    """The documents in one part or two, each with the expression that judges it. No large language is joined."""
-    lang = or_empty(docs["lang"])
+def _references(tallies: DataFrame, min_documents: int) -> DataFrame:
+    shares = [F.when(F.col("place") == place, F.col("value").try_cast("int")) for place in range(_N_CLASSES)]
+    medians = [F.percentile(share, 0.5, F.col("count")) for share in shares]
+    n_documents = F.sum(F.when(shares[0].isNotNull(), F.col("count"))).alias("n_documents")
+    by_class = tallies.where(F.col("place") < _N_CLASSES)
+    typical = by_class.groupBy("lang").agg(n_documents, F.array(*medians).alias("medians"))
+    typical = typical.where((F.col("n_documents") >= min_documents) & (F.array_max("medians") > 0))
+
+    # Case is folded after counting, once per spelling. A null word stands for all words together, and so ranks first.
+    word, by_word = F.lower("value"), tallies.where(F.col("place") == _N_CLASSES)
+    listed = F.array_compact(F.array(F.when(_is_short(word) & word.rlike(r"^[\p{L}\p{M}]+$"), word)))
+    by_word = by_word.withColumn("word", F.explode(F.array_append(listed, F.lit(None).cast("string"))))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    ranked = by_word.groupBy("lang", "word").agg(F.sum("count").alias("n")).withColumn("rank", rank)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top")
+    top = ranked.where(F.col("rank") <= COMMON_WORDS + 1).groupBy("lang").agg(in_order)
+
+    everything, common = F.col("top")[0]["n"], F.slice("top", 2, COMMON_WORDS)
+    reference = F.struct(
+        _normalised(F.col("medians"), "double").alias("classes"),
+        common["word"].alias("words"),
+        _normalised(F.array_append(common["n"], everything - total(common["n"]))).alias("shares"),
+    )
+    return typical.join(top, "lang").select("lang", "n_documents", reference.alias("reference"))
+
+
+def _aliases(docs: DataFrame) -> list[str]:
+    """Names for the documents' own columns that clash with none of those used here."""
+    return [f"own_{number}" for number in range(len(docs.columns))]
+
+
+def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
+    """Each document's columns, under their :func:`_aliases`, beside its scores."""
+    texts = docs.select("*", or_empty(F.col("lang")), or_empty(F.col("text"))).toDF(*_aliases(docs), "lang", "text")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    dup_lines = let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each)))
+    counted = _with_repeat_words(_with_classes(texts.withColumn("n_dup_lines", dup_lines.cast("long"))))
+
+    n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (n_words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * n_words)
+    by_class, by_word = (F.coalesce(name, F.lit(0.0)) for name in ("class_distance", "word_distance"))
+    diverges = (by_class > limits.max_class_distance) | (by_word > limits.max_word_distance)
+    diverges |= F.least(by_class, by_word) > limits.max_both_distances
+    verdicts = {"base_failed": failed, "kept": ~failed & ~diverges}
+    return _with_distances(counted, references, limits).withColumns(verdicts)
+
+
+def _with_distances(counted: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
+    """Add ``class_distance`` and ``word_distance``. No large language is joined."""
     largest = references.orderBy(F.desc("n_documents"), "lang").limit(MAJOR_LANGUAGES + 1).collect()
     major = {row.lang: row.reference.asDict() for row in largest[:MAJOR_LANGUAGES]}
+
+    def measured(rows: DataFrame, joined: Column | None = None) -> DataFrame:
+        return rows.select(*counted.columns, F.inline(F.array(_distances(major, joined, limits))))
+
     if len(largest) <= MAJOR_LANGUAGES:
-        yield docs, _verdict(major, None, limits, only)
-        return
-    minor, is_major = references.select(F.col("lang").alias("language"), "reference"), lang.isin(list(major))
-    joined = docs.where(~is_major).join(minor, lang == minor["language"], "left")
-    yield docs.where(is_major), _verdict(major, None, limits, only)
-    yield joined, _verdict(major, minor["reference"], limits, only)
+        return measured(counted)
+    is_major = F.col("lang").isin(list(major))
+    minor = counted.where(~is_major).join(references.select("lang", "reference"), "lang", "left")
+    return measured(counted.where(is_major)).union(measured(minor, F.col("reference")))
 
 
-def _verdict(major: Mapping[str, dict], joined: Column | None, limits: Limits, only: str | None) -> Column:
-    text, known = or_empty(F.col("text")), constant(major, f"map<string, {_REFERENCE}>")
-    stated = known[or_empty(F.col("lang"))] if joined is None else joined
+def _distances(major: Mapping[str, dict], joined: Column | None, limits: Limits) -> Column:
+    known, classes, n_words = constant(major, f"map<string, {_REFERENCE}>"), F.col("classes"), F.col("n_words")
+    stated = known[F.col("lang")] if joined is None else joined
     vocabulary = sorted({word for reference in major.values() for word in reference["words"]})
 
     def is_common(word: Column) -> Column:
@@ -148,45 +177,43 @@ def _verdict(major: Mapping[str, dict], joined: Column | None, limits: Limits, o
 
         return let(F.when(stated.isNotNull(), let(stated, distance)), chosen)
 
-    def measured(words: Column, classes: Column) -> Column:
-        n_words = F.size(words).cast("long")
-        common = F.filter(words_of(F.lower(text)), is_common)
-        by_class = let(_normalised(classes), lambda own: nearest(lambda to: _root(jensen_shannon(own, to["classes"]))))
-        by_word = let(common, lambda own: nearest(lambda to: _word_distance(own, n_words, to)))
-        has_words = (n_words >= max(limits.min_words_compared, 1)) & stated.isNotNull()
-        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        return F.struct(
-            n_words.alias("n_words"),
-            (total(classes) - n_words).alias("word_chars"),
-            (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
-            let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))).cast("long").alias("n_dup_lines"),
-            _repeat_words(words).alias("n_repeat_words"),
-            F.when(total(classes) >= limits.min_characters_compared, by_class).alias("class_distance"),
-            F.when(has_words, by_word).alias("word_distance"),
-        )
-
-    def judged(row: Column) -> Column:
-        failed = (row.n_words < limits.min_words) | (100 * row.n_repeat_words > limits.max_repeat_percent * row.n_words)
-        by_class, by_word = F.coalesce(row.class_distance, F.lit(0.0)), F.coalesce(row.word_distance, F.lit(0.0))
-        diverges = (by_class > limits.max_class_distance) | (by_word > limits.max_word_distance)
-        diverges |= F.least(by_class, by_word) > limits.max_both_distances
-        whole = row.withField("base_failed", failed).withField("kept", ~failed & ~diverges)
-        return whole[only] if only else whole
+    short = F.transform(F.filter("words", lambda word: _is_short(word)), lambda word: F.lower(word))
+    by_word = let(F.filter(short, is_common), lambda own: nearest(lambda to: _word_distance(own, n_words, to)))
+    by_class = let(_normalised(classes), lambda own: nearest(lambda to: _root(jensen_shannon(own, to["classes"]))))
+    return F.struct(
+        F.when(total(classes) >= limits.min_characters_compared, by_class).alias("class_distance"),
+        F.when((n_words >= max(limits.min_words_compared, 1)) & stated.isNotNull(), by_word).alias("word_distance"),
+    )
 
-    measures = let(words_of(text), lambda words: let(_class_counts(words), lambda classes: measured(words, classes)))
-    return let(measures, judged)
 
+def _with_classes(texts: DataFrame) -> DataFrame:
+    """Add the ``words``, ``n_words``, ``word_chars``, ``n_symbols`` and the counts of the character ``classes``.
 
-def _class_counts(words: Column) -> Column:
-    """Take one class after another out of the text, so that only the first pass has much to read."""
+    One class after another is taken out of the text, so that only the first pass has much to read.
+    """
 
-    def peeled(rest: Column, classes: Sequence[str]) -> Column:
+    def peeled(rest: Column, length: Column, classes: Sequence[str]) -> Column:
         if not classes:
-            return F.array(F.length(rest), F.size(words))
-        without = F.regexp_replace(rest, f"[{classes[0]}]+", "")
-        return let(without, lambda left: F.array_prepend(peeled(left, classes[1:]), F.length(rest) - F.length(left)))
+            return F.array(length, F.size("words"))
+        return let(
+            F.regexp_replace(rest, f"[{classes[0]}]+", ""),
+            lambda left: F.array_prepend(peeled(left, F.length(left), classes[1:]), length - F.length(left)),
+        )
+
+    rows, letters = staged(texts, "words", words_of(F.col("text"))), F.concat_ws("", "words")
+    # Letters that are listed one by one are matched by a table lookup, several times faster than ranges and categories.
+    unusual = F.regexp_replace(letters, f"[{ascii_lowercase}]+", "")
+    rows, rest = staged(rows.withColumn("word_chars", F.length(letters).cast("long")), "rest", unusual), F.col("rest")
+    counts = {
+        "n_words": F.size("words").cast("long"),
+        "n_symbols": (F.length(rest) - F.length(F.regexp_replace(rest, "[#*$%&|<>]+", ""))).cast("long"),
+        "classes": peeled(rest, F.col("word_chars"), CHARACTER_CLASSES),
+    }
+    return rows.withColumns(counts)
 
-    return let(F.concat_ws("", words), lambda letters: peeled(letters, CHARACTER_CLASSES))
+
+def _is_short(word: Column) -> Column:
+    return F.length(word) <= _LONGEST_COMMON_WORD
 
 
 def _normalised(counts: Column, kind: str = "bigint") -> Column:
@@ -205,22 +232,34 @@ def _word_distance(common: Column, n_words: Column, reference: Column) -> Column
     return _root(jensen_shannon(let(histogram, _normalised), reference["shares"]) - by_chance)
 
 
-def _repeat_words(words: Column) -> Column:
-    """Sort the windows by their 64-bit hash, find the equal neighbours, and measure what those cover."""
+def _with_repeat_words(rows: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: sort the windows by their 64-bit hash, and measure what the equal neighbours cover.
+
+    Sorting structs is slow. So half of each hash is first packed with the window's start into one number, and
+    only the windows that have a twin by that half are sorted again by the whole.
+    """
+    words, hashes = F.col("words"), F.col("hashes")
+
+    def twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            return key(own).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
 
-    def recurring(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, i - 1)["hash"], F.get(ordered, i + 1)["hash"])
+    def window_hash(first: Column, start: Column) -> Column:
+        return F.xxhash64(first, *(F.get(words, start + offset) for offset in range(1, _REPEAT_WINDOW)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def unpacked(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(hashes[start].alias("hash"), start.alias("start"))
 
     def coverage(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(_REPEAT_WINDOW))))
 
-    def covered(hashes: Column) -> Column:
-        ordered = F.sort_array(F.transform(hashes, lambda own, i: F.struct(own.alias("hash"), i.alias("start"))))
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(let(ordered, recurring), coverage))
-
-    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda i: F.xxhash64(*(words[i + offset] for offset in range(_REPEAT_WINDOW))))
-    return F.coalesce(F.when(F.size(words) > _REPEAT_WINDOW, let(hashes, covered)), F.lit(0))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
+    rows = staged(rows, "hashes", F.transform(firsts, window_hash))
+    packed = F.sort_array(F.transform(hashes, lambda own, start: F.shiftleft(own, 32).bitwiseOR(start)))
+    rows = staged(rows, "packed", F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), packed))
+    likely = F.sort_array(F.transform(twins(F.col("packed"), lambda number: F.shiftright(number, 32)), unpacked))
+    starts = F.sort_array(let(likely, lambda ordered: twins(ordered, lambda window: window["hash"])["start"]))
+    return staged(rows, "n_repeat_words", F.coalesce(let(starts, coverage), F.lit(0)))

@@ -3,9 +3,11 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streetgauge.functions.values import once
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -14,6 +16,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def staged(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row. Unlike in :func:`let`, Spark compiles it instead of interpreting."""
+    return rows.withColumn(name, value).withColumn(name, once(F.col(name)))
+
+
 def constant(value: object, schema: str) -> Column:
     """A nested Python value as one literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), schema)

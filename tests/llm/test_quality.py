@@ -49,6 +49,25 @@ def test_counts_of_odd_and_very_long_texts(references):
     assert len(scored.columns) == len(set(scored.columns))
 
 
+def test_windows_that_share_half_of_their_hash_are_not_repeats(references):
+    # Among so many different windows, about twenty pairs agree in 32 bits.
+    text = " ".join([*"abcde", *map(str, range(400_000)), *"abcde"])
+    assert by_id(quality.score_quality(documents([text]), references), "n_repeat_words") == [10]
+
+
+def test_a_reference_holds_median_shares_and_counts_words_in_any_case():
+    texts = ["The cat THE 1234 " * 20] * 3 + ["the elephant " * 20] * 2
+    [(lang, n_documents, reference)] = quality.fit_references(documents(texts)).collect()
+    assert (lang, n_documents, reference.words) == ("en", 5, ["the", "cat"])
+    assert reference.shares == pytest.approx([160 / 320, 60 / 320, 100 / 320])
+    assert reference.classes == pytest.approx(np.divide([5, 4, 4, 0, 0, 4], 17), abs=0.001)
+
+
+def test_other_columns_pass_through_when_the_text_is_dropped(references):
+    scored = quality.score_quality(documents(["a b"], None), references).drop("text")
+    assert rows_of(scored) == [(0, None, "web", 3, 2, 2, 0, 0, 0, None, None, True, False)]
+
+
 def test_junk_fails_by_divergence_alone(references, prose):
     # Deliberately corrupted texts, made up for this test.
     words = words_in(prose)
