@@ -24,6 +24,8 @@ COMMON_WORDS = 16
 MAJOR_LANGUAGES = 512
 _N_CLASSES = len(CHARACTER_CLASSES) + 2
 _LONGEST_COMMON_WORD = 5
+# Common words that make up less of a language say nothing about a text. So it is in scripts without spaces.
+_MIN_COMMON_SHARE = 0.05
 _REPEAT_WINDOW = 5
 _SCORES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -77,7 +79,8 @@ def score_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     earlier one) and ``n_repeat_words`` (words within five that recur in the text). Too few words or too many
     repeats make ``base_failed``. ``class_distance`` and ``word_distance`` are null for a text too short to
     compare. Labels can be wrong, so a text that is far from its stated language but near one of the
-    ``MAJOR_LANGUAGES`` largest is measured against that. In a language without a reference, only classes count.
+    ``MAJOR_LANGUAGES`` largest is measured against that, provided that it holds that language's common words. In a
+    language without a reference, only classes count, against the nearest of those largest.
 
     A null text has no words and fails. Each row is scored by itself, repeated or not; no rows give no rows.
     """
@@ -169,21 +172,48 @@ def _distances(major: Mapping[str, dict], joined: Column | None, limits: Limits)
     def is_common(word: Column) -> Column:
         return word.isin(vocabulary) | (False if joined is None else F.array_contains(joined["words"], word))
 
-    def nearest(distance: Callable[[Column], Column]) -> Column:
+    def stand_ins(common: Column) -> Column:
+        return F.filter(F.map_values(known), lambda reference: _holds_common_words(common, n_words, reference))
+
+    def nearest(common: Column, distance: Callable[[Column], Column]) -> Column:
+        def least(references: Column) -> Column:
+            return F.array_min(F.transform(references, lambda reference: distance(reference)))
+
         def chosen(own: Column) -> Column:
-            least = F.array_min(F.transform(F.map_values(known), lambda reference: distance(reference)))
-            other = let(least, lambda at: F.when((at <= limits.max_both_distances) | own.isNull(), at).otherwise(own))
+            other = let(least(stand_ins(common)), lambda at: F.when(at <= limits.max_both_distances, at).otherwise(own))
             return F.when(own <= limits.max_both_distances, own).otherwise(other)
 
-        return let(F.when(stated.isNotNull(), let(stated, distance)), chosen)
+        return F.when(stated.isNull(), least(F.map_values(known))).otherwise(let(let(stated, distance), chosen))
+
+    def measured(common: Column) -> Column:
+        def by_class(own: Column) -> Column:
+            return nearest(common, lambda to: _root(jensen_shannon(own, to["classes"])))
+
+        has_characters = total(classes) >= limits.min_characters_compared
+        has_words = (n_words >= max(limits.min_words_compared, 1)) & stated.isNotNull()
+        return F.struct(
+            F.when(has_characters, let(_normalised(classes), by_class)).alias("class_distance"),
+            F.when(has_words, nearest(common, lambda to: _word_distance(common, n_words, to))).alias("word_distance"),
+        )
 
     short = F.transform(F.filter("words", lambda word: _is_short(word)), lambda word: F.lower(word))
-    by_word = let(F.filter(short, is_common), lambda own: nearest(lambda to: _word_distance(own, n_words, to)))
-    by_class = let(_normalised(classes), lambda own: nearest(lambda to: _root(jensen_shannon(own, to["classes"]))))
-    return F.struct(
-        F.when(total(classes) >= limits.min_characters_compared, by_class).alias("class_distance"),
-        F.when((n_words >= max(limits.min_words_compared, 1)) & stated.isNotNull(), by_word).alias("word_distance"),
-    )
+    return let(F.filter(short, is_common), measured)
+
+
+def _common_share(reference: Column) -> Column:
+    """How much of a language's words are its common ones."""
+    return 1 - F.element_at(reference["shares"], -1)
+
+
+def _holds_common_words(common: Column, n_words: Column, reference: Column) -> Column:
+    """Whether a text has several of a language's common words, and together at least half as often as is usual.
+
+    A small distance does not show that: every text lies near a reference that has hardly any common words.
+    """
+    words, usual = reference["words"], _common_share(reference)
+    has_several = F.size(F.array_intersect(common, words)) >= COMMON_WORDS // 4
+    held = F.size(F.filter(common, lambda word: F.array_contains(words, word)))
+    return (usual >= _MIN_COMMON_SHARE) & has_several & (2 * held >= usual * n_words)
 
 
 def _with_classes(texts: DataFrame) -> DataFrame:

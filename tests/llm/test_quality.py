@@ -24,6 +24,12 @@ def brute_force(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def unspaced(rng, n_lines, *extra):
+    """Random ideographs, made up to stand for a language that is written without spaces."""
+    lines = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(30)) + "。" for _ in range(n_lines)]
+    return "\n".join([*lines, *extra])
+
+
 @pytest.fixture(scope="module")
 def references(spark, tables):
     return quality.fit_references(load(spark, tables, "documents"))
@@ -83,6 +89,21 @@ def test_a_wrong_or_missing_language_does_not_fail_good_prose(references, prose,
     assert by_id(quality.score_quality(documents([prose], lang), references), "kept") == [True]
 
 
+def test_languages_without_spaces_change_no_other_verdict(spark, tables):
+    rng, added = random.Random(0), []
+    for lang, n_lines, extra in [("zh", 60, []), ("ja", 500, ["the", "of", "and", "to"]), ("yue", 10, ["the"])]:
+        added += [(-2 - len(added) - i, unspaced(rng, n_lines, *extra), lang, "web", None) for i in range(5)]
+    # Junk made up for this test. Its words are so long that its classes are those of a text without spaces.
+    glued = " ".join("".join(rng.choices(ascii_lowercase, k=60)) + "." for _ in range(60))
+    docs = load(spark, tables, "documents").union(table(DOCUMENTS, [(-1, glued, "en", "web", None)]))
+    before, after = (
+        rows_of(quality.score_quality(corpus, quality.fit_references(corpus)), "doc_id", "kept")
+        for corpus in (docs, docs.union(table(DOCUMENTS, added)))
+    )
+    assert (-1, False) in before
+    assert_same_rows(after, [*before, *((doc_id, True) for doc_id, *_ in added)])
+
+
 def test_a_short_text_is_not_compared(references):
     scored = quality.score_quality(documents(["CALL 1 2 3 4 5 6 7 8 NOW!"]), references)
     assert rows_of(scored, "class_distance", "word_distance", "kept") == [(None, None, True)]
