@@ -46,6 +46,10 @@ class Limits:
     max_word_distance: float = 0.45
     # A table of figures moves only the classes, and a quoted language only the words. Junk moves both.
     max_both_distances: float = 0.17
+    # A text without any common word lies only as far from its language as those words are frequent: 0.33 if they
+    # are a fifth of it. So the word distance is also limited to a part of that, where enough of them are expected.
+    max_relative_word_distance: float = 0.85
+    min_common_words_expected: int = 9
 
 
 def fit_references(docs: DataFrame, limits: Limits = Limits(), min_documents: int = 5) -> DataFrame:
@@ -80,7 +84,8 @@ def score_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limit
     repeats make ``base_failed``. ``class_distance`` and ``word_distance`` are null for a text too short to
     compare. Labels can be wrong, so a text that is far from its stated language but near one of the
     ``MAJOR_LANGUAGES`` largest is measured against that, provided that it holds that language's common words. In a
-    language without a reference, only classes count, against the nearest of those largest.
+    language without a reference, only classes count, against the nearest of those largest. A text fails if its
+    words lie nearly as far from its language as if it had no common word, unless the language has hardly any.
 
     A null text has no words and fails. Each row is scored by itself, repeated or not; no rows give no rows.
     """
@@ -143,14 +148,14 @@ def _judged(docs: DataFrame, references: DataFrame, limits: Limits) -> DataFrame
     n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * n_words)
     by_class, by_word = (F.coalesce(name, F.lit(0.0)) for name in ("class_distance", "word_distance"))
-    diverges = (by_class > limits.max_class_distance) | (by_word > limits.max_word_distance)
+    diverges = (by_class > limits.max_class_distance) | F.col("words_too_far")
     diverges |= F.least(by_class, by_word) > limits.max_both_distances
     verdicts = {"base_failed": failed, "kept": ~failed & ~diverges}
     return _with_distances(counted, references, limits).withColumns(verdicts)
 
 
 def _with_distances(counted: DataFrame, references: DataFrame, limits: Limits) -> DataFrame:
-    """Add ``class_distance`` and ``word_distance``. No large language is joined."""
+    """Add ``class_distance``, ``word_distance`` and ``words_too_far``. No large language is joined."""
     largest = references.orderBy(F.desc("n_documents"), "lang").limit(MAJOR_LANGUAGES + 1).collect()
     major = {row.lang: row.reference.asDict() for row in largest[:MAJOR_LANGUAGES]}
 
@@ -175,9 +180,12 @@ def _distances(major: Mapping[str, dict], joined: Column | None, limits: Limits)
     def stand_ins(common: Column) -> Column:
         return F.filter(F.map_values(known), lambda reference: _holds_common_words(common, n_words, reference))
 
-    def nearest(common: Column, distance: Callable[[Column], Column]) -> Column:
+    def by_class(common: Column, shares: Column) -> Column:
+        def distance(reference: Column) -> Column:
+            return _root(jensen_shannon(shares, reference["classes"]))
+
         def least(references: Column) -> Column:
-            return F.array_min(F.transform(references, lambda reference: distance(reference)))
+            return F.array_min(F.transform(references, distance))
 
         def chosen(own: Column) -> Column:
             other = let(least(stand_ins(common)), lambda at: F.when(at <= limits.max_both_distances, at).otherwise(own))
@@ -185,15 +193,28 @@ def _distances(major: Mapping[str, dict], joined: Column | None, limits: Limits)
 
         return F.when(stated.isNull(), least(F.map_values(known))).otherwise(let(let(stated, distance), chosen))
 
-    def measured(common: Column) -> Column:
-        def by_class(own: Column) -> Column:
-            return nearest(common, lambda to: _root(jensen_shannon(own, to["classes"])))
+    def by_word(common: Column) -> Column:
+        def fit(reference: Column) -> Column:
+            return _word_fit(common, n_words, reference, limits)
+
+        def chosen(own: Column) -> Column:
+            others = F.filter(F.transform(stand_ins(common), fit), lambda other: ~other["too_far"])
+            is_near = ~own["too_far"] & (own["distance"] <= limits.max_both_distances)
+            return F.when(is_near, own).otherwise(F.array_min(F.array_append(others, own)))
+
+        return let(let(stated, fit), chosen)
 
+    def measured(common: Column) -> Column:
         has_characters = total(classes) >= limits.min_characters_compared
         has_words = (n_words >= max(limits.min_words_compared, 1)) & stated.isNotNull()
-        return F.struct(
-            F.when(has_characters, let(_normalised(classes), by_class)).alias("class_distance"),
-            F.when(has_words, nearest(common, lambda to: _word_distance(common, n_words, to))).alias("word_distance"),
+        class_distance = F.when(has_characters, let(_normalised(classes), lambda shares: by_class(common, shares)))
+        return let(
+            F.when(has_words, by_word(common)),
+            lambda fit: F.struct(
+                class_distance.alias("class_distance"),
+                fit["distance"].alias("word_distance"),
+                fit["too_far"].eqNullSafe(True).alias("words_too_far"),
+            ),
         )
 
     short = F.transform(F.filter("words", lambda word: _is_short(word)), lambda word: F.lower(word))
@@ -254,9 +275,20 @@ def _root(divergence: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _word_distance(common: Column, n_words: Column, reference: Column) -> Column:
+def _word_fit(common: Column, n_words: Column, reference: Column, limits: Limits) -> Column:
+    """Whether a text's words are ``too_far`` from a reference, and their ``distance``. The better fit sorts first."""
+    words, usual = reference["words"], _common_share(reference)
+    counts = F.transform(words, lambda word: F.size(common) - F.size(F.array_remove(common, word)))
+    without_any = _word_distance(F.array_repeat(F.lit(0), F.size(words)), n_words, reference)
+    lack_shows = (usual >= _MIN_COMMON_SHARE) & (usual * n_words >= limits.min_common_words_expected)
+    relative = F.when(lack_shows, limits.max_relative_word_distance * without_any)
+    limit = F.least(F.lit(limits.max_word_distance), relative)
+    distance = _word_distance(counts, n_words, reference)
+    return let(distance, lambda at: F.struct((at > limit).alias("too_far"), at.alias("distance")))
+
+
+def _word_distance(counts: Column, n_words: Column, reference: Column) -> Column:
     """The distance that remains after taking off what chance gives a sample of so few words."""
-    counts = F.transform(reference["words"], lambda word: F.size(common) - F.size(F.array_remove(common, word)))
     histogram = let(counts.cast("array<long>"), lambda listed: F.array_append(listed, n_words - total(listed)))
     by_chance = F.size(reference["words"]) / (8 * math.log(2) * n_words)
     return _root(jensen_shannon(let(histogram, _normalised), reference["shares"]) - by_chance)

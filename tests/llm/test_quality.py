@@ -84,6 +84,23 @@ def test_junk_fails_by_divergence_alone(references, prose):
     assert rows_of(quality.keep_good(docs, references)) == rows_of(docs.where("doc_id = 0"))
 
 
+def test_texts_that_lack_common_words_fail_in_every_language_of_the_corpus(spark, tables, references):
+    # Gibberish, keyword lists and deliberately corrupted prose, made up for this test.
+    good = load(spark, tables, "documents").join(load(spark, tables, "labels").where("quality = 1"), "doc_id")
+    samples = dict(sorted(rows_of(good.where("n_chars > 3000"), "lang", "text")))
+    rng, junk = random.Random(0), []
+    for lang, _, reference in references.orderBy("lang").collect():
+        stripped = [word for word in words_in(samples[lang]) if word.lower() not in reference.words]
+        keywords = sorted({word.lower() for word in stripped if word.isalpha()})
+        junk.append((rng.sample(stripped, len(stripped)), lang))
+        for count in (50, 200, 1000):
+            junk.append((["".join(rng.choices(ascii_lowercase, k=rng.randint(3, 9))) for _ in range(count)], lang))
+            junk.append((rng.choices(keywords, k=count), lang))
+        junk.append((rng.choices(keywords, k=1000) + reference.words[:5], lang))
+    docs = table(DOCUMENTS, [(i, " ".join(words), lang, "web", None) for i, (words, lang) in enumerate(junk)])
+    assert rows_of(quality.score_quality(docs, references), "base_failed", "kept") == [(False, False)] * 32
+
+
 @pytest.mark.parametrize("lang", ["es", "unheard-of", None])
 def test_a_wrong_or_missing_language_does_not_fail_good_prose(references, prose, lang):
     assert by_id(quality.score_quality(documents([prose], lang), references), "kept") == [True]
