@@ -12,7 +12,7 @@ topological order: a message's independent calls, their results, then the calls
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streetgauge.llm.json_schema import Schema, conforms, has_type
@@ -36,7 +36,8 @@ def format_conversations(turns: DataFrame, tools: Mapping[str, Schema], part_tur
     first result of an id are the ones linked.
 
     So that no row grows without bound, a conversation is continued in another row, with its own ``first_turn``,
-    every ``part_turns`` turn numbers. If far more rows share those numbers, each turn is cut into ``piece``s.
+    every ``part_turns`` turn numbers. If far more distinct rows share those numbers, it is continued sooner, and a
+    turn that alone has more than ``part_turns`` of them is cut into ``piece``s. The turns around it stay together.
 
     Equal rows count once. Rows with the same turn are ordered as in ``ROLES`` and then by a hash of their text; a
     null turn comes first, a null text is empty, and a null ``conv_id`` is one conversation. Other columns are
@@ -72,18 +73,38 @@ def _placed(turns: DataFrame, part_turns: int) -> DataFrame:
     first_turn = F.coalesce(F.try_subtract(turn, F.pmod(turn, F.lit(part_turns))), F.lit(0))
     stretch = F.struct("conv_id", first_turn.alias("first_turn")).alias("stretch")
     rows = turns.select(stretch, turn, F.col("role").cast("string"), or_empty(F.col("text")).alias("text"))
-    crowded = written(rows.groupBy("stretch").count().where(F.col("count") > _ROWS_PER_TURN * part_turns))
+    rows = rows.withColumn("tie", F.xxhash64(F.col("role").isNull(), "role", "text"))
+    # As a member of a struct, a null turn matches itself in a join.
+    rows = rows.withColumn("spot", F.struct("stretch", "turn"))
 
-    tie = F.xxhash64(F.col("role").isNull(), "role", "text")
     place = F.struct(
         F.col("stretch.conv_id"),
-        F.when(F.col("count").isNull(), F.col("stretch.first_turn")).otherwise(turn).alias("first_turn"),
-        F.coalesce(lot(F.ceil(F.col("count") / part_turns), tie), F.lit(0)).alias("piece"),
+        F.when(F.col("pieces").isNull(), F.col("stretch.first_turn")).otherwise(F.col("start")).alias("first_turn"),
+        F.coalesce(lot(F.col("pieces"), F.col("tie")), F.lit(0)).alias("piece"),
         "turn",
         F.array_position(F.lit(list(ROLES)), or_empty(F.col("role"))).alias("rank"),
-        tie.alias("tie"),
+        "tie",
     )
-    return rows.join(crowded, "stretch", "left").select(place.alias("place"), "role", "text")
+    return rows.join(_cuts(rows, part_turns), "spot", "left").select(place.alias("place"), "role", "text")
+
+
+def _cuts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """For each turn of a crowded stretch, the turn at the ``start`` of its row and the number of its ``pieces``."""
+    most, size = _ROWS_PER_TURN * part_turns, F.col("size")
+    # A plain count is cheap, and leaves few stretches whose distinct rows must be counted.
+    large = written(rows.groupBy("stretch").count().where(F.col("count") > most))
+    sizes = rows.join(large, "stretch", "left_semi").groupBy("spot").agg(F.count_distinct("tie").alias("size"))
+    stretch = Window.partitionBy("spot.stretch")
+    crowded = sizes.withColumn("in_stretch", F.sum(size).over(stretch)).where(F.col("in_stretch") > most)
+
+    # A crowded turn is a section by itself. The others are continued in a new row before they can pass the bound.
+    in_order, is_crowded = stretch.orderBy("spot.turn"), size > part_turns
+    opening = crowded.withColumn("opens", is_crowded | F.lag(is_crowded, 1, False).over(in_order))
+    sections = opening.withColumn("section", F.count_if("opens").over(in_order))
+    earlier = F.sum(size).over(Window.partitionBy("spot.stretch", "section").orderBy("spot.turn")) - size
+    parts = sections.withColumn("part", F.floor(earlier / (most - part_turns)))
+    start = F.first("spot.turn").over(Window.partitionBy("spot.stretch", "section", "part").orderBy("spot.turn"))
+    return written(parts.select("spot", start.alias("start"), F.ceil(size / part_turns).alias("pieces")))
 
 
 def _link(call_id: Column) -> Column:

@@ -101,6 +101,25 @@ def test_long_and_crowded_conversations_continue_in_bounded_rows():
     assert max(part.n_messages for part in parts) <= 40 and not any(part.errors for part in parts)
 
 
+def test_equal_rows_do_not_crowd_a_conversation():
+    rows = [(1, turn, "user", str(turn)) for turn in range(8)]
+    parts = format_conversations(table(TURNS, rows + [rows[3]] * 3000), TOOLS)
+    assert rows_of(parts, "messages") == [(canonical([{"role": "user", "content": text} for *_, text in rows]),)]
+
+
+def test_only_a_crowded_turn_is_cut_into_pieces():
+    rows = [(1, turn, "user", f"{turn} {i}") for turn in range(8) for i in range(100 if turn == 3 else 1)]
+    rows += [(2, turn, "user", f"{turn} {i}") for turn in range(10) for i in range(9)]
+    parts = format_conversations(table(TURNS, rows), TOOLS, part_turns=10)
+    parts = parts.orderBy("conv_id", "first_turn", "piece").collect()
+    whole = [(part.conv_id, part.first_turn, part.n_messages) for part in parts if part.first_turn != 3]
+    assert whole == [(1, 0, 3), (1, 4, 4), (2, 0, 36), (2, 4, 27), (2, 7, 27)]
+    assert max(part.n_messages for part in parts) <= 40
+    contents = [said["content"] for part in parts for said in json.loads(part.messages)]
+    assert sorted(contents) == sorted(text for *_, text in rows)
+    assert [int(text.split()[0]) for text in contents] == [turn for _, turn, *_ in rows]
+
+
 def test_no_turns_and_no_tools():
     assert rows_of(format_conversations(table(TURNS, []), {})) == []
 
