@@ -89,3 +89,8 @@ def test_one_sensors_markers_are_compared_in_as_many_tasks_as_asked_for(messages
 def test_a_large_batch_is_ingested(in_small_partitions, changes):
     result = in_small_partitions(streams.ingest_feed_to_archive)
     assert archived(rows_of(result, "line")) == [(str(time), value) for time, value in changes]
+
+
+def test_a_large_batch_is_averaged(in_small_partitions, changes):
+    result = in_small_partitions(streams.live_bucket_means)
+    assert_same_rows(result.select("bucket_time", "value", "n"), [(time, float(value), 1) for time, value in changes])
