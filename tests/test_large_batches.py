@@ -94,3 +94,8 @@ def test_a_large_batch_is_ingested(in_small_partitions, changes):
 def test_a_large_batch_is_averaged(in_small_partitions, changes):
     result = in_small_partitions(streams.live_bucket_means)
     assert_same_rows(result.select("bucket_time", "value", "n"), [(time, float(value), 1) for time, value in changes])
+
+
+def test_a_large_batch_is_monitored(in_small_partitions, changes):
+    result = in_small_partitions(streams.monitor_live_feed)
+    assert rows_of(result) == [("s", "temperature", *changes[-1], 1, 1, MIDNIGHT)]
