@@ -99,3 +99,8 @@ def test_a_large_batch_is_averaged(in_small_partitions, changes):
 def test_a_large_batch_is_monitored(in_small_partitions, changes):
     result = in_small_partitions(streams.monitor_live_feed)
     assert rows_of(result) == [("s", "temperature", *changes[-1], 1, 1, MIDNIGHT)]
+
+
+def test_a_large_batch_passes_on_its_changes(in_small_partitions, changes):
+    result = in_small_partitions(streams.stream_changed_markers).select("requesttime", "payload")
+    assert_same_rows(result, [(time, f"Temperature: {value}") for time, value in changes])
