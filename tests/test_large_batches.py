@@ -104,3 +104,8 @@ def test_a_large_batch_is_monitored(in_small_partitions, changes):
 def test_a_large_batch_passes_on_its_changes(in_small_partitions, changes):
     result = in_small_partitions(streams.stream_changed_markers).select("requesttime", "payload")
     assert_same_rows(result, [(time, f"Temperature: {value}") for time, value in changes])
+
+
+def test_a_large_batch_is_published_as_records(in_small_partitions, changes):
+    result = in_small_partitions(streams.publish_changed_records)
+    assert archived(rows_of(result, "body")) == [(str(time), value) for time, value in changes]
