@@ -109,3 +109,8 @@ def test_a_large_batch_passes_on_its_changes(in_small_partitions, changes):
 def test_a_large_batch_is_published_as_records(in_small_partitions, changes):
     result = in_small_partitions(streams.publish_changed_records)
     assert archived(rows_of(result, "body")) == [(str(time), value) for time, value in changes]
+
+
+def test_a_large_batch_is_published_as_readings_in_order(in_small_partitions, changes):
+    result = sorted(rows_of(in_small_partitions(streams.stream_feed_readings), "reading_id", "ts", "value"))
+    assert [row[1:] for row in result] == changes and len({row[0] for row in result}) == len(changes)
