@@ -10,7 +10,7 @@ from streetgauge.operators.means import clean_means
 from streetgauge.operators.records import format_lines, in_few_files
 from streetgauge.operators.statistics import measure_stats
 from streetgauge.plans.results import save_means, save_statistics
-from streetgauge.session import cached, spread
+from streetgauge.session import cached, partitions_for, spread
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.inputs import load_rules
 from streetgauge.sources.store import Store
@@ -37,10 +37,11 @@ def backfill_archive(
 
     Every month that the messages reach is replaced whole, so the topic must hold all of that month.
     """
-    book = load_rules(spark, rules, legacy)
-    with cached(snapshots.parse_messages(spread(open_topic(spark, topic).read()))) as parsed:
+    book, messages = load_rules(spark, rules, legacy), open_topic(spark, topic).read()
+    partitions = partitions_for(messages, "msg_value")
+    with cached(snapshots.parse_messages(spread(messages, partitions))) as parsed:
         Store(spark, store)["rejected_messages"].upsert(snapshots.rejected_messages(parsed, book))
-        changed = snapshots.changed_markers(snapshots.explode_markers(parsed))
+        changed = snapshots.changed_markers(snapshots.explode_markers(parsed), partitions=partitions)
         Archive(spark, archive).replace_months(in_few_files(format_lines(to_records(changed, book))))
 
 

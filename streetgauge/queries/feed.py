@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streetgauge.operators import extraction, feed_quality, snapshots
 from streetgauge.operators.records import with_year_and_month
 from streetgauge.plans import feed
-from streetgauge.session import checkpoint, new_workspace, spread
+from streetgauge.session import checkpoint, new_workspace, partitions_for, spread
 from streetgauge.sources.archive import Archive
 from streetgauge.sources.inputs import load, load_rules, load_tags, location
 from streetgauge.sources.store import Store
@@ -98,4 +98,6 @@ def _markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What change detection needs of each marker, parsed once for its several passes."""
-    return checkpoint(_markers(spark, data_dir).select("msg_id", "pos", "title", "requesttime", "payload"))
+    messages = load(spark, data_dir, "feed_snapshots")
+    parsed = snapshots.parse_messages(spread(messages, partitions_for(messages, "msg_value")))
+    return checkpoint(snapshots.explode_markers(parsed).select("msg_id", "pos", "title", "requesttime", "payload"))

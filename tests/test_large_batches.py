@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streetgauge import session
 from streetgauge.operators import snapshots
-from streetgauge.queries import streams
+from streetgauge.queries import feed, streams
 from streetgauge.sources.inputs import SCHEMAS, location
 from tests.support import MIDNIGHT, assert_same_rows, marker, messages_table, rows_of, snapshot, table
 
@@ -114,3 +114,13 @@ def test_a_large_batch_is_published_as_records(in_small_partitions, changes):
 def test_a_large_batch_is_published_as_readings_in_order(in_small_partitions, changes):
     result = sorted(rows_of(in_small_partitions(streams.stream_feed_readings), "reading_id", "ts", "value"))
     assert [row[1:] for row in result] == changes and len({row[0] for row in result}) == len(changes)
+
+
+def test_a_large_topic_is_backfilled(in_small_partitions, changes):
+    result = in_small_partitions(feed.backfill_archive)
+    assert archived(rows_of(result, "line")) == [(str(time), value) for time, value in changes]
+
+
+def test_the_changes_of_a_large_topic_are_found(in_small_partitions, changes):
+    result = in_small_partitions(feed.changed_markers).select("requesttime", "payload")
+    assert_same_rows(result, [(time, f"Temperature: {value}") for time, value in changes])
