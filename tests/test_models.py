@@ -8,7 +8,7 @@ import pytest
 
 from streetgauge import schemas
 from streetgauge.models import calibration, faults, forecast, imputation, ridge
-from tests.support import MIDNIGHT, assert_same_rows, reading, readings_table, rmse, rows_of, table
+from tests.support import MIDNIGHT, assert_same_rows, plan_of, reading, readings_table, rmse, rows_of, table
 
 
 def bucket(number: int):
@@ -117,6 +117,26 @@ def test_a_lone_place_is_filled_from_its_other_measure(hidden):
     assert rmse([filled[bucket(n)] for n in hidden], 20 + weather[hidden]) < 0.2 * weather.std()
 
 
+def test_missing_buckets_are_neither_stored_nor_shuffled(spark, monkeypatch):
+    count, places = 10 * 96, [(f"41.23{n}", "-5.555") for n in range(30)]
+    rows = [("t", bucket(n), "41.23", "-5.555", float(value), 1) for n, value in enumerate(daily_wave(count))]
+    rows += [("t", bucket(n), *place, 20.0, 1) for place in places for n in (0, count - 1)]
+    means, stored = table(schemas.MEANS, rows), []
+    checkpoint = type(means).checkpoint
+
+    def recording(frame):
+        stored.append(checkpoint(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(type(means), "checkpoint", recording)
+    filled = imputation.fill_gaps(means, table(schemas.CENTERS, []))
+    assert max(frame.count() for frame in stored) <= len(rows)
+    above_the_buckets, generator, _ = plan_of(filled).partition("Generate")
+    assert generator and "Exchange" not in above_the_buckets
+    expected = [(*place, bucket(n)) for place in places for n in range(1, count - 1)]
+    assert_same_rows(filled.where("value IS NOT NULL").select(*schemas.PLACE, "bucket_time"), expected)
+
+
 def test_planted_faults_rank_first_with_their_symptoms():
     dice, hours = np.random.default_rng(5), 120
     wave = daily_wave(hours, per_day=24)
